@@ -77,7 +77,9 @@ def resample(status: DataFrame, step: int = CYCLE, max_age: int = CARRY_FORWARD)
     linked = with_next_within(shown, ["station_id"], "due_at", max_age, bucket=max(DAY, max_age))
     last = F.least(F.unix_micros("next_due_at") - 1, F.unix_micros("extracted_at") + max_age)
     first = F.unix_micros("due_at")
-    ticks = linked.withColumn("tick", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step)))))
+    ticks = linked.withColumn(
+        "tick", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
+    )
     slot = F.timestamp_micros("tick")
     return ticks.select(
         "station_id",

@@ -48,10 +48,16 @@ def _fills(status: DataFrame, history: DataFrame) -> DataFrame:
 
 def rhythm_clusters(status: DataFrame, history: DataFrame, rhythms: int = RHYTHMS) -> DataFrame:
     """Stations grouped by their mean fill in each of the 24 hours of a weekday."""
-    hours = [f"fill_{hour}" for hour in range(24)]
     weekdays = with_calendar(_fills(status, history), "extracted_at").where(~is_weekend("day_date"))
-    means = weekdays.groupBy("station_id").pivot("hour_of_day", list(range(24))).avg("fill")
-    profiles = materialize(means.toDF("station_id", *hours).dropna())
+    means = weekdays.groupBy("station_id", "hour_of_day").agg(F.avg("fill").alias("fill"))
+    by_hour = F.sort_array(F.collect_list(F.struct("hour_of_day", "fill")))["fill"]
+    hours = [f"fill_{hour}" for hour in range(24)]
+    profiles = materialize(
+        means.groupBy("station_id")
+        .agg(by_hour.alias("profile"))
+        .where(F.size("profile") == len(hours))
+        .select("station_id", *[F.col("profile")[i].alias(name) for i, name in enumerate(hours)])
+    )
     return profiles.select(
         "station_id",
         (sum(map(F.col, hours)) / len(hours)).alias("mean_fill"),

@@ -70,7 +70,9 @@ def walk_components(current: DataFrame) -> DataFrame:
     sizes = members.groupBy("component_id").agg(
         F.count("*").alias("component_stations"), F.sum("capacity").alias("component_capacity")
     )
-    return members.join(sizes, "component_id").select("station_id", *sizes.columns, "neighbor_count")
+    return members.join(sizes, "component_id").select(
+        "station_id", *sizes.columns, "neighbor_count"
+    )
 
 
 def _latest_stocks(status: DataFrame, current: DataFrame) -> DataFrame:

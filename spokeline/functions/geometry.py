@@ -205,17 +205,19 @@ def within(p: Column, shape: ColumnOrName) -> Column:
     return (crossings % 2 == 1) & ~F.exists(edges(shape), lambda edge: lies_on(edge, p))
 
 
+def passes_within(edge: Column, centre: Column, radius: float) -> Column:
+    """Whether some point of an edge is at most `radius` from `centre`."""
+    dx, dy = _span(edge["a"], edge["b"])
+    cx, cy = _span(edge["a"], centre)
+    along, length = dx * cx + dy * cy, squared_length(dx, dy)
+    return (
+        F.when(along <= 0, squared_length(cx, cy) <= radius**2)
+        .when(along >= length, squared_length(*_span(edge["b"], centre)) <= radius**2)
+        .otherwise(F.abs(side_of(edge, centre)) <= F.sqrt(length) * radius)
+    )
+
+
 def reaches(shape: ColumnOrName, centre: Column, radius: float) -> Column:
     """Whether some point of a shape's area is at most `radius` from `centre`."""
-
-    def is_close(edge: Column) -> Column:
-        dx, dy = _span(edge["a"], edge["b"])
-        cx, cy = _span(edge["a"], centre)
-        along, length = dx * cx + dy * cy, squared_length(dx, dy)
-        abreast = (along > 0) & (along < length)
-        passes_by = abreast & (F.pow(side_of(edge, centre), 2) <= length * radius**2)
-        # Rings are closed, so each edge's end is tested as the start of the next.
-        return (squared_length(cx, cy) <= radius**2) | passes_by
-
-    in_bounds = bounds(shape).squared_gap(Box.at(centre["x"], centre["y"])) == 0
-    return F.exists(edges(shape), is_close) | (in_bounds & within(centre, shape))
+    touches = F.exists(edges(shape), lambda edge: passes_within(edge, centre, radius))
+    return touches | within(centre, shape)

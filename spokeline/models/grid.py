@@ -64,7 +64,7 @@ def _distinct_footprints(buildings: DataFrame) -> DataFrame:
 def land_use(cells: DataFrame, buildings: DataFrame) -> DataFrame:
     """Per cell and label, the number and whole area of the buildings that reach within a walk."""
     uses = _distinct_footprints(buildings).select("geometry", "labels", "buildings", "area_m2")
-    pairs = shape_radius_join(distinct_positions(cells), uses, WALK_RADIUS)
+    pairs = shape_radius_join(distinct_positions(cells), uses, WALK_RADIUS, DENSE)
     totals = (
         pairs.withColumn("label", F.explode_outer("labels"))
         .groupBy(*POSITION, "label")
@@ -79,7 +79,7 @@ def _usage_areas(cells: DataFrame, buildings: DataFrame, usages: Mapping[str, st
         F.arrays_overlap("labels", F.lit(list(usages.values())))
     )
     weighted = relevant.select("geometry", *usage_columns(usages))
-    pairs = shape_radius_join(distinct_positions(cells), weighted, WALK_RADIUS)
+    pairs = shape_radius_join(distinct_positions(cells), weighted, WALK_RADIUS, DENSE)
     sums = [stable_sum(name).alias(name) for name in weighted.drop("geometry").columns]
     return pairs.groupBy(*POSITION).agg(*sums)
 

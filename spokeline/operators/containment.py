@@ -10,16 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.geometry import (
-    Box,
-    bounds,
-    crosses_ray,
-    lies_on,
-    ring_edges,
-    rings,
-    vertex,
-)
-from spokeline.operators.proximity import cell_join, cell_of, copy_to_cells
+from spokeline.functions.geometry import Box, bounds, crosses_ray, lies_on, vertex
+from spokeline.operators.proximity import cell_join, cell_of, copy_to_cells, explode_edges
 
 # Each zone uses the grid whose cell width, a power of this base, is nearest its own extent. A zone
 # thus spans a few cells whatever its size and unit, and a point probes one cell per grid in use.
@@ -46,9 +38,6 @@ def containing_zones(
     grid = (F.col("_width"), F.col("_width") / _STRIPS_PER_CELL, "_width")
 
     edge = F.col("_edge")
-    edges = outlines.withColumn("_ring", F.explode(rings("geometry"))).select(
-        zone_key, "_west", "_width", F.explode(ring_edges("_ring")).alias("_edge")
-    )
     xs, ys = ((edge["a"][axis], edge["b"][axis]) for axis in "xy")
     shadow = Box(F.col("_west"), F.least(*ys), F.greatest(*xs), F.greatest(*ys))
 
@@ -57,7 +46,7 @@ def containing_zones(
     probes = probes.withColumn("_width", F.explode(F.lit(widths).cast("array<double>")))
     met = cell_join(
         probes.select(x, y, cell_of(x, y, *grid).alias("_cell")),
-        copy_to_cells(edges, shadow, *grid),
+        copy_to_cells(explode_edges(outlines), shadow, *grid),
         y.between(shadow.ymin, shadow.ymax) & x.between(shadow.xmin, shadow.xmax),
     )
     is_odd = F.count_if(crosses_ray(edge, vertex(x, y))) % 2 == 1

@@ -14,15 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
-from spokeline.functions.geometry import Box, bounds, reaches, squared_length, vertex, vertices
+from spokeline.functions.geometry import (
+    Box,
+    bounds,
+    crosses_ray,
+    passes_within,
+    rings,
+    squared_length,
+    vertex,
+    vertices,
+)
 from spokeline.functions.numbers import count_or_zero
+from spokeline.runtime import materialize
 
 POSITION = ("x", "y")
 
 # Cell widths in radii. Narrow cells mean fewer candidates to test, wide cells fewer copies to
 # shuffle: use DENSE when a row has hundreds of partners and SPARSE when it has a handful.
 DENSE = 1
-SPARSE = 4
+SPARSE = 3
 
 _SAMPLED_VERTICES = 4
 
@@ -60,6 +70,17 @@ def cell_join(rows: DataFrame, copies: DataFrame, test: Column, how: str = "inne
     return rows.join(copies.hint("merge"), meet, how).drop("_reached")
 
 
+def explode_edges(df: DataFrame) -> DataFrame:
+    """One row per edge of each row's `geometry`, as the struct `_edge` of its ends `a` and `b`."""
+    ring, index = F.col("_ring"), F.col("_index")
+    return (
+        df.withColumn("_ring", F.explode(rings("geometry")))
+        .withColumn("_index", F.explode(F.sequence(F.lit(1), F.size(ring) - 1)))
+        .withColumn("_edge", F.struct(ring[index - 1].alias("a"), ring[index].alias("b")))
+        .drop("geometry", "_ring", "_index")
+    )
+
+
 def _squared_distance() -> Column:
     return squared_length(F.col("x") - F.col("other_x"), F.col("y") - F.col("other_y"))
 
@@ -126,31 +147,42 @@ def with_neighbour_sums(
 def shape_radius_join(
     centres: DataFrame, shapes: DataFrame, radius: float, cell_radii: int = SPARSE
 ) -> DataFrame:
-    """Pair `centres` with the shapes whose `geometry` has a point at most `radius` away.
+    """Pair distinct `centres` with the shapes whose `geometry` has a point at most `radius` away.
 
     Each pair comes once, without the geometry. Nearly all are settled by arithmetic on a few
-    columns: out if the bounding box is too far, in if a sampled vertex is near. Only the thin band
-    in between is tested edge by edge.
+    columns: in if a sampled vertex is near, out if the bounding box is too far. Only for the thin
+    band in between does the geometry travel and get tested edge by edge.
     """
     outline = vertices("geometry")
     samples = {
-        f"_vertex{i}": outline[F.floor((F.size(outline) - 1) * (i / _SAMPLED_VERTICES))]
+        f"_{axis}{i}": outline[F.floor((F.size(outline) - 1) * (i / _SAMPLED_VERTICES))][axis]
         for i in range(_SAMPLED_VERTICES)
+        for axis in POSITION
     }
-    sides = bounds("geometry").columns("_")
-    box, size = Box.stored("_"), radius * cell_radii
-    summarised = shapes.where(F.size("geometry") > 0).withColumns(sides | samples)
-    x, y = F.col("x"), F.col("y")
-    candidates = cell_join(
-        placed(centres).withColumn("_cell", cell_of(x, y, size, size)),
-        copy_to_cells(summarised, box.grown(radius), size, size),
-        box.squared_gap(Box.at(x, y)) <= radius**2,
-    )
-
-    gaps = [squared_length(F.col(name)["x"] - x, F.col(name)["y"] - y) for name in samples]
+    summary = bounds("geometry").columns("_") | samples | {
+        "_shape": F.monotonically_increasing_id()
+    }
+    summarised = materialize(shapes.where(F.size("geometry") > 0).withColumns(summary))
+
+    x, y, box, size = F.col("x"), F.col("y"), Box.stored("_"), radius * cell_radii
+    homed = placed(centres).withColumn("_cell", cell_of(x, y, size, size))
+    copies = copy_to_cells(summarised, box.grown(radius), size, size)
+    is_possible = box.squared_gap(Box.at(x, y)) <= radius**2
+    gaps = [
+        squared_length(x - F.col(f"_x{i}"), y - F.col(f"_y{i}")) for i in range(_SAMPLED_VERTICES)
+    ]
     is_certain = reduce(operator.or_, [gap <= radius**2 for gap in gaps])
     kept = [name for name in (*centres.columns, *shapes.columns) if name != "geometry"]
-    candidates = candidates.select(*kept, F.when(~is_certain, F.col("geometry")).alias("_doubtful"))
-    is_near = F.col("_doubtful").isNull() | reaches("_doubtful", vertex(x, y), radius)
-    # A filter would be pushed into the join, which array functions keep from being compiled.
-    return candidates.withColumn("_near", F.explode(F.when(is_near, F.lit([True])))).select(*kept)
+
+    edge, centre = F.col("_edge"), vertex(x, y)
+    is_near = F.bool_or("_close") | (F.count_if("_crossed") % 2 == 1)
+    borderline = (
+        explode_edges(cell_join(homed, copies, is_possible & ~is_certain))
+        .withColumn("_close", passes_within(edge, centre, radius))
+        .withColumn("_crossed", crosses_ray(edge, centre))
+        .where(F.col("_close") | F.col("_crossed"))
+        .groupBy("_cell", "_shape", *kept)
+        .agg(is_near.alias("_near"))
+        .where("_near")
+    )
+    return cell_join(homed, copies, is_certain).select(*kept).union(borderline.select(*kept))

@@ -1,5 +1,7 @@
 """Loading landed documents into the raw layer."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +25,7 @@ from spokeline.sources.feeds import (
     rejects,
     valid_records,
 )
-from spokeline.sources.stored import SCHEMAS, table_path
+from spokeline.sources.stored import SCHEMAS, Sources, table_path
 from spokeline.sources.warehouse import Table, Warehouse, require_unique
 
 HISTORY = "raw.stations_scd"
@@ -53,6 +55,13 @@ def start_from_stored(warehouse: Warehouse, data_dir: str, *tables: str) -> None
             table.publish([stored], StructType.fromDDL(_RAW_SCHEMAS[name]))
 
 
+def current_sources(warehouse: Warehouse, data_dir: str) -> Sources:
+    """The stored sources, with the warehouse's raw tables in their place once those exist."""
+    raw = {name.removeprefix("raw."): warehouse.table(name) for name in (HISTORY, READINGS)}
+    loaded = {name: table.read() for name, table in raw.items() if table.exists()}
+    return replace(Sources.read(warehouse.spark, data_dir), **loaded)
+
+
 def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
     """Where a feed's rejects are kept."""
     return warehouse.table(f"quarantine.{feed.name}", by_day=True)
@@ -100,7 +109,9 @@ def load_status(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
     return entries
 
 
-def run_cycle(information_polls: DataFrame, status_polls: DataFrame, warehouse: Warehouse) -> DataFrame:
+def run_cycle(
+    information_polls: DataFrame, status_polls: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Load both feeds side by side and return the audit of their polls.
 
     Each feed commits on its own. If one fails, the other is still loaded and audited before the

@@ -174,5 +174,8 @@ def report_lag(status: DataFrame) -> DataFrame:
             .unionByName(in_memory(lookup_join(lags, large_days, keys, how="anti")))
         )
     return days.withColumns(
-        {"median_lag_seconds": F.col("median") / SECOND, "max_lag_seconds": F.col("greatest") / SECOND}
+        {
+            "median_lag_seconds": F.col("median") / SECOND,
+            "max_lag_seconds": F.col("greatest") / SECOND,
+        }
     ).drop("median", "greatest")

@@ -28,8 +28,8 @@ def build_session(
     builder = SparkSession.builder.appName("spokeline").config(
         map={
             "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

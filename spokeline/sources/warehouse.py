@@ -162,7 +162,9 @@ class Table:
 
     def _version(self) -> int:
         """Notes are numbered from 1 without gaps, so their count is the newest number."""
-        return len(self._files.globStatus(self._hadoop_path(f"{self.path}/_published/*.json")) or [])
+        return len(
+            self._files.globStatus(self._hadoop_path(f"{self.path}/_published/*.json")) or []
+        )
 
     def _note(self) -> dict:
         version = self._version()

@@ -1,10 +1,15 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from spokeline.queries.catalogue import QUERIES
 from spokeline.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, build_session, session_defaults
 from spokeline.sources.warehouse import Warehouse
+from tests.awkward import write_awkward_copy
+
+NOTHING_FITS = {BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
@@ -15,27 +20,77 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "8g",
+            # Tests run many tiny jobs, for which the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
-@pytest.fixture
-def as_if_huge(spark):
-    """Send small data down the paths meant for large data: nothing fits, and every key is hot."""
-    limits = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+@pytest.fixture(params=["small", "as_if_huge"])
+def any_size(request, spark):
+    """Run a test twice, the second time down the paths for large data: no broadcast, hot keys."""
+    limits = {**NOTHING_FITS, HOT_KEY_ROWS: "3"} if request.param == "as_if_huge" else {}
     with session_defaults(spark, limits):
         yield
+
+
+@pytest.fixture(scope="session")
+def folders(tmp_path_factory):
+    """The data folders by name: the given tables, and a skewed and damaged copy of them."""
+    given = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    awkward = tmp_path_factory.mktemp("awkward")
+    write_awkward_copy(given, awkward)
+    return {"given": str(given), "awkward": str(awkward)}
+
+
+@pytest.fixture(params=["given", "awkward"])
+def dataset(request):
+    return request.param
+
+
+@pytest.fixture
+def data_dir(folders, dataset):
+    return folders[dataset]
+
+
+@pytest.fixture(scope="session")
+def running_queries(request, spark, folders):
+    """Start, a few at a time, every query that a selected test is going to ask for.
+
+    On the awkward data the queries take the paths meant for large tables.
+    """
+
+    def run(name, dataset):
+        session = spark.newSession()
+        if dataset == "awkward":
+            for setting, value in {**NOTHING_FITS, HOT_KEY_ROWS: "1000"}.items():
+                session.conf.set(setting, value)
+        return QUERIES[name](session, folders[dataset]).toArrow()
+
+    askers = [item for item in request.session.items if "result" in item.fixturenames]
+    wanted = dict.fromkeys(
+        (i.callspec.params["query"], i.callspec.params["dataset"]) for i in askers
+    )
+    pool = ThreadPoolExecutor(4)
+    yield {key: pool.submit(run, *key) for key in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def queries_run_alongside_other_tests(running_queries):
+    return running_queries
+
+
+@pytest.fixture
+def result(running_queries, query, dataset):
+    """The rows, as an Arrow table, of the test's `query` on its dataset."""
+    return running_queries[query, dataset].result()

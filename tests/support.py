@@ -1,7 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from io import StringIO
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -10,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from spokeline.queries.specification import specification
 from spokeline.runtime import small_frame
-from spokeline.sources.stored import SCHEMAS
+from spokeline.sources.stored import POLLS, SCHEMAS
+from spokeline.sources.warehouse import Table
 
 MONDAY = datetime(2026, 10, 26, tzinfo=UTC)
 
@@ -73,7 +78,9 @@ def reading(id, station_id, minute, bikes=5, **columns):
     return {
         "id": id,
         "station_id": station_id,
-        **dict.fromkeys(("num_bikes_available", "numbikesavailable", "mechanical_available"), bikes),
+        **dict.fromkeys(
+            ("num_bikes_available", "numbikesavailable", "mechanical_available"), bikes
+        ),
         "ebikes_available": 0,
         **dict.fromkeys(("num_docks_available", "numdocksavailable"), docks),
         **dict.fromkeys(("is_installed", "is_renting", "is_returning"), 1),
@@ -82,6 +89,48 @@ def reading(id, station_id, minute, bikes=5, **columns):
     }
 
 
+def body(*records):
+    """A usable response body."""
+    return json.dumps({"lastUpdatedOther": 1793000000, "data": {"stations": records}})
+
+
+def status_record(station_id, **fields):
+    types = [{"mechanical": 3}, {"ebike": 1}]
+    counts = {"num_bikes_available": 4, "num_bikes_available_types": types}
+    return {"station_id": station_id, **counts, "last_reported": 1793000000, **fields}
+
+
+def polls(spark, *documents):
+    """Landed documents from pairs of a minute and a body, numbered from 0."""
+    return small_frame(spark, [(i, at(m), text) for i, (m, text) in enumerate(documents)], POLLS)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(warehouse, name, after=False):
+    """Stop whatever publishes the table of that name, just before or just after it does."""
+    publish = Table.publish
+
+    def publish_or_stop(table, *arguments):
+        is_target = table.path == warehouse.path(name)
+        if after or not is_target:
+            publish(table, *arguments)
+        if is_target:
+            raise Stopped(name)
+
+    with patch.object(Table, "publish", publish_or_stop):
+        yield
+
+
+def plan_of(df):
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 @cache
 def database(data_dir):
     """An in-process DuckDB with a view of each stored table in a folder."""
@@ -119,4 +168,6 @@ def _in_order(table):
     rough = [f'round("{f.name}", 5)' for f in table.schema if pa.types.is_floating(f.type)]
     with duckdb.connect() as connection:
         connection.register("unordered", table)
-        return connection.sql(f"FROM unordered ORDER BY {', '.join(exact + rough)}").to_arrow_table()
+        return connection.sql(
+            f"FROM unordered ORDER BY {', '.join(exact + rough)}"
+        ).to_arrow_table()
