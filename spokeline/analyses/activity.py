@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.calendar import (
     CYCLE,
-    DAY,
     MINUTE,
     ceil_time,
     elapsed,
@@ -20,7 +19,7 @@ from spokeline.models.geography import area_code
 from spokeline.models.hourly import hour_slot
 from spokeline.models.readings import station_timeline, versioned_snapshots
 from spokeline.models.staging import snapshots
-from spokeline.operators.sequences import latest_per_key, with_next_within
+from spokeline.operators.sequences import DAILY, Buckets, latest_per_key, with_next_within
 
 CARRY_FORWARD = 30 * MINUTE
 
@@ -48,11 +47,12 @@ def poll_calendar(status: DataFrame) -> DataFrame:
 def turnover(status: DataFrame) -> DataFrame:
     """Rentals and returns per station and day, as far as consecutive readings reveal them."""
     stocks = snapshots(status, BIKES).where(F.col(BIKES) >= 0)
-    steps = with_next_within(stocks, ["station_id"], "extracted_at", MAX_SILENCE, [BIKES]).dropna()
-    change = F.col(f"next_{BIKES}").cast("long") - F.col(BIKES)
+    buckets = Buckets.fitted(status, *SNAPSHOT_KEY)
+    steps = with_next_within(stocks, ["station_id"], "extracted_at", MAX_SILENCE, [BIKES], buckets)
+    change = F.col("next")[BIKES].cast("long") - F.col(BIKES)
     taken, returned = F.greatest(-change, F.lit(0)), F.greatest(change, F.lit(0))
     return (
-        with_calendar(steps, "next_extracted_at")
+        with_calendar(steps.dropna(subset="next"), "next.extracted_at")
         .groupBy("station_id", "day_date")
         .agg(
             F.count("*").alias("step_count"),
@@ -74,8 +74,8 @@ def resample(status: DataFrame, step: int = CYCLE, max_age: int = CARRY_FORWARD)
         "id", *SNAPSHOT_KEY, BIKES, DOCKS, ceil_time("extracted_at", step).alias("due_at")
     )
     shown = latest_per_key(readings, ["station_id", "due_at"], ["extracted_at", "id"])
-    linked = with_next_within(shown, ["station_id"], "due_at", max_age, bucket=max(DAY, max_age))
-    last = F.least(F.unix_micros("next_due_at") - 1, F.unix_micros("extracted_at") + max_age)
+    linked = with_next_within(shown, ["station_id"], "due_at", max_age, buckets=DAILY)
+    last = F.least(F.unix_micros("next.due_at") - 1, F.unix_micros("extracted_at") + max_age)
     first = F.unix_micros("due_at")
     ticks = linked.withColumn(
         "tick", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))

@@ -70,8 +70,8 @@ def _with_lead_up(hours: DataFrame, outcome: str, carried: Sequence[str] = ()) -
     """Describe each hour that directly follows another by what was known when it began.
 
     `hours` have the `mean` and `closing` level. `opening` is the closing level of the hour before,
-    `drift` is how far that lay from its mean, and `habit` is how far `outcome` has ended up from the
-    opening at this hour on the station's earlier days of the same type.
+    `drift` is how far that lay from its mean, and `habit` is how far `outcome` has ended up from
+    the opening at this hour on the station's earlier days of the same type.
     """
     in_order = Window.partitionBy("station_id").orderBy("hour_slot")
     before = {f"previous_{name}": F.lag(name).over(in_order) for name in ("mean", *carried)}

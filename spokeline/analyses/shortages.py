@@ -22,7 +22,7 @@ from spokeline.models.neighbours import NEIGHBOUR_SUMS, with_neighbour_supply
 from spokeline.models.readings import station_timeline, versioned_snapshots
 from spokeline.operators.joins import attach_metrics
 from spokeline.operators.proximity import POSITION, radius_join
-from spokeline.operators.sequences import collapse_runs, with_next_within
+from spokeline.operators.sequences import Buckets, as_runs, merge_runs, with_next_within
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -73,19 +73,24 @@ def rush_correlation(status: DataFrame, history: DataFrame, communes: DataFrame)
 
 
 def episodes(status: DataFrame, history: DataFrame) -> DataFrame:
-    """Each unbroken run of snapshots in which a station was short of bikes, or of docks."""
+    """Each unbroken run of snapshots in which a station was short of bikes, or of docks.
+
+    One pass over the snapshots finds the spells in which neither shortage began or ended. Only
+    those few are then merged for each shortage separately.
+    """
     rated = versioned_snapshots(status, station_timeline(history, ["capacity"]), BIKES, DOCKS)
-    counts = rated.withColumnsRenamed({BIKES: "bike", DOCKS: "dock"}).unpivot(
-        [*SNAPSHOT_KEY, "capacity"], ["bike", "dock"], "shortage", "lowest_count"
-    )
-    runs = collapse_runs(
-        counts.withColumn("critical", is_critical("lowest_count")),
-        ["station_id", "shortage"],
-        "extracted_at",
-        state=["critical"],
-        folds={"lowest_count": F.min},
-        max_gap=MAX_SILENCE,
+    buckets = Buckets.fitted(status, *SNAPSHOT_KEY)
+    flags = {"lacks_bikes": is_critical(BIKES), "lacks_docks": is_critical(DOCKS)}
+    moments = as_runs(rated.withColumns(flags), "extracted_at")
+    lows = {BIKES: F.min, DOCKS: F.min}
+    spells = merge_runs(moments, ["station_id"], list(flags), lows, MAX_SILENCE, buckets)
+
+    sides = F.stack(
+        F.lit(2), F.lit("bike"), "lacks_bikes", BIKES, F.lit("dock"), "lacks_docks", DOCKS
     )
+    spells = spells.select("*", sides.alias("shortage", "critical", "lowest_count"))
+    keys = ["station_id", "shortage"]
+    runs = merge_runs(spells, keys, ["critical"], {"lowest_count": F.min}, MAX_SILENCE, buckets)
     return runs.where("critical").select(
         "station_id",
         "shortage",
@@ -104,8 +109,9 @@ def time_weighted_hours(status: DataFrame, history: DataFrame) -> DataFrame:
     most.
     """
     rated = versioned_snapshots(status, station_timeline(history, ["capacity"]), BIKES)
-    linked = with_next_within(rated, ["station_id"], "extracted_at", MAX_SILENCE)
-    end = F.coalesce("next_extracted_at", shifted("extracted_at", MAX_SILENCE))
+    buckets = Buckets.fitted(status, *SNAPSHOT_KEY)
+    linked = with_next_within(rated, ["station_id"], "extracted_at", MAX_SILENCE, buckets=buckets)
+    end = F.coalesce("next.extracted_at", shifted("extracted_at", MAX_SILENCE))
     hours = F.array_distinct(F.array(floor_time("extracted_at", HOUR), floor_time(end, HOUR)))
     held = elapsed(
         F.greatest("extracted_at", "hour_slot"), F.least(end, shifted("hour_slot", HOUR))

@@ -13,7 +13,7 @@ from spokeline.queries.catalogue import QUERIES
 from spokeline.runtime import build_session
 from spokeline.sources.assets import read_drop_folder
 from spokeline.sources.feeds import stream_polls
-from spokeline.sources.stored import read_table, read_tables
+from spokeline.sources.stored import read_tables
 from spokeline.sources.warehouse import Warehouse
 from spokeline.streaming.feeds import ingest_status, track_history
 from spokeline.streaming.runner import drain
@@ -69,8 +69,9 @@ def _territory(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Clip the population to the inner departments and cluster the grid into territory types."""
     names = ("population_points", "communes", "grid_cells", "buildings")
     points, communes, grid, buildings = read_tables(warehouse.spark, args.data, *names)
-    territory.publish_inner_population(points, communes, warehouse)
-    territory.publish_typology(grid, stage_population_points(points), buildings, warehouse)
+    inner = territory.publish_inner_population(points, communes, warehouse)
+    counted = stage_population_points(inner if args.clipped else points)
+    territory.publish_typology(grid, counted, buildings, warehouse)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -86,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs[_follow].add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     jobs[_refresh].add_argument("--full", action="store_true", help="rebuild incremental models")
     jobs[_refresh].add_argument("--as-of", action="store_true", help="use stations as they were")
+    jobs[_territory].add_argument("--clipped", action="store_true", help="count inner points only")
 
     commands.add_parser("list", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query.")

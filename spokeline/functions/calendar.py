@@ -46,7 +46,7 @@ def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def floor_time(at: ColumnOrName, step: int) -> Column:
+def floor_time(at: ColumnOrName, step: Column | int) -> Column:
     """The last whole multiple of `step` microseconds at or before `at`."""
     return shifted(at, -F.pmod(F.unix_micros(at), F.lit(step)))
 

@@ -42,6 +42,10 @@ class Box(NamedTuple):
         """The box pushed out by `margin` on all sides."""
         return Box(self.xmin - margin, self.ymin - margin, self.xmax + margin, self.ymax + margin)
 
+    def holds(self, x: Column, y: Column) -> Column:
+        """Whether a point is in the box or on its border."""
+        return y.between(self.ymin, self.ymax) & x.between(self.xmin, self.xmax)
+
     def squared_gap(self, other: "Box") -> Column:
         """The squared distance between the nearest points of two boxes."""
         return squared_length(
@@ -50,6 +54,59 @@ class Box(NamedTuple):
         )
 
 
+class Edge(NamedTuple):
+    """A straight line from (`ax`, `ay`) to (`bx`, `by`)."""
+
+    ax: Column
+    ay: Column
+    bx: Column
+    by: Column
+
+    @classmethod
+    def of(cls, edge: Column) -> "Edge":
+        """The edge held in one element of `edges`."""
+        return cls(*[edge[f"_{name}"] for name in cls._fields])
+
+    @classmethod
+    def inlined(cls) -> "Edge":
+        """The edge of a row made by `F.inline` from `edges`."""
+        return cls(*[F.col(f"_{name}") for name in cls._fields])
+
+    def side(self, x: Column, y: Column) -> Column:
+        """Twice the signed area of the triangle with a point: positive if that is on the left."""
+        return (self.bx - self.ax) * (y - self.ay) - (self.by - self.ay) * (x - self.ax)
+
+    def length(self) -> Column:
+        """The distance between the ends."""
+        return F.sqrt(squared_length(self.bx - self.ax, self.by - self.ay))
+
+    def box(self) -> Box:
+        """The bounding box."""
+        xs, ys = (self.ax, self.bx), (self.ay, self.by)
+        return Box(F.least(*xs), F.least(*ys), F.greatest(*xs), F.greatest(*ys))
+
+    def holds(self, x: Column, y: Column) -> Column:
+        """Whether a point is on the edge, its ends included."""
+        return (self.side(x, y) == 0) & self.box().holds(x, y)
+
+    def crosses_ray(self, x: Column, y: Column) -> Column:
+        """Whether the edge crosses the ray that leaves a point eastwards."""
+        starts_above, ends_above = self.ay > y, self.by > y
+        return (starts_above != ends_above) & ((self.side(x, y) > 0) == ends_above)
+
+    def passes_within(self, x: Column, y: Column, radius: float) -> Column:
+        """Whether some point of the edge is at most `radius` from a point."""
+        dx, dy = self.bx - self.ax, self.by - self.ay
+        along = dx * (x - self.ax) + dy * (y - self.ay)
+        near_start = squared_length(x - self.ax, y - self.ay) <= radius**2
+        near_end = squared_length(x - self.bx, y - self.by) <= radius**2
+        return (
+            F.when(along <= 0, near_start)
+            .when(along >= squared_length(dx, dy), near_end)
+            .otherwise(F.abs(self.side(x, y)) <= self.length() * radius)
+        )
+
+
 def vertex(x: ColumnOrName, y: ColumnOrName) -> Column:
     """A point from two coordinates that are known to be present."""
     return F.struct(as_column(x).alias("x"), as_column(y).alias("y"))
@@ -82,10 +139,10 @@ def bounds(shape: ColumnOrName) -> Box:
 
 
 def ring_edges(ring: ColumnOrName) -> Column:
-    """A ring's edges, each a struct of its start `a` and end `b`."""
-    count = F.greatest(F.size(ring) - 1, F.lit(0))
-    edges = F.arrays_zip(F.slice(ring, 1, count), F.slice(ring, 2, count))
-    return edges.cast(f"array<struct<a:{POINT},b:{POINT}>>")
+    """A ring's edges, to be read with `Edge`."""
+    ring, count = as_column(ring), F.greatest(F.size(ring) - 1, F.lit(0))
+    ends = F.arrays_zip(*[F.slice(ring[axis], start, count) for start in (1, 2) for axis in "xy"])
+    return ends.cast("array<struct<_ax:double,_ay:double,_bx:double,_by:double>>")
 
 
 def edges(shape: ColumnOrName) -> Column:
@@ -108,12 +165,6 @@ def geojson(shape: ColumnOrName, decimals: int = 7) -> Column:
     return F.to_json(F.struct(F.lit("MultiPolygon").alias("type"), pairs.alias("coordinates")))
 
 
-def side_of(edge: Column, p: Column) -> Column:
-    """Twice the signed area of the triangle of an edge and a point: positive on the edge's left."""
-    a, b = edge["a"], edge["b"]
-    return (b["x"] - a["x"]) * (p["y"] - a["y"]) - (b["y"] - a["y"]) * (p["x"] - a["x"])
-
-
 def _total(items: ColumnOrName, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(items, F.lit(0.0), lambda so_far, item: so_far + term(item))
 
@@ -124,8 +175,8 @@ def signed_area(ring: ColumnOrName) -> Column:
     The triangles fan out from the ring's first vertex, not from the origin, where northings in the
     millions would swamp the digits of a small footprint.
     """
-    ring = as_column(ring)
-    return _total(ring_edges(ring), lambda edge: side_of(edge, ring[0])) / 2
+    apex = as_column(ring)[0]
+    return _total(ring_edges(ring), lambda edge: Edge.of(edge).side(apex["x"], apex["y"])) / 2
 
 
 def _per_ring(shape: ColumnOrName, measure: Callable[[Column, Column], Column]) -> Column:
@@ -160,15 +211,16 @@ def _balance(masses: Column, finish: Callable[[Column, Column, Column], Column])
 
 
 def _ring_mass(ring: Column, sign: Column) -> Column:
-    apex = ring[0]
+    apex_x, apex_y = ring[0]["x"], ring[0]["y"]
 
-    def triangle(edge: Column) -> Column:
-        offsets = [(edge["a"][axis] + edge["b"][axis] - 2 * apex[axis]) / 3 for axis in "xy"]
-        return _mass(side_of(edge, apex), *offsets)
+    def triangle(ends: Column) -> Column:
+        edge = Edge.of(ends)
+        offsets = (edge.ax + edge.bx - 2 * apex_x) / 3, (edge.ay + edge.by - 2 * apex_y) / 3
+        return _mass(edge.side(apex_x, apex_y), *offsets)
 
     return _balance(
         F.transform(ring_edges(ring), triangle),
-        lambda weight, x, y: _mass(sign * F.abs(weight), apex["x"] + x, apex["y"] + y),
+        lambda weight, x, y: _mass(sign * F.abs(weight), apex_x + x, apex_y + y),
     )
 
 
@@ -177,47 +229,18 @@ def centroid(shape: ColumnOrName) -> Column:
     return _balance(_per_ring(shape, _ring_mass), lambda _, x, y: point(x, y))
 
 
-def _span(start: Column, end: Column) -> tuple[Column, Column]:
-    return end["x"] - start["x"], end["y"] - start["y"]
-
-
 def perimeter(shape: ColumnOrName) -> Column:
     """The length of all rings, holes included."""
-    return _total(edges(shape), lambda edge: F.hypot(*_span(edge["a"], edge["b"])))
-
+    return _total(edges(shape), lambda edge: Edge.of(edge).length())
 
-def lies_on(edge: Column, p: Column) -> Column:
-    """Whether a point is on an edge, its ends included."""
-    a, b = edge["a"], edge["b"]
-    spans = [p[k].between(F.least(a[k], b[k]), F.greatest(a[k], b[k])) for k in "xy"]
-    return (side_of(edge, p) == 0) & spans[0] & spans[1]
 
-
-def crosses_ray(edge: Column, p: Column) -> Column:
-    """Whether an edge crosses the ray that leaves a point eastwards."""
-    starts_above, ends_above = edge["a"]["y"] > p["y"], edge["b"]["y"] > p["y"]
-    return (starts_above != ends_above) & ((side_of(edge, p) > 0) == ends_above)
-
-
-def within(p: Column, shape: ColumnOrName) -> Column:
+def within(x: Column, y: Column, shape: ColumnOrName) -> Column:
     """Whether a point lies strictly inside a shape: borders and holes are outside."""
-    crossings = F.size(F.filter(edges(shape), lambda edge: crosses_ray(edge, p)))
-    return (crossings % 2 == 1) & ~F.exists(edges(shape), lambda edge: lies_on(edge, p))
-
-
-def passes_within(edge: Column, centre: Column, radius: float) -> Column:
-    """Whether some point of an edge is at most `radius` from `centre`."""
-    dx, dy = _span(edge["a"], edge["b"])
-    cx, cy = _span(edge["a"], centre)
-    along, length = dx * cx + dy * cy, squared_length(dx, dy)
-    return (
-        F.when(along <= 0, squared_length(cx, cy) <= radius**2)
-        .when(along >= length, squared_length(*_span(edge["b"], centre)) <= radius**2)
-        .otherwise(F.abs(side_of(edge, centre)) <= F.sqrt(length) * radius)
-    )
+    crossings = F.size(F.filter(edges(shape), lambda edge: Edge.of(edge).crosses_ray(x, y)))
+    return (crossings % 2 == 1) & ~F.exists(edges(shape), lambda edge: Edge.of(edge).holds(x, y))
 
 
-def reaches(shape: ColumnOrName, centre: Column, radius: float) -> Column:
-    """Whether some point of a shape's area is at most `radius` from `centre`."""
-    touches = F.exists(edges(shape), lambda edge: passes_within(edge, centre, radius))
-    return touches | within(centre, shape)
+def within_distance(x: Column, y: Column, shape: ColumnOrName, radius: float) -> Column:
+    """Whether a point is at most `radius` from some point of a shape's area."""
+    touches = F.exists(edges(shape), lambda edge: Edge.of(edge).passes_within(x, y, radius))
+    return touches | within(x, y, shape)

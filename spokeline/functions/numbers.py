@@ -9,6 +9,7 @@ _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 _COARSE_STEPS = float(2**16)
+_FINE_STEPS = float(2**30)
 _FLOAT_NOISE = 1e-8
 
 
@@ -62,6 +63,15 @@ def stable_sum(value: ColumnOrName) -> Column:
     return F.sum(coarse) + F.nanvl(F.sum(value - coarse), F.lit(0.0))
 
 
+def exactly_summable(value: Column) -> Column:
+    """A double moved to the nearest multiple of 2^-30, under a billionth away.
+
+    Such values add up without rounding, hence in any order alike, into the millions. That is
+    cheaper than `stable_sum` where each value enters hundreds of sums.
+    """
+    return F.rint(value * _FINE_STEPS) * (1 / _FINE_STEPS)
+
+
 def parse_integer(text: ColumnOrName) -> Column:
     """An optional minus and digits as a 64-bit integer; null for anything else."""
     text = as_column(text)

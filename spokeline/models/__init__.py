@@ -13,6 +13,7 @@ MAX_SILENCE = 15 * MINUTE
 
 BIKES, DOCKS = "num_bikes_available", "num_docks_available"
 COUNTERS = (BIKES, "mechanical_available", "ebikes_available", DOCKS)
+SWITCHES = ("is_installed", "is_renting", "is_returning")
 
 SNAPSHOT_KEY = ("station_id", "extracted_at")
 VERSION_KEY = ("station_id", "valid_from")

@@ -77,6 +77,23 @@ def historical_geography(
     return matches.withColumnsRenamed(names)
 
 
+def name_matches(communes: DataFrame, population: DataFrame) -> DataFrame:
+    """Per name, its communes and population rows. Joining on it is safe only with one of each."""
+    names = communes.select("nomcom", F.lit(True).alias("is_commune")).union(
+        population.select("nomcom", F.lit(False))
+    )
+    outlines, declared = F.count_if("is_commune"), F.count_if(~F.col("is_commune"))
+    return (
+        names.dropna()
+        .groupBy("nomcom")
+        .agg(
+            outlines.alias("communes"),
+            declared.alias("population_rows"),
+            ((outlines == 1) & (declared == 1)).alias("is_one_to_one"),
+        )
+    )
+
+
 def clip_to_departments(
     points: DataFrame, communes: DataFrame, departments: Collection[int] = INNER_DEPARTMENTS
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.geometry import centroid
-from spokeline.functions.numbers import ratio, stable_sum
+from spokeline.functions.numbers import exactly_summable, ratio, stable_sum
 from spokeline.models import WALK_RADIUS
 from spokeline.models.buildings import MAIN_USAGES, USAGE_TEXT, usage_columns, with_usage
 from spokeline.models.geography import population_spots
@@ -58,7 +58,7 @@ def _distinct_footprints(buildings: DataFrame) -> DataFrame:
     """Buildings with copies merged: `buildings` counts them and `area_m2` covers them all."""
     copies = buildings.groupBy("geometry", USAGE_TEXT).agg(F.count("*").alias("buildings"))
     measured = with_usage(spread(copies, "geometry"))
-    return measured.withColumn("area_m2", F.col("area_m2") * F.col("buildings"))
+    return measured.withColumn("area_m2", exactly_summable(F.col("area_m2")) * F.col("buildings"))
 
 
 def land_use(cells: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def land_use(cells: DataFrame, buildings: DataFrame) -> DataFrame:
     totals = (
         pairs.withColumn("label", F.explode_outer("labels"))
         .groupBy(*POSITION, "label")
-        .agg(F.sum("buildings").alias("building_count"), stable_sum("area_m2").alias("area_m2"))
+        .agg(F.sum("buildings").alias("building_count"), F.sum("area_m2").alias("area_m2"))
     )
     return cells.join(totals, list(POSITION)).drop(*POSITION)
 
@@ -80,7 +80,7 @@ def _usage_areas(cells: DataFrame, buildings: DataFrame, usages: Mapping[str, st
     )
     weighted = relevant.select("geometry", *usage_columns(usages))
     pairs = shape_radius_join(distinct_positions(cells), weighted, WALK_RADIUS, DENSE)
-    sums = [stable_sum(name).alias(name) for name in weighted.drop("geometry").columns]
+    sums = [F.sum(name).alias(name) for name in weighted.drop("geometry").columns]
     return pairs.groupBy(*POSITION).agg(*sums)
 
 

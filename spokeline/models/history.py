@@ -6,16 +6,16 @@ Any number of polls is applied in one pass, with the result of applying them one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.calendar import DAY
 from spokeline.functions.keys import fingerprint, plain_decimal
 from spokeline.functions.numbers import is_true
 from spokeline.models import SNAPSHOT_KEY
 from spokeline.operators.joins import lookup_join
 from spokeline.operators.ordering import with_row_number
 from spokeline.operators.sequences import (
-    collapse_runs,
+    as_runs,
     first_in_run,
     latest_per_key,
+    merge_runs,
     with_adjacent,
 )
 from spokeline.runtime import materialize
@@ -67,8 +67,8 @@ def _after_current_versions(records: DataFrame, history: DataFrame) -> DataFrame
 
 def _versions(records: DataFrame, kept: tuple[str, ...]) -> DataFrame:
     folds = dict.fromkeys(kept, first_in_run)
-    runs = collapse_runs(records, ["station_id"], "extracted_at", TRACKED, folds)
-    return with_adjacent(runs, ["station_id"], ["first_at"], ["first_at"], DAY).select(
+    runs = merge_runs(as_runs(records, "extracted_at"), ["station_id"], TRACKED, folds)
+    return with_adjacent(runs, ["station_id"], ["first_at"], ["first_at"]).select(
         "station_id",
         *TRACKED,
         *kept,

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.geometry import Box, bounds, crosses_ray, lies_on, vertex
-from spokeline.operators.proximity import cell_join, cell_of, copy_to_cells, explode_edges
+from spokeline.functions.geometry import Edge, bounds, ring_edges, rings
+from spokeline.operators.proximity import cell_join, cell_of, copy_to_cells
 
 # Each zone uses the grid whose cell width, a power of this base, is nearest its own extent. A zone
 # thus spans a few cells whatever its size and unit, and a point probes one cell per grid in use.
@@ -37,20 +37,18 @@ def containing_zones(
     widths = outlines.agg(F.collect_set("_width")).first()[0]
     grid = (F.col("_width"), F.col("_width") / _STRIPS_PER_CELL, "_width")
 
-    edge = F.col("_edge")
-    xs, ys = ((edge["a"][axis], edge["b"][axis]) for axis in "xy")
-    shadow = Box(F.col("_west"), F.least(*ys), F.greatest(*xs), F.greatest(*ys))
+    edges = outlines.withColumn("_ring", F.explode(rings("geometry"))).select(
+        zone_key, "_west", "_width", F.inline(ring_edges("_ring"))
+    )
+    edge = Edge.inlined()
+    shadow = edge.box()._replace(xmin=F.col("_west"))
 
     x, y = map(F.col, position)
     probes = points.select(*position).dropna().distinct()
     probes = probes.withColumn("_width", F.explode(F.lit(widths).cast("array<double>")))
-    met = cell_join(
-        probes.select(x, y, cell_of(x, y, *grid).alias("_cell")),
-        copy_to_cells(explode_edges(outlines), shadow, *grid),
-        y.between(shadow.ymin, shadow.ymax) & x.between(shadow.xmin, shadow.xmax),
-    )
-    is_odd = F.count_if(crosses_ray(edge, vertex(x, y))) % 2 == 1
-    is_inside = is_odd & ~F.bool_or(lies_on(edge, vertex(x, y)))
+    probes = probes.select(x, y, cell_of(x, y, *grid).alias("_cell"))
+    met = cell_join(probes, copy_to_cells(edges, shadow, *grid), shadow.holds(x, y))
+    is_inside = (F.count_if(edge.crosses_ray(x, y)) % 2 == 1) & ~F.bool_or(edge.holds(x, y))
     tested = met.groupBy(*position, zone_key).agg(is_inside.alias("_inside"))
     return tested.where("_inside").drop("_inside")
 

@@ -63,7 +63,7 @@ def dissolve(cells: DataFrame, label: str, tile_size: float, tolerance: float) -
 
 
 def _shared_edges(cells: DataFrame, label: str) -> DataFrame:
-    """Each edge once, from its `low` to its `high` end, with the cells on its `left` and `right`."""
+    """Each edge once, from its `low` to its `high` end, with the cells `left` and `right` of it."""
     cell = F.struct(
         "id", F.col(label).alias("label"), F.xxhash64(label, "tile_x", "tile_y").alias("patch")
     )
@@ -74,7 +74,7 @@ def _shared_edges(cells: DataFrame, label: str) -> DataFrame:
         "cell", "inside_is_left", F.inline(ring_edges("ring"))
     )
     a, b = (
-        F.array(*[F.rint(F.col(end)[axis] * _STEPS_PER_METRE).cast("long") for axis in "xy"])
+        F.array(*[F.rint(F.col(f"_{end}{k}") * _STEPS_PER_METRE).cast("long") for k in "xy"])
         for end in "ab"
     )
     is_left = F.col("inside_is_left") == (a < b)

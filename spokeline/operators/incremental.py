@@ -84,7 +84,9 @@ def upsert(
     written = table.write(batch, keys if verify else ())
     loaded = table.scan(written, batch.schema)
     arrived = loaded.select(*keys)
-    stale = table.folders() if drift else _colliding_folders(table, arrived, written)
+    # Parquet is read by column name, so older files can stay unless they would be misread.
+    is_misread = drift and (drift.retyped or any(map(table.has_written, drift.added)))
+    stale = table.folders() if is_misread else _colliding_folders(table, arrived, written)
     if stale:
         stored = conform(table.scan(stale, table.schema()), batch.schema)
         written += table.write(stored.join(arrived, list(keys), "anti").select(*batch.columns))

@@ -13,8 +13,9 @@ from spokeline.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, limit, materialize
 
 FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
-# Any key outside the thousand heaviest holds at most a thousandth of the rows and joins unsalted.
-_SALTED_KEYS = 1000
+# Only this many keys are split. Any other holds under a thousandth of the rows and is left whole.
+HEAVIEST_KEYS = 1000
+
 _ROW_OVERHEAD = 32
 
 
@@ -69,7 +70,7 @@ def lookup_join(
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ways = F.ceil(F.count("*") / limit(rows.sparkSession, HOT_KEY_ROWS))
     counts = rows.groupBy(*keys).agg(ways.alias("_ways"))
-    return counts.where(F.col("_ways") > 1).orderBy(F.desc("_ways"), *keys).limit(_SALTED_KEYS)
+    return counts.where(F.col("_ways") > 1).orderBy(F.desc("_ways"), *keys).limit(HEAVIEST_KEYS)
 
 
 def _equi_join(

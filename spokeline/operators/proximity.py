@@ -14,16 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
-from spokeline.functions.geometry import (
-    Box,
-    bounds,
-    crosses_ray,
-    passes_within,
-    rings,
-    squared_length,
-    vertex,
-    vertices,
-)
+from spokeline.functions.geometry import Box, Edge, bounds, edges, squared_length, vertices
 from spokeline.functions.numbers import count_or_zero
 from spokeline.runtime import materialize
 
@@ -70,17 +61,6 @@ def cell_join(rows: DataFrame, copies: DataFrame, test: Column, how: str = "inne
     return rows.join(copies.hint("merge"), meet, how).drop("_reached")
 
 
-def explode_edges(df: DataFrame) -> DataFrame:
-    """One row per edge of each row's `geometry`, as the struct `_edge` of its ends `a` and `b`."""
-    ring, index = F.col("_ring"), F.col("_index")
-    return (
-        df.withColumn("_ring", F.explode(rings("geometry")))
-        .withColumn("_index", F.explode(F.sequence(F.lit(1), F.size(ring) - 1)))
-        .withColumn("_edge", F.struct(ring[index - 1].alias("a"), ring[index].alias("b")))
-        .drop("geometry", "_ring", "_index")
-    )
-
-
 def _squared_distance() -> Column:
     return squared_length(F.col("x") - F.col("other_x"), F.col("y") - F.col("other_y"))
 
@@ -153,36 +133,44 @@ def shape_radius_join(
     columns: in if a sampled vertex is near, out if the bounding box is too far. Only for the thin
     band in between does the geometry travel and get tested edge by edge.
     """
-    outline = vertices("geometry")
-    samples = {
-        f"_{axis}{i}": outline[F.floor((F.size(outline) - 1) * (i / _SAMPLED_VERTICES))][axis]
-        for i in range(_SAMPLED_VERTICES)
-        for axis in POSITION
-    }
-    summary = bounds("geometry").columns("_") | samples | {
-        "_shape": F.monotonically_increasing_id()
-    }
-    summarised = materialize(shapes.where(F.size("geometry") > 0).withColumns(summary))
-
     x, y, box, size = F.col("x"), F.col("y"), Box.stored("_"), radius * cell_radii
     homed = placed(centres).withColumn("_cell", cell_of(x, y, size, size))
-    copies = copy_to_cells(summarised, box.grown(radius), size, size)
-    is_possible = box.squared_gap(Box.at(x, y)) <= radius**2
-    gaps = [
+    copies = copy_to_cells(_summarise(shapes, radius), box.grown(radius), size, size)
+    first, *others = (
         squared_length(x - F.col(f"_x{i}"), y - F.col(f"_y{i}")) for i in range(_SAMPLED_VERTICES)
-    ]
-    is_certain = reduce(operator.or_, [gap <= radius**2 for gap in gaps])
+    )
+    is_possible = first <= F.col("_squared_reach")
+    is_certain = reduce(operator.or_, [gap <= radius**2 for gap in (first, *others)])
+    is_doubtful = is_possible & ~is_certain & (box.squared_gap(Box.at(x, y)) <= radius**2)
     kept = [name for name in (*centres.columns, *shapes.columns) if name != "geometry"]
 
-    edge, centre = F.col("_edge"), vertex(x, y)
-    is_near = F.bool_or("_close") | (F.count_if("_crossed") % 2 == 1)
+    edge = Edge.inlined()
+    is_close, is_crossed = edge.passes_within(x, y, radius), edge.crosses_ray(x, y)
     borderline = (
-        explode_edges(cell_join(homed, copies, is_possible & ~is_certain))
-        .withColumn("_close", passes_within(edge, centre, radius))
-        .withColumn("_crossed", crosses_ray(edge, centre))
-        .where(F.col("_close") | F.col("_crossed"))
+        cell_join(homed, copies, is_doubtful)
+        .select("_cell", "_shape", *kept, F.inline("_edges"))
+        .where(is_crossed | is_close)
         .groupBy("_cell", "_shape", *kept)
-        .agg(is_near.alias("_near"))
+        .agg((F.bool_or(is_close) | (F.count_if(is_crossed) % 2 == 1)).alias("_near"))
         .where("_near")
     )
-    return cell_join(homed, copies, is_certain).select(*kept).union(borderline.select(*kept))
+    certain = cell_join(homed, copies, is_possible & is_certain)
+    return certain.select(*kept).union(borderline.select(*kept))
+
+
+def _summarise(shapes: DataFrame, radius: float) -> DataFrame:
+    """Each shape's box, sampled vertices and edges, and its reach from the first vertex."""
+    outline, box = vertices("geometry"), bounds("geometry")
+    samples = {
+        f"_{axis}{i}": outline[F.floor((F.size(outline) - 1) * (i / _SAMPLED_VERTICES))][axis]
+        for i in range(_SAMPLED_VERTICES)
+        for axis in POSITION
+    }
+    summary = {
+        **box.columns("_"),
+        **samples,
+        "_squared_reach": F.pow(F.hypot(box.xmax - box.xmin, box.ymax - box.ymin) + radius, 2),
+        "_edges": edges("geometry"),
+        "_shape": F.monotonically_increasing_id(),
+    }
+    return materialize(shapes.where(F.size("geometry") > 0).withColumns(summary).drop("geometry"))

@@ -5,18 +5,52 @@ buckets of a key and a span of time, and pass only the rows at a bucket's ends b
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokeline.functions.calendar import HOUR, elapsed, floor_time, shifted
+from spokeline.functions.calendar import DAY, HOUR, elapsed, floor_time, shifted
 from spokeline.functions.numbers import is_true
-from spokeline.operators.joins import FIXED_WIDTH
+from spokeline.operators.joins import FIXED_WIDTH, HEAVIEST_KEYS
+from spokeline.runtime import HOT_KEY_ROWS, limit
 
 # An aggregate that can be applied again to its own results, such as `F.sum` or `F.min`.
 type Fold = Callable[[str], Column]
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """The spans, in microseconds, into which time is cut. They affect speed, never results."""
+
+    width: int
+    is_hot: Column | None = None
+    hot_width: int | None = None
+
+    @classmethod
+    def fitted(cls, df: DataFrame, key: str, at: str) -> "Buckets":
+        """Days, but for keys with more rows in a day than suits a task, spans that do suit one."""
+        rows = limit(df.sparkSession, HOT_KEY_ROWS)
+        suitable = F.ceil((elapsed(F.min(at), F.max(at)) + 1) / F.count("*") * rows)
+        days = df.groupBy(key, floor_time(at, DAY))
+        days = days.agg(F.count("*").alias("rows"), suitable.alias("width"))
+        busy = days.where(F.col("rows") > rows).groupBy(key)
+        busy = busy.agg(F.sum("rows").alias("rows"), F.max_by("width", "rows").alias("width"))
+        hot = busy.orderBy(F.desc("rows"), key).take(HEAVIEST_KEYS)
+        if not hot:
+            return cls(DAY)
+        return cls(DAY, is_true(F.col(key).isin([row[key] for row in hot])), hot[0]["width"])
+
+    def start(self, at: Column | str) -> Column:
+        """Where the bucket that holds a row's time begins."""
+        if self.is_hot is None:
+            return floor_time(at, self.width)
+        return floor_time(at, F.when(self.is_hot, self.hot_width).otherwise(self.width))
+
+
+HOURLY, DAILY = Buckets(HOUR), Buckets(DAY)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row by `order`, which must be filled and tell the key's rows apart.
 
@@ -32,39 +66,48 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def _inner_bucket() -> Column:
-    """Null for the two rows at a bucket's ends, which thereby meet those of the other buckets."""
-    return F.when(~(F.col("_opens") | F.col("_closes")), F.col("_bucket"))
+def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Add `_bucket` and `_group`, a hash that spares a window's sort most full comparisons."""
+    return df.withColumn("_bucket", bucket).withColumn("_group", F.xxhash64(*keys, "_bucket"))
+
 
+def _in_bucket(keys: Sequence[str], *order: str) -> WindowSpec:
+    return Window.partitionBy("_group", *keys, "_bucket").orderBy(*order)
 
-def _bucket_ends(inside: WindowSpec) -> dict[str, Column]:
+
+def _bucket_ends(window: WindowSpec) -> dict[str, Column]:
     return {
-        "_opens": F.lag("_bucket").over(inside).isNull(),
-        "_closes": F.lead("_bucket").over(inside).isNull(),
+        "_opens": F.lag("_group").over(window).isNull(),
+        "_closes": F.lead("_group").over(window).isNull(),
     }
 
 
+def _gather_ends(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move the two rows at each bucket's ends into one bucket per key, and leave the rest."""
+    return _bucketed(df, keys, F.when(~(F.col("_opens") | F.col("_closes")), F.col("_bucket")))
+
+
 def with_adjacent(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str],
-    bucket: int = HOUR,
+    buckets: Buckets = HOURLY,
 ) -> DataFrame:
     """Add `previous` and `next`: structs of `columns` from the key's adjacent rows, or null.
 
     `order` starts with a time column and must tell a key's rows apart. Gaps may be of any length.
     """
-    row = F.struct(*columns)
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    across = Window.partitionBy(*keys, _inner_bucket()).orderBy(*order)
-    local = df.withColumn("_bucket", floor_time(order[0], bucket)).withColumns(
-        {"previous": F.lag(row).over(inside), "next": F.lead(row).over(inside)}
-        | _bucket_ends(inside)
+    window, row = _in_bucket(keys, *order), F.struct(*columns)
+    before, after = F.lag(row).over(window), F.lead(row).over(window)
+    local = _bucketed(df, keys, buckets.start(order[0])).withColumns(
+        {"previous": before, "next": after} | _bucket_ends(window)
+    )
+    return _gather_ends(local, keys).select(
+        *df.columns,
+        F.when(F.col("_opens"), before).otherwise(F.col("previous")).alias("previous"),
+        F.when(F.col("_closes"), after).otherwise(F.col("next")).alias("next"),
     )
-    previous = F.when(F.col("_opens"), F.lag(row).over(across)).otherwise(F.col("previous"))
-    following = F.when(F.col("_closes"), F.lead(row).over(across)).otherwise(F.col("next"))
-    return local.select(*df.columns, previous.alias("previous"), following.alias("next"))
 
 
 def with_next_within(
@@ -73,78 +116,73 @@ def with_next_within(
     at: str,
     max_gap: int,
     columns: Sequence[str] = (),
-    bucket: int = HOUR,
+    buckets: Buckets = HOURLY,
 ) -> DataFrame:
-    """Add `next_<name>` for `at` and `columns` from the key's next row, if within `max_gap`.
+    """Add `next`: a struct of `at` and `columns` from the key's next row, if within `max_gap`.
 
-    A key has at most one row per instant. It takes one shuffle: rows close to the start of a bucket
-    are also lent to the bucket before.
+    A key has at most one row per instant. The bounded gap saves a shuffle, as rows close to the
+    start of a bucket can simply be lent to the one before. Only hot keys take the general way.
     """
-    if max_gap > bucket:
+    if max_gap > buckets.width:
         raise ValueError("a bucket must be at least as long as the gap")
-    own, earlier = floor_time(at, bucket), floor_time(shifted(at, -max_gap), bucket)
+    own, earlier = floor_time(at, buckets.width), floor_time(shifted(at, -max_gap), buckets.width)
     homes = F.when(own == earlier, F.array(own)).otherwise(F.array(own, earlier))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(at)
-    following = {f"next_{name}": F.lead(name).over(inside) for name in (at, *columns)}
-    linked = df.withColumn("_bucket", F.explode(homes)).withColumns(following)
-    is_close = elapsed(at, f"next_{at}") <= max_gap
-    return linked.where(F.col("_bucket") == own).select(
-        *df.columns, *[F.when(is_close, F.col(name)).alias(name) for name in following]
+    quiet = df if buckets.is_hot is None else df.where(~buckets.is_hot)
+    linked = (
+        _bucketed(quiet, keys, F.explode(homes))
+        .withColumn("next", F.lead(F.struct(at, *columns)).over(_in_bucket(keys, at)))
+        .where(F.col("_bucket") == own)
+        .select(*df.columns, "next")
     )
+    if buckets.is_hot is not None:
+        hot = with_adjacent(df.where(buckets.is_hot), keys, [at], [at, *columns], buckets)
+        linked = linked.union(hot.drop("previous"))
+    return linked.withColumn("next", F.when(elapsed(at, f"next.{at}") <= max_gap, F.col("next")))
 
 
 def first_in_run(column: str) -> Column:
-    """The fold for `collapse_runs` that keeps the value of a run's first row."""
+    """The fold that keeps the value of a run's first row."""
     return F.min_by(column, "first_at")
 
 
-def collapse_runs(
-    df: DataFrame,
+def as_runs(df: DataFrame, at: str) -> DataFrame:
+    """Make each row a run of its own, with `first_at`, `last_at` and `run_rows`."""
+    return df.withColumns({"first_at": F.col(at), "last_at": F.col(at), "run_rows": F.lit(1)})
+
+
+def merge_runs(
+    runs: DataFrame,
     keys: Sequence[str],
-    at: str,
-    state: Sequence[str] = (),
-    folds: Mapping[str, Fold] | None = None,
+    state: Sequence[str],
+    folds: Mapping[str, Fold],
     max_gap: int | None = None,
-    bucket: int = HOUR,
+    buckets: Buckets = HOURLY,
 ) -> DataFrame:
-    """Reduce each maximal run of a key's consecutive rows in the same `state` to one row.
+    """Merge a key's consecutive runs that are in the same `state`, folding the other columns.
 
-    With `max_gap`, a longer silence ends a run too. Rows of a key at one instant must share their
-    state. The result has the keys, the state, `first_at`, `last_at`, `run_rows` and the folded
-    columns. Runs are found inside buckets, and then those that reach a bucket's end are joined up.
+    A key's runs must not overlap. With `max_gap`, a longer silence keeps them apart too. They are
+    merged inside buckets first, and then those that reach a bucket's end are joined up.
     """
-    folds = {"first_at": F.min, "last_at": F.max, "run_rows": F.sum, **(folds or {})}
-
-    def continues(window: WindowSpec) -> Column:
-        same = F.lit(True)
-        for name in state:
-            same &= F.col(name).eqNullSafe(F.lag(name).over(window))
-        if max_gap is not None:
-            same &= elapsed(F.lag("last_at").over(window), "first_at") <= max_gap
-        return same
-
-    def merge(rows: DataFrame, window: WindowSpec, folds: Mapping[str, Fold]) -> DataFrame:
-        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    folds = {"first_at": F.min, "last_at": F.max, "run_rows": F.sum, **folds}
+    window = _in_bucket(keys, "first_at")
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    continues = F.lit(True)
+    for name in state:
+        continues &= F.col(name).eqNullSafe(F.lag(name).over(window))
+    if max_gap is not None:
+        continues &= elapsed(F.lag("last_at").over(window), "first_at") <= max_gap
+
+    def merge(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         numbered = rows.withColumn("_run", F.count_if(~is_true(F.col("_goes_on"))).over(so_far))
-        runs = numbered.groupBy(*keys, "_bucket", "_run", *state)
-        return runs.agg(*[fold(name).alias(name) for name, fold in folds.items()])
-
-    in_order = Window.partitionBy(*keys, "_bucket").orderBy("first_at")
-    rows = df.withColumns(
-        {
-            "_bucket": floor_time(at, bucket),
-            "first_at": F.col(at),
-            "last_at": F.col(at),
-            "run_rows": F.lit(1),
-        }
-    )
-    rows = rows.withColumns({"_goes_on": continues(in_order)} | _bucket_ends(in_order))
-    pieces = merge(rows, in_order, {**folds, "_opens": F.max, "_closes": F.max})
-
-    pieces = pieces.withColumn("_bucket", _inner_bucket())
-    touches = F.col("_opens") & F.lag("_closes").over(in_order)
-    pieces = pieces.withColumn("_goes_on", touches & continues(in_order))
-    return merge(pieces, in_order, folds).drop("_bucket", "_run")
+        groups = numbered.groupBy("_group", *keys, "_bucket", "_run", *state)
+        return groups.agg(*[fold(name).alias(name) for name, fold in folds.items()])
+
+    local = _bucketed(runs, keys, buckets.start("first_at"))
+    local = local.withColumns({"_goes_on": continues} | _bucket_ends(window))
+    pieces = _gather_ends(merge(local, {**folds, "_opens": F.max, "_closes": F.max}), keys)
+    touches = F.col("_opens") & F.lag("_closes").over(window)
+    whole = merge(pieces.withColumn("_goes_on", touches & continues), folds)
+    return whole.drop("_group", "_bucket", "_run")
 
 
 def merge_periods(

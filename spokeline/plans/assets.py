@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ _GEOMETRY = "geometry"
 
 
 def asset_table(warehouse: Warehouse, name: str) -> Table:
-    """The table of the files called `name`. Unsafe characters are escaped, as anyone names files."""
+    """The table of the files called `name`. Characters unsafe in a path are escaped."""
     escaped = re.sub(r"\A_|[^a-z0-9_]", lambda found: f"-{ord(found[0]):x}-", name)
     return warehouse.table(f"assets.{escaped or '-'}")
 
@@ -49,7 +50,7 @@ def load_assets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         own = rows.where(is_data_row() & (F.col("table_name") == name))
         asset_table(warehouse, name).replace(own.select(*typed_attributes(types), *spatial))
 
-    concurrently(warehouse.spark, replace_table, schemas)
+    concurrently(warehouse.spark, [partial(replace_table, name) for name in schemas])
     return warehouse.rebuild("audit.asset_files", _file_report(rows))
 
 

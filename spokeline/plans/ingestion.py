@@ -1,6 +1,8 @@
 """Loading landed documents into the raw layer."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,20 +119,19 @@ def run_cycle(
     Each feed commits on its own. If one fails, the other is still loaded and audited before the
     failure is raised. A poll's audit row describes the documents of it that were last offered.
     """
-    loads = (
-        (load_information, information_polls, INFORMATION),
-        (load_status, status_polls, STATUS),
-    )
 
-    def attempt(job: tuple) -> DataFrame | Exception:
-        load, polls, feed = job
+    def attempt(load: Callable, polls: DataFrame, feed: Feed) -> DataFrame | Exception:
         try:
             return poll_audit(load(polls, warehouse), feed)
         except Exception as error:
             error.add_note(f"while loading the {feed.name} feed")
             return error
 
-    results = concurrently(warehouse.spark, attempt, loads)
+    loads = [
+        partial(attempt, load_information, information_polls, INFORMATION),
+        partial(attempt, load_status, status_polls, STATUS),
+    ]
+    results = concurrently(warehouse.spark, loads)
     audits = [result for result in results if isinstance(result, DataFrame)]
     failures = [result for result in results if isinstance(result, Exception)]
     table = warehouse.table(AUDIT, by_day=True)
@@ -173,11 +174,11 @@ def run_feeds_to_fact(
     """
     if not warehouse.table(HISTORY).exists():
         warehouse.table(HISTORY).replace(history)
-    described, reported = concurrently(
-        warehouse.spark,
-        lambda job: job[0](job[1], warehouse),
-        [(load_information, information_polls), (load_status, status_polls)],
-    )
+    loads = [
+        partial(load_information, information_polls, warehouse),
+        partial(load_status, status_polls, warehouse),
+    ]
+    described, reported = concurrently(warehouse.spark, loads)
     updated = warehouse.table(HISTORY).read()
     timeline = _timeline_after_polls(history, updated, valid_records(described))
     touched = reported.select("extracted_at").distinct()

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions.calendar import (
@@ -16,7 +16,7 @@ from spokeline.functions.calendar import (
     local_date,
     shifted,
 )
-from spokeline.models import SNAPSHOT_KEY
+from spokeline.models import MAX_SILENCE, SNAPSHOT_KEY
 from spokeline.models.readings import station_timeline
 from spokeline.models.staging import snapshots
 from spokeline.operators.joins import attach_metrics, lookup_join, union_all
@@ -136,6 +136,20 @@ def completeness(status: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def outages(status: DataFrame, tolerated: int = MAX_SILENCE) -> DataFrame:
+    """The silences longer than `tolerated` between two readings of a station.
+
+    None fits inside a span of that length, so only each span's first and last reading matter.
+    """
+    spans = status.groupBy("station_id", floor_time("extracted_at", tolerated)).agg(
+        F.min("extracted_at").alias("back_at"), F.max("extracted_at").alias("last_at")
+    )
+    before = F.lag("last_at").over(Window.partitionBy("station_id").orderBy("back_at"))
+    silences = spans.select("station_id", before.alias("silent_since"), "back_at")
+    length = elapsed("silent_since", "back_at")
+    return silences.where(length > tolerated).withColumn("silent_seconds", length / SECOND)
+
+
 def report_lag(status: DataFrame) -> DataFrame:
     """Per station and day, how old the readings were when polled, with the exact median.
 

@@ -1,5 +1,7 @@
 """From landed feed documents to the station history and the time series of readings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from spokeline.models import history
 from spokeline.operators.joins import union_all
 from spokeline.plans import ingestion
 from spokeline.runtime import concurrently
-from spokeline.sources.feeds import INFORMATION, STATUS, Feed, field_census, parse_records
+from spokeline.sources.feeds import FEEDS, INFORMATION, STATUS, Feed, field_census, parse_records
 from spokeline.sources.stored import read_table, read_tables
 from spokeline.sources.warehouse import Warehouse
 
@@ -47,7 +49,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         ingestion.admit(_polls(spark, data_dir, feed), feed, warehouse)
         return ingestion.quarantine_table(warehouse, feed).read().drop("content", "day_date")
 
-    return union_all(concurrently(spark, quarantined, [INFORMATION, STATUS]))
+    return union_all(concurrently(spark, [partial(quarantined, feed) for feed in FEEDS]))
 
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     def census(feed: Feed) -> DataFrame:
         return field_census(_polls(spark, data_dir, feed), feed)
 
-    return union_all(concurrently(spark, census, [INFORMATION, STATUS]))
+    return union_all(concurrently(spark, [partial(census, feed) for feed in FEEDS]))
 
 
 def station_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

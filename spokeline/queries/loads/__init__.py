@@ -29,7 +29,7 @@ def stage_status_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the readings into one row per snapshot, rewriting only the days that late ones touch."""
+    """Merge readings into one row per snapshot, rewriting only the days that late ones touch."""
     status = read_table(spark, data_dir, "station_status")
     table = Warehouse.empty(spark, "snapshots").table("staging.snapshots", by_day=True)
     is_early = in_first_half(status, F.col("id"))

@@ -59,6 +59,16 @@ def stage_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stage_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the communes and their declared populations, and show where their names meet."""
+    warehouse = Warehouse.empty(spark, "communes")
+    communes, declared = _places(Sources.read(spark, data_dir))
+    return geography.name_matches(
+        warehouse.rebuild(refresh.COMMUNES, communes, ["insee"]),
+        warehouse.rebuild(refresh.DECLARED, declared),
+    )
+
+
 def stage_population_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the population points in metres, so that distance joins need not convert them."""
     points = staging.stage_population_points(read_table(spark, data_dir, "population_points"))
@@ -114,7 +124,7 @@ def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the central fact: each snapshot with its station as it is now and the supply nearby."""
+    """Publish the central fact: each snapshot with its current station and the supply nearby."""
     sources = Sources.read(spark, data_dir)
     table = Warehouse.empty(spark, "fact").table(refresh.FACT, by_day=True)
     stations = _dimension(sources)
@@ -122,6 +132,6 @@ def fct_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_availability_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each snapshot rated by its station as it was then, so later changes never rewrite the past."""
+    """Each snapshot rated by its station as it was then, so that changes never rewrite the past."""
     tables = read_tables(spark, data_dir, "station_status", "stations_scd", "communes")
     return fact.availability_as_of(*tables)

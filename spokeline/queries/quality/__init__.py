@@ -76,6 +76,11 @@ def poll_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.completeness(*read_tables(spark, data_dir, "station_status", "stations_scd"))
 
 
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence of a station that lasted over a quarter of an hour and then ended."""
+    return monitoring.outages(read_table(spark, data_dir, "station_status"))
+
+
 def station_report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of readings per station and day, which betrays frozen stations and wrong clocks."""
     return monitoring.report_lag(read_table(spark, data_dir, "station_status"))

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.models import COUNTERS
+from spokeline.models import BIKES, COUNTERS, DOCKS, SNAPSHOT_KEY, SWITCHES
 from spokeline.plans import ingestion
 from spokeline.sources.stored import read_table, read_tables
 from spokeline.sources.warehouse import Warehouse
@@ -18,12 +18,16 @@ from spokeline.streaming import feeds, marts, stations
 from spokeline.streaming.runner import in_waves, replay
 
 
-def _as_loaded(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return in_waves(read_table(spark, data_dir, "station_status"), F.col("id"))
+def _readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "station_status").select("id", *SNAPSHOT_KEY, *columns)
 
 
-def _poll_by_poll(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
-    return in_waves(read_table(spark, data_dir, name), F.unix_micros("extracted_at"))
+def _as_loaded(readings: DataFrame) -> list[DataFrame]:
+    return in_waves(readings, F.col("id"))
+
+
+def _poll_by_poll(rows: DataFrame) -> list[DataFrame]:
+    return in_waves(rows, F.unix_micros("extracted_at"))
 
 
 def _stored_history(spark: SparkSession, data_dir: str) -> Callable[[], DataFrame]:
@@ -45,9 +49,7 @@ def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             "station_code",
             "extracted_at",
             *COUNTERS,
-            "is_installed",
-            "is_renting",
-            "is_returning",
+            *SWITCHES,
             "last_reported_at",
         )
     )
@@ -57,7 +59,8 @@ def stream_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the station history current as information polls come in."""
     warehouse = Warehouse.empty(spark, "history-stream")
     ingestion.start_from_stored(warehouse, data_dir, ingestion.HISTORY)
-    replay(warehouse, feeds.track_history, _poll_by_poll(spark, data_dir, "information_polls"))
+    polls = read_table(spark, data_dir, "information_polls")
+    replay(warehouse, feeds.track_history, _poll_by_poll(polls))
     description = ("station_id", "station_code", "name", "capacity", "lon", "lat")
     validity = ("valid_from", "valid_to", "current_validity", "last_extracted_at")
     return warehouse.table(ingestion.HISTORY).read().select(*description, *validity)
@@ -75,7 +78,7 @@ def stream_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the live fact from readings, repairing polls that arrive late or in parts."""
     warehouse = Warehouse.empty(spark, "availability-stream")
     job = partial(marts.extend_availability, history=_stored_history(spark, data_dir))
-    replay(warehouse, job, _as_loaded(spark, data_dir))
+    replay(warehouse, job, _as_loaded(_readings(spark, data_dir, BIKES, DOCKS)))
     return (
         warehouse.table(marts.FACT, by_day=True)
         .read()
@@ -100,7 +103,7 @@ def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly indicators per station, counting every reading however late it comes."""
     warehouse = Warehouse.empty(spark, "hourly-stream")
     job = partial(marts.maintain_hourly, history=_stored_history(spark, data_dir))
-    replay(warehouse, job, _as_loaded(spark, data_dir))
+    replay(warehouse, job, _as_loaded(_readings(spark, data_dir, *COUNTERS)))
     return (
         warehouse.table(marts.HOURLY, by_day=True)
         .read()
@@ -123,7 +126,7 @@ def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the full hourly model in watermarked windows, for a feed whose polls come on time."""
     warehouse = Warehouse.empty(spark, "window-stream")
     job = partial(marts.window_hourly, history=read_table(spark, data_dir, "stations_scd"))
-    replay(warehouse, job, _poll_by_poll(spark, data_dir, "station_status"))
+    replay(warehouse, job, _poll_by_poll(_readings(spark, data_dir, *COUNTERS)))
     return warehouse.table(marts.HOURLY_WINDOWS, by_day=True).read().drop("day_date")
 
 
@@ -131,19 +134,20 @@ def stream_shortage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a station runs short of bikes and clear it when it recovers."""
     warehouse = Warehouse.empty(spark, "alert-stream")
     job = partial(stations.raise_shortage_alerts, history=_stored_history(spark, data_dir))
-    replay(warehouse, job, _poll_by_poll(spark, data_dir, "station_status"))
+    replay(warehouse, job, _poll_by_poll(_readings(spark, data_dir, BIKES)))
     return warehouse.table(stations.ALERTS).read()
 
 
 def stream_latest_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's newest reading, for a live map."""
     warehouse = Warehouse.empty(spark, "state-stream")
-    replay(warehouse, stations.keep_latest_state, _as_loaded(spark, data_dir))
+    readings = _readings(spark, data_dir, "last_reported_at", *COUNTERS, *SWITCHES)
+    replay(warehouse, stations.keep_latest_state, _as_loaded(readings))
     return warehouse.table(stations.LATEST_STATE).read()
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's unbroken periods of reporting; the gaps between them are its outages."""
     warehouse = Warehouse.empty(spark, "session-stream")
-    replay(warehouse, stations.track_sessions, _as_loaded(spark, data_dir))
+    replay(warehouse, stations.track_sessions, _as_loaded(_readings(spark, data_dir, "is_renting")))
     return warehouse.table(stations.SESSIONS, by_day=True).read().drop("day_date")

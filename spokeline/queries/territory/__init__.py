@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.analyses import territories
+from spokeline.functions.projection import METRES
 from spokeline.models import buildings, grid, staging, typology
 from spokeline.operators.clustering import standardize
 from spokeline.plans.territory import publish_enriched_grid, publish_typology
+from spokeline.sources.assets import read_layer_files
 from spokeline.sources.stored import read_table, read_tables
 from spokeline.sources.warehouse import Warehouse
 
@@ -27,6 +29,14 @@ def building_usage_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return buildings.usage_vocabulary(read_table(spark, data_dir, "buildings"))
 
 
+def stacked_building_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage labels of the stored buildings and all newly delivered ones together."""
+    stored, files = read_tables(spark, data_dir, "buildings", "asset_files")
+    usage = {buildings.USAGE_TEXT: "string"}
+    delivered = read_layer_files(files, buildings.BUILDING_LAYER, usage, METRES)
+    return buildings.usage_vocabulary(buildings.stack_deliveries(stored, delivered))
+
+
 def building_usage_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each building's area under all its labels, and return that of the usual ones."""
     encoded = buildings.usage_encoding(read_table(spark, data_dir, "buildings"))
@@ -42,7 +52,7 @@ def grid_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_grid_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same at a bounded cost per cell, with the circle's edge blurred by under 40 m."""
+    """The inhabitants around every grid cell at a bounded cost, give or take 40 m of radius."""
     cells, points, _ = _land(spark, data_dir)
     return grid.estimate_population(grid.centred_cells(cells), points)
 

@@ -85,6 +85,7 @@ STATUS = Feed(
     _status_columns,
     _status_faults,
 )
+FEEDS = (INFORMATION, STATUS)
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -187,7 +188,7 @@ def parse_records(polls: DataFrame, feed: Feed, strict: bool = False) -> DataFra
 
 
 def listed_stations(polls: DataFrame) -> DataFrame:
-    """The poll and `station_id` of every record with a valid id, in either feed, also on streams."""
+    """The poll and `station_id` of each record with a valid id, for any feed or stream."""
     ids = _with_records(polls, "struct<station_id:string>").select(
         "extracted_at", F.inline_outer("records")
     )

@@ -19,8 +19,13 @@ from spokeline.runtime import new_workspace, session_defaults
 
 DAY_COLUMN = "day_date"
 
-# Spark's default timestamp encoding carries no statistics, so time filters could skip no files.
-WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_SETTINGS = {
+    # The default timestamp encoding carries no statistics, so time filters could skip no files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load spans a few days. With a file open for each, its rows need not be sorted by day.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
+    "parquet.block.size": str(32 * 1024 * 1024),
+}
 
 
 class GrainError(ValueError):
@@ -42,7 +47,7 @@ class Table:
         self.spark, self.path, self.by_day = spark, str(path).rstrip("/"), by_day
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._ignored_versions = 0
+        self._last_seen = self._ignored_versions = 0
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
@@ -56,7 +61,8 @@ class Table:
 
     def folders(self, days: Collection[date] | None = None) -> list[str]:
         """The folders that hold the table's rows, or those of some days."""
-        folders = self._note()["folders"]
+        named = self._note()["folders"]
+        folders = [f"{self.path}/{name}" if name.startswith("load=") else name for name in named]
         return folders if days is None else [each for each in folders if _day_of(each) in days]
 
     def days(self) -> set[date]:
@@ -74,6 +80,10 @@ class Table:
             raise FileNotFoundError(f"no table is published at {self.path}")
         return StructType.fromJson(schema)
 
+    def has_written(self, column: str) -> bool:
+        """Whether some of the table's files may hold a column, even one dropped since."""
+        return column.lower() in self._note()["written_columns"]
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change what the result reads."""
         return self.scan(self.folders(days), self.schema())
@@ -139,10 +149,14 @@ class Table:
         self, folders: Sequence[str], schema: StructType, progress: Mapping[str, int] | None = None
     ) -> None:
         """Switch readers to `folders`, and record writers' `progress` in the same step."""
+        before, own = self._note(), f"{self.path}/"
+        named = [f.removeprefix(own) if f.startswith(own) else self._qualified(f) for f in folders]
+        inherited = before["written_columns"] if set(named) & set(before["folders"]) else []
         note = {
-            "folders": list(folders),
+            "folders": named,
             "schema": schema.jsonValue(),
-            "progress": {**self._note()["progress"], **(progress or {})},
+            "written_columns": sorted({*inherited, *map(str.lower, schema.names)}),
+            "progress": {**before["progress"], **(progress or {})},
         }
         draft = self._hadoop_path(f"{self.path}/_published/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
@@ -161,15 +175,19 @@ class Table:
         return self._hadoop_path(f"{self.path}/_published/{version:010d}.json")
 
     def _version(self) -> int:
-        """Notes are numbered from 1 without gaps, so their count is the newest number."""
-        return len(
-            self._files.globStatus(self._hadoop_path(f"{self.path}/_published/*.json")) or []
-        )
+        """The newest note's number. They run from 1 without gaps, so a few probes find it."""
+        step = 1
+        while step:
+            if self._files.exists(self._note_path(self._last_seen + step)):
+                self._last_seen, step = self._last_seen + step, step * 2
+            else:
+                step //= 2
+        return self._last_seen
 
     def _note(self) -> dict:
         version = self._version()
         if version <= self._ignored_versions:
-            return {"folders": [], "schema": None, "progress": {}}
+            return {"folders": [], "schema": None, "written_columns": [], "progress": {}}
         stream = self._files.open(self._note_path(version))
         try:
             return json.loads(stream.readAllBytes())

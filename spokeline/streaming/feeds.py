@@ -10,7 +10,7 @@ from spokeline.operators.joins import union_all
 from spokeline.plans.ingestion import load_information, load_status
 from spokeline.quality.consistency import orphan_type
 from spokeline.quality.monitoring import cycle_start
-from spokeline.sources.feeds import INFORMATION, STATUS, listed_stations
+from spokeline.sources.feeds import FEEDS, INFORMATION, STATUS, listed_stations
 from spokeline.sources.warehouse import Warehouse
 from spokeline.streaming.runner import for_each_batch
 
@@ -34,7 +34,7 @@ def track_history(polls: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def _first_sightings(sightings: DataFrame) -> DataFrame:
     stations = sightings.groupBy("day_date", "cycle_start", "station_id")
-    return stations.agg(*[F.min(feed.name).alias(feed.name) for feed in (INFORMATION, STATUS)])
+    return stations.agg(*[F.min(feed.name).alias(feed.name) for feed in FEEDS])
 
 
 def reconcile_feeds(

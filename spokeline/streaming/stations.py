@@ -13,10 +13,13 @@ from spokeline.models import BIKES, COUNTERS, MAX_SILENCE, SNAPSHOT_KEY
 from spokeline.models.readings import station_timeline, versioned_snapshots
 from spokeline.operators.incremental import upsert
 from spokeline.operators.sequences import (
-    collapse_runs,
+    HOURLY,
+    Buckets,
+    as_runs,
     first_in_run,
     latest_per_key,
     merge_periods,
+    merge_runs,
     with_adjacent,
 )
 from spokeline.sources.warehouse import Warehouse
@@ -80,20 +83,18 @@ def track_sessions(readings: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     return for_each_batch(moments, warehouse, job, step)
 
 
-def shortage_transitions(rated: DataFrame, open_alerts: DataFrame | None = None) -> DataFrame:
+def shortage_transitions(
+    rated: DataFrame, open_alerts: DataFrame | None = None, buckets: Buckets = HOURLY
+) -> DataFrame:
     """The alerts that snapshots with a `capacity` raise and clear, given those still open."""
     columns = (*SNAPSHOT_KEY, BIKES, "capacity")
     sequence = rated.select(*columns).dropna().withColumn("is_sent", F.lit(False))
     if open_alerts is not None:
         sequence = sequence.union(open_alerts.select(*columns, F.lit(True)))
-    spells = collapse_runs(
-        sequence.withColumn("critical", is_critical(BIKES)),
-        ["station_id"],
-        "extracted_at",
-        state=["critical"],
-        folds=dict.fromkeys((BIKES, "capacity", "is_sent"), first_in_run),
-    )
-    linked = with_adjacent(spells, ["station_id"], ["first_at"], ["first_at"])
+    moments = as_runs(sequence.withColumn("critical", is_critical(BIKES)), "extracted_at")
+    firsts = dict.fromkeys((BIKES, "capacity", "is_sent"), first_in_run)
+    spells = merge_runs(moments, ["station_id"], ["critical"], firsts, buckets=buckets)
+    linked = with_adjacent(spells, ["station_id"], ["first_at"], ["first_at"], buckets)
     critical, began = F.col("critical"), F.col("first_at")
     return linked.where(~F.col("is_sent") & (critical | F.isnotnull("previous"))).select(
         "station_id",
@@ -110,8 +111,8 @@ def raise_shortage_alerts(
 ) -> DataStreamWriter:
     """Append an alert when a station runs short of bikes and when it recovers.
 
-    Polls must arrive whole and in order. Alerts are published before the open ones are updated, each
-    with the batch number, so a stop in between neither loses an alert nor sends one twice.
+    Polls must arrive whole and in order. Alerts are published before the open ones are updated,
+    each with the batch number, so a stop in between neither loses an alert nor sends one twice.
     """
     job = "raise_shortage_alerts"
     alerts, still_open = warehouse.table(ALERTS), warehouse.table(OPEN_ALERTS)
@@ -121,7 +122,7 @@ def raise_shortage_alerts(
             return
         before = still_open.read() if still_open.exists() else None
         rated = versioned_snapshots(batch, station_timeline(history(), ["capacity"]), BIKES)
-        changes = shortage_transitions(rated, before)
+        changes = shortage_transitions(rated, before, Buckets.fitted(batch, *SNAPSHOT_KEY))
         written = alerts.write(changes)
         if alerts.progress(job) < batch_id:
             alerts.publish(alerts.folders() + written, changes.schema, {job: batch_id})

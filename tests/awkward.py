@@ -75,7 +75,8 @@ _TABLES = {
         SELECT b.* REPLACE (-1 - n AS building_id)
         FROM (FROM buildings WHERE len(geometry) > 0 LIMIT 1) b, range(600) copies(n)""",
     "grid_cells": """
-        FROM grid_cells WHERE geometry[1][1][1].y > (SELECT median(geometry[1][1][1].y) FROM grid_cells)""",
+        FROM grid_cells
+        WHERE geometry[1][1][1].y > (SELECT median(geometry[1][1][1].y) FROM grid_cells)""",
     "asset_files": "FROM asset_files UNION ALL VALUES ('x/Pop_Survey.csv', '\\xFF'::BLOB)",
     "refresh_runs": "FROM refresh_runs",
 }

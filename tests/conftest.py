@@ -9,6 +9,8 @@ from spokeline.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, build_session, sess
 from spokeline.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_copy
 
+# Tests run many tiny jobs, for which the optimising compiler never pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 NOTHING_FITS = {BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -22,8 +24,7 @@ def spark():
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "8g",
-            # Tests run many tiny jobs, for which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -160,9 +160,10 @@ def test_measures_ignore_ring_direction_and_large_offsets(evaluate):
 def test_borders_and_holes_are_outside_but_within_reach(evaluate):
     spots = [(1, 1), (0, 5), (10, 10), (5, 5), (4, 5), (10.5, 5), (10.4, 10.4), (1, 4)]
     rows, columns = [(COURTYARD, *map(float, s)) for s in spots], f"s {SHAPE}, x double, y double"
-    p = geometry.vertex("x", "y")
-    assert evaluate(geometry.within(p, "s"), columns, rows) == [1, 0, 0, 0, 0, 0, 0, 1]
-    assert evaluate(geometry.reaches("s", p, 0.5), columns, rows) == [1, 1, 1, 0, 1, 1, 0, 1]
+    x, y = F.col("x"), F.col("y")
+    assert evaluate(geometry.within(x, y, "s"), columns, rows) == [1, 0, 0, 0, 0, 0, 0, 1]
+    near = evaluate(geometry.within_distance(x, y, "s", 0.5), columns, rows)
+    assert near == [1, 1, 1, 0, 1, 1, 0, 1]
 
 
 def test_shapes_survive_well_known_binary(evaluate):

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from datetime import timedelta
 from itertools import groupby
 
 import pytest
@@ -64,53 +65,51 @@ def test_the_latest_row_wins_whole_with_its_nulls(spark, kind):
     assert rows_of(latest, "k", "id", F.col("v").cast("int")) == [(1, 3, None), (2, 1, 9)]
 
 
-def test_adjacent_rows_are_found_across_any_gap(spark, series):
+@pytest.fixture(params=["hourly", "fitted"])
+def buckets(request, spark, series):
+    if request.param == "hourly":
+        return sequences.HOURLY
+    with session_defaults(spark, {HOT_KEY_ROWS: "30"}):
+        return sequences.Buckets.fitted(small_frame(spark, series, SERIES), "key", "t")
+
+
+def test_buckets_stay_small_for_the_dense_key(spark, series, buckets):
+    sizes = small_frame(spark, series, SERIES).groupBy("key", buckets.start("t")).count()
+    assert max(size for *_, size in sizes.collect()) < 60
+
+
+def test_adjacent_rows_are_found_across_any_gap(spark, series, buckets):
     rows = scrambled(spark, series, SERIES)
     whole_key, row = Window.partitionBy("key").orderBy("t"), F.struct("t", "value")
     expected = rows.select("*", F.lag(row).over(whole_key), F.lead(row).over(whole_key))
-    assert rows_of(
-        sequences.with_adjacent(rows, ["key"], ["t"], ["t", "value"])
-    ) == rows_of(expected)
+    found = sequences.with_adjacent(rows, ["key"], ["t"], ["t", "value"], buckets)
+    assert rows_of(found) == rows_of(expected)
 
 
-def test_next_row_counts_up_to_and_including_the_gap(spark, series):
+def test_next_row_counts_up_to_and_including_the_gap(spark, series, buckets):
+    expected = []
+    for row, (key, time, value) in zip(series, [*series[1:], (None, None, None)]):
+        is_close = key == row[0] and time - row[1] <= timedelta(minutes=15)
+        expected.append((*row, {"t": time, "value": value} if is_close else None))
     rows = scrambled(spark, series, SERIES)
-    expected = [
-        (
-            *row,
-            *(
-                after[1:] if after[0] == row[0] and after[1] - row[1] <= at(15) - at(0) else (
-                    None,
-                    None,
-                )
-            ),
-        )
-        for row, after in zip(series, [*series[1:], (None,)])
-    ]
-    assert rows_of(
-        sequences.with_next_within(rows, ["key"], "t", 15 * MINUTE, ["value"])
-    ) == expected
+    found = sequences.with_next_within(rows, ["key"], "t", 15 * MINUTE, ["value"], buckets)
+    assert rows_of(found) == expected
 
 
 @pytest.mark.parametrize("minutes", [None, 8])
-def test_runs_are_joined_up_across_buckets(spark, series, minutes):
+def test_runs_are_joined_up_across_buckets(spark, series, buckets, minutes):
     expected = []
     for (key, value), rows in groupby(series, lambda row: (row[0], row[2])):
         runs = []
         for _, time, _ in rows:
-            if not runs or (minutes and time - runs[-1][-1] > at(minutes) - at(0)):
+            if not runs or (minutes and time - runs[-1][-1] > timedelta(minutes=minutes)):
                 runs.append([])
             runs[-1].append(time)
         expected += [(key, run[0], run[-1], len(run), value, run[0]) for run in runs]
-    found = sequences.collapse_runs(
-        scrambled(spark, series, SERIES).withColumn("kept", F.col("t")),
-        ["key"],
-        "t",
-        ["value"],
-        {"kept": sequences.first_in_run},
-        minutes and minutes * MINUTE,
-    )
-    assert rows_of(found, "key", "first_at", "last_at", "run_rows", "value", "kept") == expected
+    moments = sequences.as_runs(scrambled(spark, series, SERIES), "t")
+    folds, gap = {"t": sequences.first_in_run}, minutes and minutes * MINUTE
+    found = sequences.merge_runs(moments, ["key"], ["value"], folds, gap, buckets)
+    assert rows_of(found, "key", "first_at", "last_at", "run_rows", "value", "t") == expected
 
 
 def test_periods_merge_when_nested_or_just_close_enough(spark):

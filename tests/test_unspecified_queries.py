@@ -58,6 +58,11 @@ def first_layers(data_dir):
     return layers
 
 
+def polygons_in(blob):
+    has_envelope = blob[3] & 2
+    return decode_wkb(blob, 40 if has_envelope else 8)[1]
+
+
 @query_is("read_csv_assets")
 def test_csv_rows_are_those_of_a_plain_reader(result, data_dir):
     def number(text):
@@ -86,7 +91,7 @@ def test_layer_features_are_complete_and_project_back_onto_the_file(result, data
             if blob is None:
                 assert (row["vertex_count"], row["min_lon"]) == (0, None)
                 continue
-            polygons = decode_wkb(blob, 40 if blob[3] & 2 else 8)[1]
+            polygons = polygons_in(blob)
             corners = np.array([v for polygon in polygons for ring in polygon for v in ring])
             assert (row["polygon_count"], row["vertex_count"]) == (len(polygons), len(corners))
             assert metres(row["min_lon"], row["min_lat"]) == pytest.approx(corners.min(0), abs=1)
@@ -94,6 +99,25 @@ def test_layer_features_are_complete_and_project_back_onto_the_file(result, data
     assert not found
 
 
+@query_is("stacked_building_usage")
+def test_stacking_adds_the_delivered_buildings_to_the_stored(result, data_dir):
+    def ring_area(ring):
+        x, y = (np.array(ring) - ring[0]).T
+        return abs(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
+
+    layers = [
+        layer[1] for layer in first_layers(data_dir).values() if layer and "batiment" in layer[0]
+    ]
+    homes = [
+        blob for rows in layers for _, blob, usage, _ in rows if "Résidentiel" in (usage or "")
+    ]
+    polygons = [polygon for blob in homes if blob for polygon in polygons_in(blob)]
+    area = sum(ring_area(shell) - sum(map(ring_area, holes)) for shell, *holes in polygons)
+    before = step(data_dir, "building_usage_vocabulary").set_index("label")
+    added = (result.to_pandas().set_index("label") - before).loc["Résidentiel"]
+    assert (added.building_count, added.area_m2) == (len(homes), pytest.approx(area))
+
+
 @query_is("load_geo_assets")
 def test_asset_report_counts_the_rows_of_every_file(result, data_dir):
     layers = {path: layer and layer[1] for path, layer in first_layers(data_dir).items()}

@@ -1,5 +1,6 @@
 """Publishing, upserts and schema drift, including stops halfway."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from spokeline.functions.calendar import HOUR, with_day
 from spokeline.operators.incremental import SchemaDriftError, is_new, upsert
 from spokeline.plans import loads
 from spokeline.runtime import small_frame
-from spokeline.sources.warehouse import GrainError
+from spokeline.sources.warehouse import GrainError, Table
 from tests.support import Stopped, at, plan_of, reading, rows_of, stopping_at, stored
 
 KEY = ["day_date", "extracted_at"]
@@ -81,11 +82,17 @@ def test_drift_is_refused_by_name_or_synced_without_backfill(spark, table):
     assert (refusal.value.added, refusal.value.removed, values_in(table)) == (["w"], ["v"], "abc")
 
     upsert(table, renamed, KEY, on_drift="sync")
-    assert table.read().columns == renamed.columns
+    assert (table.read().columns, table.superseded()) == (renamed.columns, [])
     upsert(table, daily(spark, {10: "y"}), KEY, on_drift="sync")
     assert values_in(table) == "---y-"
 
 
+def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
+    copy = Table(spark, shutil.copytree(table.path, tmp_path / "copy"), by_day=True)
+    assert values_in(copy) == "abc"
+    assert all(folder.startswith(copy.path) for folder in copy.folders())
+
+
 def test_compaction_keeps_the_rows_in_fewer_folders(spark, table):
     upsert(table, daily(spark, {9: "x"}), KEY)
     table.compact([MONDAY])
