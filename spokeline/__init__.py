@@ -7,5 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few helpers that run in Python workers travel with their tasks, so executors need not have
-# this package installed.
+# this package installed. They must avoid `type` statements, which pickle only by name.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

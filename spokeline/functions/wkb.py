@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
 
-type Polygons = list[list[list[tuple[float, float]]]]
+Polygons = list[list[list[tuple[float, float]]]]
 
 # Geometry type codes of the OGC Simple Features standard.
 POINT, LINE, POLYGON, MULTIPOLYGON = 1, 2, 3, 6

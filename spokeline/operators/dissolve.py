@@ -23,7 +23,7 @@ PIECE_KEY = ("zone_id", "tile_x", "tile_y")
 # Vertices are compared in whole millimetres.
 _STEPS_PER_METRE = 1000
 
-type Vertex = tuple[int, int]
+Vertex = tuple[int, int]
 
 
 def dissolve(cells: DataFrame, label: str, tile_size: float, tolerance: float) -> DataFrame:

@@ -148,9 +148,9 @@ def shape_radius_join(
     is_close, is_crossed = edge.passes_within(x, y, radius), edge.crosses_ray(x, y)
     borderline = (
         cell_join(homed, copies, is_doubtful)
-        .select("_cell", "_shape", *kept, F.inline("_edges"))
+        .select("_shape", *kept, F.inline("_edges"))
         .where(is_crossed | is_close)
-        .groupBy("_cell", "_shape", *kept)
+        .groupBy("_shape", *kept)
         .agg((F.bool_or(is_close) | (F.count_if(is_crossed) % 2 == 1)).alias("_near"))
         .where("_near")
     )

@@ -48,7 +48,7 @@ def start_from_stored(warehouse: Warehouse, data_dir: str, *tables: str) -> None
     """Create those of the raw `tables` that are absent from the stored tables of the same name.
 
     Published files are never modified, so a new table shares the stored files instead of copying
-    them. They must stay in place until the table has been compacted.
+    them. They must stay in place for as long as the table's `folders()` name them.
     """
     for name in tables:
         table = warehouse.table(name)

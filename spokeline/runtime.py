@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,21 +20,31 @@ HOT_KEY_ROWS = "spark.spokeline.hotKeyRows"
 _LIMITS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 500_000}
 _CONCURRENT_JOBS = 8
 
+_JOB_SETTINGS = {
+    # Split a skewed join even where the next step could have reused its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default timestamp encoding carries no statistics, so time filters could skip no files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# These make the jobs faster. No result depends on them, so any other session will do too.
+_SESSION_SETTINGS = {
+    **_JOB_SETTINGS,
+    "spark.app.name": "spokeline",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A load spans a few days. With a file open for each, its rows need not be sorted by day.
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session suited to the jobs. Without `master`, the one of spark-submit applies."""
-    builder = SparkSession.builder.appName("spokeline").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -67,7 +77,8 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with job_settings(df.sparkSession):
+        return df.checkpoint()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
@@ -101,6 +112,11 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The defaults under which the library writes, also in a session that it did not build."""
+    return session_defaults(spark, _JOB_SETTINGS)
+
+
 def concurrently[R](spark: SparkSession, jobs: Iterable[Callable[[], R]]) -> list[R]:
     """Run independent Spark jobs side by side, each to its end, and return their results."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

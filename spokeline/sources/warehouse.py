@@ -8,6 +8,7 @@ before the note has changed nothing. Each table has one writer at a time, and no
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 
@@ -15,17 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeline.runtime import new_workspace, session_defaults
+from spokeline.runtime import job_settings, new_workspace
 
 DAY_COLUMN = "day_date"
-
-WRITE_SETTINGS = {
-    # The default timestamp encoding carries no statistics, so time filters could skip no files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A load spans a few days. With a file open for each, its rows need not be sorted by day.
-    "spark.sql.maxConcurrentOutputFileWriters": "6",
-    "parquet.block.size": str(32 * 1024 * 1024),
-}
+SMALL_FOLDER_BYTES = 128 * 1024 * 1024
 
 
 class GrainError(ValueError):
@@ -107,13 +101,20 @@ class Table:
         kept = [folder for folder in self.folders() if _day_of(folder) not in days]
         self.publish(kept + self.write(df), df.schema, progress)
 
-    def compact(self, days: Collection[date] | None = None) -> None:
-        """Rewrite the table, or some of its days, into well-sized files."""
-        if self.by_day:
-            days = self.days() if days is None else days
-            self.replace_days(self.read(days).hint("rebalance", DAY_COLUMN), days)
-        else:
-            self.replace(self.read().hint("rebalance"))
+    def compact(self, below: int = SMALL_FOLDER_BYTES) -> None:
+        """Merge the folders of under `below` bytes, which frequent loads leave, within each day."""
+        small = defaultdict(list)
+        for folder in self.folders():
+            path = self._hadoop_path(folder)
+            if folder.startswith(
+                self.path
+            ) and self._files.getContentSummary(path).getLength() < below:
+                small[_day_of(folder) if self.by_day else None].append(folder)
+        crowded = [folder for group in small.values() if len(group) > 1 for folder in group]
+        if crowded:
+            partitioning = [DAY_COLUMN] if self.by_day else []
+            merged = self.write(self.scan(crowded, self.schema()).hint("rebalance", *partitioning))
+            self.publish(sorted(set(self.folders()) - set(crowded)) + merged, self.schema())
 
     def superseded(self) -> list[str]:
         """Folders that no longer back the table, for a retention policy to remove."""
@@ -125,7 +126,7 @@ class Table:
     def write(self, df: DataFrame, unique: Sequence[str] = ()) -> list[str]:
         """Write and audit rows without publishing them, and return their folders."""
         load = f"{self.path}/load=n{uuid.uuid4().hex[:16]}"
-        with session_defaults(df.sparkSession, WRITE_SETTINGS):
+        with job_settings(df.sparkSession):
             df.write.parquet(load, partitionBy=DAY_COLUMN if self.by_day else None)
         folders = [load]
         if self.by_day:

@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -15,18 +16,17 @@ NOTHING_FITS = {BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session whose time zone is neither UTC nor Paris, since no result may depend on it."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
-        },
-    )
+def spark(tmp_path_factory):
+    """A session in an odd time zone, whose workers start where they cannot import the library."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
+    }
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -95,7 +95,7 @@ def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
 
 def test_compaction_keeps_the_rows_in_fewer_folders(spark, table):
     upsert(table, daily(spark, {9: "x"}), KEY)
-    table.compact([MONDAY])
+    table.compact()
     assert (values_in(table), len(table.folders())) == ("abxc", 2)
 
 
