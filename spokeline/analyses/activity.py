@@ -77,9 +77,8 @@ def resample(status: DataFrame, step: int = CYCLE, max_age: int = CARRY_FORWARD)
     linked = with_next_within(shown, ["station_id"], "due_at", max_age, buckets=DAILY)
     last = F.least(F.unix_micros("next.due_at") - 1, F.unix_micros("extracted_at") + max_age)
     first = F.unix_micros("due_at")
-    ticks = linked.withColumn(
-        "tick", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
-    )
+    covered = F.when(first <= last, F.sequence(first, last, F.lit(step)))
+    ticks = linked.withColumn("tick", F.explode(covered))
     slot = F.timestamp_micros("tick")
     return ticks.select(
         "station_id",

@@ -165,9 +165,7 @@ def best_new_sites(
     """
 
     def score(candidates: DataFrame, spots: DataFrame) -> DataFrame:
-        pairs = radius_join(
-            candidates.select("id", *POSITION), spots, WALK_RADIUS, cell_radii=DENSE
-        )
+        pairs = radius_join(candidates, spots, WALK_RADIUS, cell_radii=DENSE)
         gains = stable_sum("population").alias("gain"), F.sum("points").alias("points")
         return pairs.groupBy("id", *POSITION).agg(*gains)
 

@@ -113,9 +113,9 @@ def time_weighted_hours(status: DataFrame, history: DataFrame) -> DataFrame:
     linked = with_next_within(rated, ["station_id"], "extracted_at", MAX_SILENCE, buckets=buckets)
     end = F.coalesce("next.extracted_at", shifted("extracted_at", MAX_SILENCE))
     hours = F.array_distinct(F.array(floor_time("extracted_at", HOUR), floor_time(end, HOUR)))
-    held = elapsed(
-        F.greatest("extracted_at", "hour_slot"), F.least(end, shifted("hour_slot", HOUR))
-    )
+    hour_end = shifted("hour_slot", HOUR)
+    held = elapsed(F.greatest("extracted_at", "hour_slot"), F.least(end, hour_end))
+    held_critical = F.when(is_critical(BIKES), F.col("held")).otherwise(0)
     return (
         linked.where(F.isnotnull(BIKES))
         .withColumn("hour_slot", F.explode(hours))
@@ -124,9 +124,7 @@ def time_weighted_hours(status: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(*HOUR_KEY)
         .agg(
             (F.sum("held") / SECOND).alias("covered_seconds"),
-            (
-                F.sum(F.col("held") * is_critical(BIKES).cast("int")) / SECOND
-            ).alias("critical_seconds"),
+            (F.sum(held_critical) / SECOND).alias("critical_seconds"),
             (F.sum(F.col("held") * F.col(BIKES)) / F.sum("held")).alias("mean_bikes"),
         )
     )

@@ -29,13 +29,17 @@ Vertex = tuple[int, int]
 def dissolve(cells: DataFrame, label: str, tile_size: float, tolerance: float) -> DataFrame:
     """The simplified `geometry` of every zone in every tile, with its `label` and its `cells`.
 
-    `cells` have an `id` and a `geometry` in metres, do not overlap, and share the vertices of their
-    common edges. A zone's id is its lowest cell id. Outlines stray at most `tolerance` metres from
-    the cells' edges, and neighbouring pieces are simplified alike, so no gaps open between them.
+    `cells` have an `id` and a `geometry` in metres. Exact copies aside they do not overlap, and
+    share the vertices of their common edges. A zone's id is its lowest cell id. Outlines stray at
+    most `tolerance` metres from the cells' edges, and neighbouring pieces are simplified alike, so
+    no gaps open between them.
     """
     anchor = F.col("geometry")[0][0][0]
     tile = {f"tile_{axis}": F.floor(anchor[axis] / tile_size) for axis in "xy"}
-    tiled = materialize(spread(cells.select("id", label, "geometry").withColumns(tile), "id"))
+    copies = cells.groupBy("geometry", label).agg(
+        F.min("id").alias("id"), F.count("*").alias("cells")
+    )
+    tiled = materialize(spread(copies.withColumns(tile), "id"))
     edges = materialize(_shared_edges(tiled, label))
     left, right = F.col("left"), F.col("right")
 
@@ -58,7 +62,7 @@ def dissolve(cells: DataFrame, label: str, tile_size: float, tolerance: float) -
 
     pieces = borders.join(zoned.select("id", *PIECE_KEY), "id").groupBy(*PIECE_KEY)
     schema = f"zone_id long, tile_x long, tile_y long, geometry {SHAPE}"
-    sizes = zoned.groupBy(*PIECE_KEY, label).agg(F.count("*").alias("cells"))
+    sizes = zoned.groupBy(*PIECE_KEY, label).agg(F.sum("cells").alias("cells"))
     return sizes.join(pieces.applyInArrow(outline, schema), list(PIECE_KEY))
 
 

@@ -4,11 +4,11 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeline.functions.calendar import instant
+from spokeline.functions.calendar import instant, local_date
 from spokeline.operators.joins import newest_micros
 from spokeline.sources.warehouse import DAY_COLUMN, Table, days_of
 
@@ -33,13 +33,17 @@ def high_water_mark(table: Table, at: str) -> int | None:
     return newest_micros(table.read([max(table.days())] if table.by_day else None), at)
 
 
-def is_new(table: Table, at: str, lookback: int = 0) -> Column:
-    """Whether `at` is strictly above the table's mark less `lookback`; true if it has no mark.
+def newer_than(source: DataFrame, at: str, mark: int | None, lookback: int = 0) -> DataFrame:
+    """The rows with `at` strictly above a mark less `lookback`; all rows without a mark.
 
-    The mark is a literal, so the test reaches the scan of the source.
+    The bound is a literal, so it reaches the scan, and earlier days' partitions are not opened.
     """
-    mark = high_water_mark(table, at)
-    return F.lit(True) if mark is None else F.col(at) > instant(mark - lookback)
+    if mark is None:
+        return source
+    bound = instant(mark - lookback)
+    if DAY_COLUMN in source.columns:
+        source = source.where(F.col(DAY_COLUMN) >= local_date(bound))
+    return source.where(F.col(at) > bound)
 
 
 def schema_drift(stored: StructType, batch: StructType) -> SchemaDriftError | None:

@@ -59,9 +59,10 @@ def tile_cuts(df: DataFrame, columns: Sequence[str], tiles: int) -> dict[str, li
 
     A tile that is empty or all null has no cut. Only distinct values are ranked.
     """
-    values = df.select(F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])))
-    histogram = values.dropna().groupBy("pos", "col").count()
-    ranked = with_running_totals(histogram, ["pos", "col"], {"reached": "count"})
+    values = F.array(*[F.col(name).cast("double") for name in columns])
+    stacked = df.select(F.posexplode(values).alias("column", "value")).dropna()
+    histogram = stacked.groupBy(*stacked.columns).count()
+    ranked = with_running_totals(histogram, stacked.columns, {"reached": "count"})
     rows, *filled = df.agg(F.count("*"), *[F.count(name) for name in columns]).first()
 
     def cuts(position: int) -> Column:
@@ -70,7 +71,7 @@ def tile_cuts(df: DataFrame, columns: Sequence[str], tiles: int) -> dict[str, li
         for start, end in pairwise([0, *_tile_ends(rows, tiles)]):
             rank = min(end, known)
             at_rank = F.lit(rank > start) & (F.col("reached") >= before + rank)
-            picks.append(F.min(F.when(at_rank & (F.col("pos") == position), F.col("col"))))
+            picks.append(F.min(F.when(at_rank & (F.col("column") == position), F.col("value"))))
         return F.array(*picks)
 
     return ranked.agg(*[cuts(i).alias(name) for i, name in enumerate(columns)]).first().asDict()

@@ -68,9 +68,8 @@ def _table_schemas(rows: DataFrame) -> dict[str, dict[str, str]]:
     declared = headings.select("table_name", F.explode("columns"))
     spatial = headings.dropna(subset="srid").select("table_name", *[F.lit(_GEOMETRY)] * 2)
     values = rows.where(has_extension(CSV)).select("table_name", F.explode("attributes"))
-    evidence = declared.union(spatial).union(
-        values.withColumn("value", inferred_type(F.col("value")))
-    )
+    inferred = values.withColumn("value", inferred_type(F.col("value")))
+    evidence = declared.union(spatial).union(inferred)
     columns = evidence.groupBy("table_name", "key").agg(F.collect_set("value"))
     schemas = {}
     for table, column, kinds in sorted(columns.collect()):

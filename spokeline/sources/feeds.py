@@ -222,16 +222,9 @@ def poll_audit(entries: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def field_census(polls: DataFrame, feed: Feed) -> DataFrame:
-    """Which fields the records really have, known or not, with which JSON type and since when."""
-    records = _with_records(_distinct_documents(polls), "map<string,variant>").select(
-        "extracted_at", F.explode("records").alias("record")
-    )
-    fields = records.select(
-        "extracted_at", F.posexplode_outer("record").alias("position", "field_name", "value")
-    )
-    opener = F.substring(F.coalesce(F.to_json("value"), F.lit("null")), 1, 1)
-    json_type = (
+def _json_type(value: str) -> Column:
+    opener = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
+    return (
         F.when(opener == "n", "null")
         .when(opener.isin("t", "f"), "boolean")
         .when(opener == '"', "string")
@@ -239,21 +232,30 @@ def field_census(polls: DataFrame, feed: Feed) -> DataFrame:
         .when(opener == "{", "object")
         .otherwise("number")
     )
-    opens_record = F.coalesce("position", F.lit(0)) == 0
-    census = materialize(
-        fields.groupBy("field_name", json_type.alias("json_type")).agg(
+
+
+def field_census(polls: DataFrame, feed: Feed) -> DataFrame:
+    """Which fields the records really have, known or not, with which JSON type and since when.
+
+    Records are counted by layout first, so only one of each layout is taken apart.
+    """
+    records = _with_records(_distinct_documents(polls), "variant").select(
+        "extracted_at", F.explode("records").alias("record")
+    )
+    layouts = materialize(
+        records.groupBy(F.schema_of_variant("record")).agg(
+            F.first("record").cast("map<string,variant>").alias("fields"),
             F.count("*").alias("records"),
-            F.count_if(opens_record).alias("opened"),
             F.min("extracted_at").alias("first_seen_at"),
             F.max("extracted_at").alias("last_seen_at"),
         )
     )
-    return census.where(F.isnotnull("field_name")).select(
-        F.lit(feed.name).alias("feed"),
-        "field_name",
-        "json_type",
-        "records",
-        (F.col("records") / census.select(F.sum("opened")).scalar()).alias("record_share"),
-        "first_seen_at",
-        "last_seen_at",
+    total = layouts.agg(F.sum("records")).first()[0]
+    fields = layouts.select("*", F.explode("fields").alias("field_name", "value"))
+    kinds = F.lit(feed.name).alias("feed"), "field_name", _json_type("value").alias("json_type")
+    return fields.groupBy(*kinds).agg(
+        F.sum("records").alias("records"),
+        (F.sum("records") / F.lit(total)).alias("record_share"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
     )

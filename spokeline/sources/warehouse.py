@@ -105,10 +105,7 @@ class Table:
         """Merge the folders of under `below` bytes, which frequent loads leave, within each day."""
         small = defaultdict(list)
         for folder in self.folders():
-            path = self._hadoop_path(folder)
-            if folder.startswith(
-                self.path
-            ) and self._files.getContentSummary(path).getLength() < below:
+            if folder.startswith(self.path) and self._size(folder) < below:
                 small[_day_of(folder) if self.by_day else None].append(folder)
         crowded = [folder for group in small.values() if len(group) > 1 for folder in group]
         if crowded:
@@ -168,6 +165,9 @@ class Table:
         if not self._files.rename(draft, self._note_path(self._version() + 1)):
             raise OSError(f"could not publish {self.path}; is another job writing it?")
 
+    def _size(self, folder: str) -> int:
+        return self._files.getContentSummary(self._hadoop_path(folder)).getLength()
+
     def _qualified(self, folder: str) -> str:
         path = self._hadoop_path(folder)
         return path.getFileSystem(self._files.getConf()).makeQualified(path).toString()

@@ -168,6 +168,5 @@ def _in_order(table):
     rough = [f'round("{f.name}", 5)' for f in table.schema if pa.types.is_floating(f.type)]
     with duckdb.connect() as connection:
         connection.register("unordered", table)
-        return connection.sql(
-            f"FROM unordered ORDER BY {', '.join(exact + rough)}"
-        ).to_arrow_table()
+        ordered = connection.sql(f"FROM unordered ORDER BY {', '.join(exact + rough)}")
+        return ordered.to_arrow_table()

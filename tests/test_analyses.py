@@ -81,13 +81,12 @@ def test_predictions_do_not_see_the_future(spark, prediction):
             for i, (s, m) in enumerate(grid)
         ]
         status = stored(spark, "station_status", rows)
-        is_risk = prediction == "risk"
-        predicted = learning.shortage_odds(
-            status, history
-        ) if is_risk else learning.stock_forecast(status)
-        return rows_of(
-            predicted.where(predicted.hour_slot <= at(300)), "station_id", "hour_slot", prediction
-        )
+        if prediction == "risk":
+            predicted = learning.shortage_odds(status, history)
+        else:
+            predicted = learning.stock_forecast(status)
+        until_then = predicted.where(predicted.hour_slot <= at(300))
+        return rows_of(until_then, "station_id", "hour_slot", prediction)
 
     first = predict(1)
     assert first and first == predict(2)

@@ -113,9 +113,8 @@ def test_loading_matches_columns_infers_types_and_replaces(spark, warehouse, tmp
     for _ in range(2):
         report = load_assets(assets.read_drop_folder(spark, str(tmp_path / "drop")), warehouse)
 
-    assert [
-        row[1:] for row in rows_of(report, "file_path", "row_count", "column_names", "max_lat")
-    ] == [
+    reported = rows_of(report, "file_path", "row_count", "column_names", "max_lat")
+    assert [row[1:] for row in reported] == [
         (2, "n,odd.name,share", None),
         (1, "n,open,share", None),
         (None, None, None),

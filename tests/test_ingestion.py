@@ -197,9 +197,8 @@ def test_fresh_descriptions_outrank_stored_ones_and_late_documents_repair_a_poll
     )
     ingestion.run_feeds_to_fact(information, status.where("doc_id < 2"), known, warehouse)
     fact = ingestion.run_feeds_to_fact(information, status.where("doc_id = 2"), known, warehouse)
-    assert rows_of(
-        fact, "station_id", "extracted_at", "capacity", "neighbor_station_count_500m"
-    ) == [
+    columns = ("station_id", "extracted_at", "capacity", "neighbor_station_count_500m")
+    assert rows_of(fact, *columns) == [
         (1, at(0), 99, 0),
         (1, at(5), 20, 1),
         (2, at(5), 20, 1),

@@ -238,8 +238,8 @@ def test_rebalancing_lists_all_pairs_and_leaves_no_useful_move(result, data_dir)
 def test_new_sites_are_those_of_a_plain_greedy_search(result, data_dir):
     cells = step(data_dir, "cell_centres").sort_values("id")
     points = step(data_dir, "located_points").dropna().query("population > 0")
-    unserved = ~(distances(points, step(data_dir, "current_sites")) <= 500).any(axis=1)
-    reach, picks = distances(cells, points) <= 500, []
+    points = points[~(distances(points, step(data_dir, "current_sites")) <= 500).any(axis=1)]
+    reach, unserved, picks = distances(cells, points) <= 500, np.full(len(points), True), []
     while len(picks) < 10 and (reach & unserved).any():
         gains = ((reach & unserved) @ points.population.to_numpy()).round(7)
         won = reach[gains.argmax()] & unserved

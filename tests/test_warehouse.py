@@ -1,5 +1,6 @@
 """Publishing, upserts and schema drift, including stops halfway."""
 
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeline.functions.calendar import HOUR, with_day
-from spokeline.operators.incremental import SchemaDriftError, is_new, upsert
+from spokeline.operators.incremental import SchemaDriftError, high_water_mark, newer_than, upsert
 from spokeline.plans import loads
 from spokeline.runtime import small_frame
 from spokeline.sources.warehouse import GrainError, Table
@@ -40,7 +41,7 @@ def test_an_absent_table_cannot_be_read_and_an_empty_one_can(spark, warehouse):
         table.read()
     table.replace(daily(spark, {}))
     assert table.read().dtypes == daily(spark, {}).dtypes
-    assert daily(spark, {0: "a"}).where(is_new(table, "extracted_at")).count() == 1
+    assert high_water_mark(table, "extracted_at") is None
 
 
 def test_readers_keep_their_version_through_a_replacement(spark, table):
@@ -100,7 +101,8 @@ def test_compaction_keeps_the_rows_in_fewer_folders(spark, table):
 
 
 def test_the_mark_reaches_the_scan(table):
-    newer = table.read().where(is_new(table, "extracted_at"))
+    newer = newer_than(table.read(), "extracted_at", high_water_mark(table, "extracted_at"))
+    assert re.search(r"PartitionFilters: .*day_date#\d+ >= 2026-10-27", plan_of(newer))
     assert "GreaterThan(extracted_at" in plan_of(newer)
 
 
@@ -110,8 +112,7 @@ def test_staging_skips_rows_at_or_below_the_mark_unless_it_looks_back(spark, war
     status = stored(spark, "station_status", rows)
     loads.extend_staged_status(table, status.where(F.col("id") == 1))
     for _ in range(2):
-        assert rows_of(
-            loads.extend_staged_status(table, status), "id", "load_run"
-        ) == [(1, 1), (4, 2)]
+        staged = loads.extend_staged_status(table, status)
+        assert rows_of(staged, "id", "load_run") == [(1, 1), (4, 2)]
     caught_up = loads.extend_staged_status(table, status, lookback=HOUR)
     assert rows_of(caught_up, "id") == [(1,), (2,), (3,), (4,)]
