@@ -4,6 +4,9 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
 from spokeline.models.staging import stage_population_points
 from spokeline.plans import ingestion, territory
 from spokeline.plans.assets import load_assets
@@ -12,10 +15,9 @@ from spokeline.plans.refresh import refresh
 from spokeline.queries.catalogue import QUERIES
 from spokeline.runtime import build_session
 from spokeline.sources.assets import read_drop_folder
-from spokeline.sources.feeds import stream_polls
-from spokeline.sources.stored import read_tables
+from spokeline.sources.stored import read_tables, stream_table
 from spokeline.sources.warehouse import Warehouse
-from spokeline.streaming.feeds import ingest_status, track_history
+from spokeline.streaming import feeds, marts, stations
 from spokeline.streaming.runner import drain
 
 INCOMPLETE = 1
@@ -28,18 +30,42 @@ def _ingest(args: argparse.Namespace, warehouse: Warehouse) -> None:
     ingestion.run_cycle(*polls, warehouse)
 
 
+def _run_streams(spark: SparkSession, writers: list[DataStreamWriter], every: str | None) -> None:
+    if every is None:
+        for writer in writers:
+            drain(spark, writer)
+    else:
+        for writer in writers:
+            writer.trigger(processingTime=every).start()
+        spark.streams.awaitAnyTermination()
+
+
 def _follow(args: argparse.Namespace, warehouse: Warehouse) -> None:
-    """Load documents as they appear under LANDING/information and LANDING/status."""
+    """Load documents as they appear in LANDING/information_polls and LANDING/status_polls."""
     spark = warehouse.spark
     ingestion.start_from_stored(warehouse, args.data, ingestion.HISTORY, ingestion.READINGS)
-    for job, feed in ((track_history, "information"), (ingest_status, "status")):
-        writer = job(stream_polls(spark, f"{args.landing}/{feed}"), warehouse)
-        if args.every:
-            writer.trigger(processingTime=args.every).start()
-        else:
-            drain(spark, writer)
-    if args.every:
-        spark.streams.awaitAnyTermination()
+    writers = [
+        feeds.track_history(stream_table(spark, args.landing, "information_polls"), warehouse),
+        feeds.ingest_status(stream_table(spark, args.landing, "status_polls"), warehouse),
+    ]
+    _run_streams(spark, writers, args.every)
+
+
+def _live(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Keep the live tables current from readings that appear in LANDING/station_status."""
+
+    def history() -> DataFrame:
+        return ingestion.current_sources(warehouse, args.data).stations_scd
+
+    readings = stream_table(warehouse.spark, args.landing, "station_status")
+    writers = [
+        marts.extend_availability(readings, history, warehouse),
+        marts.maintain_hourly(readings, history, warehouse),
+        stations.raise_shortage_alerts(readings, history, warehouse),
+        stations.keep_latest_state(readings, warehouse),
+        stations.track_sessions(readings, warehouse),
+    ]
+    _run_streams(warehouse.spark, writers, args.every)
 
 
 def _refresh(args: argparse.Namespace, warehouse: Warehouse) -> int:
@@ -78,13 +104,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokeline")
     commands = parser.add_subparsers(dest="command", required=True)
     jobs = {}
-    for job in (_ingest, _follow, _refresh, _check, _assets, _territory):
+    for job in (_ingest, _follow, _live, _refresh, _check, _assets, _territory):
         jobs[job] = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
         jobs[job].add_argument("data", help="the folder of the inputs")
         jobs[job].add_argument("warehouse", help="the folder of the tables to maintain")
         jobs[job].set_defaults(job=job)
-    jobs[_follow].add_argument("landing", help="the folder in which documents land as Parquet")
-    jobs[_follow].add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    for stream in (jobs[_follow], jobs[_live]):
+        stream.add_argument("landing", help="the folder under which new Parquet files land")
+        stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     jobs[_refresh].add_argument("--full", action="store_true", help="rebuild incremental models")
     jobs[_refresh].add_argument("--as-of", action="store_true", help="use stations as they were")
     jobs[_territory].add_argument("--clipped", action="store_true", help="count inner points only")

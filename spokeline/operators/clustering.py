@@ -21,6 +21,8 @@ MAX_PASSES = 300
 
 # A start has converged once moving its centres lowers its cost by less than this share.
 _TOLERANCE = 1e-4
+# A start is given up if, at its present pace, it is this many passes behind the best of its size.
+_PATIENCE = 20
 
 
 @dataclass(frozen=True)
@@ -124,34 +126,43 @@ def _seed_centres(
         odds = weights * gaps
     centres = np.array(chosen)
     for _ in range(MAX_PASSES):
-        centres, _, converged = _step(centres, _tally(sample, weights, centres))
-        if converged:
+        centres, cost, gain = _step(centres, _tally(sample, weights, centres))
+        if gain <= _TOLERANCE * cost:
             break
     return _in_order(centres)
 
 
 def _converge(rows: DataFrame, seeds: list[np.ndarray]) -> list[Clustering]:
-    """Lloyd's algorithm on all rows. A pass brings back one tally per start, whatever the size."""
-    moving, fits = dict(enumerate(seeds)), {}
+    """Lloyd's algorithm on all rows, from every seed."""
+    moving, fits, gains = dict(enumerate(seeds)), {}, {}
+
+    def is_promising(start: int) -> bool:
+        cost, size = fits[start].cost, len(fits[start].centres)
+        best = min(fit.cost for fit in fits.values() if len(fit.centres) == size)
+        return gains[start] > max(_TOLERANCE * cost, (cost - best) / _PATIENCE)
+
     for _ in range(MAX_PASSES):
-        tallies = rows.mapInArrow(
-            lambda batches, starts=dict(moving): _tally_partition(batches, starts),
-            "start long, slot long, value double",
-        )
-        totals = {start: [] for start in moving}
-        for start, _, value in sorted(tallies.groupBy("start", "slot").sum("value").collect()):
-            totals[start].append(value)
-        for start, values in totals.items():
+        for start, tally in _tally_table(rows, moving).items():
             centres = moving[start]
-            moving[start], cost, converged = _step(centres, np.reshape(values, (len(centres), -1)))
+            moving[start], cost, gains[start] = _step(centres, tally)
             fits[start] = Clustering(_in_order(centres), cost)
-            if converged:
-                del moving[start]
+        moving = {start: centres for start, centres in moving.items() if is_promising(start)}
         if not moving:
             break
     return list(fits.values())
 
 
+def _tally_table(rows: DataFrame, starts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """One pass over the table. It brings back one small tally per start, whatever the size."""
+    parts = rows.mapInArrow(
+        lambda batches: _tally_partition(batches, starts), "start long, slot long, value double"
+    )
+    totals = {start: [] for start in starts}
+    for start, _, value in sorted(parts.groupBy("start", "slot").sum("value").collect()):
+        totals[start].append(value)
+    return {start: np.reshape(values, (len(starts[start]), -1)) for start, values in totals.items()}
+
+
 def _tally_partition(
     batches: Iterator[pa.RecordBatch], starts: dict[int, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
@@ -176,13 +187,12 @@ def _tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.n
     return np.column_stack([np.bincount(nearest, weights * term, len(centres)) for term in terms])
 
 
-def _step(centres: np.ndarray, tally: np.ndarray) -> tuple[np.ndarray, float, bool]:
-    """The clusters' means, the cost around those means, and whether the fit has converged."""
+def _step(centres: np.ndarray, tally: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """The clusters' means, the cost around those means, and what moving there gains."""
     weights = tally[:, :1]
     shifts = tally[:, 2:] / np.where(weights > 0, weights, 1.0)
     gain = (weights * shifts**2).sum()
-    cost = max(float(tally[:, 1].sum() - gain), 0.0)
-    return centres + shifts, cost, gain <= _TOLERANCE * cost
+    return centres + shifts, max(float(tally[:, 1].sum() - gain), 0.0), gain
 
 
 def _in_order(centres: np.ndarray) -> np.ndarray:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeline.functions.calendar import instant, local_date
-from spokeline.operators.joins import newest_micros
+from spokeline.operators.joins import lookup_join, newest_micros
+from spokeline.runtime import materialize
 from spokeline.sources.warehouse import DAY_COLUMN, Table, days_of
 
 type DriftPolicy = Literal["fail", "sync"]
@@ -87,31 +88,38 @@ def upsert(
         raise drift
     written = table.write(batch, keys if verify else ())
     loaded = table.scan(written, batch.schema)
-    arrived = loaded.select(*keys)
+    same_days = days_of(written) if table.by_day and DAY_COLUMN in keys else None
+    stale, replaced = _collisions(table, table.folders(same_days), loaded.select(*keys))
     # Parquet is read by column name, so older files can stay unless they would be misread.
-    is_misread = drift and (drift.retyped or any(map(table.has_written, drift.added)))
-    stale = table.folders() if is_misread else _colliding_folders(table, arrived, written)
+    if drift and (drift.retyped or any(map(table.has_written, drift.added))):
+        stale = table.folders()
     if stale:
         stored = conform(table.scan(stale, table.schema()), batch.schema)
-        written += table.write(stored.join(arrived, list(keys), "anti").select(*batch.columns))
+        written += table.write(lookup_join(stored, replaced, keys, how="anti"))
     untouched = sorted(set(table.folders()) - set(stale))
     table.publish(untouched + written, batch.schema, progress)
     return loaded
 
 
-def _colliding_folders(table: Table, arrived: DataFrame, written: list[str]) -> list[str]:
-    keys = arrived.columns
-    suspects = table.folders(days_of(written) if table.by_day and DAY_COLUMN in keys else None)
-    if not (suspects and written):
-        return []
+def _collisions(
+    table: Table, suspects: list[str], arrived: DataFrame
+) -> tuple[list[str], DataFrame]:
+    """The `suspects` folders whose days hold `arrived` keys, and the arrived keys they may hold.
+
+    Keys can collide only where old and new overlap in the last key column: mostly nowhere.
+    """
+    if not suspects:
+        return [], arrived.limit(0)
+    keys, rising = arrived.columns, F.col(arrived.columns[-1])
     stored = table.scan(suspects, table.schema())
-    in_reach = stored.where(F.col(keys[-1]) >= arrived.select(F.min(keys[-1])).scalar())
+    in_reach = stored.where(rising >= arrived.select(F.min(rising)).scalar())
     if in_reach.isEmpty():
-        return []
-    hit = in_reach.join(arrived, keys, "semi")
+        return [], arrived.limit(0)
+    late = materialize(arrived.where(rising <= in_reach.select(F.max(rising)).scalar()))
+    hit = lookup_join(in_reach, late, keys, how="semi")
     if table.by_day:
-        return table.folders(touched_days(hit))
-    return [] if hit.isEmpty() else suspects
+        return table.folders(touched_days(hit)), late
+    return ([] if hit.isEmpty() else suspects), late
 
 
 def touched_days(rows: DataFrame) -> set[date]:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from spokeline.functions.calendar import from_epoch
 from spokeline.functions.numbers import parse_integer
 from spokeline.runtime import materialize, spread
-from spokeline.sources.stored import POLLS
 
 DOCUMENT_INDEX = -1
 
@@ -101,11 +100,6 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_polls(spark: SparkSession, path: str) -> DataFrame:
-    """Landed documents as a stream of the Parquet files that appear in a folder."""
-    return spark.readStream.schema(POLLS).parquet(path)
-
-
 def _distinct_documents(polls: DataFrame) -> DataFrame:
     """Each document once, with the number of its `copies`, dealt out for parsing."""
     documents = polls.groupBy("doc_id", "extracted_at").agg(

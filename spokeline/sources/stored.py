@@ -50,6 +50,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """New rows of a table, as a stream of the Parquet files that appear in `landing/name`."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{name}")
+
+
 @dataclass(frozen=True)
 class Sources:
     """The five tables that the marts are built from and the quality checks watch."""

@@ -8,8 +8,10 @@ import pytest
 
 from spokeline.cli import INCOMPLETE, main
 from spokeline.operators.joins import newest_micros
-from spokeline.plans import ingestion, refresh
+from spokeline.plans import ingestion, refresh, territory
 from spokeline.sources.stored import read_table
+from spokeline.streaming import stations
+from tests.support import assert_same_rows, specified
 
 
 @pytest.fixture
@@ -17,10 +19,27 @@ def data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+def land(data, landing, *tables):
+    for table in tables:
+        (landing / table).mkdir()
+        shutil.copyfile(f"{data}/{table}.parquet", landing / table / "first.parquet")
+
+
+def test_landed_readings_reach_the_live_tables(spark, data, warehouse, tmp_path):
+    land(data, tmp_path, "station_status")
+    assert main(["live", data, warehouse.root, str(tmp_path)]) == 0
+    alerts = warehouse.table(stations.ALERTS).read()
+    assert_same_rows(alerts.toArrow(), specified(data, "stream_shortage_alerts"))
+
+
+def test_the_territory_job_types_every_cell(spark, data, warehouse):
+    assert main(["territory", data, warehouse.root, "--clipped"]) == 0
+    sizes = warehouse.table(territory.PROFILES).read().groupBy().sum("cells")
+    assert sizes.first()[0] == read_table(spark, data, "grid_cells").count()
+
+
 def test_landed_documents_reach_the_marts_once(spark, data, warehouse, tmp_path):
-    for feed in ("information", "status"):
-        (tmp_path / feed).mkdir()
-        shutil.copyfile(f"{data}/{feed}_polls.parquet", tmp_path / feed / "polls.parquet")
+    land(data, tmp_path, "information_polls", "status_polls")
     readings = warehouse.table(ingestion.READINGS)
     assert main(["follow", data, warehouse.root, str(tmp_path)]) == 0
     streamed = readings.read().count()
