@@ -19,7 +19,7 @@ from spokeline.models.geography import area_code
 from spokeline.models.hourly import hour_slot
 from spokeline.models.readings import station_timeline, versioned_snapshots
 from spokeline.models.staging import snapshots
-from spokeline.operators.sequences import DAILY, Buckets, latest_per_key, with_next_within
+from spokeline.operators.sequences import Buckets, with_next_within
 
 CARRY_FORWARD = 30 * MINUTE
 
@@ -65,18 +65,11 @@ def turnover(status: DataFrame) -> DataFrame:
 
 
 def resample(status: DataFrame, step: int = CYCLE, max_age: int = CARRY_FORWARD) -> DataFrame:
-    """Each station's last reading at every tick of a regular clock, while it is recent enough.
-
-    Only the last reading before a tick can ever be shown, so the rest are dropped first. That also
-    evens out stations that are polled far more often than others.
-    """
-    readings = status.select(
-        "id", *SNAPSHOT_KEY, BIKES, DOCKS, ceil_time("extracted_at", step).alias("due_at")
-    )
-    shown = latest_per_key(readings, ["station_id", "due_at"], ["extracted_at", "id"])
-    linked = with_next_within(shown, ["station_id"], "due_at", max_age, buckets=DAILY)
-    last = F.least(F.unix_micros("next.due_at") - 1, F.unix_micros("extracted_at") + max_age)
-    first = F.unix_micros("due_at")
+    """Each station's last reading at every tick of a regular clock, while it is recent enough."""
+    stocks, buckets = snapshots(status, BIKES, DOCKS), Buckets.fitted(status, *SNAPSHOT_KEY)
+    linked = with_next_within(stocks, ["station_id"], "extracted_at", max_age, buckets=buckets)
+    first = F.unix_micros(ceil_time("extracted_at", step))
+    last = F.least(F.unix_micros("next.extracted_at") - 1, F.unix_micros("extracted_at") + max_age)
     covered = F.when(first <= last, F.sequence(first, last, F.lit(step)))
     ticks = linked.withColumn("tick", F.explode(covered))
     slot = F.timestamp_micros("tick")

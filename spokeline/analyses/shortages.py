@@ -18,7 +18,6 @@ from spokeline.functions.numbers import ratio
 from spokeline.models import AMPLE_BIKES, BIKES, DOCKS, MAX_SILENCE, SNAPSHOT_KEY, WALK_RADIUS
 from spokeline.models.geography import area_code
 from spokeline.models.hourly import HOUR_KEY, hour_slot
-from spokeline.models.neighbours import NEIGHBOUR_SUMS, with_neighbour_supply
 from spokeline.models.readings import station_timeline, versioned_snapshots
 from spokeline.operators.joins import attach_metrics
 from spokeline.operators.proximity import POSITION, radius_join
@@ -35,16 +34,23 @@ def _commune() -> Column:
 def shortage_despite_supply(
     status: DataFrame, history: DataFrame, communes: DataFrame, ample: int = AMPLE_BIKES
 ) -> DataFrame:
-    """Per commune and period, the critical snapshots and those with `ample` bikes a walk away."""
+    """Per commune and period, the critical snapshots and those with `ample` bikes a walk away.
+
+    Only the few critical snapshots look around, so theirs is the side that the join copies.
+    """
     timeline = station_timeline(history, ["capacity", "commune_code", *POSITION], communes)
     located = versioned_snapshots(status, timeline, BIKES)
     groups = _commune(), time_period(hour_of_day("extracted_at")).alias("time_period")
     totals = located.groupBy(*groups).agg(
         F.count("*").alias("snapshots"), F.count_if(is_critical(BIKES)).alias("critical_snapshots")
     )
-    critical = with_neighbour_supply(located.where(is_critical(BIKES)), [BIKES], among=located)
-    supplied = critical.groupBy(*groups).agg(
-        F.count_if(F.col(NEIGHBOUR_SUMS[BIKES]) >= ample).alias("critical_with_supply")
+    spots = located.groupBy("extracted_at", *POSITION).agg(F.sum(BIKES).alias("stock"))
+    supplied = (
+        radius_join(spots, located.where(is_critical(BIKES)), WALK_RADIUS, same="extracted_at")
+        .groupBy(*SNAPSHOT_KEY, "commune_code", BIKES)
+        .agg((F.sum("stock") - F.col(BIKES)).alias("nearby"))
+        .groupBy(*groups)
+        .agg(F.count_if(F.col("nearby") >= ample).alias("critical_with_supply"))
     )
     report = attach_metrics(totals, supplied, ["commune_code", "time_period"])
     return report.withColumn("supply_share", ratio("critical_with_supply", "critical_snapshots"))
@@ -142,13 +148,11 @@ def nearest_bikes(status: DataFrame, history: DataFrame) -> DataFrame:
             F.min_by(BIKES, "station_id").alias("nearest_bikes"),
         )
     )
-    pairs = radius_join(empty, stocked, WALK_RADIUS, "left", same="extracted_at")
+    pairs = radius_join(stocked, empty, WALK_RADIUS, same="extracted_at")
     best = F.min(F.struct("distance_m", "nearest_station_id", "nearest_bikes")).alias("best")
-    return (
-        pairs.groupBy(*SNAPSHOT_KEY)
-        .agg(best)
-        .select(*SNAPSHOT_KEY, "best.nearest_station_id", "best.nearest_bikes", "best.distance_m")
-    )
+    found = empty.join(pairs.groupBy(*SNAPSHOT_KEY).agg(best), list(SNAPSHOT_KEY), "left")
+    details = ("nearest_station_id", "nearest_bikes", "distance_m")
+    return found.select(*SNAPSHOT_KEY, *[f"best.{name}" for name in details])
 
 
 def critical_station_estimates(status: DataFrame, history: DataFrame) -> DataFrame:

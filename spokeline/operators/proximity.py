@@ -108,16 +108,16 @@ def radius_join(
 
 
 def with_neighbour_sums(
-    rows: DataFrame, peers: DataFrame, counts: Mapping[str, ColumnOrName], radius: float, same: str
+    rows: DataFrame, counts: Mapping[str, ColumnOrName], radius: float, same: str
 ) -> DataFrame:
-    """Add the sums of integer `counts` over the other peers within `radius` that agree in `same`.
+    """Add the sums of integer `counts` over the other rows within `radius` that agree in `same`.
 
-    `rows` are distinct and are among the `peers`. Peers are totalled per spot and each row takes
-    its own share back out, so a thousand stations on one spot make a thousand pairs, not a million.
-    The sums are 0 without neighbours or position, and are grouped where the join left the rows.
+    The rows must be distinct. They are totalled per spot and each takes its own share back out, so
+    a thousand stations on one spot make a thousand pairs, not a million. The sums are 0 without
+    neighbours or position, and are grouped where the join left the rows.
     """
     own = {name: count_or_zero(count) for name, count in counts.items()}
-    spots = peers.groupBy(same, *POSITION).agg(*[F.sum(own[name]).alias(name) for name in own])
+    spots = rows.groupBy(same, *POSITION).agg(*[F.sum(own[name]).alias(name) for name in own])
     pairs = _pair_up(rows, spots, radius, "left", same)
     totals = pairs.groupBy("_cell", *rows.columns).agg(*[F.sum(name).alias(name) for name in own])
     others = [count_or_zero(F.col(name) - own[name]).alias(name) for name in own]

@@ -48,7 +48,7 @@ class Buckets:
         return floor_time(at, F.when(self.is_hot, self.hot_width).otherwise(self.width))
 
 
-HOURLY, DAILY = Buckets(HOUR), Buckets(DAY)
+HOURLY = Buckets(HOUR)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "8g",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": QUICK_JVM,
     }
     with chdir(tmp_path_factory.mktemp("spark")):
