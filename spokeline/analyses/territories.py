@@ -11,7 +11,7 @@ from spokeline.operators.containment import point_in_polygon_join
 from spokeline.operators.dissolve import PIECE_KEY, dissolve
 from spokeline.operators.joins import lookup_join
 from spokeline.operators.proximity import POSITION
-from spokeline.runtime import materialize
+from spokeline.runtime import materialize, spread
 
 MAP_TILE_METRES = 4000.0
 
@@ -28,7 +28,7 @@ def pressure_by_type(
 
     Stations outside the grid form a group of their own.
     """
-    cells = grid.select(F.col("id").alias("cell_id"), "geometry")
+    cells = spread(grid, "id").select(F.col("id").alias("cell_id"), "geometry")
     homes = point_in_polygon_join(
         with_metres(current), cells, POSITION, "cell_id", "inner", lowest_only=True
     )

@@ -19,17 +19,17 @@ def connected_components(links: DataFrame, chunk: int = LINKS_PER_CHUNK) -> Data
     """Give each `node` in the two integer columns of `links` its `component`: the lowest node.
 
     Passing labels along links would take as many passes as the longest chain. Instead every task
-    contracts bounded chunks of links to one root per local group. A node that ends up under several
-    roots links them, and that much smaller graph is contracted in turn until no link is left.
+    reduces bounded chunks of links to one root per local group. A node that ends up under several
+    roots links them, and that much smaller graph is reduced in turn until no link is left.
     """
     links = links.toDF("a", "b")
     passes = []
     while True:
-        contracted = links.mapInArrow(
-            lambda batches, salt=len(passes): _contract(batches, chunk, salt),
+        reduced = links.mapInArrow(
+            lambda batches, salt=len(passes): _reduce(batches, chunk, salt),
             "node long, root long",
         )
-        claims = materialize(contracted)
+        claims = materialize(reduced)
         chosen = claims.groupBy("node").agg(F.min("root").alias("chosen"))
         passes.append(chosen)
         rivals = claims.join(chosen, "node").where(F.col("root") != F.col("chosen"))
@@ -51,7 +51,7 @@ def connected_components(links: DataFrame, chunk: int = LINKS_PER_CHUNK) -> Data
     return roots.join(lowest, "chosen").select("node", "component")
 
 
-def _contract(batches: Iterator[pa.RecordBatch], chunk: int, salt: int) -> Iterator[pa.RecordBatch]:
+def _reduce(batches: Iterator[pa.RecordBatch], chunk: int, salt: int) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
         held.append(np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))

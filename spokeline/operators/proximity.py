@@ -83,7 +83,7 @@ def _pair_up(
         # collision stays out of the join keys, and one 64-bit key sorts much faster than two.
         test &= F.col(same).between(F.col(f"other_{same}"), F.col(f"other_{same}"))
     homed = rows.withColumn("_cell", cell_of(F.col("x"), F.col("y"), size, size, *layer))
-    return cell_join(homed, copies, test, how).drop(f"other_{same}")
+    return cell_join(homed, copies, test, how).drop(*[f"other_{name}" for name in layer])
 
 
 def radius_join(

@@ -12,7 +12,7 @@ from spokeline.functions.calendar import with_day
 from spokeline.functions.projection import with_metres
 from spokeline.models.fact import DAILY_SNAPSHOT_KEY, live_availability
 from spokeline.models.history import apply_records, unseen_records
-from spokeline.operators.incremental import upsert
+from spokeline.operators.incremental import touched_days, upsert
 from spokeline.operators.joins import union_all
 from spokeline.operators.ordering import with_row_number
 from spokeline.operators.proximity import POSITION
@@ -22,6 +22,7 @@ from spokeline.sources.feeds import (
     INFORMATION,
     STATUS,
     Feed,
+    document_ledger,
     parse_entries,
     poll_audit,
     rejects,
@@ -32,7 +33,8 @@ from spokeline.sources.warehouse import Table, Warehouse, require_unique
 
 HISTORY = "raw.stations_scd"
 READINGS = "raw.station_status"
-AUDIT = "raw.poll_audit"
+LEDGER = "audit.documents"
+AUDIT = "audit.polls"
 LIVE_FACT = "marts.live_availability"
 
 # Loaded readings also say where they came from, which is how a document is recognised again.
@@ -117,12 +119,12 @@ def run_cycle(
     """Load both feeds side by side and return the audit of their polls.
 
     Each feed commits on its own. If one fails, the other is still loaded and audited before the
-    failure is raised. A poll's audit row describes the documents of it that were last offered.
+    failure is raised.
     """
 
     def attempt(load: Callable, polls: DataFrame, feed: Feed) -> DataFrame | Exception:
         try:
-            return poll_audit(load(polls, warehouse), feed)
+            return document_ledger(load(polls, warehouse), feed)
         except Exception as error:
             error.add_note(f"while loading the {feed.name} feed")
             return error
@@ -132,14 +134,18 @@ def run_cycle(
         partial(attempt, load_status, status_polls, STATUS),
     ]
     results = concurrently(warehouse.spark, loads)
-    audits = [result for result in results if isinstance(result, DataFrame)]
-    failures = [result for result in results if isinstance(result, Exception)]
-    table = warehouse.table(AUDIT, by_day=True)
-    if audits:
-        upsert(table, with_day(union_all(audits)), ["day_date", "feed", "extracted_at"])
-    if failures:
+    if ledgers := [result for result in results if isinstance(result, DataFrame)]:
+        _extend_audit(union_all(ledgers), warehouse)
+    if failures := [result for result in results if isinstance(result, Exception)]:
         raise ExceptionGroup("the ingestion cycle is incomplete", failures)
-    return table.read().drop("day_date")
+    return warehouse.table(AUDIT).read().drop("day_date")
+
+
+def _extend_audit(documents: DataFrame, warehouse: Warehouse) -> None:
+    """Audit polls from a ledger of their documents, so that a late one adds to its poll's row."""
+    ledger, audit = (warehouse.table(name, by_day=True) for name in (LEDGER, AUDIT))
+    days = touched_days(upsert(ledger, with_day(documents), ["day_date", "feed", "doc_id"]))
+    audit.replace_days(with_day(poll_audit(ledger.read(days))), days)
 
 
 def _timeline_after_polls(before: DataFrame, after: DataFrame, records: DataFrame) -> Timeline:

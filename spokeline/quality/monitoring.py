@@ -1,6 +1,7 @@
 """Whether the polls arrive: freshness, readiness, completeness and the age of readings."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,15 +14,15 @@ from spokeline.functions.calendar import (
     ceil_time,
     elapsed,
     floor_time,
-    local_date,
     shifted,
+    with_day,
 )
 from spokeline.models import MAX_SILENCE, SNAPSHOT_KEY
 from spokeline.models.readings import station_timeline
 from spokeline.models.staging import snapshots
 from spokeline.operators.joins import attach_metrics, lookup_join, union_all
 from spokeline.operators.ordering import large_group_medians, with_running_totals
-from spokeline.runtime import HOT_KEY_ROWS, limit, materialize
+from spokeline.runtime import HOT_KEY_ROWS, concurrently, limit, materialize
 
 # The ages beyond which a source's newest data earns each grade, worst first.
 STATUS_AGE_LIMITS = {"error": 30 * MINUTE, "warn": 15 * MINUTE}
@@ -29,6 +30,8 @@ HISTORY_AGE_LIMITS = {"warn": DAY}
 
 STALE_READING = 30 * MINUTE
 
+_STATION_DAY = ["station_id", "day_date"]
+
 
 def cycle_start(at: Column | str = "extracted_at") -> Column:
     """The five-minute ingestion cycle in which an instant falls."""
@@ -76,7 +79,8 @@ def feed_freshness(runs: DataFrame, status: DataFrame, history: DataFrame) -> Da
         ("station_status", status, "extracted_at", STATUS_AGE_LIMITS),
         ("stations_scd", history, "last_extracted_at", HISTORY_AGE_LIMITS),
     )
-    return union_all(freshness(runs, *source) for source in watched)
+    jobs = [partial(freshness, runs, *source) for source in watched]
+    return union_all(concurrently(runs.sparkSession, jobs))
 
 
 def readiness(runs: DataFrame, status: DataFrame) -> DataFrame:
@@ -150,46 +154,46 @@ def outages(status: DataFrame, tolerated: int = MAX_SILENCE) -> DataFrame:
     return silences.where(length > tolerated).withColumn("silent_seconds", length / SECOND)
 
 
+def _lags(status: DataFrame) -> DataFrame:
+    lag = elapsed("last_reported_at", "extracted_at")
+    return with_day(snapshots(status, "last_reported_at")).withColumn("lag", lag)
+
+
+def _lag_summary(distinct_reports: Column) -> list[Column]:
+    return [
+        F.count("*").alias("snapshots"),
+        distinct_reports.cast("long").alias("distinct_reports"),
+        F.count_if(F.col("lag") > STALE_READING).alias("stale_snapshots"),
+        F.count_if(F.col("lag") < 0).alias("future_snapshots"),
+        F.max("lag").alias("max"),
+    ]
+
+
+def _small_day_lags(status: DataFrame) -> DataFrame:
+    days = _lags(status).repartition(*_STATION_DAY).groupBy(*_STATION_DAY)
+    distinct_reports = F.size(F.collect_set("last_reported_at"))
+    return days.agg(*_lag_summary(distinct_reports), F.median("lag").alias("median"))
+
+
+def _large_day_lags(status: DataFrame) -> DataFrame:
+    lags = _lags(status)
+    days = lags.groupBy(*_STATION_DAY).agg(*_lag_summary(F.count_distinct("last_reported_at")))
+    return days.join(large_group_medians(lags, _STATION_DAY, "lag", "median"), _STATION_DAY)
+
+
 def report_lag(status: DataFrame) -> DataFrame:
     """Per station and day, how old the readings were when polled, with the exact median.
 
-    Days known to be small are summarised in memory. The others are ranked across the cluster.
+    Days counted to be small are summarised in memory. The others are ranked across the cluster.
     """
-    keys, day = ["station_id", "day_date"], local_date("extracted_at")
-    sizes = status.select(*SNAPSHOT_KEY).groupBy("station_id", day.alias("day_date")).count()
+    readings = with_day(status.select("id", *SNAPSHOT_KEY, "last_reported_at"))
     is_large = F.col("count") > limit(status.sparkSession, HOT_KEY_ROWS)
-    large_days = materialize(sizes.where(is_large).select(*keys))
-    lags = snapshots(status, "last_reported_at").withColumns(
-        {"day_date": day, "lag": elapsed("last_reported_at", "extracted_at")}
-    )
-
-    def summary(distinct_reports: Column) -> list[Column]:
-        return [
-            F.count("*").alias("snapshots"),
-            distinct_reports.cast("long").alias("distinct_reports"),
-            F.count_if(F.col("lag") > STALE_READING).alias("stale_snapshots"),
-            F.count_if(F.col("lag") < 0).alias("future_snapshots"),
-            F.max("lag").alias("greatest"),
-        ]
-
-    def in_memory(small: DataFrame) -> DataFrame:
-        distinct = F.size(F.collect_set("last_reported_at"))
-        days = small.repartition(*keys).groupBy(*keys)
-        return days.agg(*summary(distinct), F.median("lag").alias("median"))
-
+    large_days = materialize(readings.groupBy(*_STATION_DAY).count().where(is_large).drop("count"))
     if large_days.isEmpty():
-        days = in_memory(lags)
+        days = _small_day_lags(readings)
     else:
-        large = lookup_join(lags, large_days, keys, how="semi")
-        days = (
-            large.groupBy(*keys)
-            .agg(*summary(F.count_distinct("last_reported_at")))
-            .join(large_group_medians(large, keys, "lag", "median"), keys)
-            .unionByName(in_memory(lookup_join(lags, large_days, keys, how="anti")))
-        )
-    return days.withColumns(
-        {
-            "median_lag_seconds": F.col("median") / SECOND,
-            "max_lag_seconds": F.col("greatest") / SECOND,
-        }
-    ).drop("median", "greatest")
+        small = lookup_join(readings, large_days, _STATION_DAY, how="anti")
+        large = lookup_join(readings, large_days, _STATION_DAY, how="semi")
+        days = _small_day_lags(small).unionByName(_large_day_lags(large))
+    in_seconds = {f"{name}_lag_seconds": F.col(name) / SECOND for name in ("median", "max")}
+    return days.withColumns(in_seconds).drop("median", "max")

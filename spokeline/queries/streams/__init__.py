@@ -71,7 +71,7 @@ def stream_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.empty(spark, "reconciliation-stream")
     polls = read_tables(spark, data_dir, "information_polls", "status_polls")
     replay(warehouse, feeds.reconcile_feeds, *[in_waves(feed, F.col("doc_id")) for feed in polls])
-    return warehouse.table(feeds.ORPHANS, by_day=True).read().drop("day_date")
+    return warehouse.table(feeds.ORPHANS).read().drop("day_date")
 
 
 def stream_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def stream_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(marts.extend_availability, history=_stored_history(spark, data_dir))
     replay(warehouse, job, _as_loaded(_readings(spark, data_dir, BIKES, DOCKS)))
     return (
-        warehouse.table(marts.FACT, by_day=True)
+        warehouse.table(marts.FACT)
         .read()
         .select(
             "station_id",
@@ -105,7 +105,7 @@ def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(marts.maintain_hourly, history=_stored_history(spark, data_dir))
     replay(warehouse, job, _as_loaded(_readings(spark, data_dir, *COUNTERS)))
     return (
-        warehouse.table(marts.HOURLY, by_day=True)
+        warehouse.table(marts.HOURLY)
         .read()
         .select(
             "station_id",
@@ -127,7 +127,7 @@ def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.empty(spark, "window-stream")
     job = partial(marts.window_hourly, history=read_table(spark, data_dir, "stations_scd"))
     replay(warehouse, job, _poll_by_poll(_readings(spark, data_dir, *COUNTERS)))
-    return warehouse.table(marts.HOURLY_WINDOWS, by_day=True).read().drop("day_date")
+    return warehouse.table(marts.HOURLY_WINDOWS).read().drop("day_date")
 
 
 def stream_shortage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,4 +150,4 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's unbroken periods of reporting; the gaps between them are its outages."""
     warehouse = Warehouse.empty(spark, "session-stream")
     replay(warehouse, stations.track_sessions, _as_loaded(_readings(spark, data_dir, "is_renting")))
-    return warehouse.table(stations.SESSIONS, by_day=True).read().drop("day_date")
+    return warehouse.table(stations.SESSIONS).read().drop("day_date")

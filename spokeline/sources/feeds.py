@@ -202,17 +202,31 @@ def rejects(entries: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def poll_audit(entries: DataFrame, feed: Feed) -> DataFrame:
-    """What each poll brought: documents, repeats, rejects, records and stations."""
-    opens_document = F.col("record_index") <= 0
+def document_ledger(entries: DataFrame, feed: Feed) -> DataFrame:
+    """One row per document with what it brought. `stations` is no longer than the document."""
     is_rejected, is_record = F.isnotnull("reason"), F.col("record_index") != DOCUMENT_INDEX
-    return entries.groupBy(F.lit(feed.name).alias("feed"), "extracted_at").agg(
-        F.count_if(opens_document).alias("documents"),
-        F.sum(F.when(opens_document, F.col("copies") - 1)).alias("repeated_documents"),
-        F.count_if(is_rejected & ~is_record).alias("bad_documents"),
+    return entries.groupBy(F.lit(feed.name).alias("feed"), "extracted_at", "doc_id", "copies").agg(
+        F.bool_or(is_rejected & ~is_record).alias("is_bad"),
         F.count_if(_is_valid()).alias("valid_records"),
         F.count_if(is_rejected & is_record).alias("rejected_records"),
-        F.count_distinct(F.when(_is_valid(), F.col("station_id"))).alias("stations"),
+        F.collect_set(F.when(_is_valid(), F.col("station_id"))).alias("stations"),
+    )
+
+
+def poll_audit(ledger: DataFrame) -> DataFrame:
+    """What each poll brought in all its documents: repeats, rejects, records and stations."""
+
+    def per_document(value: Column) -> Column:
+        return F.sum(F.when(F.coalesce("position", F.lit(0)) == 0, value))
+
+    listed = ledger.select("*", F.posexplode_outer("stations").alias("position", "station_id"))
+    return listed.groupBy("feed", "extracted_at").agg(
+        per_document(F.lit(1)).alias("documents"),
+        per_document(F.col("copies") - 1).alias("repeated_documents"),
+        per_document(F.col("is_bad").cast("int")).alias("bad_documents"),
+        per_document(F.col("valid_records")).alias("valid_records"),
+        per_document(F.col("rejected_records")).alias("rejected_records"),
+        F.count_distinct("station_id").alias("stations"),
     )
 
 

@@ -35,13 +35,14 @@ def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
 
 
 class Table:
-    """A published Parquet table at `path`, optionally partitioned by `day_date`."""
+    """A published Parquet table at `path`. `by_day` partitions a new one by `day_date`."""
 
     def __init__(self, spark: SparkSession, path: str, by_day: bool = False):
-        self.spark, self.path, self.by_day = spark, str(path).rstrip("/"), by_day
+        self.spark, self.path = spark, str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._last_seen = self._ignored_versions = 0
+        self.by_day = self._note().get("by_day", by_day)
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
@@ -152,6 +153,7 @@ class Table:
         inherited = before["written_columns"] if set(named) & set(before["folders"]) else []
         note = {
             "folders": named,
+            "by_day": self.by_day,
             "schema": schema.jsonValue(),
             "written_columns": sorted({*inherited, *map(str.lower, schema.names)}),
             "progress": {**before["progress"], **(progress or {})},

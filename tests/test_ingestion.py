@@ -173,7 +173,8 @@ def test_a_failing_feed_leaves_the_other_loaded_and_a_rerun_completes_it(
     readings, versions = warehouse.table(ingestion.READINGS), warehouse.table(ingestion.HISTORY)
     assert (readings.read().count(), versions.read().count()) == (3, 1)
 
-    audit = ingestion.run_cycle(information, status, warehouse)
+    # One status document is offered again. The other must stay in its poll's audit.
+    audit = ingestion.run_cycle(information, status.where("doc_id = 0"), warehouse)
     assert rows_of(audit) == [
         ("information", at(0), 1, 0, 0, 1, 0, 1),
         ("status", at(0), 2, 2, 1, 2, 1, 1),
