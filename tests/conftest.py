@@ -29,7 +29,11 @@ def spark(tmp_path_factory):
     with chdir(tmp_path_factory.mktemp("spark")):
         session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    gateway = session.sparkContext._gateway
+    yield session
+    session.stop()
+    # The threads that call back into streaming jobs would otherwise outlive the interpreter.
+    gateway.shutdown()
 
 
 @pytest.fixture
