@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.keys import fingerprint, plain_decimal
 from spokeline.functions.numbers import is_true
-from spokeline.models import SNAPSHOT_KEY
+from spokeline.models import SNAPSHOT_KEY, VERSION_KEY
 from spokeline.operators.joins import lookup_join
 from spokeline.operators.ordering import with_row_number
 from spokeline.operators.sequences import (
+    Buckets,
     as_runs,
     first_in_run,
     latest_per_key,
@@ -146,4 +147,5 @@ def change_counts(history: DataFrame, records: DataFrame) -> DataFrame:
 def with_previous_version(history: DataFrame) -> DataFrame:
     """Add the tracked columns and `valid_to` of each station's `previous` version."""
     order, columns = ["valid_from", "id"], [*TRACKED, "valid_to"]
-    return with_adjacent(history, ["station_id"], order, columns).drop("next")
+    buckets = Buckets.fitted(history, *VERSION_KEY)
+    return with_adjacent(history, ["station_id"], order, columns, buckets).drop("next")
