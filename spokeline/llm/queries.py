@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.llm.archive import archive_pages, read_archived_pages
+from spokeline.llm.decontamination import completion_items, with_leaks
 from spokeline.llm.grading import fit_grade_model, grades_from_flags, with_grades
+from spokeline.llm.near_duplicates import with_duplicate_groups
 from spokeline.llm.quality_rules import fit_quality_rules, with_quality_verdicts
 from spokeline.llm.segmentation import encode_pieces
+from spokeline.llm.substrings import remove_repeated_passages
 from spokeline.llm.token_counts import with_token_counts
 from spokeline.llm.token_files import read_token_files, write_token_files
 from spokeline.llm.vocabulary import tokenizer_file
@@ -38,6 +42,12 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    grouped = with_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a model's context."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -57,6 +67,22 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as web archives, and give each one's record as read back."""
+    folder = new_workspace(spark, "archives")
+    archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
+    return read_archived_pages(spark, folder).drop("url", "html")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words earlier documents have, and a digest of the rest."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's four best segmentations, and whether the best decodes to its text."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -71,3 +97,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = with_quality_verdicts(docs, forest)
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes a test item, and which ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    items = completion_items(read_corpus_table(spark, data_dir, "benchmark"))
+    return with_leaks(docs, items).select(
+        "doc_id", "contaminated", F.size("leaks").cast("long").alias("n_items"), "leaks"
+    )
