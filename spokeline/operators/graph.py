@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.operators.joins import lookup_join
 from spokeline.runtime import materialize
 
 LINKS_PER_CHUNK = 1_000_000
@@ -46,9 +47,9 @@ def connected_components(links: DataFrame, chunk: int = LINKS_PER_CHUNK) -> Data
     for earlier in reversed(passes):
         later = roots.toDF("chosen", "final")
         final = F.coalesce("final", "chosen").alias("chosen")
-        roots = materialize(earlier.join(later, "chosen", "left").select("node", final))
+        roots = materialize(lookup_join(earlier, later, ["chosen"]).select("node", final))
     lowest = roots.groupBy("chosen").agg(F.min("node").alias("component"))
-    return roots.join(lowest, "chosen").select("node", "component")
+    return lookup_join(roots, lowest, ["chosen"]).select("node", "component")
 
 
 def _reduce(batches: Iterator[pa.RecordBatch], chunk: int, salt: int) -> Iterator[pa.RecordBatch]:

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokeline.functions import ColumnOrName
 from spokeline.functions.calendar import instant
-from spokeline.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, limit, materialize
+from spokeline.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, limit
 
 FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
-# Only this many keys are split. Any other holds under a thousandth of the rows and is left whole.
-HEAVIEST_KEYS = 1000
+# What is known of hot keys is kept per slot of their hash. That bounds its size however many there
+# are, and leaves none out: a key that shares a slot with a hotter one is merely split more finely.
+KEY_SLOTS = 1 << 20
 
 _ROW_OVERHEAD = 32
 
@@ -52,25 +54,44 @@ def lookup_join(
     if table_bytes <= limit(rows.sparkSession, BROADCAST_BYTES):
         return _equi_join(rows, F.broadcast(table), keys, condition, how)
     counted = rows if skew_of is None else skew_of
-    if counted.isStreaming:
+    hot = None if counted.isStreaming else _hot_keys(counted, keys)
+    if hot is None:
         return _equi_join(rows, table.hint("merge"), keys, condition, how)
 
-    hot = F.broadcast(materialize(_hot_keys(counted, keys)))
     ways = F.coalesce(F.col("_ways"), F.lit(1))
+    # Equal numbers of different types hash differently.
+    hashed = [F.col(key).try_cast(counted.schema[key].dataType) for key in keys]
     # The input partition is a salt that survives retries and also separates identical rows.
-    dealt = rows.join(hot, list(keys), "left").select(
+    dealt = join_slots(rows, hot, hashed).select(
         *rows.columns, (F.spark_partition_id() % ways).alias("_salt")
     )
-    copied = table.join(hot, list(keys), "left").select(
+    copied = join_slots(table, hot, hashed).select(
         *table.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt")
     )
     return _equi_join(dealt, copied.hint("merge"), [*keys, "_salt"], condition, how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     ways = F.ceil(F.count("*") / limit(rows.sparkSession, HOT_KEY_ROWS))
     counts = rows.groupBy(*keys).agg(ways.alias("_ways"))
-    return counts.where(F.col("_ways") > 1).orderBy(F.desc("_ways"), *keys).limit(HEAVIEST_KEYS)
+    return per_slot(counts.where(F.col("_ways") > 1), keys, F.max("_ways").alias("_ways"))
+
+
+def per_slot(hot: DataFrame, keys: Sequence[ColumnOrName], *numbers: Column) -> DataFrame | None:
+    """Aggregate what is known of hot keys into at most `KEY_SLOTS` rows; None if there is none."""
+    slots = hot.groupBy(_slot_of(keys).alias("_slot")).agg(*numbers).toArrow()
+    return hot.sparkSession.createDataFrame(slots) if len(slots) else None
+
+
+def join_slots(
+    rows: DataFrame, slots: DataFrame, keys: Sequence[ColumnOrName], how: str = "left"
+) -> DataFrame:
+    """Join rows to what `per_slot` has for their keys, without moving them."""
+    return rows.join(F.broadcast(slots), _slot_of(keys) == F.col("_slot"), how).drop("_slot")
+
+
+def _slot_of(keys: Sequence[ColumnOrName]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
 
 
 def _equi_join(

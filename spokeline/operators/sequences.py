@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.calendar import DAY, HOUR, elapsed, floor_time, shifted
 from spokeline.functions.numbers import is_true
-from spokeline.operators.joins import FIXED_WIDTH, HEAVIEST_KEYS
+from spokeline.operators.joins import FIXED_WIDTH, join_slots, per_slot
 from spokeline.runtime import HOT_KEY_ROWS, limit
 
 # An aggregate that can be applied again to its own results, such as `F.sum` or `F.min`.
@@ -24,8 +24,8 @@ class Buckets:
     """The spans, in microseconds, into which time is cut. They affect speed, never results."""
 
     width: int
-    is_hot: Column | None = None
-    hot_width: int | None = None
+    key: str | None = None
+    hot_widths: DataFrame | None = None
 
     @classmethod
     def fitted(cls, df: DataFrame, key: str, at: str) -> "Buckets":
@@ -34,18 +34,21 @@ class Buckets:
         suitable = F.ceil((elapsed(F.min(at), F.max(at)) + 1) / F.count("*") * rows)
         days = df.groupBy(key, floor_time(at, DAY))
         days = days.agg(F.count("*").alias("rows"), suitable.alias("width"))
-        busy = days.where(F.col("rows") > rows).groupBy(key)
-        busy = busy.agg(F.sum("rows").alias("rows"), F.max_by("width", "rows").alias("width"))
-        hot = busy.orderBy(F.desc("rows"), key).take(HEAVIEST_KEYS)
-        if not hot:
-            return cls(DAY)
-        return cls(DAY, is_true(F.col(key).isin([row[key] for row in hot])), hot[0]["width"])
+        busy = days.where(F.col("rows") > rows)
+        return cls(DAY, key, per_slot(busy, [key], F.min("width").alias("_width")))
 
-    def start(self, at: Column | str) -> Column:
-        """Where the bucket that holds a row's time begins."""
-        if self.is_hot is None:
-            return floor_time(at, self.width)
-        return floor_time(at, F.when(self.is_hot, self.hot_width).otherwise(self.width))
+    def assign(self, df: DataFrame, at: str) -> DataFrame:
+        """Add `_bucket`: where the span that holds a row's time begins."""
+        if self.hot_widths is None:
+            return df.withColumn("_bucket", floor_time(at, self.width))
+        start = floor_time(at, F.coalesce("_width", F.lit(self.width))).alias("_bucket")
+        return join_slots(df, self.hot_widths, [self.key]).select(*df.columns, start)
+
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the keys whose spans have the usual width, and of the others, if any."""
+        if self.hot_widths is None:
+            return df, None
+        return tuple(join_slots(df, self.hot_widths, [self.key], how) for how in ("anti", "semi"))
 
 
 HOURLY = Buckets(HOUR)
@@ -61,14 +64,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if len(order) == 1 and all(isinstance(field.dataType, FIXED_WIDTH) for field in others):
         latest = [F.max_by(field.name, order[0]).alias(field.name) for field in others]
         return df.groupBy(*keys).agg(*latest).select(*df.columns)
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, order))
     ranked = df.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
+def _grouped(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_group`, a hash of keys and bucket that spares a window's sort most full comparisons."""
+    return df.withColumn("_group", F.xxhash64(*keys, "_bucket"))
+
+
 def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    """Add `_bucket` and `_group`, a hash that spares a window's sort most full comparisons."""
-    return df.withColumn("_bucket", bucket).withColumn("_group", F.xxhash64(*keys, "_bucket"))
+    return _grouped(df.withColumn("_bucket", bucket), keys)
 
 
 def _in_bucket(keys: Sequence[str], *order: str) -> WindowSpec:
@@ -100,7 +107,7 @@ def with_adjacent(
     """
     window, row = _in_bucket(keys, *order), F.struct(*columns)
     before, after = F.lag(row).over(window), F.lead(row).over(window)
-    local = _bucketed(df, keys, buckets.start(order[0])).withColumns(
+    local = _grouped(buckets.assign(df, order[0]), keys).withColumns(
         {"previous": before, "next": after} | _bucket_ends(window)
     )
     return _gather_ends(local, keys).select(
@@ -127,15 +134,15 @@ def with_next_within(
         raise ValueError("a bucket must be at least as long as the gap")
     own, earlier = floor_time(at, buckets.width), floor_time(shifted(at, -max_gap), buckets.width)
     homes = F.when(own == earlier, F.array(own)).otherwise(F.array(own, earlier))
-    quiet = df if buckets.is_hot is None else df.where(~buckets.is_hot)
+    quiet, hot = buckets.split(df)
     linked = (
         _bucketed(quiet, keys, F.explode(homes))
         .withColumn("next", F.lead(F.struct(at, *columns)).over(_in_bucket(keys, at)))
         .where(F.col("_bucket") == own)
         .select(*df.columns, "next")
     )
-    if buckets.is_hot is not None:
-        hot = with_adjacent(df.where(buckets.is_hot), keys, [at], [at, *columns], buckets)
+    if hot is not None:
+        hot = with_adjacent(hot, keys, [at], [at, *columns], buckets)
         linked = linked.union(hot.drop("previous"))
     return linked.withColumn("next", F.when(elapsed(at, f"next.{at}") <= max_gap, F.col("next")))
 
@@ -177,7 +184,7 @@ def merge_runs(
         groups = numbered.groupBy("_group", *keys, "_bucket", "_run", *state)
         return groups.agg(*[fold(name).alias(name) for name, fold in folds.items()])
 
-    local = _bucketed(runs, keys, buckets.start("first_at"))
+    local = _grouped(buckets.assign(runs, "first_at"), keys)
     local = local.withColumns({"_goes_on": continues} | _bucket_ends(window))
     pieces = _gather_ends(merge(local, {**folds, "_opens": F.max, "_closes": F.max}), keys)
     touches = F.col("_opens") & F.lag("_closes").over(window)

@@ -1,5 +1,7 @@
 """Session set-up and the few run-time services that all jobs share."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -56,7 +58,8 @@ def limit(spark: SparkSession, setting: str) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
-    Only a local session without that setting falls back to a temporary folder.
+    Only a local session without that setting falls back to a temporary folder, which goes when the
+    program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -64,6 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spokeline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -119,6 +123,7 @@ def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
 
 def concurrently[R](spark: SparkSession, jobs: Iterable[Callable[[], R]]) -> list[R]:
     """Run independent Spark jobs side by side, each to its end, and return their results."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    # Set here once, the defaults are not taken away by whichever job happens to finish first.
+    with job_settings(spark), ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
