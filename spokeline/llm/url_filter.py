@@ -20,6 +20,7 @@ GRAM_SIZES = (3, 4, 5)
 MAX_TRAINING_URLS = 5_000
 
 _FEATURES = 1 << 16
+_WEIGHT_BYTES = 12
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -40,10 +41,15 @@ class UrlModel:
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """The probability that a URL with this host and path is to be blocked."""
-        # One string that the optimiser folds into an array is far cheaper than a literal a weight.
-        listed = ",".join(f"{weight:.6g}" for weight in self.weights)
-        weights = F.split(F.lit(listed), ",").cast("array<double>")
-        total = F.aggregate(_hashed_grams(host, path), F.lit(0.0), lambda s, g: s + weights[g])
+        # The weights travel as one literal of fixed-width numbers. An array built by expressions
+        # would be built anew for every n-gram wherever Spark evaluates before folding constants.
+        table = F.lit("".join(f"{weight:{_WEIGHT_BYTES}.5g}" for weight in self.weights).encode())
+
+        def add_weight(total: Column, gram: Column) -> Column:
+            digits = F.substring(table, gram * _WEIGHT_BYTES + 1, _WEIGHT_BYTES)
+            return total + digits.cast("string").cast("double")
+
+        total = F.aggregate(_hashed_grams(host, path), F.lit(0.0), add_weight)
         return 1 / (1 + F.exp(-(total * _scale(host, path) + self.intercept)))
 
 
