@@ -67,7 +67,9 @@ class TokenEncoder:
         if not self._splits_at_words:
             return cuts
         space = is_space(data)
-        leads_word = space[:-1] & ~(space | is_any_of(data, _WIDE_SPACE_LEADS))[1:]
+        goes_on = np.append(~(space | is_any_of(data, _WIDE_SPACE_LEADS)), False)
+        goes_on[texts.offsets] = False
+        leads_word = space[:-1] & goes_on[1:-1]
         cuts[:-1] = leads_word
         cuts[1:] |= leads_word & (data[:-1] != ord(" "))
         cuts[1:] |= is_letter(data[:-1]) & is_any_of(data[1:], b".,;:!?")
