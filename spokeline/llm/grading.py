@@ -54,8 +54,9 @@ class GradeModel:
 
 
 def grades_from_flags(labels: DataFrame) -> DataFrame:
-    """Ratings from 0/1 `quality` and `toxic` flags: 2 without a flaw, 1 with one, 0 with both."""
-    return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    """Ratings from 0/1 `quality` and `toxic` flags: 0 if toxic, else 1 for junk and 2 for good."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.col("quality") + 1)
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def fit_grade_model(
