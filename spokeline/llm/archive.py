@@ -26,7 +26,7 @@ def archive_pages(
 
     Among equal payloads of at least `min_revisit_bytes`, the highest `page_id` is the response and
     the others revisit it. If that id is repeated, each of its rows is a response, and a row without
-    an id is never referred to. Null html is an empty payload, and a null URL is left out.
+    an id counts as the lowest. Null html is an empty payload, and a null URL is left out.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     sized = pages.select(

@@ -1,5 +1,7 @@
 """Each corpus operator with its usual settings, as a function of `(spark, data_dir)`."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def specification(name: str) -> str:
+    """The plain SQL that states the result of the query of that name, where SQL can."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, and whether it is probably neither junk nor toxic."""
     docs = read_corpus_table(spark, data_dir, "documents")
