@@ -71,8 +71,8 @@ def fit_grade_model(
     """Fit the integer `grade` that `ratings` gives some documents.
 
     The fit sees at most `max_rows` texts of at most `max_text_bytes`, as `labelled_sample` picks
-    them. A feature gets a weight only if its correlation with the grade reaches `min_z_score`
-    standard errors; otherwise thousands of rare words would drown the few that matter.
+    them. A feature gets a weight only if its correlation with reaching some grade is `min_z_score`
+    standard errors or more; otherwise thousands of rare words would drown the few that matter.
     """
     texts, given = labelled_sample(docs, ratings, "grade", max_rows, max_text_bytes)
     grades, levels = np.unique(given, return_inverse=True)
@@ -146,12 +146,15 @@ def _shapes(words: Spans) -> np.ndarray:
 
 
 def _telling_features(texts: pa.Array, levels: np.ndarray, min_z_score: float) -> np.ndarray:
-    """Which features pass the score test against a model that has no features."""
-    surprise = ((levels - levels.mean()) / levels.std()).astype(np.float32)
-    pull, spread, seen = np.zeros(_FEATURES, np.float32), np.zeros(_FEATURES, np.float32), 0
+    """Which features pass, at some threshold, the score test against a model without features."""
+    reaches = levels > np.arange(levels.max())[:, None]
+    surprises = [((row - row.mean()) / row.std()).astype(np.float32) for row in reaches]
+    *pulls, spread = np.zeros((len(surprises) + 1, _FEATURES), np.float32)
+    seen = 0
     for part in map(text_features, slices(texts)):
         values = part.values.astype(np.float32)
-        np.add.at(pull, part.columns, values * surprise[part.rows + seen])
+        for pull, surprise in zip(pulls, surprises, strict=True):
+            np.add.at(pull, part.columns, values * surprise[part.rows + seen])
         np.add.at(spread, part.columns, values**2)
         seen += part.count
-    return pull**2 > min_z_score**2 * spread
+    return np.any([pull**2 > min_z_score**2 * spread for pull in pulls], axis=0)
