@@ -1,28 +1,33 @@
 """Z-scores and k-means with many starts.
 
 MLlib fits one start at a time, so the best of ten for seven values of k would read the data over a
-thousand times. Here each pass of Lloyd's algorithm over the data advances all starts together.
+thousand times. Here each pass over the data, in seeding as in Lloyd's algorithm, serves all starts.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import warnings
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.runtime import materialize
+from spokeline.runtime import materialize, parallelism
 
 SEED = 42
 STARTS = 10
-SEEDING_ROWS = 2000
 MAX_PASSES = 300
 
 # A start has converged once moving its centres lowers its cost by less than this share.
-_TOLERANCE = 1e-4
-# A start is given up if, at its present pace, it is this many passes behind the best of its size.
-_PATIENCE = 20
+TOLERANCE = 1e-4
+
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+
+class ConvergenceWarning(UserWarning):
+    """Some k-means starts were still moving when their passes ran out."""
 
 
 @dataclass(frozen=True)
@@ -31,6 +36,7 @@ class Clustering:
 
     centres: np.ndarray
     cost: float
+    converged: bool = True
 
     def assign(self, features: Sequence[str]) -> Column:
         """The number, from 0, of the centre nearest to each row."""
@@ -63,118 +69,112 @@ def standardize(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
 
 
 def fit_kmeans(
-    df: DataFrame,
-    features: Sequence[str],
-    counts: Sequence[int],
-    seed: int = SEED,
-    starts: int = STARTS,
+    df: DataFrame, features: Sequence[str], counts: Sequence[int], **options: int
 ) -> dict[int, Clustering]:
-    """For each cluster count, the best of `starts` k-means fits to all rows.
-
-    Starts are seeded from a sample of fixed size and then converge on the whole table. The result
-    does not depend on partitioning, and its cost never rises with the count.
-    """
-    rows = materialize(df.groupBy(*features).agg(F.count("*").cast("double").alias("_weight")))
-    sample, weights = _seeding_sample(rows, features, seed)
-    if not len(sample):
-        return {k: Clustering(np.zeros((1, len(features))), 0.0) for k in counts}
-
-    seeds = {}
-    for k in counts:
-        random = np.random.default_rng([seed, k])
-        for _ in range(starts):
-            centres = _seed_centres(sample, weights, k, random)
-            seeds.setdefault(centres.round(9).tobytes(), centres)
-    fits = _converge(rows, list(seeds.values()))
+    """For each cluster count, the best fit that `fit_starts` finds with at most so many centres."""
+    fits = fit_starts(df, features, counts, **options)
     return {
         k: min((fit for fit in fits if len(fit.centres) <= k), key=lambda fit: np.float32(fit.cost))
         for k in counts
     }
 
 
-def _seeding_sample(
-    rows: DataFrame, features: Sequence[str], seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A weighted sample that favours outlying rows, which a uniform one would miss.
+def fit_starts(
+    df: DataFrame,
+    features: Sequence[str],
+    counts: Sequence[int],
+    seed: int = SEED,
+    starts: int = STARTS,
+    max_passes: int = MAX_PASSES,
+) -> list[Clustering]:
+    """`starts` fits per cluster count, each seeded from all rows and converged on all rows.
 
-    See Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets" (2018).
+    The result does not depend on partitioning. Starts that still move after `max_passes` are marked
+    as not `converged`, with a `ConvergenceWarning`.
     """
-    means, variance = rows.agg(
-        F.array(*map(F.avg, features)), sum(map(F.var_pop, features), F.lit(0.0))
-    ).first()
-    offset = sum(F.pow(F.col(name) - (mean or 0.0), 2) for name, mean in zip(features, means))
-    importance = F.col("_weight") * (1 + offset / (variance or 1.0))
     # Hashing in single precision hides the last digits, which can vary with the order of a sum.
-    digest = F.xxhash64(F.lit(seed), *[F.col(name).cast("float") for name in features])
-    luck = (F.pmod(digest, F.lit(2**40)) + 1) / 2**40
-    ranked = rows.select("*", importance.alias("_importance"), (importance / luck).alias("_rank"))
-    drawn = np.array(ranked.orderBy(F.desc("_rank"), *features).take(SEEDING_ROWS))
-    drawn = drawn.reshape(-1, len(features) + 3)
-    weights, importances, ranks = drawn[:, -3:].T
-    threshold = ranks[-1] if len(drawn) == SEEDING_ROWS else 0.0
-    return drawn[:, :-3], weights * np.maximum(1.0, threshold / importances)
-
-
-def _seed_centres(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """k-means++ on the sample, settled there so that few passes over the table remain."""
-    chosen, odds, gaps = [], weights, np.inf
-    while len(chosen) < k and odds.sum() > 0:
-        chosen.append(sample[random.choice(len(sample), p=odds / odds.sum())])
-        gaps = np.minimum(gaps, ((sample - chosen[-1]) ** 2).sum(axis=1))
-        odds = weights * gaps
-    centres = np.array(chosen)
-    for _ in range(MAX_PASSES):
-        centres, cost, gain = _step(centres, _tally(sample, weights, centres))
-        if gain <= _TOLERANCE * cost:
+    lot = F.xxhash64(F.lit(seed), *[F.col(name).cast("float") for name in features])
+    weighted = df.groupBy(*features).agg(F.count("*").cast("double").alias("_weight"))
+    rows = materialize(weighted.withColumn("_lot", lot)).coalesce(parallelism(df.sparkSession))
+    if rows.isEmpty():
+        return [Clustering(np.zeros((1, len(features))), 0.0)]
+
+    seeds = _seed(rows, len(features), max(counts), starts)
+    moving, fits = dict(enumerate(centres[:k] for k in counts for centres in seeds)), {}
+    for _ in range(max_passes):
+        tallies = _over_all_rows(rows, partial(_tally_starts, list(moving.values())), np.add)
+        ends = np.cumsum([len(centres) for centres in moving.values()])
+        for start, tally in zip(list(moving), np.split(tallies.reshape(ends[-1], -1), ends[:-1])):
+            moved, cost, gain = _step(moving[start], tally)
+            fits[start] = Clustering(_in_order(moving[start]), cost, bool(gain <= TOLERANCE * cost))
+            moving[start] = moved
+        moving = {start: centres for start, centres in moving.items() if not fits[start].converged}
+        if not moving:
             break
-    return _in_order(centres)
+    else:
+        message = f"{len(moving)} of {len(fits)} starts did not converge in {max_passes} passes"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
+    return list(fits.values())
 
 
-def _converge(rows: DataFrame, seeds: list[np.ndarray]) -> list[Clustering]:
-    """Lloyd's algorithm on all rows, from every seed."""
-    moving, fits, gains = dict(enumerate(seeds)), {}, {}
+def _over_all_rows(rows: DataFrame, summarise: Callable, merge: Callable) -> np.ndarray:
+    """One pass over the table. Each task sends back one small array, whatever the size."""
 
-    def is_promising(start: int) -> bool:
-        cost, size = fits[start].cost, len(fits[start].centres)
-        best = min(fit.cost for fit in fits.values() if len(fit.centres) == size)
-        return gains[start] > max(_TOLERANCE * cost, (cost - best) / _PATIENCE)
+    def summary_of(batch: pa.RecordBatch) -> np.ndarray:
+        *axes, weights, lots = (column.to_numpy() for column in batch.columns)
+        return summarise(np.column_stack(axes), weights, lots.view(np.uint64)).ravel()
 
-    for _ in range(MAX_PASSES):
-        for start, tally in _tally_table(rows, moving).items():
-            centres = moving[start]
-            moving[start], cost, gains[start] = _step(centres, tally)
-            fits[start] = Clustering(_in_order(centres), cost)
-        moving = {start: centres for start, centres in moving.items() if is_promising(start)}
-        if not moving:
-            break
-    return list(fits.values())
+    def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = map(summary_of, batches)
+        if (first := next(summaries, None)) is not None:
+            yield pa.record_batch({"summary": [reduce(merge, summaries, first).tobytes()]})
+
+    found = rows.mapInArrow(summarise_task, "summary binary").collect()
+    return reduce(merge, (np.frombuffer(row.summary) for row in found))
+
+
+def _seed(rows: DataFrame, dimensions: int, count: int, starts: int) -> list[np.ndarray]:
+    """k-means++: each next centre is a row drawn by its squared distance from those so far.
+
+    Its first k centres are a start's seeds for k clusters. It has fewer if the rows run out.
+    """
+
+    def higher_bids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        first, second = first.reshape(starts, -1), second.reshape(starts, -1)
+        return np.where(first[:, :1] >= second[:, :1], first, second)
+
+    seeds = [np.zeros((0, dimensions))] * starts
+    for _ in range(count):
+        winners = _over_all_rows(rows, partial(_highest_bids, seeds), higher_bids)
+        seeds = [
+            np.vstack([centres, winner[1:]]) if winner[0] > 0 else centres
+            for centres, winner in zip(seeds, winners.reshape(starts, -1))
+        ]
+    return seeds
 
 
-def _tally_table(rows: DataFrame, starts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """One pass over the table. It brings back one small tally per start, whatever the size."""
-    parts = rows.mapInArrow(
-        lambda batches: _tally_partition(batches, starts), "start long, slot long, value double"
-    )
-    totals = {start: [] for start in starts}
-    for start, _, value in sorted(parts.groupBy("start", "slot").sum("value").collect()):
-        totals[start].append(value)
-    return {start: np.reshape(values, (len(starts[start]), -1)) for start, values in totals.items()}
-
-
-def _tally_partition(
-    batches: Iterator[pa.RecordBatch], starts: dict[int, np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for batch in batches:
-        *axes, weights = (column.to_numpy() for column in batch.columns)
-        points = np.column_stack(axes)
-        for start, centres in starts.items():
-            totals[start] = totals.get(start, 0) + _tally(points, weights, centres).ravel()
-    for start, values in totals.items():
-        slots = np.arange(len(values))
-        yield pa.record_batch({"start": np.full_like(slots, start), "slot": slots, "value": values})
+def _highest_bids(
+    seeds: list[np.ndarray], points: np.ndarray, weights: np.ndarray, lots: np.ndarray
+) -> np.ndarray:
+    """Per start, the best bid and its point.
+
+    A row bids its odds divided by an exponential variate, so it wins in proportion to its odds.
+    """
+    winners = []
+    for start, centres in enumerate(seeds):
+        gaps = [((points - centre) ** 2).sum(axis=1) for centre in centres] or [1.0]
+        luck = lots + np.uint64(start << 32 | len(centres))
+        for _ in range(3):
+            luck = (luck ^ luck >> np.uint64(32)) * _GOLDEN_RATIO
+        bids = weights * np.min(gaps, axis=0) / -np.log(((luck >> np.uint64(12)) + 0.5) / 2**52)
+        winners.append([bids.max(), *points[bids.argmax()]])
+    return np.array(winners)
+
+
+def _tally_starts(
+    starts: list[np.ndarray], points: np.ndarray, weights: np.ndarray, _: np.ndarray
+) -> np.ndarray:
+    return np.vstack([_tally(points, weights, centres) for centres in starts])
 
 
 def _tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
