@@ -19,19 +19,18 @@ from spokeline.models.geography import (
 from spokeline.models.hourly import hour_slot
 from spokeline.models.staging import snapshots
 from spokeline.operators.containment import point_in_polygon_join
-from spokeline.operators.joins import attach_metrics
+from spokeline.operators.joins import attach_metrics, lookup_join
 from spokeline.operators.nearest import nearest_distances
 from spokeline.operators.proximity import (
     DENSE,
     POSITION,
     distinct_positions,
     radius_join,
-    shape_radius_join,
+    shapes_near,
 )
 from spokeline.runtime import materialize, small_frame
 
 _HOURS_PER_MASK = 64
-_EXACT = "decimal(38,18)"
 
 
 def _station_sites(current: DataFrame) -> DataFrame:
@@ -56,8 +55,7 @@ def most_pressed_stations(current: DataFrame, points: DataFrame, top: int = 20)
 
 def buildings_in_reach(buildings: DataFrame, current: DataFrame) -> DataFrame:
     """The buildings with a part within a walk of some station, without their geometry."""
-    pairs = shape_radius_join(_station_sites(current), buildings, WALK_RADIUS)
-    return pairs.drop(*POSITION).distinct()
+    return shapes_near(buildings, _station_sites(current), WALK_RADIUS)
 
 
 def declared_against_counted(
@@ -93,8 +91,7 @@ def commune_coverage(points: DataFrame, current: DataFrame, communes: DataFrame)
     distance, population = F.col("distance_m"), F.col("population")
     covered = stable_sum(F.when(distance <= WALK_RADIUS, population).otherwise(0.0))
     return (
-        with_commune(homes, communes)
-        .join(distances, list(POSITION))
+        lookup_join(with_commune(homes, communes), materialize(distances), POSITION, how="inner")
         .groupBy(area_code("commune_code").alias("commune_code"))
         .agg(
             stable_sum(population).alias("population"),
@@ -124,31 +121,32 @@ def stranded_residents(status: DataFrame, current: DataFrame, points: DataFrame)
     )
     block = floor_time("hour_slot", _HOURS_PER_MASK * HOUR)
     index = (elapsed(block, "hour_slot") / HOUR).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), index)
+    stocked_hours = hours.where("is_stocked").select(*POSITION, F.unix_micros(block), bit)
+    # Every station has a mask in every block of the calendar, so each spot near one has them too.
+    blocks = F.lit(hours.agg(F.collect_set(F.unix_micros(block))).first()[0]).cast("array<long>")
     masks = (
-        hours.where("is_stocked")
-        .groupBy(*POSITION, block.alias("block"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), index)).alias("mask"))
+        stations.select(*POSITION, F.explode(blocks).alias("block"), F.lit(0).alias("bit"))
+        .union(stocked_hours)
+        .groupBy(*POSITION, F.timestamp_micros("block").alias("block"))
+        .agg(F.bit_or("bit").alias("mask"))
     )
-    spots = population_spots(points).withColumn("population", F.col("population").try_cast(_EXACT))
-    served = (
-        radius_join(spots, masks, WALK_RADIUS)
+    stranded = F.when(F.getbit("mask", "bit") == 0, F.col("population")).otherwise(0.0)
+    inhabitants = (
+        radius_join(population_spots(points), masks, WALK_RADIUS)
         .groupBy(*POSITION, "population", "block")
         .agg(F.bit_or("mask").alias("mask"))
         .groupBy("block", "mask")
-        .agg(F.sum("population").alias("population"))
+        .agg(stable_sum("population").alias("population"))
         .withColumn("bit", F.explode(F.lit(list(range(_HOURS_PER_MASK)))))
-        .where(F.getbit("mask", "bit") == 1)
         .groupBy(shifted("block", F.col("bit") * HOUR).alias("hour_slot"))
-        .agg(F.sum("population").alias("served"))
+        .agg(
+            stable_sum("population").alias("covered_population"),
+            stable_sum(stranded).alias("population_without_bikes"),
+        )
     )
-    near_any = radius_join(spots, distinct_positions(stations), WALK_RADIUS, "semi")
-    covered = F.lit(near_any.agg(F.sum("population")).first()[0] or 0).cast(_EXACT)
     stocked = hours.groupBy("hour_slot").agg(F.count_if("is_stocked").alias("stocked_stations"))
-    return attach_metrics(stocked, served, ["hour_slot"]).select(
-        *stocked.columns,
-        covered.cast("double").alias("covered_population"),
-        (covered - F.col("served")).cast("double").alias("population_without_bikes"),
-    )
+    return attach_metrics(stocked, inhabitants, ["hour_slot"])
 
 
 def _is_near(centre: Row, radius: float) -> Column:

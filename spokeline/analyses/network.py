@@ -16,13 +16,13 @@ from spokeline.models import AMPLE_BIKES, BIKES, WALK_RADIUS
 from spokeline.models.history import differs_from_previous, with_previous_version
 from spokeline.models.staging import snapshots
 from spokeline.operators.graph import connected_components
-from spokeline.operators.joins import latest_extraction, union_all
+from spokeline.operators.joins import latest_extraction, lookup_join, union_all
 from spokeline.operators.ordering import with_running_totals
 from spokeline.operators.proximity import POSITION, distinct_positions, placed, radius_join
 from spokeline.runtime import materialize
 
 _PASSES_PER_CHECKPOINT = 16
-_NEAREST_FIRST_PASSES = 4
+_DISTANCE_BAND = 100.0
 
 
 def daily_changes(history: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def walk_components(current: DataFrame) -> DataFrame:
         .join(groups.withColumnRenamed("node", "site"), "site", "left")
     )
     members = materialize(
-        stations.join(linked, list(POSITION), "left").select(
+        lookup_join(stations, materialize(linked), POSITION).select(
             "station_id",
             F.coalesce("component", "site", "station_id").alias("component_id"),
             count_or_zero("capacity").alias("capacity"),
@@ -70,7 +70,7 @@ def walk_components(current: DataFrame) -> DataFrame:
     sizes = members.groupBy("component_id").agg(
         F.count("*").alias("component_stations"), F.sum("capacity").alias("component_capacity")
     )
-    return members.join(sizes, "component_id").select(
+    return lookup_join(members, sizes, ["component_id"]).select(
         "station_id", *sizes.columns, "neighbor_count"
     )
 
@@ -86,23 +86,30 @@ def _latest_stocks(status: DataFrame, current: DataFrame) -> DataFrame:
 def hops_to_stock(status: DataFrame, current: DataFrame, ample: int = AMPLE_BIKES) -> DataFrame:
     """How many walks part each station from one with `ample` bikes for rent, in the latest poll.
 
-    The search spreads from all such stations at once. Each pass joins only the sites not reached
-    yet to those reached in the pass before.
+    The search spreads from all such stations at once, along links that are found once. Links run
+    both ways, so a site next to the frontier is new unless it is on it or on the one before.
     """
     stations, source = _latest_stocks(status, current), "supply_station_id"
+    sites = distinct_positions(stations)
+    links = materialize(radius_join(sites, sites, WALK_RADIUS).drop("distance_m"))
     supplies = stations.where(can_rent(ample))
     frontier = supplies.groupBy(*POSITION).agg(F.min("station_id").alias(source))
-    waiting, reached = distinct_positions(stations), []
+    recent, reached = [], []
     for hops in count(1):
-        offers = radius_join(waiting, frontier, WALK_RADIUS, "left")
-        sites = materialize(offers.groupBy(*POSITION).agg(F.min(source).alias(source)))
-        frontier, waiting = sites.dropna(), sites.where(F.isnull(source)).drop(source)
+        offers = lookup_join(links, frontier, POSITION, how="inner").select(
+            F.col("other_x").alias("x"), F.col("other_y").alias("y"), source
+        )
+        vetoes = [known.withColumn(source, F.lit(None)) for known in recent]
+        weighed = union_all([offers, *vetoes]).groupBy(*POSITION)
+        is_new = F.count(source) == F.count("*")
+        frontier = materialize(weighed.agg(F.when(is_new, F.min(source)).alias(source)).dropna())
+        recent = [*recent[-1:], frontier]
         reached.append(frontier.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
             break
         if len(reached) == _PASSES_PER_CHECKPOINT:
             reached = [materialize(union_all(reached).repartition(*POSITION))]
-    return stations.join(union_all(reached), list(POSITION), "left").select(
+    return lookup_join(stations, union_all(reached), POSITION).select(
         "station_id",
         BIKES,
         F.when(can_rent(ample), 0).otherwise(F.col("hops")).alias("hops"),
@@ -114,7 +121,7 @@ def rebalancing_plan(status: DataFrame, current: DataFrame) -> DataFrame:
     """Bikes to move from stations over half full to critically empty ones a walk away.
 
     Every such pair is listed. In the end each has a donor with nothing to spare or a receiver that
-    is half full.
+    is half full. Partners are served nearest first in bands of 100 m, and by lot within a band.
     """
     stations = _latest_stocks(status, current).where((F.col("capacity") > 0) & (F.col(BIKES) >= 0))
     excess = F.col(BIKES) - quotient(F.col("capacity"), 2)
@@ -128,10 +135,10 @@ def rebalancing_plan(status: DataFrame, current: DataFrame) -> DataFrame:
         "from_station_id", "to_station_id", "distance_m", "spare", "need", F.lit(0).alias("moved")
     )
     is_open, settled = (F.col("spare") > 0) & (F.col("need") > 0), []
-    for attempt in count():
-        # In a crowd everyone prefers the same nearest donor, so later passes draw lots instead.
-        lots = F.xxhash64("from_station_id", "to_station_id")
-        order = [F.col("distance_m"), lots] if attempt < _NEAREST_FIRST_PASSES else [lots]
+    # By exact distance, a whole crowd would turn to one donor after another, a pass for each.
+    lots = F.xxhash64("from_station_id", "to_station_id")
+    order = [F.floor(F.col("distance_m") / _DISTANCE_BAND), lots]
+    while True:
         pairs = materialize(_trade(pairs, order))
         settled.append(pairs.where(~is_open))
         pairs = pairs.where(is_open)

@@ -20,8 +20,10 @@ from spokeline.models.geography import area_code
 from spokeline.models.hourly import HOUR_KEY, hour_slot
 from spokeline.models.readings import station_timeline, versioned_snapshots
 from spokeline.operators.joins import attach_metrics
-from spokeline.operators.proximity import POSITION, radius_join
+from spokeline.operators.proximity import POSITION, distinct_positions, radius_join
 from spokeline.operators.sequences import Buckets, as_runs, merge_runs, with_next_within
+from spokeline.operators.temporal import Timeline
+from spokeline.runtime import materialize
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -31,6 +33,13 @@ def _commune() -> Column:
     return area_code("commune_code").alias("commune_code")
 
 
+def _within_a_walk(spots: DataFrame, snapshots: DataFrame, timeline: Timeline) -> DataFrame:
+    """Pair totals per instant and spot with the snapshots of that instant around them."""
+    stations = timeline.values_of(*POSITION)
+    at_most = distinct_positions(stations), stations
+    return radius_join(spots, snapshots, WALK_RADIUS, same="extracted_at", at_most=at_most)
+
+
 def shortage_despite_supply(
     status: DataFrame, history: DataFrame, communes: DataFrame, ample: int = AMPLE_BIKES
 ) -> DataFrame:
@@ -39,14 +48,14 @@ def shortage_despite_supply(
     Only the few critical snapshots look around, so theirs is the side that the join copies.
     """
     timeline = station_timeline(history, ["capacity", "commune_code", *POSITION], communes)
-    located = versioned_snapshots(status, timeline, BIKES)
+    located = materialize(versioned_snapshots(status, timeline, BIKES))
     groups = _commune(), time_period(hour_of_day("extracted_at")).alias("time_period")
     totals = located.groupBy(*groups).agg(
         F.count("*").alias("snapshots"), F.count_if(is_critical(BIKES)).alias("critical_snapshots")
     )
     spots = located.groupBy("extracted_at", *POSITION).agg(F.sum(BIKES).alias("stock"))
     supplied = (
-        radius_join(spots, located.where(is_critical(BIKES)), WALK_RADIUS, same="extracted_at")
+        _within_a_walk(spots, located.where(is_critical(BIKES)), timeline)
         .groupBy(*SNAPSHOT_KEY, "commune_code", BIKES)
         .agg((F.sum("stock") - F.col(BIKES)).alias("nearby"))
         .groupBy(*groups)
@@ -138,7 +147,8 @@ def time_weighted_hours(status: DataFrame, history: DataFrame) -> DataFrame:
 
 def nearest_bikes(status: DataFrame, history: DataFrame) -> DataFrame:
     """For each empty snapshot, the nearest station within a walk that could rent out a bike."""
-    located = versioned_snapshots(status, station_timeline(history, POSITION), BIKES, "is_renting")
+    timeline = station_timeline(history, POSITION)
+    located = materialize(versioned_snapshots(status, timeline, BIKES, "is_renting"))
     empty = located.where(F.col(BIKES) == 0).select(*SNAPSHOT_KEY, *POSITION)
     stocked = (
         located.where(can_rent())
@@ -148,7 +158,7 @@ def nearest_bikes(status: DataFrame, history: DataFrame) -> DataFrame:
             F.min_by(BIKES, "station_id").alias("nearest_bikes"),
         )
     )
-    pairs = radius_join(stocked, empty, WALK_RADIUS, same="extracted_at")
+    pairs = _within_a_walk(stocked, empty, timeline)
     best = F.min(F.struct("distance_m", "nearest_station_id", "nearest_bikes")).alias("best")
     found = empty.join(pairs.groupBy(*SNAPSHOT_KEY).agg(best), list(SNAPSHOT_KEY), "left")
     details = ("nearest_station_id", "nearest_bikes", "distance_m")

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.geometry import Edge, bounds, ring_edges, rings
+from spokeline.operators.joins import lookup_join
 from spokeline.operators.proximity import cell_join, cell_of, copy_to_cells
+from spokeline.runtime import materialize
 
 # Each zone uses the grid whose cell width, a power of this base, is nearest its own extent. A zone
 # thus spans a few cells whatever its size and unit, and a point probes one cell per grid in use.
@@ -72,4 +74,5 @@ def point_in_polygon_join(
     attributes = zones.drop("geometry")
     if attributes.columns != [zone_key]:
         found = found.join(attributes, zone_key)
-    return points.join(found, list(position), how).select(*points.columns, *attributes.columns)
+    placed = lookup_join(points, materialize(found), list(position), how=how)
+    return placed.select(*points.columns, *attributes.columns)

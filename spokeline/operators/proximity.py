@@ -2,8 +2,11 @@
 
 A row on the left lives in one cell. A row on the right is copied to every cell that it can reach,
 so each pair meets exactly once. Both sides are shuffled and merged, never broadcast: the planner's
-size estimates ignore the copies, and adaptive execution splits a crowded cell over several tasks.
-Rows on one spot are aggregated before they are paired wherever the result allows it.
+size estimates ignore the copies. Rows on one spot are aggregated before they are paired wherever
+the result allows it.
+
+A cell costs its rows times its copies, which adaptive execution cannot see in their bytes. So cells
+are counted first, and a crowded one is split into parts that go to different tasks.
 """
 
 import operator
@@ -14,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
-from spokeline.functions.geometry import Box, Edge, bounds, edges, squared_length, vertices
+from spokeline.functions.geometry import Box, bounds, squared_length, vertices, within_distance
 from spokeline.functions.numbers import count_or_zero
-from spokeline.runtime import materialize
+from spokeline.operators.joins import join_slots, per_slot
+from spokeline.runtime import HOT_KEY_ROWS, limit, materialize, spread
 
 POSITION = ("x", "y")
 
@@ -26,6 +30,8 @@ DENSE = 1
 SPARSE = 3
 
 _SAMPLED_VERTICES = 4
+# Testing this many pairs takes a task about as long as one row of a shuffle.
+_PAIRS_PER_ROW = 16
 
 
 def placed(df: DataFrame) -> DataFrame:
@@ -61,29 +67,93 @@ def cell_join(rows: DataFrame, copies: DataFrame, test: Column, how: str = "inne
     return rows.join(copies.hint("merge"), meet, how).drop("_reached")
 
 
+def _join_keys(same: str | None) -> tuple[list[str], list[str]]:
+    return (["_cell", same], ["_reached", f"other_{same}"]) if same else (["_cell"], ["_reached"])
+
+
+def _crowded_cells(
+    rows: DataFrame, copies: DataFrame, how: str, same: str | None
+) -> DataFrame | None:
+    """Into how many parts the rows, and the copies, of each crowded cell are to be dealt.
+
+    Only in an inner join may a row meet the copies in several parts.
+    """
+    most = limit(rows.sparkSession, HOT_KEY_ROWS)
+    left, right = _join_keys(same)
+    sides = rows.select(*left, F.lit(True).alias("_is_row"))
+    sides = sides.union(copies.select(*right, F.lit(False)))
+    n_rows, n_copies = F.count_if("_is_row"), F.count_if(~F.col("_is_row"))
+    copy_parts = F.greatest(F.ceil(n_copies / most), F.lit(1)) if how == "inner" else F.lit(1)
+    work = n_rows * F.greatest(n_copies / copy_parts / _PAIRS_PER_ROW, F.lit(1))
+    row_parts = F.greatest(F.least(F.ceil(work / most), n_rows), F.lit(1))
+    parts = {"_row_part": row_parts, "_copy_part": copy_parts}
+    cells = sides.groupBy(*left).agg(*[count.alias(name) for name, count in parts.items()])
+    crowded = cells.where(F.greatest(*parts) > 1)
+    return per_slot(crowded, ["_cell"], *[F.max(name).alias(name) for name in parts])
+
+
+def _split_cell_join(
+    rows: DataFrame,
+    copies: DataFrame,
+    test: Column,
+    how: str,
+    crowds: DataFrame | None,
+    salt: Column,
+    same: str | None = None,
+) -> DataFrame:
+    """`cell_join` within each value of `same` and, in `crowds`, within parts chosen by `salt`."""
+
+    def keyed(df: DataFrame, key: list[str], lot: Column, dealt: str, copied: str) -> DataFrame:
+        if crowds is None:
+            return df.withColumn(key[0], F.xxhash64(*key))
+        parts = join_slots(df, crowds, key[:1]).fillna(1, [dealt, copied])
+        parts = parts.select(
+            *df.columns,
+            F.pmod(lot, F.col(dealt)).alias(dealt),
+            F.explode(F.sequence(F.lit(0), F.col(copied) - 1)).alias(copied),
+        )
+        split = parts.withColumn(key[0], F.xxhash64(*key, "_row_part", "_copy_part"))
+        return spread(split.select(*df.columns), key[0])
+
+    left, right = _join_keys(same)
+    rows = keyed(rows, left, F.xxhash64(salt, F.spark_partition_id()), "_row_part", "_copy_part")
+    copies = keyed(copies, right, F.spark_partition_id(), "_copy_part", "_row_part")
+    return cell_join(rows, copies, test, how)
+
+
 def _squared_distance() -> Column:
     return squared_length(F.col("x") - F.col("other_x"), F.col("y") - F.col("other_y"))
 
 
+def _in_home_cells(rows: DataFrame, size: float) -> DataFrame:
+    return placed(rows).withColumn("_cell", cell_of(F.col("x"), F.col("y"), size, size))
+
+
 def _pair_up(
     rows: DataFrame,
     others: DataFrame,
     radius: float,
     how: str,
     same: str | None,
+    at_most: tuple[DataFrame, DataFrame] | None,
     cell_radii: int = SPARSE,
     inclusive: bool = True,
 ) -> DataFrame:
+    """The join of the rows that have a position."""
     size, layer = radius * cell_radii, [same] if same else []
-    copies = copy_to_cells(placed(others), Box.at(*POSITION).grown(radius), size, size, *layer)
-    copies = copies.withColumnsRenamed({name: f"other_{name}" for name in (*POSITION, *layer)})
+
+    def sides(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+        copies = copy_to_cells(placed(right), Box.at(*POSITION).grown(radius), size, size)
+        renamed = {name: f"other_{name}" for name in (*POSITION, *layer)}
+        return _in_home_cells(left, size), copies.withColumnsRenamed(renamed)
+
     test = (operator.le if inclusive else operator.lt)(_squared_distance(), radius**2)
     if same:
         # The cell key covers this column already. As a range, the safeguard against a hash
         # collision stays out of the join keys, and one 64-bit key sorts much faster than two.
         test &= F.col(same).between(F.col(f"other_{same}"), F.col(f"other_{same}"))
-    homed = rows.withColumn("_cell", cell_of(F.col("x"), F.col("y"), size, size, *layer))
-    return cell_join(homed, copies, test, how).drop(*[f"other_{name}" for name in layer])
+    crowds = _crowded_cells(*sides(*(at_most or (rows, others))), how, None if at_most else same)
+    return _split_cell_join(*sides(rows, others), test, how, crowds, F.struct(*POSITION), same)
 
 
 def radius_join(
@@ -94,34 +164,48 @@ def radius_join(
     *,
     inclusive: bool = True,
     same: str | None = None,
+    at_most: tuple[DataFrame, DataFrame] | None = None,
     cell_radii: int = SPARSE,
 ) -> DataFrame:
     """Pair `rows` with the `others` within `radius` that agree in the column `same`, if given.
 
     Inner and left joins add the others' columns, their position as `other_x` and `other_y`, and
     `distance_m`. Semi and anti joins only filter. A null position is near nothing.
+
+    `at_most` spares counting two large sides: it has, for each, all positions that the side can
+    have within one value of `same`.
     """
-    pairs = _pair_up(rows, others, radius, how, same, cell_radii, inclusive).drop("_cell")
-    if how.endswith(("semi", "anti")):
+    pairs = _pair_up(rows, others, radius, how, same, at_most, cell_radii, inclusive).drop("_cell")
+    if not how.endswith(("semi", "anti")):
+        pairs = pairs.withColumn("distance_m", F.sqrt(_squared_distance()))
+    if how.endswith(("inner", "semi")):
         return pairs
-    return pairs.withColumn("distance_m", F.sqrt(_squared_distance()))
+    return pairs.unionByName(rows.where(F.isnull("x")), allowMissingColumns=True)
 
 
 def with_neighbour_sums(
-    rows: DataFrame, counts: Mapping[str, ColumnOrName], radius: float, same: str
+    rows: DataFrame,
+    counts: Mapping[str, ColumnOrName],
+    radius: float,
+    same: str,
+    at_most: DataFrame | None = None,
 ) -> DataFrame:
     """Add the sums of integer `counts` over the other rows within `radius` that agree in `same`.
 
-    The rows must be distinct. They are totalled per spot and each takes its own share back out, so
-    a thousand stations on one spot make a thousand pairs, not a million. The sums are 0 without
-    neighbours or position, and are grouped where the join left the rows.
+    The rows must be distinct, and are computed once. They are totalled per spot and each takes its
+    own share back out, so a thousand stations on one spot make a thousand pairs, not a million. The
+    sums are 0 without neighbours or position, and are grouped where the join left the rows.
+    `at_most` is as in `radius_join`.
     """
+    rows = materialize(rows)
     own = {name: count_or_zero(count) for name, count in counts.items()}
     spots = rows.groupBy(same, *POSITION).agg(*[F.sum(own[name]).alias(name) for name in own])
-    pairs = _pair_up(rows, spots, radius, "left", same)
+    bound = None if at_most is None else (at_most, distinct_positions(at_most))
+    pairs = _pair_up(rows, spots, radius, "left", same, bound)
     totals = pairs.groupBy("_cell", *rows.columns).agg(*[F.sum(name).alias(name) for name in own])
     others = [count_or_zero(F.col(name) - own[name]).alias(name) for name in own]
-    return totals.select(*rows.columns, *others)
+    nowhere = rows.where(F.isnull("x")).withColumns(dict.fromkeys(own, F.lit(0)))
+    return totals.select(*rows.columns, *others).union(nowhere)
 
 
 def shape_radius_join(
@@ -130,36 +214,53 @@ def shape_radius_join(
     """Pair distinct `centres` with the shapes whose `geometry` has a point at most `radius` away.
 
     Each pair comes once, without the geometry. Nearly all are settled by arithmetic on a few
-    columns: in if a sampled vertex is near, out if the bounding box is too far. Only for the thin
-    band in between does the geometry travel and get tested edge by edge.
+    columns: in if a sampled vertex is near, out if the bounding box is too far. Only the thin band
+    in between is tested edge by edge.
+    """
+    size = radius * cell_radii
+    homed, copies = _in_home_cells(centres, size), _shapes_in_reach(shapes, radius, size)
+    crowds = _crowded_cells(homed, copies, "inner", None)
+    is_certain, is_possible = _quick_tests(radius)
+    candidates = _split_cell_join(homed, copies, is_possible, "inner", crowds, F.struct(*POSITION))
+    kept = [name for name in (*centres.columns, *shapes.columns) if name != "geometry"]
+    doubts = candidates.select(*kept, F.when(~is_certain, F.col("geometry")).alias("_doubt"))
+    is_near = F.isnull("_doubt") | within_distance(F.col("x"), F.col("y"), "_doubt", radius)
+    # As a filter, the exact test would be pushed into the join and take it out of generated code.
+    return doubts.select(*kept, F.explode(F.when(is_near, F.lit([True])))).select(*kept)
+
+
+def shapes_near(shapes: DataFrame, centres: DataFrame, radius: float) -> DataFrame:
+    """The distinct `shapes`, less their `geometry`, that come within `radius` of some centre.
+
+    In each cell that a shape can reach, the search stops at the first such centre.
     """
-    x, y, box, size = F.col("x"), F.col("y"), Box.stored("_"), radius * cell_radii
-    homed = placed(centres).withColumn("_cell", cell_of(x, y, size, size))
-    copies = copy_to_cells(_summarise(shapes, radius), box.grown(radius), size, size)
+    size = radius * SPARSE
+    rows = _shapes_in_reach(shapes, radius, size).withColumnRenamed("_reached", "_cell")
+    sites = _in_home_cells(centres.select(*POSITION), size).withColumnRenamed("_cell", "_reached")
+    is_certain, is_possible = _quick_tests(radius)
+    test = is_possible & (is_certain | within_distance(F.col("x"), F.col("y"), "geometry", radius))
+    crowds = _crowded_cells(rows, sites, "semi", None)
+    near = _split_cell_join(rows, sites, test, "semi", crowds, F.struct("_x0", "_y0"))
+    return near.select(*shapes.drop("geometry").columns).distinct()
+
+
+def _shapes_in_reach(shapes: DataFrame, radius: float, size: float) -> DataFrame:
+    return copy_to_cells(_summarise(shapes, radius), Box.stored("_").grown(radius), size, size)
+
+
+def _quick_tests(radius: float) -> tuple[Column, Column]:
+    """Whether a centre is surely near a summarised shape, and whether it can be."""
+    x, y = map(F.col, POSITION)
     first, *others = (
         squared_length(x - F.col(f"_x{i}"), y - F.col(f"_y{i}")) for i in range(_SAMPLED_VERTICES)
     )
-    is_possible = first <= F.col("_squared_reach")
     is_certain = reduce(operator.or_, [gap <= radius**2 for gap in (first, *others)])
-    is_doubtful = is_possible & ~is_certain & (box.squared_gap(Box.at(x, y)) <= radius**2)
-    kept = [name for name in (*centres.columns, *shapes.columns) if name != "geometry"]
-
-    edge = Edge.inlined()
-    is_close, is_crossed = edge.passes_within(x, y, radius), edge.crosses_ray(x, y)
-    borderline = (
-        cell_join(homed, copies, is_doubtful)
-        .select("_shape", *kept, F.inline("_edges"))
-        .where(is_crossed | is_close)
-        .groupBy("_shape", *kept)
-        .agg((F.bool_or(is_close) | (F.count_if(is_crossed) % 2 == 1)).alias("_near"))
-        .where("_near")
-    )
-    certain = cell_join(homed, copies, is_possible & is_certain)
-    return certain.select(*kept).union(borderline.select(*kept))
+    box_is_near = Box.stored("_").squared_gap(Box.at(x, y)) <= radius**2
+    return is_certain, (first <= F.col("_squared_reach")) & ((first <= radius**2) | box_is_near)
 
 
 def _summarise(shapes: DataFrame, radius: float) -> DataFrame:
-    """Each shape's box, sampled vertices and edges, and its reach from the first vertex."""
+    """Each shape's box and sampled vertices, and its reach from the first vertex."""
     outline, box = vertices("geometry"), bounds("geometry")
     samples = {
         f"_{axis}{i}": outline[F.floor((F.size(outline) - 1) * (i / _SAMPLED_VERTICES))][axis]
@@ -170,7 +271,5 @@ def _summarise(shapes: DataFrame, radius: float) -> DataFrame:
         **box.columns("_"),
         **samples,
         "_squared_reach": F.pow(F.hypot(box.xmax - box.xmin, box.ymax - box.ymin) + radius, 2),
-        "_edges": edges("geometry"),
-        "_shape": F.monotonically_increasing_id(),
     }
-    return materialize(shapes.where(F.size("geometry") > 0).withColumns(summary).drop("geometry"))
+    return materialize(shapes.where(F.size("geometry") > 0).withColumns(summary))

@@ -2,23 +2,124 @@
 
 The join is an equi-join on the key with the period as a residual test, so every fact is compared
 with every version of its key. For keys with many versions that would be quadratic. Their history is
-cut into slices of time, and the slice becomes part of the join key.
+cut into slices with equally many changes, however bunched in time those are, and the slice becomes
+part of the join key.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions.numbers import quotient
 from spokeline.operators.joins import lookup_join, row_bytes
+from spokeline.operators.ordering import with_row_number
 from spokeline.operators.sequences import latest_per_key
 from spokeline.runtime import materialize
 
 VERSIONS_PER_SLICE = 64
 
-_OPEN_END = 2**62
+_LAST_SCALE = 62
+_SCALE_STEP = 4
+_OPEN_END = 2**_LAST_SCALE
+_SLICE_BOUNDS = {"_from": "_since", "_to": "_until"}
+
+
+def as_periods(versions: DataFrame, *columns: str) -> DataFrame:
+    """The versions that last a while, with their bounds in microseconds as `_from` and `_to`."""
+    return versions.select(
+        F.unix_micros("valid_from").alias("_from"),
+        F.coalesce(F.unix_micros("valid_to"), F.lit(_OPEN_END)).alias("_to"),
+        *columns,
+    ).where(F.col("_from") < F.col("_to"))
+
+
+def copy_to_time_cells(periods: DataFrame) -> DataFrame:
+    """Each period in the two or so cells that it touches on a grid of its own `_scale`.
+
+    Cells are at most 16 times as long as their periods, so periods that do not overlap never crowd
+    one. An instant finds all periods that hold it by probing its `time_cell` on every scale in use.
+    """
+    length = F.try_subtract("_to", "_from")
+    scale = F.least(F.ceil(F.log2(length) / _SCALE_STEP) * _SCALE_STEP, F.lit(_LAST_SCALE))
+    scaled = periods.withColumn("_scale", scale.cast("int"))
+    first, last = (_halved(end, F.col("_scale")) for end in (F.col("_from"), F.col("_to") - 1))
+    cells = scaled.withColumn("_time_cell", F.explode(F.sequence(first, last)))
+    return cells.withColumn("_time_cell", F.xxhash64("_scale", "_time_cell"))
+
+
+def time_cell(micros: Column) -> Column:
+    """The cell that holds an instant on the grid of a row's `_scale`."""
+    return F.xxhash64("_scale", _halved(micros, F.col("_scale")))
+
+
+def _halved(number: Column, times: Column) -> Column:
+    return F.call_function("shiftright", number, times)
+
+
+def _holds(time: Column) -> Column:
+    return (F.col("_from") <= time) & (time < F.col("_to"))
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """The slices that cover all time for each busy key, numbered consecutively in time order."""
+
+    key: str
+    slices: DataFrame
+    count: int
+    size: int
+
+    @classmethod
+    def of(cls, periods: DataFrame, key: str) -> "Slicing":
+        """Cut the history of every key in `periods` at each `VERSIONS_PER_SLICE`-th change."""
+        ends = F.array("_from", "_to", F.lit(-_OPEN_END), F.lit(_OPEN_END))
+        changes = periods.select(key, F.explode(ends).alias("_at")).distinct()
+        rank = F.col("_rank")
+        either_side = [quotient(number, VERSIONS_PER_SLICE) for number in (rank - 1, rank)]
+        slices = materialize(
+            with_row_number(changes, [key, "_at"], "_rank")
+            .withColumn("_slice", F.explode(F.array(*either_side)))
+            .groupBy(key, "_slice")
+            .agg(F.min("_at").alias("_from"), F.max("_at").alias("_to"))
+            .where(F.col("_from") < F.col("_to"))
+        )
+        cells = copy_to_time_cells(slices)
+        return cls(key, slices, *cells.agg(F.max("_slice") + 1, F.sum(row_bytes(cells))).first())
+
+    def locate(self, rows: DataFrame, time: Column, name: str = "_slice") -> DataFrame:
+        """Add the slice that holds each row's `time`. A quiet key has the one slice 0."""
+        cells = copy_to_time_cells(self.slices)
+        scales = cells.groupBy(self.key).agg(F.collect_set("_scale").alias("_scales"))
+        tried = F.explode_outer(F.when(F.abs(time) < _OPEN_END, F.col("_scales")))
+        probes = (
+            lookup_join(rows, scales, [self.key], table_bytes=self.size)
+            .select(*rows.columns, tried.alias("_scale"))
+            .withColumn("_time_cell", time_cell(time))
+        )
+        found = lookup_join(
+            probes,
+            cells.drop("_scale").withColumnsRenamed(_SLICE_BOUNDS),
+            [self.key, "_time_cell"],
+            (F.col("_since") <= time) & (time < F.col("_until")),
+            table_bytes=self.size,
+        )
+        once = found.where(F.isnull("_scale") | F.isnotnull("_slice"))
+        return once.select(*rows.columns, F.coalesce("_slice", F.lit(0)).alias(name))
+
+    def spanned(self, periods: DataFrame) -> DataFrame:
+        """Add the `_first` and the `_last` slice that each period touches."""
+        begun = materialize(self.locate(periods, F.col("_from"), "_first"))
+        return materialize(self.locate(begun, F.col("_to") - 1, "_last"))
+
+    def clip(self, pieces: DataFrame) -> DataFrame:
+        """Cut copies of periods down to the `_slice` that each is for."""
+        bounds = self.slices.withColumnsRenamed(_SLICE_BOUNDS)
+        clipped = pieces.join(bounds, [self.key, "_slice"], "left").withColumns(
+            {"_from": F.greatest("_from", "_since"), "_to": F.least("_to", "_until")}
+        )
+        return materialize(clipped.drop("_since", "_until", "_first", "_last"))
 
 
 @dataclass(frozen=True)
@@ -26,15 +127,11 @@ class Timeline:
     """Versions prepared for point-in-time lookups; see `every_version` and `winning_versions`."""
 
     key: str
+    versions: DataFrame
     periods: DataFrame
-    slicing: DataFrame | None
+    slicing: Slicing | None
     size: int
 
-    @property
-    def keys(self) -> list[str]:
-        """The columns on which facts meet periods."""
-        return [self.key] if self.slicing is None else [self.key, "_slice"]
-
     def attach(
         self, facts: DataFrame, at: str, how: str = "left", skew_of: DataFrame | None = None
     ) -> DataFrame:
@@ -43,50 +140,37 @@ class Timeline:
         joined = lookup_join(
             self._sliced(facts, time),
             self.periods,
-            self.keys,
-            (F.col("_from") <= time) & (time < F.col("_to")),
+            [self.key] if self.slicing is None else [self.key, "_slice"],
+            _holds(time),
             how,
             table_bytes=self.size,
             skew_of=None if skew_of is None else self._sliced(skew_of, time),
         )
         return joined.drop("_slice", "_from", "_to")
 
-    def spans(self) -> DataFrame:
-        """The key, `valid_from` and `valid_to` of every period."""
-        end = F.when(F.col("_to") < _OPEN_END, F.timestamp_micros("_to"))
-        start = F.timestamp_micros("_from")
-        return self.periods.select(self.key, start.alias("valid_from"), end.alias("valid_to"))
+    def spans(self, *columns: str) -> DataFrame:
+        """The key, `valid_from`, `valid_to` and `columns` of every period."""
+        end = F.when(F.col("_to") < _OPEN_END, F.timestamp_micros("_to")).alias("valid_to")
+        start = F.timestamp_micros("_from").alias("valid_from")
+        return self.periods.select(self.key, start, end, *columns)
+
+    def values_of(self, *columns: str) -> DataFrame:
+        """Each key with every value that it has ever had in `columns`."""
+        return self.versions.select(self.key, *columns).distinct()
 
     def _sliced(self, facts: DataFrame, time: Column) -> DataFrame:
-        if self.slicing is None:
-            return facts
-        joined = lookup_join(facts, self.slicing, [self.key])
-        return joined.select(*facts.columns, _slice_at(time).alias("_slice"))
+        return facts if self.slicing is None else self.slicing.locate(facts, time)
 
 
 def every_version(versions: DataFrame, key: str, columns: Sequence[str]) -> Timeline:
     """A timeline on which a fact meets all versions valid at its time, should several overlap."""
-    periods = versions.select(
-        key,
-        F.unix_micros("valid_from").alias("_from"),
-        F.coalesce(F.unix_micros("valid_to"), F.lit(_OPEN_END)).alias("_to"),
-        *columns,
-    ).where(F.col("_from") < F.col("_to"))
-    per_key = periods.groupBy(key).agg(
-        F.sum(row_bytes(periods)).alias("_bytes"),
-        F.ceil(F.count("*") / VERSIONS_PER_SLICE).alias("_slices"),
-        F.min("_from").alias("_origin"),
-        (F.max("_from") - F.min("_from")).alias("_span"),
-    )
-    size, most_slices = per_key.agg(F.sum("_bytes"), F.max("_slices")).first()
-    if (most_slices or 0) <= 1:
-        return Timeline(key, periods, None, size or 0)
-
-    width = quotient(F.col("_span"), F.col("_slices")) + 1
-    busy = per_key.where(F.col("_slices") > 1)
-    slicing = materialize(busy.select(key, "_slices", "_origin", width.alias("_width")))
-    pieces = _cut(periods.join(slicing, key, "left")).select(*periods.columns, "_slice")
-    return Timeline(key, pieces, slicing, pieces.agg(F.sum(row_bytes(pieces))).first()[0])
+    periods = as_periods(versions, key, *columns)
+    slicing, size = _measure(periods, key)
+    if slicing is not None:
+        touched = F.explode(F.sequence("_first", "_last"))
+        periods = slicing.clip(slicing.spanned(periods).withColumn("_slice", touched))
+        size = _bytes_of(periods)
+    return Timeline(key, versions, periods, slicing, size)
 
 
 def winning_versions(
@@ -97,40 +181,63 @@ def winning_versions(
     Overlaps are settled here, among the versions, so the facts need no second pass.
     """
     ranked = versions.withColumn("_priority", F.col(priority))
-    timeline = every_version(ranked, key, [*columns, "_priority"])
-    keys, pieces = timeline.keys, timeline.periods
-    if timeline.slicing is not None:
+    pieces, keys = as_periods(ranked, key, *columns, "_priority"), [key]
+    slicing, size = _measure(pieces, key)
+    if slicing is not None:
+        spanned, keys = slicing.spanned(pieces), [key, "_slice"]
+        ends = spanned.withColumn("_slice", F.explode(F.array_distinct(F.array("_first", "_last"))))
+        pieces = slicing.clip(ends.unionByName(_best_throughout(spanned, slicing)))
+        size = _bytes_of(pieces)
         pieces = latest_per_key(pieces, [*keys, "_from", "_to"], ["_priority"])
 
     changes = pieces.select(*keys, F.explode(F.array("_from", "_to")).alias("_start"))
     next_change = F.lead("_start").over(Window.partitionBy(*keys).orderBy("_start"))
     stretches = changes.withColumn("_end", next_change).where(F.col("_start") < F.col("_end"))
-    covers = (F.col("_from") <= F.col("_start")) & (F.col("_start") < F.col("_to"))
     winners = (
         stretches.join(pieces, keys)
-        .where(covers)
+        .where(_holds(F.col("_start")))
         .groupBy(*keys, F.col("_start").alias("_from"), F.col("_end").alias("_to"))
         .agg(F.max("_priority"), *[F.max_by(name, "_priority").alias(name) for name in columns])
         .select(*keys, "_from", "_to", *columns)
     )
     # Each period has two ends, so the stretches between ends are fewer than twice the periods.
-    return replace(timeline, periods=winners, size=2 * timeline.size)
+    return Timeline(key, versions, winners, slicing, 2 * size)
 
 
-def _slice_at(time: Column) -> Column:
-    """The slice that holds a time. The first and the last are open-ended; quiet keys have one."""
-    index = F.least(quotient(time - F.col("_origin"), F.col("_width")), F.col("_slices") - 1)
-    return F.greatest(index, F.lit(0))
+def _measure(periods: DataFrame, key: str) -> tuple[Slicing | None, int]:
+    """The slices of the busy keys, if there are any, and the bytes of all periods."""
+    per_key = periods.groupBy(key).agg(
+        F.sum(row_bytes(periods)).alias("_bytes"), F.count("*").alias("_versions")
+    )
+    size, most = per_key.agg(F.sum("_bytes"), F.max("_versions")).first()
+    if (most or 0) <= VERSIONS_PER_SLICE:
+        return None, size or 0
+    busy = materialize(per_key.where(F.col("_versions") > VERSIONS_PER_SLICE).select(key))
+    return Slicing.of(lookup_join(periods, busy, [key], how="semi"), key), size
 
 
-def _cut(periods: DataFrame) -> DataFrame:
-    """One piece of each period per slice that it touches."""
-    touched = F.sequence(_slice_at(F.col("_from")), _slice_at(F.col("_to") - 1))
-    start = F.col("_origin") + F.col("_slice") * F.col("_width")
-    is_first, is_last = F.col("_slice") == 0, F.col("_slice") == F.col("_slices") - 1
-    return periods.withColumn("_slice", F.explode(touched)).withColumns(
-        {
-            "_from": F.greatest("_from", F.when(~is_first, start)),
-            "_to": F.least("_to", F.when(~is_last, start + F.col("_width"))),
-        }
+def _bytes_of(periods: DataFrame) -> int:
+    return periods.agg(F.sum(row_bytes(periods))).first()[0]
+
+
+def _best_throughout(spanned: DataFrame, slicing: Slicing) -> DataFrame:
+    """Per slice, the period of highest priority among those that run right through it.
+
+    As in a segment tree, a period claims a few aligned blocks of slices, and only the winner of
+    each block is copied to its slices. Open-ended versions thus do not multiply with the slices.
+    """
+    level, key = F.col("_level"), slicing.key
+    first, stop = _halved(F.col("_first"), level) + 1, _halved(F.col("_last"), level)
+    blocks = F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1))
+    claims = (
+        spanned.where(F.col("_last") > F.col("_first") + 1)
+        .withColumn("_level", F.explode(F.lit(list(range(slicing.count.bit_length())))))
+        .where(first < stop)
+        .withColumn("_block", F.explode(blocks))
+        .dropna(subset="_block")
+    )
+    start, end = (F.call_function("shiftleft", F.col("_block") + step, level) for step in (0, 1))
+    copies = latest_per_key(claims, [key, "_level", "_block"], ["_priority"]).select(
+        *spanned.columns, F.explode(F.sequence(start, end - 1)).alias("_slice")
     )
+    return latest_per_key(copies, [key, "_slice"], ["_priority"])

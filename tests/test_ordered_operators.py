@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokeline.functions.calendar import MINUTE
+from spokeline.models.neighbours import neighbour_pairs
 from spokeline.operators import ordering, sequences, temporal
 from spokeline.operators.joins import lookup_join
 from spokeline.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, session_defaults, small_frame
@@ -56,6 +57,30 @@ def test_lookup_join_weighs_long_values_and_spreads_a_hot_key(spark):
         assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) <= 400
 
 
+def test_thousands_of_hot_keys_are_all_split(spark):
+    rows = spark.range(0, 3000 * 8, numPartitions=8).select((F.col("id") % 3000).alias("k"))
+    table = spark.range(3000).select(F.col("id").cast("int").alias("k"))
+    limits = {
+        BROADCAST_BYTES: "-1",
+        HOT_KEY_ROWS: "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_defaults(spark, limits):
+        joined = lookup_join(rows, table, ["k"], how="inner").select("k", F.spark_partition_id())
+        placed = joined.toArrow().to_pandas()
+    assert len(placed) == 3000 * 8 and placed.groupby("k").nunique().min().item() > 1
+
+
+def test_each_hot_key_gets_buckets_of_its_own_width(spark):
+    key, second = F.col("id") % 1500, F.floor(F.col("id") / 1500)
+    times = F.timestamp_seconds(second * F.when(key == 0, 1).otherwise(600)).alias("t")
+    rows = spark.range(1500 * 60).select(key.alias("key"), times)
+    with session_defaults(spark, {HOT_KEY_ROWS: "20"}):
+        assigned = sequences.Buckets.fitted(rows, "key", "t").assign(rows, "t")
+    spans = assigned.groupBy("key").agg(F.count_distinct("_bucket").alias("spans"))
+    assert {n for (n,) in rows_of(spans, "spans")} <= {3, 4}
+
+
 @pytest.mark.parametrize("kind", ["int", "string"])
 def test_the_latest_row_wins_whole_with_its_nulls(spark, kind):
     rows = small_frame(
@@ -74,7 +99,8 @@ def buckets(request, spark, series):
 
 
 def test_buckets_stay_small_for_the_dense_key(spark, series, buckets):
-    sizes = small_frame(spark, series, SERIES).groupBy("key", buckets.start("t")).count()
+    assigned = buckets.assign(small_frame(spark, series, SERIES), "t")
+    sizes = assigned.groupBy("key", "_bucket").count()
     assert max(size for *_, size in sizes.collect()) < 60
 
 
@@ -169,3 +195,36 @@ def test_timelines_equal_a_scan_of_all_versions(spark, any_size, busiest):
     assert rows_of(every.attach(rows, "t")) == [(*f, v) for f in facts for v in valid[f] or [None]]
     winning = temporal.winning_versions(history, "k", ["v"]).attach(rows, "t")
     assert rows_of(winning) == [(*fact, max(valid[fact], default=None)) for fact in facts]
+
+
+def burst(spark, count, left_open=False):
+    """One very old version and then `count` within a few hours, each valid for a second."""
+    start = F.when(F.col("id") == 0, 0).otherwise(1_800_000_000 + F.col("id"))
+    end = F.when(F.lit(not left_open), F.timestamp_seconds(1_800_000_001 + F.col("id")))
+    return spark.range(count + 1).withColumns(
+        {"k": F.lit(1), "valid_from": F.timestamp_seconds(start), "valid_to": end}
+    )
+
+
+@pytest.mark.parametrize("left_open", [False, True])
+def test_a_burst_of_versions_gives_small_slices_and_few_copies(spark, left_open):
+    timeline = temporal.winning_versions(burst(spark, 20_000, left_open), "k", ["id"])
+    sizes = [size for _, size in timeline.periods.groupBy("_slice").count().collect()]
+    assert max(sizes) <= temporal.VERSIONS_PER_SLICE and sum(sizes) == 20_001
+    assert timeline.size < 20_000 * 400
+    facts = spark.range(-5, 20_000, 7).select(
+        F.lit(1).alias("k"),
+        F.timestamp_seconds(1_800_000_000 + F.col("id")).alias("t"),
+        F.greatest("id", F.lit(0)).alias("expected"),
+    )
+    assert timeline.attach(facts, "t").where("id = expected").count() == facts.count()
+
+
+def test_bursts_at_two_neighbours_are_paired_only_where_they_overlap(spark):
+    side = F.explode(F.array(F.lit(0), F.lit(1))).alias("station_id")
+    history = burst(spark, 100_000).select("*", side).withColumns(
+        {"id": 2 * F.col("id") + F.col("station_id"), "lon": F.lit(2.35), "lat": F.lit(48.85)}
+    )
+    pairs = neighbour_pairs(history)
+    same_second = F.floor(pairs.version_id / 2) == F.floor(pairs.neighbor_version_id / 2)
+    assert rows_of(pairs.groupBy(same_second).count()) == [(True, 2 * 100_001)]
