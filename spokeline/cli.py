@@ -7,27 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from spokeline.models.readings import station_timeline
 from spokeline.models.staging import stage_population_points
-from spokeline.plans import ingestion, territory
+from spokeline.plans import ingestion, repairs, territory
 from spokeline.plans.assets import load_assets
 from spokeline.plans.checks import check_sources
 from spokeline.plans.refresh import refresh
 from spokeline.queries.catalogue import QUERIES
 from spokeline.runtime import build_session
 from spokeline.sources.assets import read_drop_folder
-from spokeline.sources.stored import read_tables, stream_table
+from spokeline.sources.stored import read_table, read_tables, stream_table
 from spokeline.sources.warehouse import Warehouse
-from spokeline.streaming import feeds, marts, stations
+from spokeline.streaming import feeds, live, marts, stations
 from spokeline.streaming.runner import drain
 
 INCOMPLETE = 1
 
+_POLLS = ("information_polls", "status_polls")
+
 
 def _ingest(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Load the landed documents of both feeds into the raw layer."""
     ingestion.start_from_stored(warehouse, args.data, ingestion.HISTORY, ingestion.READINGS)
-    polls = read_tables(warehouse.spark, args.data, "information_polls", "status_polls")
-    ingestion.run_cycle(*polls, warehouse)
+    if args.responses:
+        ingestion.ingest_responses(args.responses, warehouse)
+    else:
+        ingestion.run_cycle(*read_tables(warehouse.spark, args.data, *_POLLS), warehouse)
+    if args.live:
+        history = warehouse.table(ingestion.HISTORY).read()
+        live.advance_live_tables(station_timeline(history, ingestion.LIVE_COLUMNS), warehouse)
 
 
 def _run_streams(spark: SparkSession, writers: list[DataStreamWriter], every: str | None) -> None:
@@ -44,10 +52,15 @@ def _follow(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Load documents as they appear in LANDING/information_polls and LANDING/status_polls."""
     spark = warehouse.spark
     ingestion.start_from_stored(warehouse, args.data, ingestion.HISTORY, ingestion.READINGS)
-    writers = [
-        feeds.track_history(stream_table(spark, args.landing, "information_polls"), warehouse),
-        feeds.ingest_status(stream_table(spark, args.landing, "status_polls"), warehouse),
-    ]
+    information, status = (stream_table(spark, args.landing, name) for name in _POLLS)
+    if args.live:
+        history = read_table(spark, args.data, "stations_scd")
+        writers = [live.follow_feeds(information, status, history, warehouse)]
+    else:
+        writers = [
+            feeds.track_history(information, warehouse),
+            feeds.ingest_status(status, warehouse),
+        ]
     _run_streams(spark, writers, args.every)
 
 
@@ -76,6 +89,17 @@ def _refresh(args: argparse.Namespace, warehouse: Warehouse) -> int:
     return 0 if verdict == "success" else INCOMPLETE
 
 
+def _backfill(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Bring the readings that came too late for a refresh into the marts."""
+    sources = ingestion.current_sources(warehouse, args.data)
+    repairs.backfill_readings(sources.station_status, sources.stations_scd, warehouse, args.as_of)
+
+
+def _repair(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Publish the station history as clean periods that never overlap."""
+    repairs.repair_history(ingestion.current_sources(warehouse, args.data).stations_scd, warehouse)
+
+
 def _check(args: argparse.Namespace, warehouse: Warehouse) -> int:
     """Check the sources and show the checks that do not pass."""
     report = check_sources(ingestion.current_sources(warehouse, args.data), warehouse)
@@ -100,11 +124,20 @@ def _territory(args: argparse.Namespace, warehouse: Warehouse) -> None:
     territory.publish_typology(grid, counted, buildings, warehouse)
 
 
+def _grid(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Build the grid's map layer from a national population file and departments' buildings."""
+    tables = read_tables(warehouse.spark, args.data, "communes", "grid_cells")
+    territory.prepare_grid(args.population, args.buildings, *tables, warehouse)
+
+
+_JOBS = (_ingest, _follow, _live, _refresh, _backfill, _repair, _check, _assets, _territory, _grid)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokeline")
     commands = parser.add_subparsers(dest="command", required=True)
     jobs = {}
-    for job in (_ingest, _follow, _live, _refresh, _check, _assets, _territory):
+    for job in _JOBS:
         jobs[job] = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
         jobs[job].add_argument("data", help="the folder of the inputs")
         jobs[job].add_argument("warehouse", help="the folder of the tables to maintain")
@@ -113,7 +146,13 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("landing", help="the folder under which new Parquet files land")
         stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     jobs[_refresh].add_argument("--full", action="store_true", help="rebuild incremental models")
-    jobs[_refresh].add_argument("--as-of", action="store_true", help="use stations as they were")
+    for rating in (jobs[_refresh], jobs[_backfill]):
+        rating.add_argument("--as-of", action="store_true", help="use stations as they were")
+    for load in (jobs[_ingest], jobs[_follow]):
+        load.add_argument("--live", action="store_true", help="also update the live tables")
+    jobs[_ingest].add_argument("--responses", help="load this folder of saved JSON files instead")
+    jobs[_grid].add_argument("population", help="a CSV file of Lat, Lon and Population")
+    jobs[_grid].add_argument("buildings", help="a mounted folder of GeoPackages")
     jobs[_territory].add_argument("--clipped", action="store_true", help="count inner points only")
 
     commands.add_parser("list", help="List the ready-made queries.")

@@ -4,10 +4,10 @@ Spark has no expression for the bytes of a double, so encoding runs on Arrow bat
 """
 
 import struct
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +27,6 @@ TYPE_NAMES = {
 }
 
 _LITTLE_ENDIAN = 1
-_VERTEX_BYTES = 16
 
 
 def point_wkb(point: ColumnOrName) -> Column:
@@ -40,35 +39,40 @@ def shape_wkb(shape: ColumnOrName) -> Column:
     return F.arrow_udf(_encode_shapes, "binary")(shape)
 
 
-def _coordinates(points: pa.StructArray) -> bytes:
+def _row_bytes(numbers: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    kind = pa.binary(numbers.shape[1] * numbers.itemsize)
+    fixed = pa.Array.from_buffers(kind, len(numbers), [None, pa.py_buffer(numbers.tobytes())])
+    return fixed.cast(pa.binary())
+
+
+def _coordinates(points: pa.StructArray) -> pa.Array:
     axes = [points.field(axis).to_numpy(zero_copy_only=False) for axis in "xy"]
-    return np.column_stack(axes).astype("<f8").tobytes()
+    return _row_bytes(np.column_stack(axes).astype("<f8"))
+
+
+def _counted(lists: pa.ListArray, members: pa.Array) -> pa.Array:
+    """Each list as its length and its encoded members; null for a null list."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    grouped = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), members, mask=lists.is_null())
+    counts = _row_bytes(sizes.astype("<u4")[:, None])
+    return pc.binary_join_element_wise(counts, pc.binary_join(grouped, b""), b"")
 
 
-def _with_nulls_of(source: pa.Array, encoded: list[bytes]) -> pa.Array:
-    return pa.array(encoded, pa.binary(), mask=source.is_null().to_numpy(zero_copy_only=False))
+def _tagged(kind: int, bodies: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(struct.pack("<BI", _LITTLE_ENDIAN, kind), bodies, b"")
 
 
 def _encode_points(points: pa.Array) -> pa.Array:
-    header, data = struct.pack("<BI", _LITTLE_ENDIAN, POINT), _coordinates(points)
-    starts = range(0, len(data), _VERTEX_BYTES)
-    return _with_nulls_of(points, [header + data[at : at + _VERTEX_BYTES] for at in starts])
+    return pc.if_else(points.is_valid(), _tagged(POINT, _coordinates(points)), None)
 
 
 def _encode_shapes(shapes: pa.Array) -> pa.Array:
-    polygons = shapes.values
-    rings = polygons.values
-    data = _coordinates(rings.values)
-    parts = [
-        struct.pack("<I", end - start) + data[start * _VERTEX_BYTES : end * _VERTEX_BYTES]
-        for start, end in pairwise(rings.offsets.to_pylist())
-    ]
-    for lists, kind in ((polygons, POLYGON), (shapes, MULTIPOLYGON)):
-        parts = [
-            struct.pack("<BII", _LITTLE_ENDIAN, kind, end - start) + b"".join(parts[start:end])
-            for start, end in pairwise(lists.offsets.to_pylist())
-        ]
-    return _with_nulls_of(shapes, parts)
+    polygons = shapes.flatten()
+    rings = polygons.flatten()
+    encoded_rings = _counted(rings, _coordinates(rings.flatten()))
+    encoded_polygons = _tagged(POLYGON, _counted(polygons, encoded_rings))
+    return _tagged(MULTIPOLYGON, _counted(shapes, encoded_polygons))
 
 
 def decode_wkb(data: bytes, start: int = 0) -> tuple[str, Polygons, int]:

@@ -90,10 +90,10 @@ def surroundings(
     buildings: DataFrame,
     usages: Mapping[str, str] = MAIN_USAGES,
 ) -> DataFrame:
-    """Each cell's `id` with its nearby population and built area per usage."""
+    """Each cell's `id` with its nearby population, their points, and built area per usage."""
     areas = _usage_areas(cells, buildings, usages)
     features = attach_metrics(with_population(cells, points), areas, POSITION)
-    return features.drop(*POSITION, "point_count")
+    return features.drop(*POSITION)
 
 
 def with_usage_shares(features: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Any number of polls is applied in one pass, with the result of applying them one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions.calendar import instant
 from spokeline.functions.keys import fingerprint, plain_decimal
 from spokeline.functions.numbers import is_true
 from spokeline.models import SNAPSHOT_KEY, VERSION_KEY
@@ -19,12 +20,15 @@ from spokeline.operators.sequences import (
     merge_runs,
     with_adjacent,
 )
+from spokeline.operators.temporal import every_version, winning_versions
 from spokeline.runtime import materialize
 
 # A change in a tracked column opens a version. The others are kept as of the version's first poll.
 TRACKED = ("station_code", "name", "capacity", "lat", "lon")
 UNTRACKED = ("rental_methods", "station_opening_hours", "last_updated_at")
 
+_NEVER = 2**61
+
 
 def station_fingerprint() -> Column:
     """The `hash_diff` of a station's id and tracked columns.
@@ -41,12 +45,9 @@ def winning_records(records: DataFrame) -> DataFrame:
     return latest_per_key(records, SNAPSHOT_KEY, ["doc_id", "record_index"])
 
 
-def _last_seen(history: DataFrame) -> DataFrame:
-    return history.groupBy("station_id").agg(F.max("last_extracted_at").alias("last_seen_at"))
-
-
 def _flag_replays(records: DataFrame, history: DataFrame) -> DataFrame:
-    marked = lookup_join(records, _last_seen(history), ["station_id"])
+    last_seen = history.groupBy("station_id").agg(F.max("last_extracted_at").alias("last_seen_at"))
+    marked = lookup_join(records, materialize(last_seen), ["station_id"])
     is_replay = is_true(F.col("extracted_at") <= F.col("last_seen_at"))
     return marked.select(*records.columns, is_replay.alias("is_replay"))
 
@@ -58,18 +59,18 @@ def unseen_records(records: DataFrame, history: DataFrame) -> DataFrame:
 
 def _after_current_versions(records: DataFrame, history: DataFrame) -> DataFrame:
     """Unseen records, preceded by each station's current version posing as its last known poll."""
-    current = history.where("current_validity").join(_last_seen(history), "station_id")
-    known = current.select(
-        "station_id", F.col("last_seen_at").alias("extracted_at"), *TRACKED, *UNTRACKED, "id"
+    known = history.where("current_validity").select(
+        "station_id", F.col("last_extracted_at").alias("extracted_at"), *TRACKED, *UNTRACKED, "id"
     )
-    new = records.select(*SNAPSHOT_KEY, *TRACKED, *UNTRACKED)
+    new = records.select(*SNAPSHOT_KEY, *TRACKED, *UNTRACKED, "doc_id")
     return known.unionByName(new, allowMissingColumns=True)
 
 
 def _versions(records: DataFrame, kept: tuple[str, ...]) -> DataFrame:
-    folds = dict.fromkeys(kept, first_in_run)
-    runs = merge_runs(as_runs(records, "extracted_at"), ["station_id"], TRACKED, folds)
-    return with_adjacent(runs, ["station_id"], ["first_at"], ["first_at"]).select(
+    records, station = materialize(records), ["station_id"]
+    buckets, folds = Buckets.fitted(records, *SNAPSHOT_KEY), dict.fromkeys(kept, first_in_run)
+    runs = merge_runs(as_runs(records, "extracted_at"), station, TRACKED, folds, buckets=buckets)
+    return with_adjacent(runs, station, ["first_at"], ["first_at"], buckets).select(
         "station_id",
         *TRACKED,
         *kept,
@@ -86,15 +87,15 @@ def backfill_history(records: DataFrame) -> DataFrame:
     return _versions(winning_records(records), UNTRACKED)
 
 
-def apply_records(history: DataFrame, records: DataFrame) -> DataFrame:
-    """The history after loading information records. Loading them again changes nothing.
+def apply_records(history: DataFrame, unseen: DataFrame, last_id: int) -> DataFrame:
+    """Some versions, all current ones among them, after loading the `unseen_records`.
 
     An unchanged station only has its `last_extracted_at` advanced, a changed one has its current
     version closed and a new one opened, and an absent one is left alone. New versions get ids above
-    the stored ones, rising with time.
+    `last_id`, rising with time, and the `doc_id` of the record that opened them.
     """
-    unseen = winning_records(unseen_records(records, history))
-    versions = materialize(_versions(_after_current_versions(unseen, history), (*UNTRACKED, "id")))
+    sequence = _after_current_versions(winning_records(unseen), history)
+    versions = materialize(_versions(sequence, (*UNTRACKED, "id", "doc_id")))
 
     continued = versions.where(F.isnotnull("id")).select(
         "id",
@@ -108,7 +109,6 @@ def apply_records(history: DataFrame, records: DataFrame) -> DataFrame:
             "last_extracted_at": F.coalesce("confirmed_at", "last_extracted_at"),
         }
     )
-    last_id = history.agg(F.max("id")).first()[0] or 0
     opened = with_row_number(versions.where(F.isnull("id")), ["valid_from", "station_id"], "number")
     opened = opened.withColumns(
         {
@@ -131,7 +131,8 @@ def change_counts(history: DataFrame, records: DataFrame) -> DataFrame:
     """Per poll, how many stations loading it inserts, updates, leaves unchanged or skips."""
     flagged = materialize(winning_records(_flag_replays(records, history)))
     sequence = _after_current_versions(flagged.where(~F.col("is_replay")), history)
-    compared = with_adjacent(sequence, ["station_id"], ["extracted_at"], TRACKED)
+    buckets = Buckets.fitted(flagged, *SNAPSHOT_KEY)
+    compared = with_adjacent(sequence, ["station_id"], ["extracted_at"], TRACKED, buckets)
     action = (
         F.when(F.isnull("previous"), "inserted")
         .when(differs_from_previous(*TRACKED), "updated")
@@ -149,3 +150,50 @@ def with_previous_version(history: DataFrame) -> DataFrame:
     order, columns = ["valid_from", "id"], [*TRACKED, "valid_to"]
     buckets = Buckets.fitted(history, *VERSION_KEY)
     return with_adjacent(history, ["station_id"], order, columns, buckets).drop("next")
+
+
+def stretches_in_force(history: DataFrame) -> DataFrame:
+    """Stretches of time that do not overlap, each with the last loaded version valid during it."""
+    timeline = winning_versions(history, "station_id", ["id", *TRACKED])
+    return materialize(timeline.spans("id", *TRACKED))
+
+
+def clean_periods(history: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Merge `stretches_in_force` that touch and agree in all tracked columns. Gaps stay gaps.
+
+    A period takes its values from `source_id`, the version in force at its start, and counts the
+    `source_rows` in force during it.
+    """
+    runs = as_runs(stretches, "valid_from")
+    runs = runs.withColumn("last_at", F.coalesce("valid_to", instant(_NEVER)))
+    buckets = Buckets.fitted(stretches, *VERSION_KEY)
+    periods = materialize(
+        merge_runs(runs, ["station_id"], TRACKED, {"id": first_in_run}, 0, buckets).select(
+            "station_id",
+            F.col("first_at").alias("valid_from"),
+            F.nullif(F.col("last_at"), instant(_NEVER)).alias("valid_to"),
+            F.col("id").alias("source_id"),
+        )
+    )
+    members = every_version(periods, "station_id", ["valid_from"]).attach(
+        stretches.select("station_id", "id", F.col("valid_from").alias("since")), "since", "inner"
+    )
+    sources = members.groupBy(*VERSION_KEY).agg(F.count_distinct("id").alias("source_rows"))
+    values = history.select(F.col("id").alias("source_id"), *TRACKED, "rental_methods")
+    return (
+        lookup_join(periods, values, ["source_id"], how="inner")
+        .join(sources, list(VERSION_KEY))
+        .select(
+            *VERSION_KEY,
+            "valid_to",
+            F.isnull("valid_to").alias("current_validity"),
+            "station_code",
+            "name",
+            "capacity",
+            "lon",
+            "lat",
+            "rental_methods",
+            "source_id",
+            "source_rows",
+        )
+    )

@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 from spokeline.functions.calendar import instant, local_date
 from spokeline.operators.joins import lookup_join, newest_micros
 from spokeline.runtime import materialize
-from spokeline.sources.warehouse import DAY_COLUMN, Table, days_of
+from spokeline.sources.warehouse import (
+    DAY_COLUMN,
+    LOADS_PER_COMPACTION,
+    Table,
+    days_of,
+    folder_name,
+)
 
 type DriftPolicy = Literal["fail", "sync"]
 
@@ -74,22 +80,27 @@ def upsert(
     on_drift: DriftPolicy = "fail",
     verify: bool = False,
     progress: Mapping[str, int] | None = None,
+    replacing: DataFrame | None = None,
 ) -> DataFrame:
     """Add `batch` to a table in place of stored rows with the same `keys`, and read it back.
 
-    The batch is written once. Stored rows are rewritten only in the days where a key really
+    The batch is written once. Stored rows are rewritten only in the folders where a key really
     collides, so a batch of new keys rewrites nothing. The search for collisions is cheapest when
-    `keys` include `day_date` and end with a column that rises over time. `verify` withholds a batch
-    that repeats a key. A batch with other columns is refused, or with `on_drift="sync"` the table
-    takes on its columns, without backfill.
+    `keys` include `day_date` and end with a column that rises over time. `replacing` has all keys
+    that are to go, should those be more than the batch's own. `verify` withholds a batch that
+    repeats a key. A batch with other columns is refused, or with `on_drift="sync"` the table takes
+    on its columns, without backfill.
     """
+    table = table.pinned()
     drift = schema_drift(table.schema(), batch.schema) if table.exists() else None
     if drift and on_drift != "sync":
         raise drift
     written = table.write(batch, keys if verify else ())
     loaded = table.scan(written, batch.schema)
-    same_days = days_of(written) if table.by_day and DAY_COLUMN in keys else None
-    stale, replaced = _collisions(table, table.folders(same_days), loaded.select(*keys))
+    arrived, same_days = (loaded if replacing is None else replacing).select(*keys), None
+    if table.by_day and DAY_COLUMN in keys:
+        same_days = days_of(written) if replacing is None else touched_days(arrived)
+    stale, replaced = _collisions(table, table.folders(same_days), arrived)
     # Parquet is read by column name, so older files can stay unless they would be misread.
     if drift and (drift.retyped or any(map(table.has_written, drift.added))):
         stale = table.folders()
@@ -98,13 +109,14 @@ def upsert(
         written += table.write(lookup_join(stored, replaced, keys, how="anti"))
     untouched = sorted(set(table.folders()) - set(stale))
     table.publish(untouched + written, batch.schema, progress)
+    table.compact(LOADS_PER_COMPACTION)
     return loaded
 
 
 def _collisions(
     table: Table, suspects: list[str], arrived: DataFrame
 ) -> tuple[list[str], DataFrame]:
-    """The `suspects` folders whose days hold `arrived` keys, and the arrived keys they may hold.
+    """The `suspects` folders that hold `arrived` keys, and the arrived keys they may hold.
 
     Keys can collide only where old and new overlap in the last key column: mostly nowhere.
     """
@@ -116,10 +128,9 @@ def _collisions(
     if in_reach.isEmpty():
         return [], arrived.limit(0)
     late = materialize(arrived.where(rising <= in_reach.select(F.max(rising)).scalar()))
-    hit = lookup_join(in_reach, late, keys, how="semi")
-    if table.by_day:
-        return table.folders(touched_days(hit)), late
-    return ([] if hit.isEmpty() else suspects), late
+    traced = in_reach.select(*keys, folder_name().alias("_folder"))
+    names = lookup_join(traced, late, keys, how="semi").agg(F.collect_set("_folder")).first()[0]
+    return sorted(f"{table.path}/{name}" for name in names), late
 
 
 def touched_days(rows: DataFrame) -> set[date]:
@@ -127,22 +138,27 @@ def touched_days(rows: DataFrame) -> set[date]:
     return set(rows.agg(F.collect_set(DAY_COLUMN)).first()[0])
 
 
-def merge_days(
+def rows_like(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share their `keys` with a row of `batch`; `keys` as in `upsert`."""
+    rising = F.col(keys[-1])
+    stored = table.read(touched_days(batch) if table.by_day and DAY_COLUMN in keys else None)
+    recent = stored.where(rising >= batch.select(F.min(rising)).scalar())
+    return lookup_join(recent, batch.select(*keys).distinct(), keys, how="semi")
+
+
+def merge_rows(
     table: Table,
     batch: DataFrame,
+    keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     progress: Mapping[str, int] | None = None,
-) -> set[date]:
-    """Fold a batch into the days of a table that it touches, and return those days.
+) -> DataFrame:
+    """Fold a batch into the stored rows with the same `keys`, and return the rows that result.
 
-    `combine` reduces stored and new rows together. The batch must be in reduced form itself, since
-    days that the table lacks are published as they come.
+    `combine` reduces stored and new rows to one per key. The batch must be in reduced form itself.
     """
-    written = table.write(batch)
-    days = days_of(written)
-    shared = days & table.days()
-    inputs = table.folders(shared) + [each for each in written if days_of([each]) <= shared]
-    merged = table.write(combine(table.scan(inputs, batch.schema))) if inputs else []
-    others = sorted({*table.folders(), *written} - set(inputs))
-    table.publish(others + merged, batch.schema, progress)
-    return days
+    table = table.pinned()
+    if table.folders():
+        batch = materialize(batch)
+        batch = combine(batch.unionByName(rows_like(table, batch, keys)))
+    return upsert(table, batch, keys, progress=progress)

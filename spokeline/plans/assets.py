@@ -1,15 +1,23 @@
-"""Loading a drop folder of geographic deliveries as tables."""
+"""Loading a drop folder of geographic deliveries as tables, and handing those on to the marts."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from spokeline.functions.geometry import bounds
+from spokeline.functions.geometry import SHAPE, bounds
+from spokeline.functions.numbers import parse_number
 from spokeline.functions.projection import DEGREES
-from spokeline.runtime import concurrently, materialize
+from spokeline.models import VERSION_KEY, staging
+from spokeline.models.dimension import station_dimension
+from spokeline.models.geography import version_population
+from spokeline.operators.ordering import with_row_number
+from spokeline.plans import refresh
+from spokeline.runtime import concurrently, new_workspace, small_frame
 from spokeline.sources.assets import (
     CSV,
     GEOPACKAGE,
@@ -21,9 +29,13 @@ from spokeline.sources.assets import (
     table_name,
     typed_attributes,
 )
+from spokeline.sources.stored import SCHEMAS
 from spokeline.sources.warehouse import Table, Warehouse
 
+FILE_REPORT = "audit.asset_files"
+
 _GEOMETRY = "geometry"
+_TABLES_AT_ONCE = 64
 
 
 def asset_table(warehouse: Warehouse, name: str) -> Table:
@@ -38,20 +50,76 @@ def load_assets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     Columns are matched by lower-cased name and geometries converted to degrees. The result reports
     on every file. An unreadable one stops nothing, and a table with no readable file is left alone.
     """
-    decoded = decode_files(files.where(has_extension(CSV, GEOPACKAGE)))
-    rows = materialize(
-        decoded.withColumns({"table_name": table_name(), _GEOMETRY: geometry_in(DEGREES)})
+    spark = warehouse.spark
+    decoded = decode_files(files.where(has_extension(CSV, GEOPACKAGE))).withColumns(
+        {"table_name": table_name(), _GEOMETRY: geometry_in(DEGREES), "part": F.hash(table_name())}
     )
-    schemas = _table_schemas(rows)
-
-    def replace_table(name: str) -> None:
-        spatial = [_GEOMETRY, "geometry_type"] if schemas[name].get(_GEOMETRY) == _GEOMETRY else []
-        types = {column: kind for column, kind in schemas[name].items() if column not in spatial}
-        own = rows.where(is_data_row() & (F.col("table_name") == name))
+    # Decoded once into a folder per table, the rows are not all scanned again for each table.
+    workspace = new_workspace(spark, "decoded-assets")
+    decoded.write.partitionBy("part").parquet(workspace)
+    rows = spark.read.schema(decoded.schema).parquet(workspace)
+
+    def replace_table(part: int, name: str, columns: dict[str, str]) -> None:
+        spatial = [_GEOMETRY, "geometry_type"] if columns.get(_GEOMETRY) == _GEOMETRY else []
+        types = {column: kind for column, kind in columns.items() if column not in spatial}
+        own = rows.where(is_data_row() & (F.col("part") == part) & (F.col("table_name") == name))
         asset_table(warehouse, name).replace(own.select(*typed_attributes(types), *spatial))
 
-    concurrently(warehouse.spark, [partial(replace_table, name) for name in schemas])
-    return warehouse.rebuild("audit.asset_files", _file_report(rows))
+    for tables in batched(_table_schemas(rows), _TABLES_AT_ONCE):
+        concurrently(spark, [partial(replace_table, *table) for table in tables])
+    return warehouse.rebuild(FILE_REPORT, _file_report(rows))
+
+
+def read_asset(warehouse: Warehouse, name: str, columns: str) -> DataFrame:
+    """A loaded table with just `columns`, null where absent or of another type; else no rows."""
+    table = asset_table(warehouse, name)
+    if not table.exists():
+        return small_frame(warehouse.spark, [], columns)
+    rows = table.read()
+    found = dict(rows.dtypes)
+
+    def typed(field: StructField) -> Column:
+        value = F.col(field.name) if field.name in found else F.lit(None)
+        if found.get(field.name) == "string" and field.dataType == DoubleType():
+            value = parse_number(value)
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(typed, StructType.fromDDL(columns)))
+
+
+def delivered_sources(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Those of the marts' geographic sources for which files of the same name have been loaded."""
+    return {
+        name: read_asset(warehouse, name, SCHEMAS[name])
+        for name in ("communes", "commune_population", "population_points")
+        if asset_table(warehouse, name).exists()
+    }
+
+
+def publish_dimension_from_files(
+    files: DataFrame,
+    history: DataFrame,
+    warehouse: Warehouse,
+    population: str = "pop_survey",
+    districts: str = "quartiers",
+) -> DataFrame:
+    """Load dropped files, and rebuild the station dimension from two of the resulting tables.
+
+    The `districts`, with `nom` and `numdep`, take the place of communes. They are numbered by name,
+    so the first name wins where they overlap. Nearby population is kept to six decimals.
+    """
+    load_assets(files, warehouse)
+    outlines = read_asset(warehouse, districts, f"nom string, numdep int, geometry {SHAPE}")
+    by_name = [F.asc_nulls_last("nom"), F.asc_nulls_last("numdep"), F.xxhash64(_GEOMETRY)]
+    numbered = with_row_number(outlines, by_name, "insee").withColumnRenamed("nom", "nomcom")
+    zones = warehouse.rebuild(refresh.COMMUNES, staging.stage_communes(numbered))
+    counts = read_asset(warehouse, population, SCHEMAS["population_points"])
+    points = warehouse.rebuild(refresh.POINTS, staging.stage_population_points(counts))
+    nearby = version_population(history, points)
+    nearby = nearby.withColumn("population_500m", F.round("population_500m", 6))
+    undeclared = small_frame(warehouse.spark, [], "nomcom string, population double")
+    stations = station_dimension(history, zones, undeclared, nearby)
+    return warehouse.rebuild(refresh.DIMENSION, stations, VERSION_KEY)
 
 
 def _common_type(kinds: Collection[str]) -> str:
@@ -62,19 +130,18 @@ def _common_type(kinds: Collection[str]) -> str:
     return next(iter(kinds)) if len(kinds) == 1 else "string"
 
 
-def _table_schemas(rows: DataFrame) -> dict[str, dict[str, str]]:
-    """Each table's columns and types: as layers declare them, and as all CSV values allow."""
+def _table_schemas(rows: DataFrame) -> Iterator[tuple[int, str, dict[str, str]]]:
+    """Table by table, the column types: as layers declare them, and as all CSV values allow."""
     headings = rows.where(~is_data_row())
     declared = headings.select("table_name", F.explode("columns"))
     spatial = headings.dropna(subset="srid").select("table_name", *[F.lit(_GEOMETRY)] * 2)
     values = rows.where(has_extension(CSV)).select("table_name", F.explode("attributes"))
     inferred = values.withColumn("value", inferred_type(F.col("value")))
     evidence = declared.union(spatial).union(inferred)
-    columns = evidence.groupBy("table_name", "key").agg(F.collect_set("value"))
-    schemas = {}
-    for table, column, kinds in sorted(columns.collect()):
-        schemas.setdefault(table, {})[column] = _common_type(kinds)
-    return schemas
+    columns = evidence.groupBy("table_name", "key").agg(F.collect_set("value").alias("kinds"))
+    tables = columns.groupBy(F.hash("table_name"), "table_name")
+    for part, name, found in tables.agg(F.collect_list(F.struct("key", "kinds"))).toLocalIterator():
+        yield part, name, {column: _common_type(kinds) for column, kinds in sorted(found)}
 
 
 def _file_report(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,57 +13,71 @@ from spokeline.functions.calendar import with_day
 from spokeline.functions.projection import with_metres
 from spokeline.models.fact import DAILY_SNAPSHOT_KEY, live_availability
 from spokeline.models.history import apply_records, unseen_records
-from spokeline.operators.incremental import touched_days, upsert
-from spokeline.operators.joins import union_all
+from spokeline.operators.incremental import conform, rows_like, upsert
+from spokeline.operators.joins import attach_metrics, lookup_join, union_all
 from spokeline.operators.ordering import with_row_number
 from spokeline.operators.proximity import POSITION
 from spokeline.operators.temporal import Timeline, winning_versions
+from spokeline.plans.assets import delivered_sources
 from spokeline.runtime import concurrently, materialize
 from spokeline.sources.feeds import (
+    FEEDS,
     INFORMATION,
     STATUS,
     Feed,
     document_ledger,
     parse_entries,
     poll_audit,
+    read_responses,
     rejects,
     valid_records,
 )
-from spokeline.sources.stored import SCHEMAS, Sources, table_path
-from spokeline.sources.warehouse import Table, Warehouse, require_unique
+from spokeline.sources.stored import SCHEMAS, Sources, read_table
+from spokeline.sources.warehouse import LOADS_PER_COMPACTION, Table, Warehouse
 
 HISTORY = "raw.stations_scd"
 READINGS = "raw.station_status"
 LEDGER = "audit.documents"
 AUDIT = "audit.polls"
+FILE_REPORT = "audit.response_files"
 LIVE_FACT = "marts.live_availability"
 
-# Loaded readings also say where they came from, which is how a document is recognised again.
+# What the live tables need to know of a station.
+LIVE_COLUMNS = ("capacity", "lon", "lat", *POSITION)
+
+# Loaded rows also say where they came from, which is how a document is recognised again.
 _LINEAGE = ("doc_id", "record_index")
 _RAW_SCHEMAS = {
-    HISTORY: SCHEMAS["stations_scd"],
-    READINGS: f"{SCHEMAS['station_status']}, doc_id long, record_index int",
+    HISTORY: f"{SCHEMAS['stations_scd']}, doc_id long",
+    READINGS: f"{SCHEMAS['station_status']}, doc_id long, record_index int, day_date date",
 }
+_POLL_KEY = ("day_date", "extracted_at")
 _LAST_ID = "last_id"
+_CURRENT, _CLOSED = "current", "closed"
+
+
+def raw_table(warehouse: Warehouse, name: str) -> Table:
+    """`HISTORY`, or `READINGS`, which is partitioned by local day."""
+    return warehouse.table(name, by_day=name == READINGS)
 
 
 def start_from_stored(warehouse: Warehouse, data_dir: str, *tables: str) -> None:
-    """Create those of the raw `tables` that are absent from the stored tables of the same name.
+    """Create those of the raw `tables` that are absent as copies of the stored ones."""
 
-    Published files are never modified, so a new table shares the stored files instead of copying
-    them. They must stay in place for as long as the table's `folders()` name them.
-    """
-    for name in tables:
-        table = warehouse.table(name)
+    def copy(name: str) -> None:
+        table = raw_table(warehouse, name).pinned()
         if not table.exists():
-            stored = table_path(data_dir, name.removeprefix("raw."))
-            table.publish([stored], StructType.fromDDL(_RAW_SCHEMAS[name]))
+            stored = read_table(warehouse.spark, data_dir, name.removeprefix("raw."))
+            table.replace(conform(with_day(stored), StructType.fromDDL(_RAW_SCHEMAS[name])))
+
+    concurrently(warehouse.spark, [partial(copy, name) for name in tables])
 
 
 def current_sources(warehouse: Warehouse, data_dir: str) -> Sources:
-    """The stored sources, with the warehouse's raw tables in their place once those exist."""
+    """The stored sources, with the warehouse's raw and delivered tables in their place."""
     raw = {name.removeprefix("raw."): warehouse.table(name) for name in (HISTORY, READINGS)}
     loaded = {name: table.read() for name, table in raw.items() if table.exists()}
+    loaded |= delivered_sources(warehouse)
     return replace(Sources.read(warehouse.spark, data_dir), **loaded)
 
 
@@ -72,45 +87,79 @@ def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
 
 
 def admit(polls: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Parse landed documents once, put their rejects in quarantine, and return all entries."""
+    """Parse landed documents once, put their rejects in quarantine, and return all entries.
+
+    Rejects keep the `file_path` of documents that have one.
+    """
     entries = materialize(parse_entries(polls, feed))
-    refused = with_day(rejects(entries, feed)).hint("rebalance")
-    upsert(quarantine_table(warehouse, feed), refused, ["day_date", "record_index", "doc_id"])
+    refused = with_day(rejects(entries, feed))
+    if "file_path" in polls.columns:
+        paths = polls.groupBy("doc_id").agg(F.min("file_path").alias("file_path"))
+        refused = lookup_join(refused, paths, ["doc_id"])
+    else:
+        refused = refused.withColumn("file_path", F.lit(None).cast("string"))
+    key = ["day_date", "record_index", "doc_id"]
+    upsert(quarantine_table(warehouse, feed), refused.hint("rebalance"), key)
     return entries
 
 
 def load_information(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge information documents into the history, all or nothing, and return their entries."""
     entries = admit(polls, INFORMATION, warehouse)
-    table, schema = warehouse.table(HISTORY), StructType.fromDDL(_RAW_SCHEMAS[HISTORY])
-    merged = table.write(apply_records(table.scan(table.folders(), schema), valid_records(entries)))
-    require_unique(table.scan(merged, schema).where("current_validity"), ["station_id"])
-    table.publish(merged, schema)
+    merge_descriptions(valid_records(entries), warehouse)
     return entries
 
 
-def _readings_since(table: Table, entries: DataFrame) -> DataFrame:
-    """The stored readings from the entries' first poll on; older files are skipped unread."""
-    stored = table.scan(table.folders(), StructType.fromDDL(_RAW_SCHEMAS[READINGS]))
-    return stored.where(F.col("extracted_at") >= entries.select(F.min("extracted_at")).scalar())
+def load_status(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append the records of status documents not loaded before, and return all their entries."""
+    entries = admit(polls, STATUS, warehouse)
+    append_readings(valid_records(entries), warehouse)
+    return entries
 
 
-def load_status(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append the records of status documents not loaded before, and return all their entries.
+def merge_descriptions(records: DataFrame, warehouse: Warehouse) -> None:
+    """Apply information records to the history.
 
-    New ids continue the stored ones in landing order, so that a later record corrects an earlier.
+    Only the current versions are rewritten. Those that close move to folders that are only ever
+    added to, so a poll costs the size of the network and not that of its past.
     """
-    entries = admit(polls, STATUS, warehouse)
-    table, schema = warehouse.table(READINGS), StructType.fromDDL(_RAW_SCHEMAS[READINGS])
-    loaded = _readings_since(table, entries).select("doc_id").dropna().distinct()
-    new = with_row_number(valid_records(entries).join(loaded, "doc_id", "anti"), _LINEAGE, "number")
+    table, schema = warehouse.table(HISTORY).pinned(), StructType.fromDDL(_RAW_SCHEMAS[HISTORY])
+    closed, last_id = table.folders(label=_CLOSED), _last_id(table, schema)
+    first_poll = records.select(F.min("extracted_at")).scalar()
+    recent = table.scan(table.folders(), schema).where(F.col("last_extracted_at") >= first_poll)
+    changeable = table.scan(sorted(set(table.folders()) - set(closed)), schema)
+    merged = materialize(apply_records(changeable, unseen_records(records, recent), last_id))
+
+    is_current = F.col("current_validity")
+    ended, highest = merged.agg(F.count_if(~is_current), F.max("id")).first()
+    writes = [partial(table.write, merged.where(is_current), ["station_id"], _CURRENT)]
+    if ended:
+        writes.append(partial(table.write, merged.where(~is_current), label=_CLOSED))
+    written = chain.from_iterable(concurrently(warehouse.spark, writes))
+    table.publish([*closed, *written], schema, {_LAST_ID: max(highest or 0, last_id)})
+    table.compact(LOADS_PER_COMPACTION)
+
+
+def append_readings(records: DataFrame, warehouse: Warehouse) -> None:
+    """Append the status records of documents not loaded before, all or nothing.
 
-    last_id = table.progress(_LAST_ID)
-    if last_id < 0:
-        last_id = table.scan(table.folders(), schema).agg(F.max("id")).first()[0] or 0
+    New ids continue the stored ones in landing order, so that a later record corrects an earlier.
+    """
+    table = raw_table(warehouse, READINGS).pinned()
+    schema, records = StructType.fromDDL(_RAW_SCHEMAS[READINGS]), with_day(records)
+    if table.folders():
+        loaded = rows_like(table, records, ["day_date", "doc_id"]).select("doc_id").distinct()
+        records = records.join(loaded, "doc_id", "anti")
+    new, last_id = with_row_number(records, _LINEAGE, "number"), _last_id(table, schema)
     readings = new.withColumn("id", F.col("number") + last_id).select(*schema.names)
     table.append(readings, {_LAST_ID: last_id + new.count()})
-    return entries
+    table.compact(LOADS_PER_COMPACTION)
+
+
+def _last_id(table: Table, schema: StructType) -> int:
+    if (noted := table.progress(_LAST_ID)) >= 0:
+        return noted
+    return table.scan(table.folders(), schema).agg(F.max("id")).first()[0] or 0
 
 
 def run_cycle(
@@ -144,18 +193,50 @@ def run_cycle(
 def _extend_audit(documents: DataFrame, warehouse: Warehouse) -> None:
     """Audit polls from a ledger of their documents, so that a late one adds to its poll's row."""
     ledger, audit = (warehouse.table(name, by_day=True) for name in (LEDGER, AUDIT))
-    days = touched_days(upsert(ledger, with_day(documents), ["day_date", "feed", "doc_id"]))
-    audit.replace_days(with_day(poll_audit(ledger.read(days))), days)
+    arrived = upsert(ledger, with_day(documents), ["day_date", "feed", "doc_id"])
+    key = ["feed", *_POLL_KEY]
+    upsert(audit, with_day(poll_audit(rows_like(ledger, arrived, key))), key)
+
+
+def ingest_responses(folder: str, warehouse: Warehouse) -> DataFrame:
+    """Load the responses saved under `folder/information` and `folder/status`, and report on each.
+
+    `read_responses` says how the files are named. What a file added is counted in the raw tables,
+    so the report is the same however often the job is stopped or repeated.
+    """
+    saved = {feed: read_responses(warehouse.spark, f"{folder}/{feed.name}") for feed in FEEDS}
+    run_cycle(saved[INFORMATION], saved[STATUS], warehouse)
+    ledger, report = (warehouse.table(name, by_day=True) for name in (LEDGER, FILE_REPORT))
+
+    def outcomes(feed: Feed, target: str, *key: str) -> DataFrame:
+        files = with_day(saved[feed]).withColumn("feed", F.lit(feed.name))
+        added = rows_like(warehouse.table(target), files, key).groupBy("doc_id")
+        documents = rows_like(ledger, files, ["day_date", "feed", "doc_id"])
+        return attach_metrics(documents, added.agg(F.count("*").alias("rows_added")), ["doc_id"])
+
+    both = outcomes(INFORMATION, HISTORY, "doc_id").union(
+        outcomes(STATUS, READINGS, "day_date", "doc_id")
+    )
+    counts = ("valid_records", "rejected_records", "rows_added")
+    files = both.select(
+        "feed", "doc_id", "extracted_at", (~F.col("is_bad")).alias("usable"), *counts, "day_date"
+    )
+    return upsert(report, files, ["day_date", "feed", "doc_id"]).drop("day_date")
+
+
+def first_heard(records: DataFrame, history: DataFrame) -> DataFrame:
+    """Per station, the poll `heard_at` of its first record that is newer than `history`."""
+    stations = unseen_records(records, history).groupBy("station_id")
+    return stations.agg(F.min("extracted_at").alias("heard_at"))
 
 
-def _timeline_after_polls(before: DataFrame, after: DataFrame, records: DataFrame) -> Timeline:
-    """The history as it was, overruled by the updated one from each station's first new poll on.
+def timeline_after_polls(before: DataFrame, after: DataFrame, heard: DataFrame) -> Timeline:
+    """The history as it was, overruled by the updated one from when each station was first heard.
 
     What the feed has just said thus outranks stored versions that overlap it.
     """
-    heard = unseen_records(records, before).groupBy("station_id")
     confirmed = (
-        after.join(heard.agg(F.min("extracted_at").alias("heard_at")), "station_id")
+        lookup_join(after, heard, ["station_id"], how="inner")
         .where(F.col("last_extracted_at") >= F.col("heard_at"))
         .withColumns(
             {
@@ -167,7 +248,7 @@ def _timeline_after_polls(before: DataFrame, after: DataFrame, records: DataFram
     )
     stored = before.withColumn("rank", F.array(F.lit(0), "id"))
     versions = materialize(with_metres(stored.union(confirmed.select(*stored.columns))))
-    return winning_versions(versions, "station_id", ["capacity", "lon", "lat", *POSITION], "rank")
+    return winning_versions(versions, "station_id", LIVE_COLUMNS, "rank")
 
 
 def run_feeds_to_fact(
@@ -186,10 +267,9 @@ def run_feeds_to_fact(
     ]
     described, reported = concurrently(warehouse.spark, loads)
     updated = warehouse.table(HISTORY).read()
-    timeline = _timeline_after_polls(history, updated, valid_records(described))
-    touched = reported.select("extracted_at").distinct()
-    readings = _readings_since(warehouse.table(READINGS), reported)
+    heard = first_heard(valid_records(described), history)
+    readings = rows_like(warehouse.table(READINGS), with_day(reported), _POLL_KEY)
+    rebuilt = live_availability(readings, timeline_after_polls(history, updated, heard))
     fact = warehouse.table(LIVE_FACT, by_day=True)
-    rebuilt = live_availability(readings.join(touched, "extracted_at", "semi"), timeline)
     upsert(fact, rebuilt, DAILY_SNAPSHOT_KEY)
     return fact.read()

@@ -1,15 +1,24 @@
 """The offline territory jobs: clipping the population and typing the grid."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokeline.functions.projection import DEGREES
+from spokeline.functions.numbers import parse_number
+from spokeline.functions.projection import DEGREES, METRES
+from spokeline.models.buildings import BUILDING_LAYER, USAGE_TEXT
 from spokeline.models.geography import clip_to_departments
 from spokeline.models.grid import enriched_grid
+from spokeline.models.staging import stage_population_points
 from spokeline.models.typology import TERRITORY_TYPES, type_profiles, with_territory_type
+from spokeline.operators.joins import attach_metrics
+from spokeline.runtime import materialize
+from spokeline.sources.assets import CSV, GEOPACKAGE, list_files, read_large_csv, read_large_layers
 from spokeline.sources.export import export_layer
 from spokeline.sources.warehouse import Warehouse
 
 INNER_POPULATION = "layers.inner_population"
+GRID_LAYER = "layers.enriched_grid"
+DOWNLOADS = "audit.downloads"
 ENRICHED_GRID = "territory.enriched_grid"
 TYPED_CELLS = "territory.typed_cells"
 PROFILES = "territory.type_profiles"
@@ -20,7 +29,7 @@ def publish_inner_population(
 ) -> DataFrame:
     """Replace the map layer of the population `points` (in degrees) of the inner departments."""
     clipped = clip_to_departments(points, communes)
-    return export_layer(clipped, warehouse.table(INNER_POPULATION), DEGREES)
+    return export_layer(clipped, warehouse.path(INNER_POPULATION), DEGREES)
 
 
 def publish_enriched_grid(
@@ -30,6 +39,39 @@ def publish_enriched_grid(
     return warehouse.rebuild(ENRICHED_GRID, enriched_grid(grid, points, buildings))
 
 
+def prepare_grid(
+    population_csv: str,
+    building_folder: str,
+    communes: DataFrame,
+    grid: DataFrame,
+    warehouse: Warehouse,
+) -> DataFrame:
+    """Go from downloads of any size to the map layers of the inner population and of the grid.
+
+    `population_csv` has `Lat`, `Lon` and `Population`, and `building_folder` a GeoPackage of the
+    building register per department. Many tasks read each file, and its records are counted in
+    `DOWNLOADS`.
+    """
+    spark = warehouse.spark
+    points = materialize(
+        read_large_csv(spark, population_csv, infer_types=False).select(
+            "_metadata.file_path",
+            F.monotonically_increasing_id().alias("point_id"),
+            *[parse_number(name).alias(name) for name in ("lat", "lon", "population")],
+        )
+    )
+    packages = list_files(spark, building_folder, GEOPACKAGE)
+    usage = {USAGE_TEXT: "string"}
+    buildings = materialize(read_large_layers(packages, BUILDING_LAYER, usage, METRES))
+    records = points.select("file_path").union(buildings.select("file_path"))
+    counts = records.groupBy("file_path").agg(F.count("*").alias("records"))
+    files = list_files(spark, population_csv, CSV).union(packages)
+    warehouse.rebuild(DOWNLOADS, attach_metrics(files, counts, ["file_path"]))
+
+    inner = stage_population_points(publish_inner_population(points, communes, warehouse))
+    return export_layer(enriched_grid(grid, inner, buildings), warehouse.path(GRID_LAYER), METRES)
+
+
 def publish_typology(
     grid: DataFrame,
     points: DataFrame,

@@ -7,7 +7,7 @@ from spokeline.functions.geometry import bounds, point, rings, vertices
 from spokeline.functions.projection import DEGREES, METRES
 from spokeline.models import geography
 from spokeline.models.buildings import BUILDING_LAYER, USAGE_TEXT
-from spokeline.plans.assets import load_assets
+from spokeline.plans.assets import load_assets, publish_dimension_from_files
 from spokeline.plans.territory import publish_inner_population
 from spokeline.sources.assets import read_csv_files, read_layer_files
 from spokeline.sources.export import export_layer
@@ -21,6 +21,26 @@ def load_geo_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_assets(files, Warehouse.empty(spark, "assets")).drop("error")
 
 
+def assets_to_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry dropped population and district files through to the station dimension."""
+    tables = read_tables(spark, data_dir, "asset_files", "stations_scd")
+    return publish_dimension_from_files(*tables, Warehouse.empty(spark, "deliveries")).select(
+        "station_id",
+        "valid_from",
+        "valid_to",
+        "current_validity",
+        "capacity",
+        "lon",
+        "lat",
+        F.col("commune_name").alias("district_name"),
+        "department_number",
+        "population_500m",
+        "local_population_per_bike",
+        "station_size_category",
+        "population_density_500m",
+    )
+
+
 def read_csv_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered population counts as one typed table, however their headers vary."""
     types = {"lat": "double", "lon": "double", "population": "double", "note": "string"}
@@ -53,7 +73,7 @@ def export_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     grid, points = read_tables(spark, data_dir, "grid_cells", "population_points")
 
     def exported(name: str, features: DataFrame, srid: int) -> DataFrame:
-        layer = export_layer(features, warehouse.table(f"layers.{name}"), srid)
+        layer = export_layer(features, warehouse.path(f"layers.{name}"), srid)
         return layer.withColumn("layer_name", F.lit(name))
 
     cells = grid.select(F.col("id").alias("feature_id"), "geometry")

@@ -9,7 +9,15 @@ from spokeline.models import history
 from spokeline.operators.joins import union_all
 from spokeline.plans import ingestion
 from spokeline.runtime import concurrently
-from spokeline.sources.feeds import FEEDS, INFORMATION, STATUS, Feed, field_census, parse_records
+from spokeline.sources.feeds import (
+    FEEDS,
+    INFORMATION,
+    STATUS,
+    Feed,
+    field_census,
+    parse_records,
+    valid_records,
+)
 from spokeline.sources.stored import read_table, read_tables
 from spokeline.sources.warehouse import Warehouse
 
@@ -22,6 +30,15 @@ def _information_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_records(_polls(spark, data_dir, INFORMATION), INFORMATION)
 
 
+def _copy_and_admit(warehouse: Warehouse, data_dir: str, table: str, feed: Feed) -> DataFrame:
+    """Copy a stored table while a feed's documents are parsed, and return their valid records."""
+    steps = [
+        partial(ingestion.start_from_stored, warehouse, data_dir, table),
+        partial(ingestion.admit, _polls(warehouse.spark, data_dir, feed), feed, warehouse),
+    ]
+    return valid_records(concurrently(warehouse.spark, steps)[-1])
+
+
 def parse_station_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loadable record of the information feed as a typed row with its fingerprint."""
     return _information_records(spark, data_dir).select(
@@ -44,10 +61,11 @@ def parse_station_information(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine what cannot be loaded from either feed, and list it with the reasons."""
     warehouse = Warehouse.empty(spark, "rejects")
+    details = ("content", "day_date", "file_path")
 
     def quarantined(feed: Feed) -> DataFrame:
         ingestion.admit(_polls(spark, data_dir, feed), feed, warehouse)
-        return ingestion.quarantine_table(warehouse, feed).read().drop("content", "day_date")
+        return ingestion.quarantine_table(warehouse, feed).read().drop(*details)
 
     return union_all(concurrently(spark, [partial(quarantined, feed) for feed in FEEDS]))
 
@@ -89,18 +107,19 @@ def station_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_station_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed information documents into a copy of the history, and return it."""
     warehouse = Warehouse.empty(spark, "information")
-    ingestion.start_from_stored(warehouse, data_dir, ingestion.HISTORY)
-    ingestion.load_information(_polls(spark, data_dir, INFORMATION), warehouse)
-    return warehouse.table(ingestion.HISTORY).read().drop("id", "hash_diff", "extracted_at")
+    records = _copy_and_admit(warehouse, data_dir, ingestion.HISTORY, INFORMATION)
+    ingestion.merge_descriptions(records, warehouse)
+    versions = warehouse.table(ingestion.HISTORY).read()
+    return versions.drop("id", "hash_diff", "extracted_at", "doc_id")
 
 
 def ingest_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed status documents to a copy of the readings, and return the new rows."""
     warehouse = Warehouse.empty(spark, "status")
-    ingestion.start_from_stored(warehouse, data_dir, ingestion.READINGS)
-    ingestion.load_status(_polls(spark, data_dir, STATUS), warehouse)
+    records = _copy_and_admit(warehouse, data_dir, ingestion.READINGS, STATUS)
+    ingestion.append_readings(records, warehouse)
     readings = warehouse.table(ingestion.READINGS).read()
-    return readings.where(F.isnotnull("doc_id")).drop("id", "doc_id", "record_index")
+    return readings.where(F.isnotnull("doc_id")).drop("id", "doc_id", "record_index", "day_date")
 
 
 def ingestion_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

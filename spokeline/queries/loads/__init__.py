@@ -4,15 +4,22 @@ The first run sees a table as it stood halfway through its loading, and the seco
 """
 
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.functions.calendar import with_day
+from spokeline.functions.numbers import count_or_zero
+from spokeline.models import BIKES, DOCKS, VERSION_KEY
 from spokeline.models.staging import stage_population_points
-from spokeline.plans import loads, refresh
+from spokeline.plans import ingestion, loads, refresh, repairs
+from spokeline.runtime import small_frame
 from spokeline.sources.stored import Sources, read_table, read_tables
 from spokeline.sources.warehouse import Warehouse
 
+_SMALL_LOADS = 8
+
 
 def in_first_half(rows: DataFrame, order: Column) -> Column:
     """Whether a row lies in the lower half of the range of the integer `order`."""
@@ -56,3 +63,52 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         if refresh.refresh(state, warehouse) != "success":
             raise RuntimeError(f"some models failed; see {warehouse.path(refresh.OUTCOMES)}")
     return refresh.daily_summary(warehouse)
+
+
+def backfill_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair marts that passed over late readings, and list every fact row that this changed."""
+    sources, warehouse = Sources.read(spark, data_dir), Warehouse.empty(spark, "backfill")
+    status, history = sources.station_status, sources.stations_scd
+    names = (refresh.STATUS, refresh.NEIGHBOURS, refresh.FACT)
+    staged, neighbours, fact = (warehouse.table(name, by_day=True) for name in names)
+    loads.extend_staged_status(staged, status.where(in_first_half(status, F.col("id"))))
+    timely = loads.extend_staged_status(staged, status)
+    stations = warehouse.rebuild(refresh.DIMENSION, refresh.dimension_of(sources), VERSION_KEY)
+    supply = loads.extend_neighbours(neighbours, timely, history)
+    loads.extend_fact(fact, timely, history, stations, supply)
+    return repairs.backfill_readings(status, history, warehouse)
+
+
+def compact_raw_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the readings in many small loads, merge their files, and sum up each stored day."""
+    status = with_day(read_table(spark, data_dir, "station_status"))
+    table = ingestion.raw_table(Warehouse.empty(spark, "compaction"), ingestion.READINGS)
+    lowest, highest = status.agg(F.min("id"), F.max("id")).fillna(0).first()
+    steps = range(_SMALL_LOADS + 1)
+    for start, stop in pairwise(lowest + (highest + 1 - lowest) * n // _SMALL_LOADS for n in steps):
+        table.append(status.where(F.col("id").between(start, stop - 1)))
+
+    def files_by_day() -> list[int]:
+        return [table.count_files(table.folders([day])) for day in sorted(table.days())]
+
+    before = files_by_day()
+    table.compact()
+    table.discard_own_superseded()
+    counts = zip(sorted(table.days()), before, files_by_day(), strict=True)
+    files = small_frame(spark, counts, "day_date date, files_before long, files_after long")
+    days = table.read().groupBy("day_date")
+    return days.agg(
+        F.count("*").alias("status_rows"),
+        F.count_distinct("station_id").alias("stations"),
+        F.count_distinct("extracted_at").alias("polls"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        F.sum(count_or_zero(BIKES)).alias("bikes_sum"),
+        F.sum(count_or_zero(DOCKS)).alias("docks_sum"),
+    ).join(files, "day_date")
+
+
+def repair_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite a history with overlaps, replays and wrong flags as clean periods."""
+    history = read_table(spark, data_dir, "stations_scd")
+    return repairs.repair_history(history, Warehouse.empty(spark, "repair"))

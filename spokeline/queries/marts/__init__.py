@@ -24,12 +24,6 @@ def _places(sources: Sources) -> tuple[DataFrame, DataFrame]:
     return staging.stage_communes(sources.communes), declared
 
 
-def _dimension(sources: Sources) -> DataFrame:
-    points = staging.stage_population_points(sources.population_points)
-    nearby = geography.version_population(sources.stations_scd, points)
-    return dimension.station_dimension(sources.stations_scd, *_places(sources), nearby)
-
-
 def stage_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all station versions, and the current ones, as staging tables that SQL can name."""
     warehouse = Warehouse.empty(spark, "stations")
@@ -119,7 +113,7 @@ def capacity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the station dimension: every version with its commune, neighbourhood and classes."""
-    stations = _dimension(Sources.read(spark, data_dir))
+    stations = refresh.dimension_of(Sources.read(spark, data_dir))
     return Warehouse.empty(spark, "dimension").rebuild(refresh.DIMENSION, stations, VERSION_KEY)
 
 
@@ -127,7 +121,7 @@ def fct_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the central fact: each snapshot with its current station and the supply nearby."""
     sources = Sources.read(spark, data_dir)
     table = Warehouse.empty(spark, "fact").table(refresh.FACT, by_day=True)
-    stations = _dimension(sources)
+    stations = refresh.dimension_of(sources)
     return loads.extend_fact(table, sources.station_status, sources.stations_scd, stations)
 
 

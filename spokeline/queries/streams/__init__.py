@@ -14,7 +14,7 @@ from spokeline.models import BIKES, COUNTERS, DOCKS, SNAPSHOT_KEY, SWITCHES
 from spokeline.plans import ingestion
 from spokeline.sources.stored import read_table, read_tables
 from spokeline.sources.warehouse import Warehouse
-from spokeline.streaming import feeds, marts, stations
+from spokeline.streaming import feeds, live, marts, stations
 from spokeline.streaming.runner import in_waves, replay
 
 
@@ -123,10 +123,12 @@ def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the full hourly model in watermarked windows, for a feed whose polls come on time."""
+    """Keep the full hourly model in watermarked windows, and an audit of what came too late."""
     warehouse = Warehouse.empty(spark, "window-stream")
     job = partial(marts.window_hourly, history=read_table(spark, data_dir, "stations_scd"))
-    replay(warehouse, job, _poll_by_poll(_readings(spark, data_dir, *COUNTERS)))
+    readings = _readings(spark, data_dir, *COUNTERS)
+    replay(warehouse, job, _as_loaded(readings))
+    marts.audit_windows(readings, warehouse)
     return warehouse.table(marts.HOURLY_WINDOWS).read().drop("day_date")
 
 
@@ -151,3 +153,15 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.empty(spark, "session-stream")
     replay(warehouse, stations.track_sessions, _as_loaded(_readings(spark, data_dir, "is_renting")))
     return warehouse.table(stations.SESSIONS).read().drop("day_date")
+
+
+def stream_feeds_to_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both feeds through the raw tables to all live tables, and sum those up by hour."""
+    warehouse = Warehouse.empty(spark, "live-stream")
+    polls = read_tables(spark, data_dir, "information_polls", "status_polls")
+    tagged = [feed.withColumn("feed", F.lit(number)) for number, feed in enumerate(polls)]
+    waves = _poll_by_poll(tagged[0].union(tagged[1]))
+    inputs = [[wave.where(F.col("feed") == n).drop("feed") for wave in waves] for n in (0, 1)]
+    job = partial(live.follow_feeds, history=read_table(spark, data_dir, "stations_scd"))
+    replay(warehouse, job, *inputs)
+    return live.live_summary(warehouse)

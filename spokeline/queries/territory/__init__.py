@@ -66,7 +66,7 @@ def grid_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the grid's feature table: population, built area per usage, and each one's share."""
     warehouse = Warehouse.empty(spark, "grid")
-    return publish_enriched_grid(*_land(spark, data_dir), warehouse).drop("geometry")
+    return publish_enriched_grid(*_land(spark, data_dir), warehouse).drop("geometry", "point_count")
 
 
 def grid_features_standardized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,16 @@ import csv
 import io
 import sqlite3
 import struct
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
-from itertools import batched
-from urllib.parse import quote
+from functools import partial
+from itertools import batched, chain
+from urllib.parse import quote, unquote, urlparse
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -58,7 +62,8 @@ def table_name() -> Column:
 def decode_files(files: DataFrame, layer: str | None = None) -> DataFrame:
     """The heading row and the data rows of each file; for a GeoPackage, of `layer` or its first.
 
-    A file that cannot be read to its end gives only a heading row with the `error`.
+    A file that cannot be read to its end gives only a heading row with the `error`. So that no file
+    is ever held decoded, each is read through once before its rows are given out batch by batch.
     """
     schema = StructType.fromDDL(_DECODED)
     arrow_schema = to_arrow_schema(schema)
@@ -66,12 +71,14 @@ def decode_files(files: DataFrame, layer: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+                read = _csv_batches if path.endswith(CSV) else partial(_layer_batches, name=layer)
                 data = content.as_py()
-                rows = _csv_rows(data) if path.endswith(CSV) else _layer_rows(data, layer)
                 try:
-                    yield from list(_record_batches(path, rows, arrow_schema))
+                    deque(read(path, data, arrow_schema), maxlen=0)
                 except _UNREADABLE as error:
                     yield from _record_batches(path, [{"error": repr(error)}], arrow_schema)
+                else:
+                    yield from read(path, data, arrow_schema)
 
     return spread(files.select("file_path", "file_bytes"), "file_path").mapInArrow(decode, schema)
 
@@ -81,7 +88,8 @@ def _record_batches(path: str, rows: Iterable[dict], schema: pa.Schema) -> Itera
         yield pa.RecordBatch.from_pylist([{"file_path": path, **row} for row in chunk], schema)
 
 
-def _csv_rows(data: bytes) -> Iterator[dict]:
+def _csv_batches(path: str, data: bytes, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A record may lack its last fields. One with too many, or a name used twice, is an error."""
     csv.field_size_limit(max(csv.field_size_limit(), len(data)))
     text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", newline="")
     records = filter(None, csv.reader(text, strict=True))
@@ -89,17 +97,34 @@ def _csv_rows(data: bytes) -> Iterator[dict]:
     if header is None:
         raise ValueError("the file has no header")
     names = [name.lower() or f"_c{position}" for position, name in enumerate(header)]
-    yield {"columns": dict.fromkeys(names)}
-    for index, values in enumerate(records):
-        yield {"row_index": index, "attributes": {n: v or None for n, v in zip(names, values)}}
-
-
-def _layer_rows(data: bytes, name: str | None) -> Iterator[dict]:
+    if len(set(names)) < len(names):
+        raise ValueError("the header names a column twice")
+    yield from _record_batches(path, [{"columns": dict.fromkeys(names)}], schema)
+    for number, chunk in enumerate(batched(records, _BATCH_ROWS)):
+        widths = np.fromiter(map(len, chunk), np.int32)
+        if widths.max() > len(names):
+            raise ValueError("a record has more fields than the header")
+        offsets = np.append(0, widths.cumsum())
+        keys = pa.array(names).take(np.arange(offsets[-1]) - np.repeat(offsets[:-1], widths))
+        fields = pa.array(chain.from_iterable(chunk), pa.string())
+        values = pc.if_else(pc.not_equal(fields, ""), fields, None)
+        filled = {
+            "file_path": pa.repeat(path, len(chunk)),
+            "row_index": pa.array(np.arange(len(chunk)) + number * _BATCH_ROWS),
+            "attributes": pa.MapArray.from_arrays(offsets, keys, values),
+        }
+        columns = [filled.get(field.name, pa.nulls(len(chunk), field.type)) for field in schema]
+        yield pa.record_batch(columns, schema=schema)
+
+
+def _layer_batches(
+    path: str, data: bytes, schema: pa.Schema, name: str | None
+) -> Iterator[pa.RecordBatch]:
     with closing(open_bytes(data)) as database:
         layer = Layer.find(database, name)
         columns = {column.lower(): kind for column, kind in layer.attributes.items()}
-        yield {"columns": columns, "srid": layer.srid}
-        yield from layer.features(database)
+        heading = {"columns": columns, "srid": layer.srid}
+        yield from _record_batches(path, chain([heading], layer.features(database)), schema)
 
 
 def is_data_row() -> Column:
@@ -155,12 +180,29 @@ def read_layer_files(
     return _as_features(rows.where(is_data_row()), types, srid)
 
 
-def read_large_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
-    """CSV too large for one task, with one header, inferred types and lower-cased names.
+def list_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    """The `file_path` of every file with that extension at or under `path`, none of them opened."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True).load(path)
+    listed = files.select(F.col("_metadata.file_path").alias("file_path"))
+    return listed.where(has_extension(extension))
+
 
-    Files are split between tasks unless quoted fields may hold `line_breaks`.
+def read_large_csv(
+    spark: SparkSession, path: str, line_breaks: bool = False, infer_types: bool = True
+) -> DataFrame:
+    """CSV too large for one task, with one header and lower-cased names.
+
+    Files are split between tasks unless quoted fields may hold `line_breaks`. Files whose headers
+    differ fail the job.
     """
-    rows = spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=line_breaks)
+    rows = spark.read.csv(
+        path,
+        header=True,
+        inferSchema=infer_types,
+        enforceSchema=False,
+        escape='"',
+        multiLine=line_breaks,
+    )
     return rows.toDF(*[name.lower() for name in rows.columns])
 
 
@@ -173,14 +215,15 @@ def read_large_layers(
 ) -> DataFrame:
     """Like `read_layer_files` for GeoPackages too large for one task, split by feature id.
 
-    `file_path` must name them on a file system that all executors have mounted. Since no task sees
-    a whole file, an unreadable one fails the job.
+    SQLite needs random access, so `file_path` must be a path or `file:` URI on a file system that
+    all executors have mounted. Since no task sees a whole file, an unreadable one fails the job.
     """
     schema = StructType.fromDDL(_DECODED)
     arrow_schema = to_arrow_schema(schema)
 
     def opened(path: str) -> closing[sqlite3.Connection]:
-        return closing(sqlite3.connect(f"file:{quote(path)}?mode=ro&immutable=1", uri=True))
+        mounted = unquote(urlparse(path).path) if path.startswith("file:") else path
+        return closing(sqlite3.connect(f"file:{quote(mounted)}?mode=ro&immutable=1", uri=True))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["file_path"].to_pylist()):

@@ -1,16 +1,42 @@
-"""Geographic layers for map tools: Parquet with a well-known-binary geometry column."""
+"""Geographic layers for map tools: plain Parquet folders with a well-known-binary geometry."""
+
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokeline.functions.wkb import point_wkb, shape_wkb
-from spokeline.sources.warehouse import Table
+from spokeline.runtime import job_settings
+
+_MARKER = "_LAYER"
 
 
-def export_layer(features: DataFrame, table: Table, srid: int) -> DataFrame:
-    """Replace a layer by `features`, whose `geometry` is a point or a shape, and read it back."""
+def export_layer(features: DataFrame, folder: str, srid: int) -> DataFrame:
+    """Make `folder` hold just `features`, whose `geometry` is a point or a shape, and read it back.
+
+    The layer is written beside the folder and then takes its place, so a failed export leaves the
+    old one. That is kept beside it as `_superseded-*` for a retention policy. A folder that is not
+    an earlier export is refused.
+    """
+    spark = features.sparkSession
     is_point = isinstance(features.schema["geometry"].dataType, StructType)
     encoded = (point_wkb if is_point else shape_wkb)("geometry")
     layer = features.withColumns({"geometry": encoded, "srid": F.lit(srid)})
-    return table.replace(layer.withMetadata("geometry", {"encoding": "WKB", "crs": f"EPSG:{srid}"}))
+    layer = layer.withMetadata("geometry", {"encoding": "WKB", "crs": f"EPSG:{srid}"})
+
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    target = path(folder)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target) and not files.exists(path(target, _MARKER)):
+        raise FileExistsError(f"{folder} exists and is not an exported layer")
+    draft, aside = (
+        path(target.getParent(), f"_{state}-{target.getName()}-{uuid.uuid4().hex[:16]}")
+        for state in ("draft", "superseded")
+    )
+    with job_settings(spark):
+        layer.write.parquet(draft.toString())
+    files.createNewFile(path(draft, _MARKER))
+    if (files.exists(target) and not files.rename(target, aside)) or not files.rename(draft, target):
+        raise OSError(f"could not put the new layer in place at {folder}")
+    return spark.read.schema(layer.schema).parquet(folder)

@@ -9,15 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.functions.calendar import from_epoch
+from spokeline.functions.calendar import from_epoch, instant
 from spokeline.functions.numbers import parse_integer
-from spokeline.runtime import materialize, spread
+from spokeline.runtime import materialize, small_frame, spread
 
 DOCUMENT_INDEX = -1
 
 # Spark's JSON reader is laxer than JSON unless told otherwise.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_RESPONSE_NAME = r"/(-?[0-9]+)(?:_(-?[0-9]+))?\.json\z"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -90,13 +92,28 @@ FEEDS = (INFORMATION, STATUS)
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Landed documents from a folder with one response body per file.
 
-    A file's poll is the time at which it was saved, and its `doc_id` is a hash of its path.
+    A file is named `<doc_id>.json` or `<doc_id>_<poll>.json`, by its number in landing order and
+    the time of its poll in Unix microseconds. Without the latter, the poll is when it was saved.
+    Any other `.json` name fails the job. Rows also have their `file_path`.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("doc_id"),
-        F.col("_metadata.file_modification_time").alias("extracted_at"),
-        F.col("value").alias("payload"),
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    number, poll = (
+        F.regexp_extract("file_path", _RESPONSE_NAME, group).try_cast("long") for group in (1, 2)
+    )
+    unnumbered = F.raise_error(F.concat("file_path", F.lit(" is not named by its landing order")))
+    doc_id = F.coalesce(number, unnumbered).alias("doc_id")
+    bodies = files.select("_metadata.file_path", "_metadata.file_modification_time", "value")
+    # Spark lists empty files but makes no row of them, and an empty response is a reject too.
+    listed = small_frame(spark, zip(files.inputFiles()), "file_path string").select(doc_id, "*")
+    documents = listed.join(bodies.select(doc_id, *bodies.columns[1:]), "doc_id", "left")
+    polled = F.coalesce(F.timestamp_micros(poll), "file_modification_time", instant(0))
+    return materialize(
+        documents.select(
+            "doc_id",
+            polled.alias("extracted_at"),
+            F.coalesce("value", F.lit("")).alias("payload"),
+            "file_path",
+        )
     )
 
 
@@ -111,11 +128,13 @@ def _distinct_documents(polls: DataFrame) -> DataFrame:
 def _with_records(documents: DataFrame, record_type: str) -> DataFrame:
     """Add each document's `sent_at` and, if it is usable, its `records`."""
     # Spark keeps what it could read of a cut-off body and ignores text after a complete one. The
-    # marker is reached only if exactly one whole JSON value precedes it.
+    # marker is reached only after a whole value. Whatever else could follow that value inside an
+    # object cannot follow it inside an array of one.
+    is_single = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1
     wrapped = F.concat(F.lit('{"body":'), "payload", F.lit(',"whole":true}'))
     body = f"struct<lastUpdatedOther:long,data:struct<stations:array<{record_type}>>>"
     parsed = documents.select("*", _parse_once(wrapped, f"body {body}, whole boolean"))
-    is_usable = F.col("whole") & F.isnotnull("body.lastUpdatedOther")
+    is_usable = F.col("whole") & is_single & F.isnotnull("body.lastUpdatedOther")
     return parsed.select(
         *documents.columns,
         from_epoch("body.lastUpdatedOther").alias("sent_at"),

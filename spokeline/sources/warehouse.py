@@ -3,23 +3,40 @@
 Overwriting a Parquet folder exposes half-written data and loses the old rows if the job dies. So
 jobs write, audit, then publish: Spark writes into a new folder, the grain is checked on those
 files, and a small numbered note names the folders that now make up the table. A job that stops
-before the note has changed nothing. Each table has one writer at a time, and nothing is deleted.
+before the note has changed nothing, and one that finds its note's number taken fails.
 """
 
 import json
+import math
+import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from copy import copy
 from datetime import date
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
-from spokeline.runtime import job_settings, new_workspace
+from spokeline.runtime import concurrently, job_settings, new_workspace
 
 DAY_COLUMN = "day_date"
-SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+FILE_BYTES = 128 * 1024 * 1024
+
+# Jobs that load often merge a day's small folders whenever it has this many.
+LOADS_PER_COMPACTION = 12
+
+_FOLDER_NAME = rf"load=[^/]+(?:/{DAY_COLUMN}=[^/]+)?"
+
+# A local rename may replace its target, so threads must not look for a note and add one at once.
+_PUBLISHING = threading.Lock()
+
+
+class ConcurrentWriteError(OSError):
+    """A change was withheld because another job changed the table after it had been read."""
 
 
 class GrainError(ValueError):
@@ -42,6 +59,7 @@ class Table:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._last_seen = self._ignored_versions = 0
+        self._is_pinned, self._own_folders = False, set()
         self.by_day = self._note().get("by_day", by_day)
 
     def exists(self) -> bool:
@@ -54,12 +72,26 @@ class Table:
         table._ignored_versions = self._version()
         return table
 
-    def folders(self, days: Collection[date] | None = None) -> list[str]:
-        """The folders that hold the table's rows, or those of some days."""
-        named = self._note()["folders"]
-        folders = [f"{self.path}/{name}" if name.startswith("load=") else name for name in named]
+    def pinned(self) -> "Table":
+        """A handle that keeps seeing the table as it is now, and publishes only on top of that."""
+        if self._is_pinned:
+            return self
+        self._version()
+        table = copy(self)
+        table._is_pinned = True
+        return table
+
+    def folders(self, days: Collection[date] | None = None, label: str | None = None) -> list[str]:
+        """The folders that hold the table's rows, or those of some days or with some label."""
+        folders = [f"{self.path}/{name}" for name in self._note()["folders"]]
+        folders = [each for each in folders if label in (None, _label_of(each))]
         return folders if days is None else [each for each in folders if _day_of(each) in days]
 
+    def count_files(self, folders: Iterable[str]) -> int:
+        """How many data files some folders hold."""
+        patterns = (self._hadoop_path(f"{folder}/*.parquet") for folder in folders)
+        return sum(len(self._files.globStatus(pattern)) for pattern in patterns)
+
     def days(self) -> set[date]:
         """The days that have rows."""
         return days_of(self.folders())
@@ -87,32 +119,56 @@ class Table:
         self, df: DataFrame, unique: Sequence[str] = (), progress: Mapping[str, int] | None = None
     ) -> DataFrame:
         """Make `df` the whole table, provided it is `unique` on those columns, and read it back."""
-        folders = self.write(df, unique)
-        self.publish(folders, df.schema, progress)
-        return self.scan(folders, df.schema)
+        table = self.pinned()
+        table.publish(table.write(df, unique), df.schema, progress)
+        return table.read()
 
     def append(self, df: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Add all of `df`'s rows, which must have the table's columns."""
-        self.publish(self.folders() + self.write(df), df.schema, progress)
+        table = self.pinned()
+        table.publish(table.folders() + table.write(df), df.schema, progress)
 
     def replace_days(
         self, df: DataFrame, days: Collection[date], progress: Mapping[str, int] | None = None
     ) -> None:
         """Put `df` in the place of the rows of `days`, leaving all other days' files untouched."""
-        kept = [folder for folder in self.folders() if _day_of(folder) not in days]
-        self.publish(kept + self.write(df), df.schema, progress)
-
-    def compact(self, below: int = SMALL_FOLDER_BYTES) -> None:
-        """Merge the folders of under `below` bytes, which frequent loads leave, within each day."""
-        small = defaultdict(list)
-        for folder in self.folders():
-            if folder.startswith(self.path) and self._size(folder) < below:
-                small[_day_of(folder) if self.by_day else None].append(folder)
-        crowded = [folder for group in small.values() if len(group) > 1 for folder in group]
-        if crowded:
-            partitioning = [DAY_COLUMN] if self.by_day else []
-            merged = self.write(self.scan(crowded, self.schema()).hint("rebalance", *partitioning))
-            self.publish(sorted(set(self.folders()) - set(crowded)) + merged, self.schema())
+        table = self.pinned()
+        kept = [folder for folder in table.folders() if _day_of(folder) not in days]
+        table.publish(kept + table.write(df), df.schema, progress)
+
+    def compact(self, min_folders: int = 1, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the small files that frequent loads leave, within each day or label.
+
+        A day is rewritten only if at least `min_folders` of its folders have small files and fewer
+        files would do. The merged rows are compared with the old ones before they are published.
+        """
+        table, groups = self.pinned(), defaultdict(list)
+        for folder in table.folders():
+            groups[_label_of(folder), self.by_day and _day_of(folder)].append(folder)
+        merges, stale = [], set()
+        for folders in (group for group in groups.values() if len(group) >= min_folders):
+            sizes = {folder: self._size(folder) for folder in folders}
+            small = [f for f in folders if 4 * sizes[f] < file_bytes * self.count_files([f])]
+            wanted = math.ceil(sum(map(sizes.get, small)) / file_bytes)
+            if len(small) >= min_folders and self.count_files(small) > wanted:
+                merges.append(partial(table._merge, small, wanted))
+                stale.update(small)
+        if merges:
+            merged = chain.from_iterable(concurrently(self.spark, merges))
+            table.publish(sorted({*table.folders(), *merged} - stale), table.schema())
+
+    def _merge(self, folders: list[str], files: int) -> list[str]:
+        rows = self.scan(folders, self.schema())
+        merged = self.write(rows.coalesce(files), label=_label_of(folders[0]))
+        if _checksum(self.scan(merged, rows.schema)) != _checksum(rows):
+            raise OSError(f"merging {folders} changed their rows")
+        return merged
+
+    def discard_own_superseded(self) -> None:
+        """Delete the folders that this very handle wrote and that no longer back the table."""
+        for folder in self._own_folders - set(self.folders()):
+            self._files.delete(self._hadoop_path(folder), True)
+            self._own_folders.remove(folder)
 
     def superseded(self) -> list[str]:
         """Folders that no longer back the table, for a retention policy to remove."""
@@ -121,15 +177,16 @@ class Table:
         found = self._files.globStatus(self._hadoop_path(pattern)) or []
         return sorted({status.getPath().toString() for status in found} - live)
 
-    def write(self, df: DataFrame, unique: Sequence[str] = ()) -> list[str]:
+    def write(self, df: DataFrame, unique: Sequence[str] = (), label: str = "rows") -> list[str]:
         """Write and audit rows without publishing them, and return their folders."""
-        load = f"{self.path}/load=n{uuid.uuid4().hex[:16]}"
+        load = f"{self.path}/load={label}-{uuid.uuid4().hex[:16]}"
         with job_settings(df.sparkSession):
             df.write.parquet(load, partitionBy=DAY_COLUMN if self.by_day else None)
         folders = [load]
         if self.by_day:
             days = self._files.globStatus(self._hadoop_path(f"{load}/{DAY_COLUMN}=*"))
             folders = [f"{load}/{status.getPath().getName()}" for status in days]
+        self._own_folders.update(folders)
         if unique:
             require_unique(self.scan(folders, df.schema), unique)
         return folders
@@ -148,8 +205,8 @@ class Table:
         self, folders: Sequence[str], schema: StructType, progress: Mapping[str, int] | None = None
     ) -> None:
         """Switch readers to `folders`, and record writers' `progress` in the same step."""
-        before, own = self._note(), f"{self.path}/"
-        named = [f.removeprefix(own) if f.startswith(own) else self._qualified(f) for f in folders]
+        table = self.pinned()
+        before, named = table._note(), [folder.removeprefix(f"{self.path}/") for folder in folders]
         inherited = before["written_columns"] if set(named) & set(before["folders"]) else []
         note = {
             "folders": named,
@@ -164,8 +221,11 @@ class Table:
             stream.write(json.dumps(note).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._note_path(self._version() + 1)):
-            raise OSError(f"could not publish {self.path}; is another job writing it?")
+        target = self._note_path(table._last_seen + 1)
+        with _PUBLISHING:
+            if self._files.exists(target) or not self._files.rename(draft, target):
+                raise ConcurrentWriteError(f"another job has changed {self.path}; run this again")
+        table._last_seen += 1
 
     def _size(self, folder: str) -> int:
         return self._files.getContentSummary(self._hadoop_path(folder)).getLength()
@@ -179,7 +239,7 @@ class Table:
 
     def _version(self) -> int:
         """The newest note's number. They run from 1 without gaps, so a few probes find it."""
-        step = 1
+        step = 0 if self._is_pinned else 1
         while step:
             if self._files.exists(self._note_path(self._last_seen + step)):
                 self._last_seen, step = self._last_seen + step, step * 2
@@ -198,6 +258,24 @@ class Table:
             stream.close()
 
 
+def _checksum(rows: DataFrame) -> Row:
+    """The number of rows and a sum of their hashes."""
+    columns = [
+        F.map_entries(rows[i]) if isinstance(field.dataType, MapType) else rows[i]
+        for i, field in enumerate(rows.schema)
+    ]
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+
+
+def folder_name() -> Column:
+    """For scanned rows, the folder of the table that each comes from, relative to its `path`."""
+    return F.regexp_extract("_metadata.file_path", f"/({_FOLDER_NAME})/[^/]+$", 1)
+
+
+def _label_of(folder: str) -> str:
+    return folder.rpartition("/load=")[2].partition("/")[0].rpartition("-")[0]
+
+
 def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 

@@ -3,6 +3,6 @@
 Each job returns a writer with its checkpoint set. Give it a trigger and start it, or `drain` it.
 
 Polls can arrive days late and must still count, so there is no watermark by which to expire state.
-State that grows with time therefore lives in day-partitioned tables, of which a batch reads only
-the days it touches. State with one row per station stays in Spark's state store or a small table.
+State that grows with time therefore lives in day-partitioned tables, of which a batch rewrites only
+the folders that hold its keys. State with one row per station stays in a small table.
 """

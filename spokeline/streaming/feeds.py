@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokeline.functions.calendar import with_day
-from spokeline.operators.incremental import merge_days
+from spokeline.operators.incremental import merge_rows, upsert
 from spokeline.operators.joins import union_all
 from spokeline.plans.ingestion import load_information, load_status
 from spokeline.quality.consistency import orphan_type
@@ -17,6 +17,8 @@ from spokeline.streaming.runner import for_each_batch
 SIGHTINGS = "state.feed_sightings"
 ORPHANS = "quality.feed_orphans"
 
+_SIGHTING_KEY = ("day_date", "station_id", "cycle_start")
+
 
 def ingest_status(polls: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append status documents as they land, each once however often and late it lands again."""
@@ -33,7 +35,7 @@ def track_history(polls: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def _first_sightings(sightings: DataFrame) -> DataFrame:
-    stations = sightings.groupBy("day_date", "cycle_start", "station_id")
+    stations = sightings.groupBy(*_SIGHTING_KEY)
     return stations.agg(*[F.min(feed.name).alias(feed.name) for feed in FEEDS])
 
 
@@ -55,8 +57,8 @@ def reconcile_feeds(
         return listed.select("day_date", cycle_start(), "station_id", *times)
 
     def step(batch: DataFrame, _: int) -> None:
-        days = merge_days(sightings, _first_sightings(batch), _first_sightings)
-        alone = sightings.read(days).where(F.isnull(INFORMATION.name) | F.isnull(STATUS.name))
+        seen = merge_rows(sightings, _first_sightings(batch), _SIGHTING_KEY, _first_sightings)
+        alone = seen.where(F.isnull(INFORMATION.name) | F.isnull(STATUS.name))
         found = alone.select(
             "cycle_start",
             "station_id",
@@ -64,6 +66,6 @@ def reconcile_feeds(
             F.coalesce(*streams).alias("seen_at"),
             "day_date",
         )
-        orphans.replace_days(found, days)
+        upsert(orphans, found, _SIGHTING_KEY, replacing=seen)
 
     return for_each_batch(union_all(map(sighted, streams)), warehouse, "reconcile_feeds", step)

@@ -11,7 +11,7 @@ from spokeline.functions.indicators import is_critical, is_fully_operational
 from spokeline.functions.numbers import is_true
 from spokeline.models import BIKES, COUNTERS, MAX_SILENCE, SNAPSHOT_KEY
 from spokeline.models.readings import station_timeline, versioned_snapshots
-from spokeline.operators.incremental import upsert
+from spokeline.operators.incremental import merge_rows
 from spokeline.operators.sequences import (
     HOURLY,
     Buckets,
@@ -22,7 +22,8 @@ from spokeline.operators.sequences import (
     merge_runs,
     with_adjacent,
 )
-from spokeline.sources.warehouse import Warehouse
+from spokeline.operators.temporal import Timeline
+from spokeline.sources.warehouse import LOADS_PER_COMPACTION, Warehouse
 from spokeline.streaming.runner import for_each_batch
 
 LATEST_STATE = "live.station_state"
@@ -31,25 +32,32 @@ ALERTS = "live.shortage_alerts"
 OPEN_ALERTS = "state.open_alerts"
 
 
-def keep_latest_state(readings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each station's newest reading, as a running aggregate that late readings cannot undo."""
-    table = warehouse.table(LATEST_STATE)
+def add_to_latest_state(batch: DataFrame, number: int, warehouse: Warehouse) -> None:
+    """Count the readings of the batch of that `number` once, and keep each station's newest."""
     details = ("last_reported_at", *COUNTERS, "is_fully_operational")
-    states = (
-        readings.withColumn("is_fully_operational", is_fully_operational())
-        .groupBy("station_id")
-        .agg(
+
+    def newest(rows: DataFrame) -> DataFrame:
+        states = rows.groupBy("station_id").agg(
             F.max(F.struct("extracted_at", "id", *details)).alias("newest"),
-            F.count("*").alias("rows_seen"),
+            F.sum("rows_seen").alias("rows_seen"),
         )
-    )
-    newest = [f"newest.{name}" for name in ("id", "extracted_at", *details)]
-    return for_each_batch(
-        states.select("station_id", *newest, "rows_seen"),
-        warehouse,
-        "keep_latest_state",
-        lambda batch, _: upsert(table, batch, ["station_id"]),
-    ).outputMode("update")
+        fields = [f"newest.{name}" for name in ("id", "extracted_at", *details)]
+        return states.select("station_id", *fields, "rows_seen")
+
+    table = warehouse.table(LATEST_STATE).pinned()
+    if table.progress(LATEST_STATE) < number:
+        marks = {"is_fully_operational": is_fully_operational(), "rows_seen": F.lit(1)}
+        states = newest(batch.withColumns(marks))
+        merge_rows(table, states, ["station_id"], newest, {LATEST_STATE: number})
+
+
+def keep_latest_state(readings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep each station's newest reading, which late readings cannot undo."""
+
+    def step(batch: DataFrame, number: int) -> None:
+        add_to_latest_state(batch, number, warehouse)
+
+    return for_each_batch(readings, warehouse, "keep_latest_state", step)
 
 
 def track_sessions(readings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -106,29 +114,35 @@ def shortage_transitions(
     )
 
 
+def add_alerts(batch: DataFrame, number: int, timeline: Timeline, warehouse: Warehouse) -> None:
+    """Append the alerts that the batch of that `number`, of whole and new polls, raises and clears.
+
+    Alerts are published before the open ones are updated, each with the number, so a stop in
+    between neither loses an alert nor sends one twice.
+    """
+    alerts, still_open = (warehouse.table(name).pinned() for name in (ALERTS, OPEN_ALERTS))
+    if still_open.progress(ALERTS) >= number:
+        return
+    before = still_open.read() if still_open.exists() else None
+    rated = versioned_snapshots(batch, timeline, BIKES)
+    changes = shortage_transitions(rated, before, Buckets.fitted(batch, *SNAPSHOT_KEY))
+    written = alerts.write(changes)
+    if alerts.progress(ALERTS) < number:
+        alerts.publish(alerts.folders() + written, changes.schema, {ALERTS: number})
+        alerts.compact(LOADS_PER_COMPACTION)
+    known = alerts.scan(written, changes.schema)
+    known = known if before is None else known.union(before)
+    latest = latest_per_key(known, ["station_id"], ["extracted_at"])
+    still_open.replace(latest.where(F.col("alert") == "raised"), progress={ALERTS: number})
+
+
 def raise_shortage_alerts(
     readings: DataFrame, history: Callable[[], DataFrame], warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Append an alert when a station runs short of bikes and when it recovers.
+    """Alert when a station runs short of bikes and when it recovers. Polls come whole, in order."""
 
-    Polls must arrive whole and in order. Alerts are published before the open ones are updated,
-    each with the batch number, so a stop in between neither loses an alert nor sends one twice.
-    """
-    job = "raise_shortage_alerts"
-    alerts, still_open = warehouse.table(ALERTS), warehouse.table(OPEN_ALERTS)
+    def step(batch: DataFrame, number: int) -> None:
+        add_alerts(batch, number, station_timeline(history(), ["capacity"]), warehouse)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        if still_open.progress(job) >= batch_id:
-            return
-        before = still_open.read() if still_open.exists() else None
-        rated = versioned_snapshots(batch, station_timeline(history(), ["capacity"]), BIKES)
-        changes = shortage_transitions(rated, before, Buckets.fitted(batch, *SNAPSHOT_KEY))
-        written = alerts.write(changes)
-        if alerts.progress(job) < batch_id:
-            alerts.publish(alerts.folders() + written, changes.schema, {job: batch_id})
-        known = alerts.scan(written, changes.schema)
-        known = known if before is None else known.union(before)
-        latest = latest_per_key(known, ["station_id"], ["extracted_at"])
-        still_open.replace(latest.where(F.col("alert") == "raised"), progress={job: batch_id})
-
-    return for_each_batch(readings.select("id", *SNAPSHOT_KEY, BIKES), warehouse, job, step)
+    needed = readings.select("id", *SNAPSHOT_KEY, BIKES)
+    return for_each_batch(needed, warehouse, "raise_shortage_alerts", step)
