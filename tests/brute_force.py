@@ -28,6 +28,15 @@ def metres(lon, lat):
     ), 6600000 + radius(46.5) - radius(lat) * np.cos(angle)
 
 
+def degrees(x, y):
+    """The inverse of `metres` within the region, by correcting a guess over and over."""
+    lon, lat = np.full_like(x, 2.5), np.full_like(y, 48.7)
+    for _ in range(12):
+        east, north = metres(lon, lat)
+        lon, lat = lon + (x - east) / 73_500, lat + (y - north) / 111_200
+    return lon, lat
+
+
 def distances(a, b):
     """The matrix of distances between the `x` and `y` of two pandas frames."""
     return np.hypot(*(a[axis].to_numpy()[:, None] - b[axis].to_numpy() for axis in "xy"))

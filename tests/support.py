@@ -5,11 +5,14 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from io import StringIO
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokeline.queries.specification import specification
@@ -42,6 +45,21 @@ def stored(spark, name, rows):
     return small_frame(spark, [tuple(map(row.get, names)) for row in rows], SCHEMAS[name])
 
 
+def write_folder(folder, **tables):
+    """Make a data folder from rows given as for `stored`. Tables that are not named are empty."""
+    for name, columns in SCHEMAS.items():
+        schema, rows = to_arrow_schema(StructType.fromDDL(columns)), tables.get(name, [])
+        pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def as_written(table, *columns):
+    """A table's rows in the order of its files."""
+    files = [file for folder in table.folders() for file in sorted(Path(folder).glob("*.parquet"))]
+    rows = pa.concat_tables(pq.ParquetFile(file).read(list(columns)) for file in files)
+    return [tuple(row.values()) for row in rows.to_pylist()]
+
+
 def ring(*corners):
     return [(float(x), float(y)) for x, y in (*corners, corners[0])]
 

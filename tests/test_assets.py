@@ -62,6 +62,21 @@ def test_each_csv_is_read_by_its_own_header(spark):
     ]
 
 
+def test_a_csv_that_would_lose_a_field_is_refused_whole(spark, warehouse):
+    delivered = {
+        "twice.csv": b"Lat,lat,Note\n1,2,x\n",
+        "long.csv": b"a,b\n" + b"1,2\n" * 12_000 + b"1,2,3\n",
+        "fine.csv": b"a,b\n" + b"1,2\n" * 12_000,
+    }
+    report = load_assets(files(spark, delivered), warehouse)
+    assert rows_of(report, "table_name", "loaded", "row_count") == [
+        ("fine", True, 12_000),
+        ("long", False, None),
+        ("twice", False, None),
+    ]
+    assert not asset_table(warehouse, "long").exists()
+
+
 def test_layers_in_either_system_and_byte_order_come_out_alike(spark):
     whole = geopackage({1: (3, TRIANGLE)})
     delivered = {

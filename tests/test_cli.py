@@ -10,8 +10,17 @@ from spokeline.cli import INCOMPLETE, main
 from spokeline.operators.joins import newest_micros
 from spokeline.plans import ingestion, refresh, territory
 from spokeline.sources.stored import read_table
-from spokeline.streaming import stations
-from tests.support import assert_same_rows, specified
+from spokeline.streaming import marts, stations
+from tests.support import (
+    assert_same_rows,
+    at,
+    body,
+    north_of,
+    rows_of,
+    specified,
+    status_record,
+    write_folder,
+)
 
 
 @pytest.fixture
@@ -53,6 +62,35 @@ def test_landed_documents_reach_the_marts_once(spark, data, warehouse, tmp_path)
     assert newest_micros(fact.read(), "extracted_at") == newest_micros(polls, "extracted_at")
 
 
+def test_dropped_files_and_saved_responses_reach_the_fact_and_the_live_tables(
+    spark, warehouse, tmp_path
+):
+    # The responses and the population count are made up for this test.
+    described = [{"station_id": n, "capacity": 50, **north_of(300 * n)} for n in (1, 2)]
+    poll = int(at(0).timestamp()) * 10**6
+    contents = {
+        "drop/Population_Points.csv": "Lon,Lat,Population\n{lon},{lat},120".format(**north_of(0)),
+        f"saved/information/1_{poll}.json": body(*described),
+        f"saved/status/1_{poll}.json": body(status_record(1), status_record(2)),
+        f"saved/status/2_{poll}.json": "",
+    }
+    for name, text in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    folders = [write_folder(tmp_path), warehouse.root]
+    assert main(["assets", str(tmp_path / "drop"), warehouse.root]) == 0
+    assert main(["ingest", *folders, "--responses", str(tmp_path / "saved"), "--live"]) == 0
+    assert main(["refresh", *folders]) == 0
+
+    supply = ("station_id", "neighbor_bikes_available_500m")
+    fact = warehouse.table(refresh.FACT).read()
+    assert rows_of(fact, *supply, "population_500m") == [(1, 4, 120), (2, 4, 0)]
+    assert rows_of(warehouse.table(marts.FACT).read(), *supply) == [(1, 4), (2, 4)]
+    assert rows_of(warehouse.table(stations.ALERTS).read(), "alert") == [("raised",)] * 2
+    [refused] = warehouse.table("quarantine.status").read().collect()
+    assert refused.reason == "bad_document" and refused.file_path.endswith(f"status/2_{poll}.json")
+
+
 def test_failing_checks_set_the_exit_status(spark, data, warehouse, capsys):
     assert main(["check", data, warehouse.root]) == INCOMPLETE
     assert "check_bike_type_sum" in capsys.readouterr().out

@@ -2,12 +2,14 @@
 
 import json
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 
 from spokeline.models import history
 from spokeline.plans import ingestion
+from spokeline.runtime import materialize
 from spokeline.sources import feeds
 from spokeline.sources.feeds import INFORMATION, STATUS
 from tests.support import (
@@ -34,6 +36,10 @@ def test_only_whole_strict_json_with_a_stamp_and_a_list_is_usable(spark):
         good[:-1],
         good + " and more",
         good + good,
+        good + ',"x":1',
+        good + ',"whole":true}',
+        good + "]",
+        f"{good},{good}",
         f"[{good}]",
         good.replace('"', "'"),
         json.dumps({"data": {"stations": []}}),
@@ -95,11 +101,19 @@ def test_census_tells_all_json_types_apart_and_counts_empty_records(spark):
     assert dict(census) == kinds | {"number": 2 / 8}
 
 
-def test_response_files_are_documents(spark, tmp_path):
-    for station in (1, 2):
-        (tmp_path / f"{station}.json").write_text(body({"station_id": station}).replace(",", ",\n"))
-    records = feeds.parse_records(feeds.read_responses(spark, str(tmp_path)), INFORMATION)
-    assert rows_of(records, "station_id") == [(1,), (2,)]
+def test_response_files_are_documents_numbered_by_their_names(spark, tmp_path):
+    folder = tmp_path / "saved responses"
+    folder.mkdir()
+    for number in (10, 9):
+        (folder / f"{number}.json").write_text(body({"station_id": -number}).replace(",", ",\n"))
+    (folder / f"11_{int(at(5).timestamp()) * 10**6}.json").touch()
+    documents = feeds.read_responses(spark, str(folder))
+    records = feeds.parse_records(documents, INFORMATION)
+    assert rows_of(records, "doc_id", "station_id") == [(9, -9), (10, -10)]
+    assert rows_of(documents.where("doc_id = 11"), "extracted_at", "payload") == [(at(5), "")]
+    (folder / "latest.json").write_text(body())
+    with pytest.raises(PySparkException, match="latest.json is not named"):
+        feeds.read_responses(spark, str(folder))
 
 
 def test_versions_open_on_tracked_changes_only(spark):
@@ -204,3 +218,38 @@ def test_fresh_descriptions_outrank_stored_ones_and_late_documents_repair_a_poll
         (1, at(5), 20, 1),
         (2, at(5), 20, 1),
     ]
+
+
+def test_the_raw_readings_are_a_copy_that_stays_tidy_over_many_loads(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def store(row):
+        rows = stored(spark, "station_status", [row])
+        rows.write.parquet(f"{tmp_path}/station_status.parquet", mode="append")
+
+    store(reading(40, 1, -3000))
+    ingestion.start_from_stored(warehouse, str(tmp_path), ingestion.READINGS)
+    store(reading(41, 1, -2000))
+    table = warehouse.table(ingestion.READINGS)
+    copied = table.folders()
+
+    monkeypatch.setattr(ingestion, "LOADS_PER_COMPACTION", 3)
+    documents = polls(spark, *[(5 * n, body(status_record(1))) for n in range(6)])
+    records = materialize(feeds.parse_records(documents, STATUS))
+    for number in range(6):
+        ingestion.append_readings(records.where(records.doc_id == number), warehouse)
+        assert len(table.folders([at(0).date()])) < 3
+    assert rows_of(table.read(), "id", "doc_id") == [(40, None), *[(41 + n, n) for n in range(6)]]
+    assert table.folders([date(2026, 10, 24)]) == copied
+
+
+def test_a_poll_leaves_the_files_of_closed_versions_alone(spark, warehouse):
+    table = warehouse.table(ingestion.HISTORY)
+    documents = polls(spark, *[(5 * n, body({"station_id": 1, "capacity": n})) for n in range(3)])
+    ingestion.load_information(documents.where("doc_id < 2"), warehouse)
+    closed = table.folders(label="closed")
+    ingestion.load_information(documents, warehouse)
+    assert set(closed) < set(table.folders(label="closed"))
+    assert rows_of(table.scan(closed, table.schema()), "capacity") == [(0,)]
+    assert rows_of(table.scan(table.folders(label="current"), table.schema()), "capacity") == [(2,)]
+    assert rows_of(table.read(), "id", "doc_id") == [(1, 0), (2, 1), (3, 2)]

@@ -2,18 +2,23 @@
 
 import re
 import shutil
+import threading
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from spokeline.functions.calendar import HOUR, with_day
+from spokeline.functions.geometry import POINT, SHAPE
+from spokeline.functions.wkb import decode_wkb
 from spokeline.operators.incremental import SchemaDriftError, high_water_mark, newer_than, upsert
 from spokeline.plans import loads
-from spokeline.runtime import small_frame
-from spokeline.sources.warehouse import GrainError, Table
-from tests.support import Stopped, at, plan_of, reading, rows_of, stopping_at, stored
+from spokeline.runtime import concurrently, job_settings, small_frame
+from spokeline.sources.export import export_layer
+from spokeline.sources.warehouse import ConcurrentWriteError, GrainError, Table
+from tests.support import Stopped, at, plan_of, reading, rectangle, rows_of, stopping_at, stored
 
 KEY = ["day_date", "extracted_at"]
 MONDAY, TUESDAY = date(2026, 10, 26), date(2026, 10, 27)
@@ -100,6 +105,92 @@ def test_compaction_keeps_the_rows_in_fewer_folders(spark, table):
     assert (values_in(table), len(table.folders())) == ("abxc", 2)
 
 
+def test_compaction_survives_a_stop_and_touches_only_what_it_must(spark, warehouse, table):
+    table.append(daily(spark, {9: "x"}))
+    tuesday = table.folders([TUESDAY])
+    with pytest.raises(Stopped), stopping_at(warehouse, "layer.model"):
+        table.compact()
+    assert values_in(table) == "abxc"
+    table.compact()
+    merged = table.folders()
+    table.compact()
+    assert (table.folders(), table.folders([TUESDAY])) == (merged, tuesday)
+
+    warehouse.table("layer.model").discard_own_superseded()
+    assert len(table.superseded()) == 3
+    table.discard_own_superseded()
+    assert (values_in(table), len(list(Path(table.path).rglob("*.parquet")))) == ("abxc", 2)
+
+
+def test_a_compaction_that_lost_rows_is_not_published(spark, table, monkeypatch):
+    table.append(daily(spark, {9: "x"}))
+    write = Table.write
+    monkeypatch.setattr(Table, "write", lambda t, rows, **more: write(t, rows.limit(1), **more))
+    with pytest.raises(OSError, match="changed their rows"):
+        table.compact()
+    assert values_in(table) == "abxc"
+
+
+def test_a_colliding_key_rewrites_its_own_load_and_not_its_day(spark, table):
+    first_loads = table.folders()
+    upsert(table, daily(spark, {9: "x"}), KEY)
+    upsert(table, daily(spark, {9: "y"}), KEY)
+    assert values_in(table) == "abyc" and set(first_loads) <= set(table.folders())
+
+
+def test_the_slower_of_two_overlapping_writers_gets_an_error(spark, warehouse, table, monkeypatch):
+    write = Table.write
+
+    def write_while_a_rival_appends(*arguments):
+        monkeypatch.undo()
+        warehouse.table("layer.model").append(daily(spark, {7: "r"}))
+        return write(*arguments)
+
+    monkeypatch.setattr(Table, "write", write_while_a_rival_appends)
+    with pytest.raises(ConcurrentWriteError):
+        table.append(daily(spark, {8: "s"}))
+    assert values_in(table) == "abrc"
+    table.append(daily(spark, {8: "s"}))
+    assert values_in(table) == "abrsc"
+
+
+def test_a_job_that_ends_first_leaves_the_others_their_settings(spark):
+    session, setting = spark.newSession(), "spark.sql.parquet.outputTimestampType"
+    session.conf.unset(setting)
+    first_is_in, both_are_in, first_is_out = (threading.Event() for _ in range(3))
+
+    def first():
+        with job_settings(session):
+            first_is_in.set()
+            both_are_in.wait(30)
+        first_is_out.set()
+
+    def second():
+        first_is_in.wait(30)
+        with job_settings(session):
+            both_are_in.set()
+            first_is_out.wait(30)
+            return session.conf.get(setting)
+
+    assert concurrently(session, [first, second])[1] == "TIMESTAMP_MICROS"
+    assert session.conf.get(setting, None) is None
+
+
+def test_after_two_exports_a_plain_reader_sees_each_feature_once(spark, tmp_path):
+    shapes = [[[rectangle(0, 0, 4, 4), rectangle(1, 1, 2, 2)], [rectangle(5, 5, 6, 6)]], [], None]
+    features = small_frame(spark, enumerate(shapes), f"id int, geometry {SHAPE}").coalesce(1)
+    export_layer(features.union(features), str(tmp_path / "layer"), 2154)
+    export_layer(features, str(tmp_path / "layer"), 2154)
+    plain = pq.read_table(tmp_path / "layer").sort_by("id").to_pydict()
+    assert [data and decode_wkb(data)[1] for data in plain["geometry"]] == shapes
+    assert plain["srid"] == [2154] * 3
+
+
+def test_an_export_does_not_take_the_place_of_another_folder(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        export_layer(small_frame(spark, [], f"geometry {POINT}"), str(tmp_path), 4326)
+
+
 def test_the_mark_reaches_the_scan(table):
     newer = newer_than(table.read(), "extracted_at", high_water_mark(table, "extracted_at"))
     assert re.search(r"PartitionFilters: .*day_date#\d+ >= 2026-10-27", plan_of(newer))
