@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.operators.joins import lookup_join
@@ -23,21 +23,23 @@ def connected_components(links: DataFrame, chunk: int = LINKS_PER_CHUNK) -> Data
     reduces bounded chunks of links to one root per local group. A node that ends up under several
     roots links them, and that much smaller graph is reduced in turn until no link is left.
     """
-    links = links.toDF("a", "b")
-    passes = []
+    links, passes = links.toDF("a", "b"), []
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    # A node has one claim per chunk that it is in, however many links it has.
+    by_root = Window.partitionBy("node").orderBy("root")
+    choice = {"chosen": F.first("root").over(by_root), "rank": F.row_number().over(by_root)}
     while True:
         reduced = links.mapInArrow(
             lambda batches, salt=len(passes): _reduce(batches, chunk, salt),
             "node long, root long",
         )
-        claims = materialize(reduced)
-        chosen = claims.groupBy("node").agg(F.min("root").alias("chosen"))
-        passes.append(chosen)
-        rivals = claims.join(chosen, "node").where(F.col("root") != F.col("chosen"))
-        rivals = materialize(rivals.select("root", "chosen").distinct().toDF("a", "b"))
-        remaining = rivals.count()
-        if not remaining:
+        claims = materialize(reduced.withColumns(choice)).coalesce(cores)
+        passes.append(claims.where(F.col("rank") == 1).select("node", "chosen"))
+        rivals = claims.where(F.col("root") != F.col("chosen")).select("root", "chosen")
+        if rivals.isEmpty():
             break
+        rivals = materialize(rivals.distinct().toDF("a", "b")).coalesce(cores)
+        remaining = rivals.count()
         # With a node's links side by side, every node merges with its neighbours in the next pass.
         both_ways = rivals.union(rivals.select("b", "a"))
         tasks = math.ceil(2 * remaining / chunk)
@@ -48,8 +50,8 @@ def connected_components(links: DataFrame, chunk: int = LINKS_PER_CHUNK) -> Data
         later = roots.toDF("chosen", "final")
         final = F.coalesce("final", "chosen").alias("chosen")
         roots = materialize(lookup_join(earlier, later, ["chosen"]).select("node", final))
-    lowest = roots.groupBy("chosen").agg(F.min("node").alias("component"))
-    return lookup_join(roots, lowest, ["chosen"]).select("node", "component")
+    lowest = materialize(roots.groupBy("chosen").agg(F.min("node").alias("component")))
+    return lookup_join(roots, lowest.coalesce(cores), ["chosen"]).select("node", "component")
 
 
 def _reduce(batches: Iterator[pa.RecordBatch], chunk: int, salt: int) -> Iterator[pa.RecordBatch]:
