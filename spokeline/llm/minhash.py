@@ -11,9 +11,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokeline.llm.arrays import RollingHash, bounds_of, changes, mix, owners_of, ranges, sums
+from spokeline.llm.arrays import (
+    RollingHash,
+    bounds_of,
+    changes,
+    distinct,
+    mix,
+    owners_of,
+    ranges,
+    sums,
+)
 from spokeline.llm.tasks import computed_columns
-from spokeline.llm.text import Texts
+from spokeline.llm.text import Texts, binary_array
 
 # The shingles of a slice are hashed hundreds of times, so they should fit in the processor's cache.
 _SLICE_BYTES = 1 << 19
@@ -38,14 +47,20 @@ class MinHash:
         if self.permutations % 64 or not 1 <= self.bits <= 8:
             raise ValueError("permutations must be a multiple of 64, and bits from 1 to 8")
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """A text's exact set. One with too few words for a shingle has them all as its only one."""
-        words = text.lower().split()
-        return set(zip(*(words[i:] for i in range(min(self.shingle_words, len(words))))))
-
-    def are_copies(self, first: set, second: set) -> bool:
-        """Whether two non-empty sets are similar enough."""
-        common = len(first & second)
+    def exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The shingle sets of texts that have words, numbered by dictionary and not by hash."""
+        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+        numbers = np.append(words.flatten().dictionary_encode().indices, np.int32(-1))
+        starts, stops, sizes = self._shingles(bounds_of(words.value_lengths().to_numpy()))
+        places = (starts + n for n in range(self.shingle_words))
+        spelt = np.column_stack([numbers[np.where(at < stops, at, -1)] for at in places])
+        shingles = binary_array(spelt, np.arange(len(spelt) + 1) * spelt.strides[0])
+        numbered = shingles.dictionary_encode().indices.to_numpy()
+        return [distinct(numbered[start:stop])[0] for start, stop in pairwise(bounds_of(sizes))]
+
+    def are_copies(self, first: np.ndarray, second: np.ndarray) -> bool:
+        """Whether two of the `exact_sets` of one batch are similar enough."""
+        common = len(np.intersect1d(first, second, assume_unique=True))
         return 100 * common >= self.min_percent * (len(first) + len(second) - common)
 
     def sketch_columns(self, text: Column | str) -> dict[str, Column]:
@@ -97,12 +112,20 @@ class MinHash:
     def _chance(self) -> float:
         return 2.0**-self.bits
 
+    def _shingles(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The range of words of every shingle, and their number per text.
+
+        A text with too few words for a shingle has them all as its only one.
+        """
+        counts = np.diff(bounds)
+        sizes = np.maximum(counts - self.shingle_words + 1, np.minimum(counts, 1))
+        starts = ranges(bounds[:-1], sizes)
+        return starts, np.minimum(starts + self.shingle_words, np.repeat(bounds[1:], sizes)), sizes
+
     def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of each text's shingles in ascending order, and how many each text has."""
         words = Texts(pc.ascii_lower(texts)).words()
-        sizes = np.maximum(words.counts - self.shingle_words + 1, np.minimum(words.counts, 1))
-        starts = ranges(words.bounds[:-1], sizes)
-        stops = np.minimum(starts + self.shingle_words, np.repeat(words.bounds[1:], sizes))
+        starts, stops, sizes = self._shingles(words.bounds)
         hashes = RollingHash(words.hashes())(starts, stops)
         for start, stop in pairwise(bounds_of(sizes)):
             hashes[start:stop].sort()

@@ -9,19 +9,18 @@ sweeps so that a group of n copies costs about n comparisons rather than n squar
 """
 
 import math
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.llm.minhash import MinHash
-from spokeline.operators.graph import connected_components
+from spokeline.operators.graph import LINKS_PER_CHUNK, connected_components
 from spokeline.operators.joins import lookup_join
 from spokeline.runtime import materialize, spread
 
 TILE_NODES = 512
-TILE_SHINGLES = 2_000_000
+TILE_SHINGLES = 1_000_000
 
 _NO_ID = -(2**63)
 
@@ -54,7 +53,7 @@ def _grouped_rows(docs: DataFrame, minhash: MinHash) -> DataFrame:
     sketch = minhash.sketch_columns("text")
     equal_texts = corpus.withColumns(sketch).groupBy("digest")
     nodes = equal_texts.agg(F.min("doc_id").alias("doc_id"), *[F.first(n).alias(n) for n in sketch])
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+    nodes = _stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     suspects = _suspects(nodes)
     to_hubs = _confirm(_hub_pairs(suspects, minhash), suspects, corpus, minhash)
@@ -62,7 +61,7 @@ def _grouped_rows(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
     grouped = _with_group(nodes.drop("signature", "bands"), to_hubs.union(across))
     lowest = grouped.groupBy("group").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n"))
-    texts = lookup_join(grouped, materialize(lowest.where("n > 1").drop("n")), ["group"]).select(
+    texts = lookup_join(grouped, _stored(lowest.where("n > 1").drop("n")), ["group"]).select(
         "digest", "group", "n_shingles", F.coalesce("lowest", "doc_id").alias("lowest")
     )
     rows = lookup_join(docs.select(F.struct("*").alias("row"), digest), texts, ["digest"])
@@ -74,10 +73,10 @@ def _grouped_rows(docs: DataFrame, minhash: MinHash) -> DataFrame:
 def _suspects(nodes: DataFrame) -> DataFrame:
     """The nodes that share a bucket, with only those `bands` and their total size as `reach`."""
     members = _members(nodes.where(F.col("n_shingles") > 0), "node")
-    sizes = materialize(members.groupBy("band").count().where(F.col("count") > 1))
+    sizes = _stored(members.groupBy("band").count().where(F.col("count") > 1))
     shared = lookup_join(members, sizes, ["band"], how="inner").groupBy("node")
     buckets = shared.agg(F.collect_list("band").alias("bands"), F.sum("count").alias("reach"))
-    return materialize(spread(nodes.drop("bands"), "node").join(buckets, "node"))
+    return _stored(spread(nodes.drop("bands"), "node").join(buckets, "node"))
 
 
 def _members(nodes: DataFrame, *columns: Column | str) -> DataFrame:
@@ -87,7 +86,7 @@ def _members(nodes: DataFrame, *columns: Column | str) -> DataFrame:
 def _hub_pairs(suspects: DataFrame, minhash: MinHash) -> DataFrame:
     """At most one pair per node. A bucket's hub is its member of widest reach: the most typical."""
     hubs = _members(suspects, "node", "reach").groupBy("band")
-    hubs = materialize(hubs.agg(F.max_by("node", F.struct("reach", "node")).alias("hub")))
+    hubs = _stored(hubs.agg(F.max_by("node", F.struct("reach", "node")).alias("hub")))
     met = lookup_join(_members(suspects, "node"), hubs, ["band"]).where("node != hub")
     pairs = met.select("node", "hub").distinct().join(suspects.select("node", _side("a")), "node")
     pairs = lookup_join(pairs, suspects.select(F.col("node").alias("hub"), _side("b")), ["hub"])
@@ -110,7 +109,7 @@ def _remaining_pairs(suspects: DataFrame, links: DataFrame, minhash: MinHash) ->
     )
     members = lookup_join(
         _members(grouped, "group", "node", "n_shingles", "signature"),
-        materialize(mixed.where(F.col("height") > 0)),
+        _stored(mixed.where(F.col("height") > 0)),
         ["band"],
         how="inner",
     ).withColumn("in_main", F.col("group") == F.col("main"))
@@ -153,7 +152,7 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, corpus: DataFrame, minhash: Min
     Pairs are dealt evenly over tiles, and a text goes once to each tile that needs it, so the hub
     of a huge group burdens no single task.
     """
-    pairs = materialize(pairs.select("a", "b", "shingles"))
+    pairs = _stored(pairs.select("a", "b", "shingles"))
     shingles = pairs.agg(F.sum("shingles")).first()[0]
     if not shingles:
         return pairs.select("a", "b")
@@ -164,25 +163,29 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, corpus: DataFrame, minhash: Min
     needs = tiled.select("tile", F.explode(F.array("a", "b")).alias("node")).groupBy("node")
     holder = F.coalesce("doc_id", F.lit(_NO_ID)).alias("holder")
     wanted = needs.agg(F.collect_set("tile").alias("tiles"))
-    wanted = materialize(wanted.join(nodes.select("node", holder, "digest"), "node"))
+    wanted = _stored(wanted.join(nodes.select("node", holder, "digest"), "node"))
     found = lookup_join(
         corpus.select(holder, "digest", "text"), wanted, ["holder", "digest"], how="inner"
     )
     texts = found.dropDuplicates(["node"]).select(F.explode("tiles").alias("tile"), "node", "text")
 
     def confirmed(some_pairs: pa.Table, some_texts: pa.Table) -> pa.Table:
-        text_of = dict(zip(some_texts["node"].to_pylist(), some_texts["text"].cast(pa.binary())))
-        set_of = lru_cache(8)(lambda node: minhash.shingles(text_of[node].as_py()))
-        ordered = some_pairs.select(["a", "b"]).sort_by("b")
-        verdicts = [
-            minhash.are_copies(set_of(a), set_of(b)) for a, b in zip(*ordered.to_pydict().values())
-        ]
-        return ordered.filter(pa.array(verdicts, pa.bool_()))
+        sets = minhash.exact_sets(some_texts["text"].combine_chunks())
+        set_of = dict(zip(some_texts["node"].to_pylist(), sets, strict=True))
+        sides = (map(set_of.__getitem__, some_pairs[side].to_pylist()) for side in "ab")
+        return some_pairs.select(["a", "b"]).filter(list(map(minhash.are_copies, *sides)))
 
     together = spread(tiled, "tile").groupBy("tile").cogroup(spread(texts, "tile").groupBy("tile"))
-    return materialize(together.applyInArrow(confirmed, "a long, b long"))
+    return _stored(together.applyInArrow(confirmed, "a long, b long"))
 
 
 def _with_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    joined = nodes.join(connected_components(links), "node", "left")
-    return materialize(joined.withColumn("group", F.coalesce("component", "node")).drop("component"))
+    # Links scattered over more tasks than they need would only take more passes to join up.
+    groups = connected_components(links.coalesce(links.count() // LINKS_PER_CHUNK + 1))
+    joined = lookup_join(nodes, _stored(groups), ["node"])
+    return joined.withColumn("group", F.coalesce("component", "node")).drop("component")
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """Materialize rows that are far smaller than the corpus, to be read by one task per core."""
+    return materialize(df).coalesce(df.sparkSession.sparkContext.defaultParallelism)
