@@ -91,7 +91,7 @@ def read_answers(mail: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _settle(names: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per claim its standing and its name's rank; per different name one claim and the lowest id."""
+    """Per claim its standing and its name's rank; per name one claim and the lowest id."""
     order = np.argsort(names)
     opens = changes(names[order])
     if (changes(checks[order]) & ~opens).any():

@@ -82,7 +82,7 @@ class HuffmanCode:
     def decode(
         self, data: bytes, byte_bounds: np.ndarray, checkpoints: np.ndarray, sizes: np.ndarray
     ) -> np.ndarray:
-        """The ids that `encode` was given. All blocks advance together, one table look-up a step."""
+        """The ids that `encode` was given. All blocks advance together, one look-up a step."""
         blocks = self.blocks_of(sizes)
         wanted = np.minimum(np.repeat(sizes, blocks) - ranges(0, blocks) * self.block, self.block)
         longest_first = np.argsort(-wanted, kind="stable")

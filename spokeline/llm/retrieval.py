@@ -90,6 +90,7 @@ class Bm25Index:
             scores = np.bincount(rank[due], self._impacts[at[due]], len(firsts))
             found.append(np.stack([cell[firsts], pivot, scores])[:, scores >= threshold])
             at = at + (due | (entry < pivot[rank]))
-            going = np.flatnonzero((pivot[rank] < self.size) & (at < self._block_postings[block + 1]))
+            in_block = at < self._block_postings[block + 1]
+            going = np.flatnonzero(in_block & (pivot[rank] < self.size))
             cell, block, at = cell[going], block[going], at[going]
         return found

@@ -106,7 +106,7 @@ class Lattice:
         self._scores = stems | scores
 
     def forward(self, unit: str) -> tuple[list[float], list[float], list[int]]:
-        """Per position: the two best scores up to it, and where the best path's last piece starts."""
+        """Per position: the two best scores up to it, and where the best's last piece starts."""
         end, score_of = len(unit), self._scores.get
         best, second = [0.0] + [-math.inf] * end, [-math.inf] * (end + 1)
         came_from = [0] * (end + 1)
@@ -224,7 +224,7 @@ class _Codec:
 
 
 def _smallest(values: np.ndarray, count: int) -> list[int]:
-    """The positions of the `count` smallest values, the earlier among equals, in ascending order."""
+    """The ascending positions of the `count` smallest values, the earlier among equals."""
     if len(values) <= count:
         return list(range(len(values)))
     near = np.flatnonzero(values <= np.partition(values, count)[count])

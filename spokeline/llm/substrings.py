@@ -110,7 +110,9 @@ class _Block:
         cores = self._cores(*map(np.concatenate, zip(*contexts, strict=True)))
         return file_claims(self._number, self._buckets, proofs + cores)
 
-    def claim_windows(self, starts: np.ndarray, stops: np.ndarray, standing: np.ndarray) -> pa.Table:
+    def claim_windows(
+        self, starts: np.ndarray, stops: np.ndarray, standing: np.ndarray
+    ) -> pa.Table:
         """The mail of the second pass."""
         # A core lies in at most one window's worth of windows, and a long symbol holds more.
         is_proof = stops - starts > self._window
@@ -129,9 +131,9 @@ class _Block:
         texts, repeats = self._rows["text"].combine_chunks(), standing == LATER
         words = Texts(texts).words()
         removed = covered(starts[repeats], stops[repeats] + self._window - 1, len(words))
-        edges = np.flatnonzero(changes(removed, words.owners))
-        first, stop = edges[removed[edges]], np.append(edges[1:], len(words))[: len(edges)]
-        stop = stop[removed[edges]]
+        edges = np.append(np.flatnonzero(changes(removed, words.owners)), len(words))
+        cuts = np.flatnonzero(removed[edges[:-1]])
+        first, stop = edges[cuts], edges[cuts + 1]
         spans = pa.StructArray.from_arrays(
             [first - words.bounds[words.owners[first]], stop - first], ["first_word", "n_words"]
         )

@@ -1,5 +1,6 @@
 """What the operators need to run NumPy code in Spark tasks with bounded memory."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -92,5 +93,7 @@ class UnitCache:
 
 
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a URI or absolute path, and the path within it."""
-    return fs.FileSystem.from_uri(location if location[0] == "/" else location.replace(" ", "%20"))
+    """The Arrow file system of an absolute path or Hadoop URI, and the path within it."""
+    if not location.startswith("/"):
+        location = re.sub("^s3[an]:", "s3:", location).replace(" ", "%20")
+    return fs.FileSystem.from_uri(location)

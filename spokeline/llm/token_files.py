@@ -150,7 +150,7 @@ def _tokenize(docs: DataFrame, encoder: TokenEncoder, end_id: int) -> DataFrame:
 
 
 def _count_ids(tokens: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
-    """How often each id occurs. Tasks and driver hold one number per id of the vocabulary."""
+    """How often each id occurs. Nothing holds more than one number per id of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(size, np.int64)

@@ -18,6 +18,7 @@ from spokeline.llm.training import SparseRows, fit_cumulative_link
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 MAX_TRAINING_URLS = 5_000
+MAX_TRAINING_URL_CHARS = 500
 
 _FEATURES = 1 << 16
 _WEIGHT_BYTES = 12
@@ -64,18 +65,22 @@ def path_of(url: Column) -> Column:
 
 
 def fit_url_model(
-    labelled: DataFrame, *, max_rows: int = MAX_TRAINING_URLS, penalty: float = 0.05
+    labelled: DataFrame,
+    *,
+    max_rows: int = MAX_TRAINING_URLS,
+    max_chars: int = MAX_TRAINING_URL_CHARS,
+    penalty: float = 0.05,
 ) -> UrlModel:
     """Fit the boolean `blocked` of a small table of labelled `url`s.
 
-    At most `max_rows` different hosts and paths are used, chosen by hash. Rows with a null are left
-    out, and a URL with both labels counts as blocked. If only one label occurs, the model gives it
-    to everything, and without rows it blocks nothing.
+    At most `max_rows` different URLs of at most `max_chars` are used, chosen by hash. Rows with a
+    null are left out, and a URL with both labels counts as blocked. If only one label occurs, the
+    model gives it to everything, and without rows it blocks nothing.
     """
     host, path = F.col("host"), F.col("path")
     rows = (
         labelled.select("url", F.col("blocked").cast("boolean"))
-        .dropna()
+        .where(F.isnotnull("blocked") & (F.length("url") <= max_chars))
         .groupBy(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
         .agg(F.max("blocked").alias("blocked"))
         .orderBy(F.xxhash64(host, path), host, path)

@@ -79,7 +79,7 @@ def read_records(file: BinaryIO, size: int) -> Iterator[Record]:
         file.seek(position)
         head = file.read(_MEMBER_HEAD)
         file.seek(position)
-        if len(head) < _MEMBER_HEAD or (head[:4], head[12:16]) != (_SIZED_MEMBER[:4], b"sl\x08\x00"):
+        if not (head.startswith(_SIZED_MEMBER[:4]) and head[12:-8] == _SIZED_MEMBER[12:]):
             yield from _in_sequence(gzip.GzipFile(fileobj=file) if head[0] == 0x1F else file)
             return
         position += struct.unpack_from("<I", head, len(_SIZED_MEMBER))[0]

@@ -244,7 +244,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         if row["http_status"] is not None:
             row["content_type"] = "application/http; msgtype=response"
             kind = " ".join((row["http_content_type"] or "").split())
-            lines = [f"HTTP/1.1 {row['http_status']} ", *([f"Content-Type: {kind}"] if kind else [])]
-            block = "\r\n".join([*lines, "", ""]).encode() + block
+            described = f"Content-Type: {kind}\r\n" if kind else ""
+            block = f"HTTP/1.1 {row['http_status']} \r\n{described}\r\n".encode() + block
         fields = [(field, row[column]) for column, field in FIELDS.items()]
         return record_bytes(fields + (row["headers"] or []), block, self._level)

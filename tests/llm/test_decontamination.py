@@ -111,7 +111,8 @@ def test_an_empty_table_has_no_leaks(spark):
 
 
 def test_plain_items_end_in_their_answer(spark):
-    passages = small_frame(spark, enumerate(["a b\nc d e f", "", None]), "item_id long, text string")
+    texts = ["a b\nc d e f", "", None]
+    passages = small_frame(spark, enumerate(texts), "item_id long, text string")
     assert sorted(map(tuple, completion_items(passages).collect())) == [
         (0, "a b c d", "e f"),
         (1, "", ""),
@@ -124,4 +125,5 @@ def test_the_query_flags_just_the_given_documents_that_quote_an_item(spark):
         (doc_id, sum(item in text.lower() for item in items))
         for doc_id, text in tuples(given_table("documents"), "doc_id", "text")
     ]
-    assert tuples(queries.benchmark_leaks(spark, given()).toArrow(), "doc_id", "n_items") == expected
+    found = queries.benchmark_leaks(spark, given()).toArrow()
+    assert tuples(found, "doc_id", "n_items") == expected

@@ -7,7 +7,15 @@ import pytest
 
 from spokeline.llm import queries
 from spokeline.llm.arrays import mix
-from spokeline.llm.claims import ALONE, FIRST, LATER, Claims, file_claims, read_answers, settle_claims
+from spokeline.llm.claims import (
+    ALONE,
+    FIRST,
+    LATER,
+    Claims,
+    file_claims,
+    read_answers,
+    settle_claims,
+)
 from spokeline.llm.recompression import best_within_windows, recompress
 from spokeline.llm.substrings import remove_repeated_passages
 from tests.llm.support import (
@@ -33,7 +41,8 @@ def by_every_window(rows, width):
     for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda r: -r[0]):
         first.update(dict.fromkeys(windows(text), doc_id))
     for doc_id, text in rows:
-        starts = [i for i, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        own = [] if doc_id is None else windows(text)
+        starts = [i for i, window in enumerate(own) if first[window] < doc_id]
         gone = {place for start in starts for place in range(start, start + width)}
         kept = [word for place, word in enumerate(words_of(text)) if place not in gone]
         yield doc_id, len(kept) + len(gone), len(gone), kept
@@ -93,7 +102,8 @@ def test_removal_equals_looking_up_every_window(spark, width):
     rows = [*zip(random.Random(2).sample(range(-900, -9), len(texts)), texts), *ODD_ROWS]
     rows += [(None, texts[1]), (99, ODD_ROWS[-1][1]), (100, "moved " + ODD_ROWS[10][1])]
     cut = remove_repeated_passages(documents(spark, rows), width, block_bytes=40_000).toArrow()
-    found = [(*row, words_of(t)) for *row, t in tuples(cut, "doc_id", "n_words", "n_removed", "text")]
+    results = tuples(cut, "doc_id", "n_words", "n_removed", "text")
+    found = [(*counts, words_of(text)) for *counts, text in results]
     assert in_order(found) == in_order(by_every_window(rows, width))
     assert_others_pass_through(cut, "n_words")
 

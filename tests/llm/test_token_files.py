@@ -62,10 +62,11 @@ def test_any_block_can_be_decoded_on_its_own():
     assert (tenth == ids[130 + 9 * 64 :][:64]).all()
 
 
-@pytest.mark.parametrize("path", [BYTE_PAIRS, tokenizer_file("word_bpe_49k.json")])
-def test_cutting_texts_into_words_changes_no_id(path):
-    draw = random.Random(3)
-    parts = [*" \n\t\r.,'!?<|>1\u00a0\u2003\u0085\x1c", "  ", "'s", "'ll", "word", " Été", " да", "東"]
+@pytest.mark.parametrize("name", [queries.BYTE_MODEL, "word_bpe_49k.json"])
+def test_cutting_texts_into_words_changes_no_id(name):
+    draw, path = random.Random(3), tokenizer_file(name)
+    parts = [*" \n\t\r.,'!?<|>1\u00a0\u2003\u0085\x1c", "  ", "'s", "'ll"]
+    parts += ["word", " Été", " да", "東"]
     texts = ODD_TEXTS + ["".join(draw.choices(parts, k=25)) for _ in range(3000)]
     ids, bounds = TokenEncoder(path).encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == library_ids(texts, path)

@@ -31,7 +31,7 @@ def invented_urls(seed, count):
 def test_the_longest_fitting_rule_decides_and_the_model_does_the_rest(spark):
     long = "/" + "p" * 50_000
     cases = [
-        ("HTTP://WWW.Example.ORG/en/12?q=/#x", "www.example.org", "/en/12", "example.org/en/1", BLOCK),
+        ("HTTP://M.Example.ORG/en/12?q=/#x", "m.example.org", "/en/12", "example.org/en/1", BLOCK),
         ("http://example.org/en/2", "example.org", "/en/2", "org/", ALLOW),
         ("http://example.org/EN/1", "example.org", "/EN/1", "org/", ALLOW),
         ("http://notexample.org/en/1", "notexample.org", "/en/1", "org/", ALLOW),

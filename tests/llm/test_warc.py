@@ -54,7 +54,8 @@ def test_odd_pages_come_back_and_large_repeats_are_revisits(spark, any_size, tmp
         payload, revisits = (html or "").encode(), page_id in (None, *range(20, 60))
         measures = page_id, len(payload), hashlib.sha1(payload).hexdigest()
         kind = ("revisit", 60) if revisits else ("response", None)
-        return *measures, *kind, url and url.replace("\r\n", "%0D%0A"), None if revisits else html or ""
+        stored = None if revisits else html or ""
+        return *measures, *kind, url and url.replace("\r\n", "%0D%0A"), stored
 
     found = read_archived_pages(spark, str(tmp_path)).toArrow()
     assert tuples(found, *found.column_names) == in_order(expected(*row) for row in rows)
@@ -62,7 +63,8 @@ def test_odd_pages_come_back_and_large_repeats_are_revisits(spark, any_size, tmp
     originals = {r.record_id for r in records if r.headers.get("page-id") == "60"}
     assert {r.refers_to for r in records} - {None} == originals
     assert {r.payload for r in records} == {None}
-    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1\r\n") for f in tmp_path.iterdir())
+    for file in tmp_path.iterdir():
+        assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n")
 
 
 def test_no_pages_make_an_empty_folder(spark, tmp_path):
