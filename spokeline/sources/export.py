@@ -37,6 +37,7 @@ def export_layer(features: DataFrame, folder: str, srid: int) -> DataFrame:
     with job_settings(spark):
         layer.write.parquet(draft.toString())
     files.createNewFile(path(draft, _MARKER))
-    if (files.exists(target) and not files.rename(target, aside)) or not files.rename(draft, target):
+    is_free = not files.exists(target) or files.rename(target, aside)
+    if not (is_free and files.rename(draft, target)):
         raise OSError(f"could not put the new layer in place at {folder}")
     return spark.read.schema(layer.schema).parquet(folder)

@@ -27,7 +27,8 @@ def over_steps(data_dir, sql, *steps):
 @query_is("compact_raw_status")
 def test_compacted_days_keep_every_row_in_one_file(result, data_dir):
     days = """
-        SELECT (extracted_at AT TIME ZONE 'Europe/Paris')::DATE AS day_date, count(*) AS status_rows,
+        SELECT (extracted_at AT TIME ZONE 'Europe/Paris')::DATE AS day_date,
+            count(*) AS status_rows,
             count(DISTINCT station_id) AS stations, count(DISTINCT extracted_at) AS polls,
             min(id) AS min_id, max(id) AS max_id, sum(num_bikes_available)::BIGINT AS bikes_sum,
             sum(num_docks_available)::BIGINT AS docks_sum, 1::BIGINT AS files_after
@@ -73,7 +74,8 @@ def test_the_backfill_log_is_the_difference_between_two_full_builds(result, data
 def test_the_live_tables_sum_up_to_the_batch_results(result, data_dir):
     summary = """
         WITH turns AS (
-            SELECT station_id, extracted_at, is_bike_critical::INT - lag(is_bike_critical::INT, 1, 0)
+            SELECT station_id, extracted_at,
+                is_bike_critical::INT - lag(is_bike_critical::INT, 1, 0)
                 OVER (PARTITION BY station_id ORDER BY extracted_at) AS turn
             FROM feeds_to_availability WHERE num_bikes_available + capacity IS NOT NULL
         ), hours AS (
@@ -130,7 +132,8 @@ def districts(data_dir):
             except sqlite3.DatabaseError:
                 continue
         for name, department, blob in rows:
-            rings = [np.array(r).T for polygon in (polygons_in(blob) if blob else []) for r in polygon]
+            polygons = polygons_in(blob) if blob else []
+            rings = [np.array(ring).T for polygon in polygons for ring in polygon]
             yield name, department, [degrees(*ring) if srid == 2154 else ring for ring in rings]
 
 

@@ -43,8 +43,8 @@ def series(station_id, *steps):
 def commune(insee, south, north, name="A", numdep=75):
     """A commune between two parallels, given in metres as for `north_of`."""
     outline = rectangle(2.3, north_of(south)["lat"], 2.4, north_of(north)["lat"])
-    sizes = {"st_areasha": 1.0, "st_lengths": 1.0}
-    return {"insee": insee, "objectid": 1, "nomcom": name, "numdep": numdep, **sizes, "geometry": [[outline]]}
+    filled = {"objectid": 1, "st_areasha": 1.0, "st_lengths": 1.0}
+    return {"insee": insee, "nomcom": name, "numdep": numdep, "geometry": [[outline]], **filled}
 
 
 def homes(*spots):
@@ -95,7 +95,7 @@ def test_capacity_is_balanced_only_in_the_latest_polls_of_both_feeds(run):
 
 
 def test_orphans_are_listed_once_and_stored_with_the_undescribed_first(spark, run, warehouse):
-    status = [*series(9, (5, 1), (5, 1)), *series(8, (5, 1)), *series(2, (0, 1)), *series(1, (5, 1))]
+    status = series(9, (5, 1), (5, 1)) + series(8, (5, 1)) + series(2, (0, 1)) + series(1, (5, 1))
     history = [version(1, 1), version(2, 2), version(3, 8, start=-2000)]
     found = run("check_orphan_stations", station_status=status, stations_scd=history)
     assert rows_of(found.drop("error_message", "checked_at")) == [
@@ -207,7 +207,8 @@ def test_correlation_needs_both_flags_to_vary(run):
 
 def test_an_episode_ends_at_a_long_silence_or_an_unknown_count(run):
     status = series(1, (0, 1), (15, 0), (31, 1), (35, None), (40, 1), (45, 2), (50, 19))
-    assert rows_of(run("shortage_episodes", station_status=status, stations_scd=[version(1, 1)])) == [
+    found = run("shortage_episodes", station_status=status, stations_scd=[version(1, 1)])
+    assert rows_of(found) == [
         (1, "bike", at(0), at(15), 2, 0, 900),
         (1, "bike", at(31), at(31), 1, 1, 0),
         (1, "bike", at(40), at(40), 1, 1, 0),
@@ -304,7 +305,8 @@ def test_neighbours_must_share_an_instant(run):
 
 def test_pressure_is_ranked_after_rounding_half_up(run):
     capacities = {1: 4, 2: 3, 3: 0, 4: 1}
-    history = [version(n, n, capacity=c) for n, c in capacities.items()] + [version(5, 5, metres=600)]
+    history = [version(n, n, capacity=c) for n, c in capacities.items()]
+    history.append(version(5, 5, metres=600))
     found = run("undersupplied_stations", stations_scd=history, population_points=homes((0, 10.0)))
     ranks = rows_of(found, "pressure_rank", "station_id", "local_population_per_bike")
     assert ranks == [(1, 4, 10), (2, 1, 3), (3, 2, 3)]
@@ -324,7 +326,8 @@ def test_coverage_weighs_distances_by_inhabitants(run):
 
 
 def test_residents_are_stranded_unless_a_station_is_stocked_half_the_time(run):
-    status = [*series(1, (0, 1), (5, 0), (60, 0)), *series(2, (0, None), (60, 3)), *series(3, (9000, 3))]
+    status = series(1, (0, 1), (5, 0), (60, 0)) + series(2, (0, None), (60, 3))
+    status += series(3, (9000, 3))
     found = run(
         "residents_without_bikes",
         station_status=status,
