@@ -1,6 +1,7 @@
 """b-bit MinHash sketches of word shingles, and the similarity that two of them suggest."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -61,7 +62,21 @@ class MinHash:
     def are_copies(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two of the `exact_sets` of one batch are similar enough."""
         common = len(np.intersect1d(first, second, assume_unique=True))
-        return 100 * common >= self.min_percent * (len(first) + len(second) - common)
+        return self._reach_threshold(common, len(first) + len(second))
+
+    def copies_among(
+        self, sets: list[np.ndarray], others: list[np.ndarray]
+    ) -> Iterator[np.ndarray]:
+        """For each of some `exact_sets`, which `others` of the same batch are similar enough."""
+        sizes, laid_out = np.array(list(map(len, others))), np.concatenate(others).astype(np.intp)
+        bounds, is_own = bounds_of(sizes), np.zeros(max(s[-1] for s in sets + others) + 1, bool)
+        for own in sets:
+            is_own[own] = True
+            yield self._reach_threshold(sums(is_own.take(laid_out), bounds), len(own) + sizes)
+            is_own[own] = False
+
+    def _reach_threshold(self, common: np.ndarray | int, total: np.ndarray | int) -> np.ndarray:
+        return 100 * common >= self.min_percent * (total - common)
 
     def sketch_columns(self, text: Column | str) -> dict[str, Column]:
         """`n_shingles`, the packed `signature`, and a key for each of the `bands`."""

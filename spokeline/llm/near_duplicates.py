@@ -4,12 +4,16 @@ Equal texts become one node first. Nodes that share a band are candidates, and a
 sweeps so that a group of n copies costs about n comparisons rather than n squared:
 
 1. Each node is tried against the likeliest of the hubs of its buckets.
-2. Where a bucket still holds several groups, all their members' signatures meet, in tiles of
-   bounded size. No candidate is therefore lost, however large the bucket.
+2. Buckets that still hold several groups are pooled by hub, since a large family of texts meets in
+   many bands, and cut into tiles of bounded size. A text goes to a tile only if its signature has a
+   plausible partner there, and a tile returns just enough links to join its groups. So no candidate
+   is lost and no list of pairs is made, however large the bucket.
 """
 
 import math
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +23,10 @@ from spokeline.operators.graph import LINKS_PER_CHUNK, connected_components
 from spokeline.operators.joins import lookup_join
 from spokeline.runtime import materialize, spread
 
-TILE_NODES = 512
-TILE_SHINGLES = 1_000_000
+TILE_SHINGLES = 500_000
 
+_NODE_SHINGLES = 100
+_TILES_PER_COPY = 1024
 _NO_ID = -(2**63)
 
 
@@ -56,8 +61,10 @@ def _grouped_rows(docs: DataFrame, minhash: MinHash) -> DataFrame:
     nodes = _stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     suspects = _suspects(nodes)
-    to_hubs = _confirm(_hub_pairs(suspects, minhash), suspects, corpus, minhash)
-    across = _confirm(_remaining_pairs(suspects, to_hubs, minhash), suspects, corpus, minhash)
+    hubs = _members(suspects, "node", "reach").groupBy("band")
+    hubs = _stored(hubs.agg(F.max_by("node", F.struct("reach", "node")).alias("hub")))
+    to_hubs = _hub_links(suspects, hubs, corpus, minhash)
+    across = _remaining_links(_with_group(suspects, to_hubs), hubs, corpus, minhash)
 
     grouped = _with_group(nodes.drop("signature", "bands"), to_hubs.union(across))
     lowest = grouped.groupBy("group").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n"))
@@ -71,7 +78,10 @@ def _grouped_rows(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _suspects(nodes: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with only those `bands` and their total size as `reach`."""
+    """The nodes that share a bucket, with only those `bands` and their total size as `reach`.
+
+    The member of widest reach is the most typical of a bucket, and serves as its hub.
+    """
     members = _members(nodes.where(F.col("n_shingles") > 0), "node")
     sizes = _stored(members.groupBy("band").count().where(F.col("count") > 1))
     shared = lookup_join(members, sizes, ["band"], how="inner").groupBy("node")
@@ -83,100 +93,131 @@ def _members(nodes: DataFrame, *columns: Column | str) -> DataFrame:
     return nodes.select(F.explode("bands").alias("band"), *columns)
 
 
-def _hub_pairs(suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """At most one pair per node. A bucket's hub is its member of widest reach: the most typical."""
-    hubs = _members(suspects, "node", "reach").groupBy("band")
-    hubs = _stored(hubs.agg(F.max_by("node", F.struct("reach", "node")).alias("hub")))
-    met = lookup_join(_members(suspects, "node"), hubs, ["band"]).where("node != hub")
-    pairs = met.select("node", "hub").distinct().join(suspects.select("node", _side("a")), "node")
-    pairs = lookup_join(pairs, suspects.select(F.col("node").alias("hub"), _side("b")), ["hub"])
-    likeliest = F.max(F.struct("estimate", "b", "shingles")).alias("likeliest")
-    return _plausible(pairs, minhash).groupBy("a").agg(likeliest).select("a", "likeliest.*")
-
-
-def _remaining_pairs(suspects: DataFrame, links: DataFrame, minhash: MinHash) -> DataFrame:
-    """The plausible pairs that share a bucket and that `links` do not connect yet.
-
-    Only the members outside a bucket's main group need partners. They form the rows of the
-    bucket's tiles, and all its members form the columns.
+def _hub_links(nodes: DataFrame, hubs: DataFrame, corpus: DataFrame, minhash: MinHash) -> DataFrame:
+    """At most one link per node. Pairs are dealt evenly over tiles, so no hub burdens one task."""
+    met = lookup_join(_members(nodes, "node"), hubs, ["band"]).where("node != hub")
+    pairs = met.select("node", "hub").distinct().join(nodes.select("node", _side("a")), "node")
+    pairs = lookup_join(pairs, nodes.select(F.col("node").alias("hub"), _side("b")), ["hub"])
+    shingles = (F.col("a.n_shingles") + F.col("b.n_shingles") + _NODE_SHINGLES).alias("shingles")
+    likeliest = F.max(F.struct(_estimate(minhash), "hub", shingles)).alias("best")
+    pairs = pairs.where(_is_plausible(minhash)).groupBy("node").agg(likeliest)
+    pairs = _stored(pairs.select("node", "best.hub", "best.shingles"))
+
+    def confirm(tile: pa.Table, set_of: dict) -> list[tuple[int, int]]:
+        ends = zip(tile["node"].to_pylist(), tile["hub"].to_pylist(), strict=True)
+        return [(a, b) for a, b in ends if minhash.are_copies(set_of[a], set_of[b])]
+
+    count = math.ceil((pairs.agg(F.sum("shingles")).first()[0] or 1) / TILE_SHINGLES)
+    number = F.pmod(F.xxhash64("node"), F.lit(count))
+    tiles = pairs.withColumns({"tile": number, "serial": number, "needs": F.array("node", "hub")})
+    return _confirm_on_full_sets(tiles, nodes, corpus, minhash, confirm)
+
+
+def _remaining_links(
+    nodes: DataFrame, hubs: DataFrame, corpus: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """Links between all groups that have a pair of copies in some bucket."""
+    rows, columns = _tiles_of_mixed_buckets(nodes, hubs)
+    is_partner = (F.col("a.group") != F.col("b.group")) & _is_plausible(minhash)
+
+    def with_partner(own: DataFrame, others: DataFrame, side: str) -> DataFrame:
+        others = others.withColumnRenamed("tile", "their_tile").hint("merge")
+        found = own.join(others, (F.col("tile") == F.col("their_tile")) & is_partner, "semi")
+        is_row = F.lit(own is rows).alias("is_row")
+        return found.select("tile", "serial", f"{side}.node", f"{side}.group", is_row)
+
+    def confirm(tile: pa.Table, set_of: dict) -> list[tuple[int, int]]:
+        is_row, groups = tile["is_row"].to_numpy(), tile["group"].to_numpy().copy()
+        sides = ([set_of[node] for node in tile["node"].to_numpy()[s]] for s in (is_row, ~is_row))
+        links = []
+        for row, alike in zip(np.flatnonzero(is_row), minhash.copies_among(*sides), strict=True):
+            joined = np.setdiff1d(groups[~is_row][alike], groups[row])
+            links += [(groups[row], other) for other in joined]
+            groups[np.isin(groups, joined)] = groups[row]
+        return links
+
+    tiles = _stored(with_partner(rows, columns, "a").union(with_partner(columns, rows, "b")))
+    tiles = tiles.withColumn("needs", F.array("node"))
+    return _confirm_on_full_sets(tiles, nodes, corpus, minhash, confirm)
+
+
+def _tiles_of_mixed_buckets(nodes: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows, as side `a`, and the columns, as side `b`, of the tiles of every hub's pool.
+
+    Only the members outside a pool's main group need partners. They are the rows, and all members
+    are the columns.
     """
-    grouped = _with_group(suspects, links)
-    census = _members(grouped, "group").groupBy("band", "group").count().groupBy("band")
-    mixed = census.agg(
-        F.max_by("group", F.struct("count", "group")).alias("main"),
-        F.ceil((F.sum("count") - F.max("count")) / TILE_NODES).alias("height"),
-        F.ceil(F.sum("count") / TILE_NODES).alias("width"),
+    is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
+    mixed = _members(nodes, "group").groupBy("band").agg(is_mixed).where("is_mixed")
+    members = _members(nodes, "node", "group", "n_shingles", "signature")
+    pooled = lookup_join(members, _stored(hubs.join(mixed, "band", "semi")), ["band"], how="inner")
+    pooled = _stored(pooled.drop("band").distinct())
+
+    weight = F.sum(F.col("n_shingles") + _NODE_SHINGLES).alias("weight")
+    census = pooled.groupBy("hub", "group").agg(weight).groupBy("hub")
+    grids = census.agg(
+        F.max_by("group", F.struct("weight", "group")).alias("main"),
+        F.ceil(2 * (F.sum("weight") - F.max("weight")) / TILE_SHINGLES).alias("height"),
+        F.ceil(2 * F.sum("weight") / TILE_SHINGLES).alias("width"),
     )
-    members = lookup_join(
-        _members(grouped, "group", "node", "n_shingles", "signature"),
-        _stored(mixed.where(F.col("height") > 0)),
-        ["band"],
-        how="inner",
-    ).withColumn("in_main", F.col("group") == F.col("main"))
-
-    def tiled(nodes: DataFrame, side: str, dealt: str, copied: str, *more: str) -> DataFrame:
-        return nodes.select(
-            "band",
+    pooled = lookup_join(pooled, _stored(grids), ["hub"], how="inner")
+
+    def tiled(some: DataFrame, side: str, dealt: str, copied: str) -> DataFrame:
+        placed = some.select(
+            "hub",
             F.pmod(F.xxhash64("node"), F.col(dealt)).alias(dealt),
             F.explode(F.sequence(F.lit(0), F.col(copied) - 1)).alias(copied),
-            _side(side, "group", *more),
+            _side(side, "group"),
         )
+        tile = F.xxhash64("hub", "height", "width").alias("tile")
+        return placed.select(tile, F.col(copied).alias("serial"), side)
 
-    outsiders = tiled(members.where(~F.col("in_main")), "a", "height", "width")
-    everyone = tiled(members, "b", "width", "height", "in_main")
-    pairs = outsiders.join(everyone.hint("merge"), ["band", "height", "width"])
-    once = pairs.where("a.group != b.group AND (b.in_main OR a.node < b.node)")
-    return _plausible(once, minhash).distinct()
+    outsiders = pooled.where(F.col("group") != F.col("main"))
+    return tiled(outsiders, "a", "height", "width"), tiled(pooled, "b", "width", "height")
 
 
 def _side(name: str, *more: str) -> Column:
     return F.struct("node", "n_shingles", "signature", *more).alias(name)
 
 
-def _plausible(pairs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Of pairs of sides `a` and `b`, the nodes whose sizes and signatures allow a link."""
+def _estimate(minhash: MinHash) -> Column:
+    return minhash.similarity(F.col("a.signature"), F.col("b.signature"))
+
+
+def _is_plausible(minhash: MinHash) -> Column:
+    """Whether the sizes and signatures of sides `a` and `b` allow a link."""
     sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
-    estimate = minhash.similarity(F.col("a.signature"), F.col("b.signature"))
     alike_in_size = 100 * F.least(*sizes) >= minhash.min_percent * F.greatest(*sizes)
-    return pairs.where(alike_in_size & (estimate >= minhash.least_estimate)).select(
-        F.col("a.node").alias("a"),
-        F.col("b.node").alias("b"),
-        sum(sizes).alias("shingles"),
-        estimate.alias("estimate"),
-    )
+    return alike_in_size & (_estimate(minhash) >= minhash.least_estimate)
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, corpus: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full sets are similar enough.
+def _confirm_on_full_sets(
+    tiles: DataFrame, nodes: DataFrame, corpus: DataFrame, minhash: MinHash, confirm: Callable
+) -> DataFrame:
+    """The links that `confirm` finds in each tile, given the sets of all nodes that it `needs`.
 
-    Pairs are dealt evenly over tiles, and a text goes once to each tile that needs it, so the hub
-    of a huge group burdens no single task.
+    A text goes once to each such tile. One that thousands need is first copied for every range of
+    their `serial` numbers, so that several tasks share the sending.
     """
-    pairs = _stored(pairs.select("a", "b", "shingles"))
-    shingles = pairs.agg(F.sum("shingles")).first()[0]
-    if not shingles:
-        return pairs.select("a", "b")
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    tile = F.pmod(F.xxhash64("a", "b"), F.lit(max(math.ceil(shingles / TILE_SHINGLES), cores)))
-    tiled = pairs.select(tile.alias("tile"), "a", "b")
-
-    needs = tiled.select("tile", F.explode(F.array("a", "b")).alias("node")).groupBy("node")
+    if tiles.isEmpty():
+        return tiles.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    copy = F.floor(F.col("serial") / _TILES_PER_COPY).alias("copy")
+    needs = tiles.select("tile", copy, F.explode("needs").alias("node")).groupBy("node", "copy")
     holder = F.coalesce("doc_id", F.lit(_NO_ID)).alias("holder")
     wanted = needs.agg(F.collect_set("tile").alias("tiles"))
-    wanted = _stored(wanted.join(nodes.select("node", holder, "digest"), "node"))
+    wanted = _stored(lookup_join(wanted, nodes.select("node", holder, "digest"), ["node"]))
     found = lookup_join(
         corpus.select(holder, "digest", "text"), wanted, ["holder", "digest"], how="inner"
-    )
-    texts = found.dropDuplicates(["node"]).select(F.explode("tiles").alias("tile"), "node", "text")
+    ).dropDuplicates(["node", "copy"])
+    texts = found.select(F.explode("tiles").alias("tile"), "node", "text")
 
-    def confirmed(some_pairs: pa.Table, some_texts: pa.Table) -> pa.Table:
-        sets = minhash.exact_sets(some_texts["text"].combine_chunks())
-        set_of = dict(zip(some_texts["node"].to_pylist(), sets, strict=True))
-        sides = (map(set_of.__getitem__, some_pairs[side].to_pylist()) for side in "ab")
-        return some_pairs.select(["a", "b"]).filter(list(map(minhash.are_copies, *sides)))
+    def links_in(tile: pa.Table, its_texts: pa.Table) -> pa.Table:
+        sets = minhash.exact_sets(its_texts["text"].combine_chunks())
+        links = confirm(tile, dict(zip(its_texts["node"].to_pylist(), sets, strict=True)))
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    together = spread(tiled, "tile").groupBy("tile").cogroup(spread(texts, "tile").groupBy("tile"))
-    return _stored(together.applyInArrow(confirmed, "a long, b long"))
+    together = spread(tiles, "tile").groupBy("tile").cogroup(spread(texts, "tile").groupBy("tile"))
+    return _stored(together.applyInArrow(links_in, "a long, b long"))
 
 
 def _with_group(nodes: DataFrame, links: DataFrame) -> DataFrame:

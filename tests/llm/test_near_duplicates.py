@@ -75,7 +75,7 @@ def test_estimates_are_unbiased_however_few_bits_are_kept(spark, bits):
 
 
 def test_groups_equal_those_of_comparing_every_pair(spark, any_size, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_NODES", 16)
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 8000)
     texts = [
         *edited_copies(4, 120, edits=[1, 2, 3, 5, 7]),
         *edited_copies(5, 40, edits=[3]),
