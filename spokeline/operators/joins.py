@@ -40,18 +40,19 @@ def lookup_join(
     how: str = "left",
     *,
     table_bytes: int | None = None,
+    min_budget: int = -1,
     skew_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has few rows per key, by a left, inner, semi or anti join.
 
     The table is measured, unless the caller knows `table_bytes`, and broadcast only if it fits the
-    session's budget. Otherwise both sides are shuffled, with the rows of each hot key dealt over
-    several tasks. `skew_of` is a frame with the same keys as `rows` that is cheaper to count them
-    on. Apart from the keys, the two sides must not share column names.
+    session's budget or `min_budget`. Otherwise both sides are shuffled, with the rows of each hot
+    key dealt over several tasks. `skew_of` is a frame with the same keys as `rows` that is cheaper
+    to count them on. Apart from the keys, the two sides must not share column names.
     """
     if table_bytes is None:
         table_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
-    if table_bytes <= limit(rows.sparkSession, BROADCAST_BYTES):
+    if table_bytes <= max(limit(rows.sparkSession, BROADCAST_BYTES), min_budget):
         return _equi_join(rows, F.broadcast(table), keys, condition, how)
     counted = rows if skew_of is None else skew_of
     hot = None if counted.isStreaming else _hot_keys(counted, keys)

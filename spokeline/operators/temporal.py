@@ -8,6 +8,7 @@ part of the join key.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ VERSIONS_PER_SLICE = 64
 _LAST_SCALE = 62
 _SCALE_STEP = 4
 _OPEN_END = 2**_LAST_SCALE
+# An index of slices this small is broadcast whatever the budget, as it saves two shuffles of facts.
+_TINY_INDEX_BYTES = 1 << 20
 _SLICE_BOUNDS = {"_from": "_since", "_to": "_until"}
 
 
@@ -93,24 +96,20 @@ class Slicing:
         cells = copy_to_time_cells(self.slices)
         scales = cells.groupBy(self.key).agg(F.collect_set("_scale").alias("_scales"))
         tried = F.explode_outer(F.when(F.abs(time) < _OPEN_END, F.col("_scales")))
-        probes = (
-            lookup_join(rows, scales, [self.key], table_bytes=self.size)
-            .select(*rows.columns, tried.alias("_scale"))
-            .withColumn("_time_cell", time_cell(time))
-        )
-        found = lookup_join(
-            probes,
+        look_up = partial(lookup_join, table_bytes=self.size, min_budget=_TINY_INDEX_BYTES)
+        probes = look_up(rows, scales, [self.key]).select(*rows.columns, tried.alias("_scale"))
+        found = look_up(
+            probes.withColumn("_time_cell", time_cell(time)),
             cells.drop("_scale").withColumnsRenamed(_SLICE_BOUNDS),
             [self.key, "_time_cell"],
             (F.col("_since") <= time) & (time < F.col("_until")),
-            table_bytes=self.size,
         )
         once = found.where(F.isnull("_scale") | F.isnotnull("_slice"))
         return once.select(*rows.columns, F.coalesce("_slice", F.lit(0)).alias(name))
 
     def spanned(self, periods: DataFrame) -> DataFrame:
         """Add the `_first` and the `_last` slice that each period touches."""
-        begun = materialize(self.locate(periods, F.col("_from"), "_first"))
+        begun = self.locate(periods, F.col("_from"), "_first")
         return materialize(self.locate(begun, F.col("_to") - 1, "_last"))
 
     def clip(self, pieces: DataFrame) -> DataFrame:
@@ -212,8 +211,9 @@ def _measure(periods: DataFrame, key: str) -> tuple[Slicing | None, int]:
     size, most = per_key.agg(F.sum("_bytes"), F.max("_versions")).first()
     if (most or 0) <= VERSIONS_PER_SLICE:
         return None, size or 0
-    busy = materialize(per_key.where(F.col("_versions") > VERSIONS_PER_SLICE).select(key))
-    return Slicing.of(lookup_join(periods, busy, [key], how="semi"), key), size
+    busy = per_key.where(F.col("_versions") > VERSIONS_PER_SLICE).select(key)
+    crowded = lookup_join(periods, busy, [key], how="semi", min_budget=_TINY_INDEX_BYTES)
+    return Slicing.of(crowded, key), size
 
 
 def _bytes_of(periods: DataFrame) -> int:
