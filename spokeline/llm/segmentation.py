@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spokeline.llm.arrays import bounds_of, ranges, sums
 from spokeline.llm.tasks import Shared, UnitCache, computed_columns
 from spokeline.llm.text import Texts, binary_array
-from spokeline.llm.vocabulary import TOKENIZER_SLICE_BYTES, Vocabulary
+from spokeline.llm.vocabulary import Vocabulary
 
 _ENCODED = """
     piece_ids array<int>, score double,
@@ -56,7 +56,7 @@ def encode_pieces(
         return found
 
     schema = _ENCODED + (", round_trip boolean" if verify else "")
-    return docs.withColumns(computed_columns("text", schema, encode, TOKENIZER_SLICE_BYTES))
+    return docs.withColumns(computed_columns("text", schema, encode))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -175,9 +175,11 @@ class Lattice:
 class _Codec:
     # A unit is remembered as 32-bit cells: two for its score, two for its lead, then its ids.
     _HEAD = 4
+    _CACHED_UNITS = 300_000
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary, self._lattice, self._cache = vocabulary, Lattice(vocabulary), UnitCache()
+        self._vocabulary, self._lattice = vocabulary, Lattice(vocabulary)
+        self._cache = UnitCache(self._CACHED_UNITS)
         spelt = {i: piece.encode() for piece, i in vocabulary.ids.items()}
         spelt |= {i: bytes([byte]) for byte, i in enumerate(vocabulary.byte_ids)}
         self._spellings = pa.array([spelt.get(i, b"") for i in range(vocabulary.size + 1)])

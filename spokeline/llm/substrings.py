@@ -34,6 +34,7 @@ from spokeline.llm.claims import (
     settle_claims,
 )
 from spokeline.llm.recompression import best_within_windows, recompress
+from spokeline.llm.tasks import release_freed_memory
 from spokeline.llm.text import Spans, Texts, binary_array
 from spokeline.runtime import parallelism
 
@@ -91,6 +92,7 @@ class _Block:
     """Some documents in an order that every pass agrees on. Windows go by their first word."""
 
     def __init__(self, rows: pa.Table, window: int, buckets: int):
+        release_freed_memory()
         self._rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self._number, self._window, self._buckets = rows["block"][0].as_py(), window, buckets
 

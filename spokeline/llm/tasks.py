@@ -1,6 +1,8 @@
 """What the operators need to run NumPy code in Spark tasks with bounded memory."""
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -34,6 +36,7 @@ def computed_columns(
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            release_freed_memory()
             for part in slices(batch, slice_size):
                 found = compute(part)
                 columns = [_as_arrow(found[field.name], field.type) for field in fields]
@@ -43,6 +46,13 @@ def computed_columns(
     return {name: row[name] for name in struct.names}
 
 
+def release_freed_memory() -> None:
+    """Hand back what the allocators hoard. A reused worker's earlier peaks would add up."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
