@@ -51,6 +51,13 @@ def _coordinates(points: pa.StructArray) -> pa.Array:
     return _row_bytes(np.column_stack(axes).astype("<f8"))
 
 
+def _members(lists: pa.ListArray) -> pa.Array:
+    """The members of all lists, in order."""
+    members = lists.flatten()
+    # Spark sends an empty array of lists without offsets, and Arrow crashes on reading them.
+    return members if len(members) else pa.array([], members.type)
+
+
 def _counted(lists: pa.ListArray, members: pa.Array) -> pa.Array:
     """Each list as its length and its encoded members; null for a null list."""
     sizes = lists.value_lengths().fill_null(0).to_numpy()
@@ -68,9 +75,9 @@ def _encode_points(points: pa.Array) -> pa.Array:
 
 
 def _encode_shapes(shapes: pa.Array) -> pa.Array:
-    polygons = shapes.flatten()
-    rings = polygons.flatten()
-    encoded_rings = _counted(rings, _coordinates(rings.flatten()))
+    polygons = _members(shapes)
+    rings = _members(polygons)
+    encoded_rings = _counted(rings, _coordinates(_members(rings)))
     encoded_polygons = _tagged(POLYGON, _counted(polygons, encoded_rings))
     return _tagged(MULTIPOLYGON, _counted(shapes, encoded_polygons))
 

@@ -172,6 +172,11 @@ def test_shapes_survive_well_known_binary(evaluate):
     assert [data and wkb.decode_wkb(data)[1] for data in encoded] == shapes
 
 
+@pytest.mark.parametrize(("shape", "expected"), [([], struct.pack("<BII", 1, 6, 0)), (None, None)])
+def test_a_batch_without_any_vertex_is_encoded(evaluate, shape, expected):
+    assert evaluate(wkb.shape_wkb("s"), f"s {SHAPE}", [shape]) == [expected]
+
+
 def test_big_endian_lines_lose_their_heights():
     line = struct.pack(">BII6d", 0, 1002, 2, 1, 2, 99, 3, 4, 99)
     assert wkb.decode_wkb(line) == ("LineString", [[[(1, 2), (3, 4)]]], len(line))
