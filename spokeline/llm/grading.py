@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.arrays import distinct, mix
+from spokeline.llm.arrays import distinct
 from spokeline.llm.statistics import repeated_words
 from spokeline.llm.tasks import Shared, computed_columns
 from spokeline.llm.text import Spans, Texts, slices, terms
@@ -27,6 +27,8 @@ from spokeline.llm.training import (
 
 _FEATURE_BITS = 22
 _FEATURES = 1 << _FEATURE_BITS
+# The first columns are those of word shapes: two bytes and a flag. Terms are hashed into the rest.
+_SHAPES = 1 << 17
 _STEM_BYTES = 5
 _PHRASE_WORDS = 4
 # A few shares stand against hundreds of word features, so they are scaled up to be penalised less.
@@ -66,13 +68,18 @@ def fit_grade_model(
     max_rows: int = MAX_TRAINING_ROWS,
     max_text_bytes: int = MAX_TRAINING_TEXT_BYTES,
     min_z_score: float = 4.0,
+    min_term_weight: float = 1.0,
     penalty: float = 0.3,
 ) -> GradeModel:
     """Fit the integer `grade` that `ratings` gives some documents.
 
     The fit sees at most `max_rows` texts of at most `max_text_bytes`, as `labelled_sample` picks
-    them. A feature gets a weight only if its correlation with reaching some grade is `min_z_score`
+    them. A term gets a weight only if its correlation with reaching some grade is `min_z_score`
     standard errors or more; otherwise thousands of rare words would drown the few that matter.
+
+    Terms that then weigh less than `min_term_weight`, in log odds, are dropped and the rest is
+    fitted again. A long text has nearly every common word, so their many slight weights would add
+    up and decide its grade by its length.
     """
     texts, given = labelled_sample(docs, ratings, "grade", max_rows, max_text_bytes)
     grades, levels = np.unique(given, return_inverse=True)
@@ -81,12 +88,16 @@ def fit_grade_model(
     telling = _telling_features(texts, levels, min_z_score)
     cells, seen = [], 0
     for part in map(text_features, slices(texts)):
-        kept = telling[part.columns]
+        kept = (part.columns < _SHAPES) | telling[part.columns]
         cells.append((part.rows[kept] + seen, part.columns[kept], part.values[kept]))
         seen += part.count
     features = SparseRows(seen, *map(np.concatenate, zip(*cells, strict=True)))
-    weights, thresholds = fit_cumulative_link(features, levels, _FEATURES, penalty)
-    return GradeModel(weights.astype(np.float32), thresholds, grades)
+    while True:
+        weights, thresholds = fit_cumulative_link(features, levels, _FEATURES, penalty)
+        stays = (features.columns < _SHAPES) | (abs(weights[features.columns]) >= min_term_weight)
+        if stays.all():
+            return GradeModel(weights.astype(np.float32), thresholds, grades)
+        features = features.only(stays)
 
 
 def with_grades(
@@ -125,9 +136,8 @@ def text_features(texts: pa.Array) -> SparseRows:
     found, words = terms(texts), Texts(texts).words()
     long = np.flatnonzero(found.stops - found.starts > _STEM_BYTES)
     stems = found.texts.hashes(found.starts[long], found.starts[long] + _STEM_BYTES, seed=1)
-    present, _ = _cells(
-        np.concatenate([found.owners, found.owners[long]]), np.concatenate([found.hashes(), stems])
-    )
+    hashed = _SHAPES + np.concatenate([found.hashes(), stems]) % (_FEATURES - _SHAPES)
+    present, _ = _cells(np.concatenate([found.owners, found.owners[long]]), hashed.view(np.int64))
     shapes, counts = _cells(words.owners, _shapes(words))
     shares = counts / words.counts[shapes >> _FEATURE_BITS]
     cells = np.concatenate([present, shapes])
@@ -135,14 +145,14 @@ def text_features(texts: pa.Array) -> SparseRows:
     return SparseRows(len(texts), cells >> _FEATURE_BITS, cells & (_FEATURES - 1), values)
 
 
-def _cells(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return distinct(rows << _FEATURE_BITS | hashes.view(np.int64) & (_FEATURES - 1))
+def _cells(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return distinct(rows << _FEATURE_BITS | columns)
 
 
 def _shapes(words: Spans) -> np.ndarray:
-    """A hash of how each word begins and ends, and of whether it is in a phrase that recurs."""
+    """The column for how each word begins and ends, and whether it is in a phrase that recurs."""
     first, last = (_SHAPE_OF[words.texts.data[at]] for at in (words.starts, words.stops - 1))
-    return mix(first << 9 | last << 1 | repeated_words(words, words.hashes(), _PHRASE_WORDS))
+    return first << 9 | last << 1 | repeated_words(words, words.hashes(), _PHRASE_WORDS)
 
 
 def _telling_features(texts: pa.Array, levels: np.ndarray, min_z_score: float) -> np.ndarray:

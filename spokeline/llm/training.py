@@ -50,6 +50,10 @@ class SparseRows:
         """Each row's dot product with `weights`."""
         return np.bincount(self.rows, weights[self.columns] * self.values, self.count)
 
+    def only(self, cells: np.ndarray) -> "SparseRows":
+        """The same rows with just the marked cells."""
+        return SparseRows(self.count, self.rows[cells], self.columns[cells], self.values[cells])
+
 
 def fit_cumulative_link(
     features: SparseRows, levels: np.ndarray, width: int, penalty: float

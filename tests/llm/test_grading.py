@@ -80,6 +80,22 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark):
     assert kept[1, 0] >= 0.98 and kept[0].max() <= 0.05 and kept[1, 1] <= 0.05
 
 
+def test_texts_far_longer_than_any_rated_one_are_graded_by_their_share_of_junk(spark):
+    # Made up for the test: junk is prose whose later words are shouted.
+    def text(seed, n_words, is_good):
+        words = sentence(seed, n_words).split()
+        calm = n_words if is_good else n_words // 2
+        return " ".join([*words[:calm], *[f"{word.upper()}!!" for word in words[calm:]]])
+
+    # The good texts are the longer ones, so every common word speaks a little for a text.
+    rated = [(n, n % 2) for n in range(1000)]
+    docs = documents(spark, [(n, text(n, 300 if good else 30, good)) for n, good in rated])
+    model = fit_grade_model(docs, small_frame(spark, rated, RATINGS))
+    unseen = [(1, text(2001, 20_000, True)), (2, text(2002, 20_000, False))]
+    graded = with_grades(documents(spark, unseen), model, min_grade=1)
+    assert dict(graded.select("doc_id", "kept").collect()) == {1: True, 2: False}
+
+
 def test_the_query_grades_every_given_document(spark):
     found = queries.quality_grades(spark, given()).toArrow().to_pandas()
     rated = found.merge(given_table("labels").to_pandas())
