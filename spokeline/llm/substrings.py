@@ -36,7 +36,7 @@ from spokeline.llm.claims import (
 from spokeline.llm.recompression import best_within_windows, recompress
 from spokeline.llm.tasks import release_freed_memory
 from spokeline.llm.text import Spans, Texts, binary_array
-from spokeline.runtime import parallelism
+from spokeline.runtime import materialize, parallelism
 
 BLOCK_BYTES = 3 << 20
 
@@ -63,15 +63,10 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("window must be at least 1")
     spark, results = docs.sparkSession, StructType.fromDDL(_RESULTS)
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
-    n_blocks = max(math.ceil((size or 0) / block_bytes), spark.sparkContext.defaultParallelism)
+    others = F.struct("*").dropFields(*results.names).alias("row")
+    corpus = docs.select(F.col("doc_id").cast("long"), "text", others)
+    dealt, n_blocks = deal_into_blocks(corpus, block_bytes)
     tasks = max(parallelism(spark), math.ceil(n_blocks / _BLOCKS_PER_TASK))
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"),
-        F.col("doc_id").cast("long"),
-        "text",
-        F.struct("*").dropFields(*results.names).alias("row"),
-    )
     # All passes take the same columns, so Spark shuffles the texts once and reads them three times.
     blocks = dealt.repartition(tasks, "block").groupBy("block")
 
@@ -88,6 +83,26 @@ def remove_repeated_passages(
     return cut.select("row.*", *results.names)
 
 
+def deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Give each row a `block` of about `block_bytes` that is the same whenever it is computed.
+
+    A hash of id and text does that, unless one row is repeated often enough to fill a block. Then
+    rows are dealt by their position, and stored, since a retry might number them differently.
+    Also returns the number of blocks.
+    """
+    lot = F.xxhash64("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    sizes = docs.select(lot.alias("lot"), size.alias("size")).groupBy("lot")
+    lots = sizes.agg(F.sum("size").alias("all"), (F.sum("size") - F.max("size")).alias("repeats"))
+    total, repeats = lots.agg(F.sum("all"), F.max("repeats")).first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil((total or 0) / block_bytes), cores)
+    if (repeats or 0) <= block_bytes:
+        return docs.select(F.pmod(lot, F.lit(n_blocks)).alias("block"), "*"), n_blocks
+    by_position = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
+    return materialize(docs.select(by_position.alias("block"), "*")), n_blocks
+
+
 class _Block:
     """Some documents in an order that every pass agrees on. Windows go by their first word."""
 

@@ -17,7 +17,7 @@ from spokeline.llm.claims import (
     settle_claims,
 )
 from spokeline.llm.recompression import best_within_windows, recompress
-from spokeline.llm.substrings import remove_repeated_passages
+from spokeline.llm.substrings import deal_into_blocks, remove_repeated_passages
 from tests.llm.support import (
     ODD_ROWS,
     assert_others_pass_through,
@@ -120,6 +120,19 @@ def test_cuts_are_reported_and_leave_the_rest_as_it_was(spark):
     assert plan_of(cut).count(") ReusedExchange") == 2
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_dealt_over_many_blocks(spark):
+    texts = [" ".join(prose(n, 40)) for n in range(1200)]
+    rows = [*enumerate(texts), *[(5000, f"{texts[0]} and a tail")] * 600]
+    dealt, _ = deal_into_blocks(documents(spark, rows).select("doc_id", "text"), 20_000)
+    assert max(row["count"] for row in dealt.groupBy("block").count().collect()) < 120
+
+    cut = remove_repeated_passages(documents(spark, rows), block_bytes=20_000).toArrow()
+    results = tuples(cut, "doc_id", "n_words", "n_removed", "text")
+    found = [(*counts, words_of(text)) for *counts, text in results]
+    assert in_order(found) == in_order(by_every_window(rows, 13))
+    assert_others_pass_through(cut, "n_words")
+
+
 def test_an_empty_table_has_nothing_to_cut(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
