@@ -5,7 +5,7 @@ Stations on one spot are merged into a site before any two are paired.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.calendar import local_date
@@ -17,9 +17,9 @@ from spokeline.models.history import differs_from_previous, with_previous_versio
 from spokeline.models.staging import snapshots
 from spokeline.operators.graph import connected_components
 from spokeline.operators.joins import latest_extraction, lookup_join, union_all
-from spokeline.operators.ordering import with_running_totals
+from spokeline.operators.ordering import with_group_sums, with_running_totals
 from spokeline.operators.proximity import POSITION, distinct_positions, placed, radius_join
-from spokeline.runtime import materialize
+from spokeline.runtime import HOT_KEY_ROWS, limit, materialize
 
 _PASSES_PER_CHECKPOINT = 16
 _DISTANCE_BAND = 100.0
@@ -138,8 +138,9 @@ def rebalancing_plan(status: DataFrame, current: DataFrame) -> DataFrame:
     # By exact distance, a whole crowd would turn to one donor after another, a pass for each.
     lots = F.xxhash64("from_station_id", "to_station_id")
     order = [F.floor(F.col("distance_m") / _DISTANCE_BAND), lots]
+    split = _has_hot_station(stations, pairs)
     while True:
-        pairs = materialize(_trade(pairs, order))
+        pairs = materialize(_trade(pairs, order, split))
         settled.append(pairs.where(~is_open))
         pairs = pairs.where(is_open)
         if pairs.isEmpty():
@@ -148,20 +149,27 @@ def rebalancing_plan(status: DataFrame, current: DataFrame) -> DataFrame:
     return union_all(settled).select("from_station_id", "to_station_id", moved, "distance_m")
 
 
-def _trade(pairs: DataFrame, order: list[Column]) -> DataFrame:
+def _has_hot_station(stations: DataFrame, pairs: DataFrame) -> bool:
+    """Whether some station has more partners than one task should take."""
+    most = limit(pairs.sparkSession, HOT_KEY_ROWS)
+    ends = pairs.select(F.explode(F.array("from_station_id", "to_station_id")).alias("station_id"))
+    hot = ends.groupBy("station_id").count().where(F.col("count") > most)
+    return stations.count() > most and not hot.isEmpty()
+
+
+def _trade(pairs: DataFrame, order: list[Column], split: bool) -> DataFrame:
     """Each receiver spreads its need over its donors in `order`; each donor serves in `order`."""
-    donor, receiver = Window.partitionBy("from_station_id"), Window.partitionBy("to_station_id")
-
-    def share(budget: str, claim: str, party: WindowSpec) -> Column:
-        earlier = party.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        remaining = F.col(budget) - count_or_zero(F.sum(claim).over(earlier))
-        return F.greatest(F.least(remaining, claim), F.lit(0))
-
-    return (
-        pairs.withColumn("asked", share("need", "spare", receiver))
-        .withColumn("given", share("spare", "asked", donor))
-        .withColumn("spare", F.col("spare") - F.sum("given").over(donor))
-        .withColumn("need", F.col("need") - F.sum("given").over(receiver))
-        .withColumn("moved", F.col("moved") + F.col("given"))
-        .drop("asked", "given")
-    )
+
+    def share(budget: str, claim: str) -> Column:
+        return F.greatest(F.least(F.col(budget) - F.col("before"), claim), F.lit(0))
+
+    def rest(budget: str) -> Column:
+        return F.greatest(F.col(budget) - F.col("total"), F.lit(0))
+
+    offers = with_group_sums(pairs, "to_station_id", order, "spare", split=split)
+    asked = offers.withColumn("asked", share("need", "spare"))
+    claims = with_group_sums(asked, "from_station_id", order, "asked", split=split)
+    served = claims.withColumns({"given": share("spare", "asked"), "spare": rest("spare")})
+    received = with_group_sums(served, "to_station_id", order, "given", split=split)
+    moved = F.col("moved") + F.col("given")
+    return received.withColumns({"need": rest("need"), "moved": moved}).select(*pairs.columns)

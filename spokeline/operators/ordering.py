@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
 from spokeline.functions.numbers import count_or_zero
+from spokeline.operators.joins import lookup_join
 from spokeline.runtime import materialize
 
 
@@ -36,6 +37,27 @@ def with_running_totals(
     return ranged.withColumns(running).drop("_range")
 
 
+def with_group_sums(
+    df: DataFrame, key: str, order: Sequence[ColumnOrName], count: str, *, split: bool
+) -> DataFrame:
+    """Add the sum of `count` over each key's earlier rows as `before`, and over all as `total`.
+
+    Keys and counts must be filled, and counts not negative. With `split`, a key's rows may lie in
+    several tasks, which costs more shuffles and gives the same sums.
+    """
+    df = df.drop("before", "total")
+    if not split:
+        group = Window.partitionBy(key)
+        earlier = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        before = count_or_zero(F.sum(count).over(earlier))
+        return df.withColumns({"before": before, "total": F.sum(count).over(group)})
+    ranked = with_running_totals(df, [key, *order], {"_reached": count})
+    start = F.col("_reached") - F.col(count)
+    groups = ranked.groupBy(key).agg(F.min(start).alias("_start"), F.sum(count).alias("total"))
+    joined = lookup_join(ranked, materialize(groups), [key])
+    return joined.select(*df.columns, (start - F.col("_start")).alias("before"), "total")
+
+
 def with_row_number(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1. `order` must tell them apart."""
     return with_running_totals(df, order, {name: F.lit(1)})

@@ -7,7 +7,7 @@ import pytest
 from spokeline.analyses import coverage, learning, network
 from spokeline.models.staging import current_stations
 from spokeline.quality import monitoring
-from spokeline.runtime import small_frame
+from spokeline.runtime import HOT_KEY_ROWS, session_defaults, small_frame
 from tests.support import at, reading, rows_of, stored, version
 
 
@@ -34,6 +34,14 @@ def test_rebalancing_a_crowd_moves_every_spare_bike(spark):
     assert max(n for _, n in rows_of(plan.groupBy("to_station_id").sum("bikes_moved"))) <= 9
 
 
+def test_splitting_a_station_with_many_partners_leaves_the_plan_as_it_is(spark):
+    stations = line_of_stations(spark, [40, 25] + [1] * 30, spacing=10)
+    whole = rows_of(network.rebalancing_plan(*stations))
+    with session_defaults(spark, {HOT_KEY_ROWS: "20"}):
+        assert rows_of(network.rebalancing_plan(*stations)) == whole
+    assert len(whole) == 60 and sum(moved for _, _, moved, _ in whole) == 30 + 15
+
+
 def test_a_new_site_takes_inhabitants_from_later_ones(spark):
     cells = [(4, 0.0, 0.0), (3, 800.0, 0.0), (2, 5000.0, 0.0), (1, 5010.0, 0.0), (9, 1500.0, 0.0)]
     homes = [(-400.0, 0.0, 5.0), (400.0, 0.0, 10.0), (1200.0, 0.0, 3.0), (5000.0, 0.0, 4.0)]
