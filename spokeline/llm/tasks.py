@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from spokeline.llm.text import SLICE_BYTES, slices
 
 CACHED_UNITS = 600_000
+LONGEST_CACHED_UNIT = 64
 
 
 def computed_columns(
@@ -80,8 +81,6 @@ class UnitCache:
     It stops learning when full. The frequent words have all been seen by then.
     """
 
-    _LONGEST = 64
-
     def __init__(self, capacity: int = CACHED_UNITS):
         self._capacity = capacity
         self._known: dict[bytes, Any] = {}
@@ -97,7 +96,7 @@ class UnitCache:
         computed = compute([keys[i].decode(errors="replace") for i in missing])
         for i, result in zip(missing, computed, strict=True):
             results[i] = result
-            if len(self._known) < self._capacity and len(keys[i]) <= self._LONGEST:
+            if len(self._known) < self._capacity and len(keys[i]) <= LONGEST_CACHED_UNIT:
                 self._known[keys[i]] = result
         return results, coded.indices.to_numpy()
 

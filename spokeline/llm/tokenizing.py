@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Callable
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -12,19 +13,57 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from spokeline.llm.tasks import UnitCache
+from spokeline.llm.arrays import bounds_of, positions_in
+from spokeline.llm.tasks import CACHED_UNITS, LONGEST_CACHED_UNIT
 from spokeline.llm.text import Texts, binary_array, is_any_of, is_letter, is_space
 
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # A blank and Latin, Greek or Cyrillic letters, which the byte-level splitter leaves in one piece.
-_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
 _SPANS_WORDS = re.compile(r"\S ")
 # A byte-level vocabulary writes a blank as this character.
 _BLANK = "Ġ"
 _UNITS_PER_CALL = 200
 
 
+class PackedCache:
+    """Remembers the packed ids of short units in flat arrays, with no Python object per unit.
+
+    A unit is found by its hash and then compared in full. The cache stops learning when full.
+    """
+
+    def __init__(self, capacity: int = CACHED_UNITS):
+        self._capacity = capacity
+        self._units = self._results = pa.array([], pa.large_binary())
+        self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def look_up(self, units: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The result for every unit. `compute` is asked once about each that is not known."""
+        coded = units.dictionary_encode()
+        keys, texts = coded.dictionary, Texts(coded.dictionary)
+        hashes = texts.hashes(texts.offsets[:-1], texts.offsets[1:])
+        order, entries = np.argsort(hashes), np.full(len(keys), -1)
+        places = positions_in(self._hashes, hashes[order])
+        entries[order[places >= 0]] = self._entries[places[places >= 0]]
+        entries = pa.array(entries, mask=entries < 0)
+        missing = pc.not_equal(self._units.take(entries), keys).fill_null(True)
+        computed = compute(keys.filter(missing))
+        results = pc.replace_with_mask(self._results.take(entries), missing, computed)
+        is_short = np.diff(texts.offsets) <= LONGEST_CACHED_UNIT
+        new = order[(places < 0) & is_short[order]][: self._capacity - len(self._units)]
+        if len(new):
+            self._learn(hashes[new], keys.take(new), results.take(new))
+        return results.take(coded.indices)
+
+    def _learn(self, rising_hashes: np.ndarray, units: pa.Array, results: pa.Array) -> None:
+        at = self._hashes.searchsorted(rising_hashes)
+        self._hashes = np.insert(self._hashes, at, rising_hashes)
+        self._entries = np.insert(self._entries, at, len(self._units) + np.arange(len(units)))
+        self._units = pa.concat_arrays([self._units, units])
+        self._results = pa.concat_arrays([self._results, results])
+
+
 class TokenEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never cut or padded."""
 
@@ -42,7 +81,7 @@ class TokenEncoder:
             and not any(map(_SPANS_WORDS.search, with_blanks))
         )
         self._added = [token["content"] for token in parts["added_tokens"]]
-        self._cache = UnitCache()
+        self._cache = PackedCache()
         self.size = max(vocabulary.values()) + 1
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self._opens_word = np.zeros(self.size, bool)
@@ -52,8 +91,7 @@ class TokenEncoder:
         """The ids of all texts end to end, and each text's bounds among them."""
         texts = Texts(values)
         units, bounds = texts.cut(self._safe_cuts(values, texts))
-        packed, which = self._cache.look_up(units, self._encode_units)
-        ids = Texts(pa.array(packed, pa.large_binary()).take(which))
+        ids = Texts(self._cache.look_up(units, self._encode_units))
         return ids.data.view(self.dtype), ids.offsets[bounds] // self.dtype.itemsize
 
     def _safe_cuts(self, values: pa.Array, texts: Texts) -> np.ndarray:
@@ -79,21 +117,32 @@ class TokenEncoder:
                 cuts[texts.offsets[row] : texts.offsets[row + 1]] = False
         return cuts
 
-    def _encode_units(self, units: list[str]) -> list[bytes]:
-        words = list(filter(_PLAIN_WORD.fullmatch, units)) if self._splits_at_words else []
-        found = dict(zip(words, self._encode_words(words), strict=True))
-        for some in batched((unit for unit in units if unit not in found), _UNITS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            found.update(zip(some, (np.array(e.ids, self.dtype).tobytes() for e in encodings)))
-        return [found[unit] for unit in units]
+    def _encode_units(self, units: pa.Array) -> pa.Array:
+        is_word = pc.match_substring_regex(units.view(pa.large_string()), _PLAIN_WORD)
+        is_word = is_word.to_numpy(zero_copy_only=False) & self._splits_at_words
+        words, others = units.filter(is_word), units.filter(~is_word)
+        packed = pa.concat_arrays([self._encode_words(words), self._encode_others(others)])
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return packed.take(places)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Merge many words in one call. They need no splitting, and no token joins two of them."""
-        lines = ["".join(some) for some in batched(words, _UNITS_PER_CALL)]
+        texts = Texts(words)
+        line_bounds = np.append(texts.offsets[:-1:_UNITS_PER_CALL], len(texts.data))
+        lines = binary_array(texts.data, line_bounds).cast(pa.large_string()).to_pylist()
         encodings = self._merger.encode_batch_fast(lines, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(e.ids for e in encodings), self.dtype)
         bounds = np.append(np.flatnonzero(self._opens_word[ids]), len(ids))
-        return binary_array(ids, ids.itemsize * bounds).to_numpy(zero_copy_only=False).tolist()
+        return binary_array(ids, ids.itemsize * bounds)
+
+    def _encode_others(self, units: pa.Array) -> pa.Array:
+        lists = []
+        for some in batched(units.to_numpy(zero_copy_only=False), _UNITS_PER_CALL):
+            strings = [unit.decode(errors="replace") for unit in some]
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            lists += [encoding.ids for encoding in encodings]
+        ids = np.fromiter(chain.from_iterable(lists), self.dtype)
+        return binary_array(ids, ids.itemsize * bounds_of(np.fromiter(map(len, lists), np.int64)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -6,14 +6,16 @@ from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from spokeline.llm import queries
 from spokeline.llm.huffman import HuffmanCode, code_lengths
+from spokeline.llm.text import Texts
 from spokeline.llm.token_files import read_shard, read_token_files, write_token_files
-from spokeline.llm.tokenizing import TokenEncoder
+from spokeline.llm.tokenizing import PackedCache, TokenEncoder
 from spokeline.llm.vocabulary import tokenizer_file
 from tests.llm.support import (
     BYTE_PAIRS,
@@ -68,8 +70,31 @@ def test_cutting_texts_into_words_changes_no_id(name):
     parts = [*" \n\t\r.,'!?<|>1\u00a0\u2003\u0085\x1c", "  ", "'s", "'ll"]
     parts += ["word", " Été", " да", "東"]
     texts = ODD_TEXTS + ["".join(draw.choices(parts, k=25)) for _ in range(3000)]
-    ids, bounds = TokenEncoder(path).encode(pa.array(texts))
-    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == library_ids(texts, path)
+    encoder = TokenEncoder(path)
+    for batch in ([None], texts[-50:], texts, texts[-50:], [""]):
+        ids, bounds = encoder.encode(pa.array(batch, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == library_ids(batch, path)
+
+
+def test_the_cache_asks_once_about_a_short_unit_and_keeps_no_long_one():
+    cache, asked, long = PackedCache(), [], b"x" * 100
+
+    def compute(units):
+        asked.append(units.to_pylist())
+        return units
+
+    for units in ([b"a", long, b"a", b"b"], [b"b", b"c", long, b"a"]):
+        assert cache.look_up(pa.array(units, pa.large_binary()), compute).to_pylist() == units
+    assert asked == [[b"a", long, b"b"], [b"c", long]]
+
+
+@pytest.mark.parametrize("capacity", [0, 7, 1000])
+def test_neither_equal_hashes_nor_a_full_cache_change_a_result(monkeypatch, capacity):
+    monkeypatch.setattr(Texts, "hashes", lambda _, starts, stops: np.uint64(stops - starts))
+    cache, draw = PackedCache(capacity), random.Random(5)
+    for _ in range(5):
+        units = pa.array([b"%d" % draw.randrange(300) for _ in range(200)], pa.large_binary())
+        assert cache.look_up(units, pc.binary_reverse).equals(pc.binary_reverse(units))
 
 
 def test_odd_rows_are_read_back_in_order_from_several_shards(spark, tmp_path):
