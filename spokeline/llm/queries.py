@@ -2,13 +2,14 @@
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.llm.archive import archive_pages, read_archived_pages
 from spokeline.llm.decontamination import completion_items, with_leaks
 from spokeline.llm.grading import fit_grade_model, grades_from_flags, with_grades
 from spokeline.llm.near_duplicates import with_duplicate_groups
+from spokeline.llm.personal_data import BASE_KINDS, fit_span_model, with_personal_data
 from spokeline.llm.quality_rules import fit_quality_rules, with_quality_verdicts
 from spokeline.llm.segmentation import encode_pieces
 from spokeline.llm.substrings import remove_repeated_passages
@@ -113,3 +114,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_leaks(docs, items).select(
         "doc_id", "contaminated", F.size("leaks").cast("long").alias("n_items"), "leaks"
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those of the base kinds."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    return with_personal_data(docs, fit_span_model(docs)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

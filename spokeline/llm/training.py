@@ -91,6 +91,24 @@ def fit_cumulative_link(
     return weights, thresholds_of(best)
 
 
+def fit_logistic(
+    features: SparseRows, chances: np.ndarray, anchor: np.ndarray, penalties: np.ndarray
+) -> np.ndarray:
+    """Fit `sigmoid(features · weights)` to `chances`, with L2 `penalties` for leaving `anchor`."""
+    used, columns = np.unique(features.columns, return_inverse=True)
+    compact = SparseRows(features.count, features.rows, columns, features.values)
+
+    def loss_and_gradient(slopes: np.ndarray) -> tuple[float, np.ndarray]:
+        scores, moved = compact.times(slopes), slopes - anchor[used]
+        loss = np.sum(np.logaddexp(0, scores) - chances * scores) + penalties[used] @ moved**2 / 2
+        pull = (sigmoid(scores) - chances)[compact.rows] * compact.values
+        return loss, np.bincount(columns, pull, len(used)) + penalties[used] * moved
+
+    weights = anchor.copy()
+    weights[used] = _minimize(loss_and_gradient, anchor[used])
+    return weights
+
+
 def _minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     point: np.ndarray,
