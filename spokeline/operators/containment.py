@@ -1,8 +1,8 @@
-"""Point-in-polygon joins as a join of points to edges.
+"""Point-in-polygon joins as lookups in the zones' quadtree covers.
 
-A point is inside a zone if the ray that leaves it eastwards crosses an odd number of the zone's
-edges. Outlines are exploded to edges, so no polygon is ever copied or scanned whole, and each edge
-is sent only to the cells from which such a ray can meet it.
+A point finds its cell by an equi-join. An inside cell settles it at once, and a border cell by the
+few edges that it lists, so no outline is ever copied or scanned whole. A small cover is broadcast.
+A large one is shuffled, with the points of a crowded cell dealt over several tasks.
 """
 
 from collections.abc import Sequence
@@ -10,16 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.geometry import Edge, bounds, ring_edges, rings
 from spokeline.operators.joins import lookup_join
-from spokeline.operators.proximity import cell_join, cell_of, copy_to_cells
+from spokeline.operators.proximity import cell_of
+from spokeline.operators.quadtree import Cover, cell_holds, zone_holds
 from spokeline.runtime import materialize
 
-# Each zone uses the grid whose cell width, a power of this base, is nearest its own extent. A zone
-# thus spans a few cells whatever its size and unit, and a point probes one cell per grid in use.
-_GRID_BASE = 4.0
-_STRIPS_PER_CELL = 4
-
 
 def containing_zones(
     points: DataFrame, zones: DataFrame, position: Sequence[str], zone_key: str
@@ -28,31 +23,15 @@ def containing_zones(
 
     Borders and holes are outside. `zone_key` must be unique.
     """
-    box = bounds("geometry")
-    extent = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin)
-    outlines = zones.where(F.size("geometry") > 0).select(
-        zone_key,
-        "geometry",
-        box.xmin.alias("_west"),
-        F.pow(_GRID_BASE, F.rint(F.log(_GRID_BASE, extent))).alias("_width"),
-    )
-    widths = outlines.agg(F.collect_set("_width")).first()[0]
-    grid = (F.col("_width"), F.col("_width") / _STRIPS_PER_CELL, "_width")
-
-    edges = outlines.withColumn("_ring", F.explode(rings("geometry"))).select(
-        zone_key, "_west", "_width", F.inline(ring_edges("_ring"))
-    )
-    edge = Edge.inlined()
-    shadow = edge.box()._replace(xmin=F.col("_west"))
-
-    x, y = map(F.col, position)
+    cover, (x, y) = Cover.of(zones, zone_key), map(F.col, position)
+    grid = (F.col("_grid"), F.col("_grid"), "_grid")
+    cells = cover.cells.withColumn("_cell", cell_of(F.col("west"), F.col("south"), *grid))
     probes = points.select(*position).dropna().distinct()
-    probes = probes.withColumn("_width", F.explode(F.lit(widths).cast("array<double>")))
+    probes = probes.withColumn("_grid", F.explode(F.lit(cover.grids).cast("array<double>")))
     probes = probes.select(x, y, cell_of(x, y, *grid).alias("_cell"))
-    met = cell_join(probes, copy_to_cells(edges, shadow, *grid), shadow.holds(x, y))
-    is_inside = (F.count_if(edge.crosses_ray(x, y)) % 2 == 1) & ~F.bool_or(edge.holds(x, y))
-    tested = met.groupBy(*position, zone_key).agg(is_inside.alias("_inside"))
-    return tested.where("_inside").drop("_inside")
+    met = lookup_join(probes, cells, ["_cell"], cell_holds(x, y), "inner", table_bytes=cover.size)
+    # As a filter, the edge test would be pushed into the join and take it out of generated code.
+    return met.select(x, y, F.explode(F.when(zone_holds(x, y), F.array(zone_key))).alias(zone_key))
 
 
 def point_in_polygon_join(

@@ -10,7 +10,6 @@ are counted first, and a crowded one is split into parts that go to different ta
 """
 
 import operator
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
 from spokeline.functions.geometry import Box, bounds, squared_length, vertices, within_distance
-from spokeline.functions.numbers import count_or_zero
 from spokeline.operators.joins import join_slots, per_slot
 from spokeline.runtime import HOT_KEY_ROWS, limit, materialize, spread
 
@@ -183,31 +181,6 @@ def radius_join(
     return pairs.unionByName(rows.where(F.isnull("x")), allowMissingColumns=True)
 
 
-def with_neighbour_sums(
-    rows: DataFrame,
-    counts: Mapping[str, ColumnOrName],
-    radius: float,
-    same: str,
-    at_most: DataFrame | None = None,
-) -> DataFrame:
-    """Add the sums of integer `counts` over the other rows within `radius` that agree in `same`.
-
-    The rows must be distinct, and are computed once. They are totalled per spot and each takes its
-    own share back out, so a thousand stations on one spot make a thousand pairs, not a million. The
-    sums are 0 without neighbours or position, and are grouped where the join left the rows.
-    `at_most` is as in `radius_join`.
-    """
-    rows = materialize(rows)
-    own = {name: count_or_zero(count) for name, count in counts.items()}
-    spots = rows.groupBy(same, *POSITION).agg(*[F.sum(own[name]).alias(name) for name in own])
-    bound = None if at_most is None else (at_most, distinct_positions(at_most))
-    pairs = _pair_up(rows, spots, radius, "left", same, bound)
-    totals = pairs.groupBy("_cell", *rows.columns).agg(*[F.sum(name).alias(name) for name in own])
-    others = [count_or_zero(F.col(name) - own[name]).alias(name) for name in own]
-    nowhere = rows.where(F.isnull("x")).withColumns(dict.fromkeys(own, F.lit(0)))
-    return totals.select(*rows.columns, *others).union(nowhere)
-
-
 def shape_radius_join(
     centres: DataFrame, shapes: DataFrame, radius: float, cell_radii: int = SPARSE
 ) -> DataFrame:

@@ -38,6 +38,12 @@ def as_periods(versions: DataFrame, *columns: str) -> DataFrame:
     ).where(F.col("_from") < F.col("_to"))
 
 
+def validity(start: Column, end: Column) -> list[Column]:
+    """The bounds of a period as `valid_from` and `valid_to` again."""
+    closed = F.when(end < _OPEN_END, F.timestamp_micros(end))
+    return [F.timestamp_micros(start).alias("valid_from"), closed.alias("valid_to")]
+
+
 def copy_to_time_cells(periods: DataFrame) -> DataFrame:
     """Each period in the two or so cells that it touches on a grid of its own `_scale`.
 
@@ -149,9 +155,7 @@ class Timeline:
 
     def spans(self, *columns: str) -> DataFrame:
         """The key, `valid_from`, `valid_to` and `columns` of every period."""
-        end = F.when(F.col("_to") < _OPEN_END, F.timestamp_micros("_to")).alias("valid_to")
-        start = F.timestamp_micros("_from").alias("valid_from")
-        return self.periods.select(self.key, start, end, *columns)
+        return self.periods.select(self.key, *validity(F.col("_from"), F.col("_to")), *columns)
 
     def values_of(self, *columns: str) -> DataFrame:
         """Each key with every value that it has ever had in `columns`."""

@@ -19,6 +19,7 @@ from spokeline.operators.ordering import with_row_number
 from spokeline.operators.proximity import POSITION
 from spokeline.operators.temporal import Timeline, winning_versions
 from spokeline.plans.assets import delivered_sources
+from spokeline.plans.loads import extend_adjacency
 from spokeline.runtime import concurrently, materialize
 from spokeline.sources.feeds import (
     FEEDS,
@@ -41,6 +42,7 @@ LEDGER = "audit.documents"
 AUDIT = "audit.polls"
 FILE_REPORT = "audit.response_files"
 LIVE_FACT = "marts.live_availability"
+LIVE_FACT_LINKS = "state.live_availability_links"
 
 # What the live tables need to know of a station.
 LIVE_COLUMNS = ("capacity", "lon", "lat", *POSITION)
@@ -269,7 +271,9 @@ def run_feeds_to_fact(
     updated = warehouse.table(HISTORY).read()
     heard = first_heard(valid_records(described), history)
     readings = rows_like(warehouse.table(READINGS), with_day(reported), _POLL_KEY)
-    rebuilt = live_availability(readings, timeline_after_polls(history, updated, heard))
+    timeline = timeline_after_polls(history, updated, heard)
+    adjacency = extend_adjacency(warehouse.table(LIVE_FACT_LINKS), timeline.versions)
+    rebuilt = live_availability(readings, timeline, adjacency)
     fact = warehouse.table(LIVE_FACT, by_day=True)
     upsert(fact, rebuilt, DAILY_SNAPSHOT_KEY)
     return fact.read()

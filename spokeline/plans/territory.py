@@ -8,6 +8,7 @@ from spokeline.functions.projection import DEGREES, METRES
 from spokeline.models.buildings import BUILDING_LAYER, USAGE_TEXT
 from spokeline.models.geography import clip_to_departments
 from spokeline.models.grid import enriched_grid
+from spokeline.models.lattice import hexagonal_grid
 from spokeline.models.staging import stage_population_points
 from spokeline.models.typology import TERRITORY_TYPES, type_profiles, with_territory_type
 from spokeline.operators.joins import attach_metrics
@@ -19,6 +20,7 @@ from spokeline.sources.warehouse import Warehouse
 INNER_POPULATION = "layers.inner_population"
 GRID_LAYER = "layers.enriched_grid"
 DOWNLOADS = "audit.downloads"
+GRID_CELLS = "territory.grid_cells"
 ENRICHED_GRID = "territory.enriched_grid"
 TYPED_CELLS = "territory.typed_cells"
 PROFILES = "territory.type_profiles"
@@ -32,6 +34,11 @@ def publish_inner_population(
     return export_layer(clipped, warehouse.path(INNER_POPULATION), DEGREES)
 
 
+def publish_grid(communes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the analysis grid by the hexagons over the communes of the inner departments."""
+    return warehouse.rebuild(GRID_CELLS, hexagonal_grid(communes), ["id"])
+
+
 def publish_enriched_grid(
     grid: DataFrame, points: DataFrame, buildings: DataFrame, warehouse: Warehouse
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The staging, intermediate and mart models, each built in full from the stored tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from spokeline.models import (
     staging,
 )
 from spokeline.plans import loads, refresh
+from spokeline.runtime import concurrently
 from spokeline.sources.stored import Sources, read_table, read_tables
 from spokeline.sources.warehouse import Warehouse
 
@@ -65,7 +68,7 @@ def stage_communes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_population_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the population points in metres, so that distance joins need not convert them."""
-    points = staging.stage_population_points(read_table(spark, data_dir, "population_points"))
+    points = refresh.arranged_points(read_table(spark, data_dir, "population_points"))
     return Warehouse.empty(spark, "points").rebuild(refresh.POINTS, points)
 
 
@@ -121,8 +124,10 @@ def fct_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the central fact: each snapshot with its current station and the supply nearby."""
     sources = Sources.read(spark, data_dir)
     table = Warehouse.empty(spark, "fact").table(refresh.FACT, by_day=True)
-    stations = refresh.dimension_of(sources)
-    return loads.extend_fact(table, sources.station_status, sources.stations_scd, stations)
+    status, history = sources.station_status, sources.stations_scd
+    jobs = [partial(refresh.dimension_of, sources), partial(neighbours.whereabouts, history)]
+    stations, places = concurrently(spark, jobs)
+    return loads.extend_fact(table, status, history, stations, places=places)
 
 
 def fct_availability_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

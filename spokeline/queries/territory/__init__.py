@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.analyses import territories
+from spokeline.analyses import land_use, territories
 from spokeline.functions.projection import METRES
 from spokeline.models import buildings, grid, staging, typology
 from spokeline.operators.clustering import standardize
-from spokeline.plans.territory import publish_enriched_grid, publish_typology
+from spokeline.plans.territory import publish_enriched_grid, publish_grid, publish_typology
 from spokeline.sources.assets import read_layer_files
 from spokeline.sources.stored import read_table, read_tables
 from spokeline.sources.warehouse import Warehouse
@@ -44,6 +44,17 @@ def building_usage_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.drop("area_by_label")
 
 
+def commune_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each commune's built area by usage, with the footprints that cross a border split."""
+    return land_use.built_area_by_commune(*read_tables(spark, data_dir, "communes", "buildings"))
+
+
+def build_analysis_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the 50 m hexagons over the inner departments, each with its commune."""
+    communes = read_table(spark, data_dir, "communes")
+    return publish_grid(communes, Warehouse.empty(spark, "lattice")).drop("geometry")
+
+
 def grid_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inhabitants within a walk of the centre of every grid cell."""
     cells, points, _ = _land(spark, data_dir)

@@ -18,8 +18,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.spokeline.broadcastBytes"
 HOT_KEY_ROWS = "spark.spokeline.hotKeyRows"
+ROW_GROUP_ROWS = "spark.spokeline.rowGroupRows"
 
-_LIMITS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 500_000}
+_LIMITS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 500_000, ROW_GROUP_ROWS: 100_000}
 _CONCURRENT_JOBS = 8
 
 _JOB_SETTINGS = {
@@ -51,7 +52,7 @@ def build_session(
 
 
 def limit(spark: SparkSession, setting: str) -> int:
-    """The session's value of `BROADCAST_BYTES` or `HOT_KEY_ROWS`."""
+    """The session's value of `BROADCAST_BYTES`, `HOT_KEY_ROWS` or `ROW_GROUP_ROWS`."""
     return int(spark.conf.get(setting, str(_LIMITS[setting])))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from spokeline.runtime import concurrently, job_settings, new_workspace
+from spokeline.sources.layout import parquet_writer, station_and_time_order
 
 DAY_COLUMN = "day_date"
 FILE_BYTES = 128 * 1024 * 1024
@@ -180,8 +181,10 @@ class Table:
     def write(self, df: DataFrame, unique: Sequence[str] = (), label: str = "rows") -> list[str]:
         """Write and audit rows without publishing them, and return their folders."""
         load = f"{self.path}/load={label}-{uuid.uuid4().hex[:16]}"
+        if self.by_day and (order := station_and_time_order(df.columns)):
+            df = df.sortWithinPartitions(DAY_COLUMN, *order)
         with job_settings(df.sparkSession):
-            df.write.parquet(load, partitionBy=DAY_COLUMN if self.by_day else None)
+            parquet_writer(df).save(load, partitionBy=DAY_COLUMN if self.by_day else None)
         folders = [load]
         if self.by_day:
             days = self._files.globStatus(self._hadoop_path(f"{load}/{DAY_COLUMN}=*"))

@@ -75,3 +75,54 @@ def components(links):
         merged = groups.get(a, {a}) | groups.get(b, {b})
         groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def strictly_inside(shape, x, y):
+    """Which points a shape holds, by a ray through all of its edges."""
+    is_odd, is_on_border = np.zeros((2, len(x)), bool)
+    for ring in (ring for polygon in shape for ring in polygon):
+        for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+            side = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+            is_odd ^= ((ay > y) != (by > y)) & ((side > 0) == (by > ay))
+            is_on_border |= (side == 0) & ((x - ax) * (x - bx) + (y - ay) * (y - by) <= 0)
+    return is_odd & ~is_on_border
+
+
+def _signed_area(corners):
+    x, y = (corners - corners[:1]).T
+    return (x[:-1] @ y[1:] - y[:-1] @ x[1:]) / 2
+
+
+def _signed_rings(shape, origin=0):
+    """Each ring, and the sign with which its signed area counts."""
+    for polygon in shape:
+        for number, corners in enumerate(np.array(ring) - origin for ring in polygon):
+            yield corners, np.sign(_signed_area(corners)) * (-1 if number else 1)
+
+
+def shape_area(shape):
+    return sum(sign * _signed_area(corners) for corners, sign in _signed_rings(shape))
+
+
+def _left_of(corners, a, b):
+    """The part of a closed ring on the left of a line, after Sutherland and Hodgman."""
+    sides = (corners - a) @ [a[1] - b[1], b[0] - a[0]]
+    crosses = sides[:-1] * sides[1:] < 0
+    shares = sides[:-1] / np.where(crosses, -np.diff(sides), 1)
+    cuts = corners[:-1] + np.diff(corners, axis=0) * shares[:, None]
+    kept = np.stack([corners[:-1], cuts], axis=1)[np.column_stack([sides[:-1] >= 0, crosses])]
+    return np.concatenate([kept, kept[:1]])
+
+
+def common_area(first, second):
+    """The area within two shapes, by clipping the second to a fan of triangles over the first."""
+    origin, total = second[0][0][0], 0
+    rings = list(_signed_rings(second, origin))
+    for fan, fan_sign in _signed_rings(first, origin):
+        for triangle in (fan[[0, i, i + 1, 0]] for i in range(1, len(fan) - 2)):
+            turn = int(np.sign(_signed_area(triangle)))
+            for corners, sign in rings * abs(turn):
+                for a, b in zip(triangle[::turn], triangle[::turn][1:]):
+                    corners = _left_of(corners, a, b)
+                total += fan_sign * turn * sign * _signed_area(corners)
+    return total

@@ -165,7 +165,7 @@ def specified(data_dir, name):
     return database(data_dir).sql(specification(name)).to_arrow_table()
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, tolerance=1e-7):
     """Two Arrow tables hold the same rows, in any order and up to float rounding."""
     actual = actual.select(expected.column_names)
     assert actual.num_rows == expected.num_rows
@@ -174,7 +174,7 @@ def assert_same_rows(actual, expected):
         found, wanted = actual[name], expected[name]
         if pa.types.is_floating(wanted.type):
             assert found.is_null().equals(wanted.is_null()), name
-            np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-7, err_msg=name)
+            np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=tolerance, err_msg=name)
         elif not found.equals(wanted):
             assert found.type == wanted.type, name
             row = next(i for i, pair in enumerate(zip(found, wanted)) if pair[0] != pair[1])
