@@ -4,7 +4,9 @@ The formulas are those of the Lambert conformal conic projection in Snyder, "Map
 Working Manual" (1987), written as Spark expressions.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName, as_column
@@ -68,3 +70,13 @@ def with_metres(df: DataFrame) -> DataFrame:
     """Add `x` and `y` for the rows' `lon` and `lat`; both are null without a position."""
     x, y = to_metres(F.col("lon"), F.col("lat"))
     return df.withColumns({"x": F.when(has_position(), x), "y": F.when(has_position(), y)})
+
+
+def box_in_degrees(spark: SparkSession, box: Sequence[float]) -> list[float]:
+    """The least box in degrees around one in metres, both as `xmin, ymin, xmax, ymax`."""
+    west, south, east, north = map(float, box)
+    # Parallels are arcs around the pole, so a side reaches furthest north where it passes nearest.
+    eastings = (west, min(max(POLE_X, west), east), east)
+    corners = [to_degrees(F.lit(x), F.lit(y)) for x in eastings for y in (south, north)]
+    sides = [pick(*axis) for pick in (F.least, F.greatest) for axis in zip(*corners)]
+    return spark.range(1).select(F.array(*sides).alias("box")).first()[0]

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
+from spokeline.functions.geometry import SHAPE
 
 Polygons = list[list[list[tuple[float, float]]]]
 
@@ -39,6 +40,17 @@ def shape_wkb(shape: ColumnOrName) -> Column:
     return F.arrow_udf(_encode_shapes, "binary")(shape)
 
 
+def shape_from_wkb(data: ColumnOrName) -> Column:
+    """Well-known binary as a shape, nested as `decode_wkb` does."""
+    return F.arrow_udf(_decode_shapes, SHAPE)(data)
+
+
+def _decode_shapes(values: pa.Array) -> pa.Array:
+    shapes = [data and decode_wkb(data)[1] for data in values.to_pylist()]
+    point = pa.struct({"x": pa.float64(), "y": pa.float64()})
+    return pa.array(shapes, pa.list_(pa.list_(pa.list_(point))))
+
+
 def _row_bytes(numbers: np.ndarray) -> pa.Array:
     """Each row of a matrix as one binary value."""
     kind = pa.binary(numbers.shape[1] * numbers.itemsize)

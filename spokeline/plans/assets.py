@@ -33,6 +33,7 @@ from spokeline.sources.stored import SCHEMAS
 from spokeline.sources.warehouse import Table, Warehouse
 
 FILE_REPORT = "audit.asset_files"
+ROW_INDEX = "row_index"
 
 _GEOMETRY = "geometry"
 _TABLES_AT_ONCE = 64
@@ -47,8 +48,10 @@ def asset_table(warehouse: Warehouse, name: str) -> Table:
 def load_assets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace one table per file name by the CSV and GeoPackage files of that name.
 
-    Columns are matched by lower-cased name and geometries converted to degrees. The result reports
-    on every file. An unreadable one stops nothing, and a table with no readable file is left alone.
+    Columns are matched by lower-cased name and geometries converted to degrees. `row_index` numbers a
+    table's rows from 0, by file path and then as in the file, in place of a delivered column of that
+    name. The result reports on every file. An unreadable one adds nothing and stops nothing, so a
+    name with no readable file gets an empty table.
     """
     spark = warehouse.spark
     decoded = decode_files(files.where(has_extension(CSV, GEOPACKAGE))).withColumns(
@@ -61,9 +64,12 @@ def load_assets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def replace_table(part: int, name: str, columns: dict[str, str]) -> None:
         spatial = [_GEOMETRY, "geometry_type"] if columns.get(_GEOMETRY) == _GEOMETRY else []
-        types = {column: kind for column, kind in columns.items() if column not in spatial}
+        types = {key: kind for key, kind in columns.items() if key not in (*spatial, ROW_INDEX)}
         own = rows.where(is_data_row() & (F.col("part") == part) & (F.col("table_name") == name))
-        asset_table(warehouse, name).replace(own.select(*typed_attributes(types), *spatial))
+        numbered = with_row_number(own, ["file_path", ROW_INDEX], "number")
+        index = (F.col("number") - 1).alias(ROW_INDEX)
+        table = numbered.select(index, *typed_attributes(types), *spatial)
+        asset_table(warehouse, name).replace(table)
 
     for tables in batched(_table_schemas(rows), _TABLES_AT_ONCE):
         concurrently(spark, [partial(replace_table, *table) for table in tables])
@@ -114,7 +120,7 @@ def publish_dimension_from_files(
     numbered = with_row_number(outlines, by_name, "insee").withColumnRenamed("nom", "nomcom")
     zones = warehouse.rebuild(refresh.COMMUNES, staging.stage_communes(numbered))
     counts = read_asset(warehouse, population, SCHEMAS["population_points"])
-    points = warehouse.rebuild(refresh.POINTS, staging.stage_population_points(counts))
+    points = warehouse.rebuild(refresh.POINTS, refresh.arranged_points(counts))
     nearby = version_population(history, points)
     nearby = nearby.withColumn("population_500m", F.round("population_500m", 6))
     undeclared = small_frame(warehouse.spark, [], "nomcom string, population double")
@@ -133,14 +139,15 @@ def _common_type(kinds: Collection[str]) -> str:
 def _table_schemas(rows: DataFrame) -> Iterator[tuple[int, str, dict[str, str]]]:
     """Table by table, the column types: as layers declare them, and as all CSV values allow."""
     headings = rows.where(~is_data_row())
-    declared = headings.select("table_name", F.explode("columns"))
+    declared = headings.select("table_name", F.explode_outer("columns"))
     spatial = headings.dropna(subset="srid").select("table_name", *[F.lit(_GEOMETRY)] * 2)
     values = rows.where(has_extension(CSV)).select("table_name", F.explode("attributes"))
     inferred = values.withColumn("value", inferred_type(F.col("value")))
     evidence = declared.union(spatial).union(inferred)
     columns = evidence.groupBy("table_name", "key").agg(F.collect_set("value").alias("kinds"))
     tables = columns.groupBy(F.hash("table_name"), "table_name")
-    for part, name, found in tables.agg(F.collect_list(F.struct("key", "kinds"))).toLocalIterator():
+    named = F.when(F.isnotnull("key"), F.struct("key", "kinds"))
+    for part, name, found in tables.agg(F.collect_list(named)).toLocalIterator():
         yield part, name, {column: _common_type(kinds) for column, kinds in sorted(found)}
 
 

@@ -12,13 +12,24 @@ from spokeline.models.lattice import hexagonal_grid
 from spokeline.models.staging import stage_population_points
 from spokeline.models.typology import TERRITORY_TYPES, type_profiles, with_territory_type
 from spokeline.operators.joins import attach_metrics
+from spokeline.operators.ordering import with_row_number
 from spokeline.runtime import materialize
-from spokeline.sources.assets import CSV, GEOPACKAGE, list_files, read_large_csv, read_large_layers
-from spokeline.sources.export import export_layer
-from spokeline.sources.warehouse import Warehouse
+from spokeline.sources.assets import (
+    CSV,
+    GEOPACKAGE,
+    geometry_in,
+    has_extension,
+    read_large_csv,
+    read_large_layers,
+)
+from spokeline.sources.export import export_layer, read_layer
+from spokeline.sources.files import list_files
+from spokeline.sources.warehouse import GrainError, Warehouse
 
 INNER_POPULATION = "layers.inner_population"
 GRID_LAYER = "layers.enriched_grid"
+TYPED_LAYER = "layers.territory_types"
+TYPED_REFERENCE = "assets.territory_types"
 DOWNLOADS = "audit.downloads"
 GRID_CELLS = "territory.grid_cells"
 ENRICHED_GRID = "territory.enriched_grid"
@@ -62,17 +73,17 @@ def prepare_grid(
     spark = warehouse.spark
     points = materialize(
         read_large_csv(spark, population_csv, infer_types=False).select(
-            "_metadata.file_path",
+            F.regexp_replace("_metadata.file_path", "^file:/+", "file:///").alias("file_path"),
             F.monotonically_increasing_id().alias("point_id"),
             *[parse_number(name).alias(name) for name in ("lat", "lon", "population")],
         )
     )
-    packages = list_files(spark, building_folder, GEOPACKAGE)
+    packages = list_files(spark, building_folder).where(has_extension(GEOPACKAGE))
     usage = {USAGE_TEXT: "string"}
     buildings = materialize(read_large_layers(packages, BUILDING_LAYER, usage, METRES))
     records = points.select("file_path").union(buildings.select("file_path"))
     counts = records.groupBy("file_path").agg(F.count("*").alias("records"))
-    files = list_files(spark, population_csv, CSV).union(packages)
+    files = list_files(spark, population_csv).where(has_extension(CSV)).union(packages)
     warehouse.rebuild(DOWNLOADS, attach_metrics(files, counts, ["file_path"]))
 
     inner = stage_population_points(publish_inner_population(points, communes, warehouse))
@@ -91,3 +102,30 @@ def publish_typology(
     typed = warehouse.rebuild(TYPED_CELLS, with_territory_type(features, types))
     warehouse.rebuild(PROFILES, type_profiles(typed))
     return typed
+
+
+def publish_typed_layer(
+    grid: DataFrame, points: DataFrame, buildings: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Save the typed cells as a map layer in metres, and load that as a reference table in degrees.
+
+    The table is built from the layer's files alone, and published only if it has every cell once.
+    It adds a `row_index` by rising `id`, and the system and overall bounds that the files declare.
+    """
+    folder = warehouse.path(TYPED_LAYER)
+    export_layer(publish_typology(grid, points, buildings, warehouse), folder, METRES)
+    cells = with_row_number(read_layer(warehouse.spark, folder), ["id"], "row_index")
+    sides = {"min_x": F.min, "min_y": F.min, "max_x": F.max, "max_y": F.max}
+    declared = [pick(F.col("file_bounds")[i]) for i, pick in enumerate(sides.values())]
+    count, *box = cells.agg(F.count("*"), *declared).first()
+    if count != grid.count() or not grid.join(cells, "id", "anti").isEmpty():
+        raise GrainError(f"{folder} does not hold every cell of the grid once")
+    table = cells.withColumns(
+        {
+            "row_index": F.col("row_index") - 1,
+            "geometry": geometry_in(DEGREES),
+            "source_srid": F.col("srid"),
+            **{f"layer_{side}": F.lit(value).cast("double") for side, value in zip(sides, box)},
+        }
+    )
+    return warehouse.rebuild(TYPED_REFERENCE, table.drop("srid", "file_bounds"), ["id"])

@@ -7,14 +7,24 @@ from spokeline.functions.geometry import bounds, point, rings, vertices
 from spokeline.functions.projection import DEGREES, METRES
 from spokeline.models import geography
 from spokeline.models.buildings import BUILDING_LAYER, USAGE_TEXT
+from spokeline.models.staging import stage_population_points
+from spokeline.models.typology import FEATURES
 from spokeline.plans.assets import load_assets, publish_dimension_from_files
-from spokeline.plans.territory import publish_inner_population
+from spokeline.plans.territory import publish_inner_population, publish_typed_layer
 from spokeline.sources.assets import read_csv_files, read_layer_files
 from spokeline.sources.export import export_layer
 from spokeline.sources.stored import read_table, read_tables
 from spokeline.sources.warehouse import Warehouse
 
 
+def _outline_summary() -> list[Column]:
+    """How many parts a `geometry` in degrees has, and its bounds."""
+    parts = {"polygon": "geometry", "ring": rings("geometry"), "vertex": vertices("geometry")}
+    counts = [F.coalesce(F.array_size(v), F.lit(0)).alias(f"{k}_count") for k, v in parts.items()]
+    sides = zip(bounds("geometry"), ("min_lon", "min_lat", "max_lon", "max_lat"))
+    return [*counts, *[side.alias(name) for side, name in sides]]
+
+
 def load_geo_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every dropped CSV and GeoPackage into a table of its name, and report on each file."""
     files = read_table(spark, data_dir, "asset_files")
@@ -51,19 +61,22 @@ def read_geopackage_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings of all delivered GeoPackages, with their outlines summarised in degrees."""
     types = {USAGE_TEXT: "string", "nb_niveau": "int"}
     features = read_layer_files(read_table(spark, data_dir, "asset_files"), BUILDING_LAYER, types)
-
-    def count(items: Column | str) -> Column:
-        return F.coalesce(F.array_size(items), F.lit(0))
-
-    sides = zip(bounds("geometry"), ("min_lon", "min_lat", "max_lon", "max_lat"))
-    return features.select(
-        "file_path",
-        "fid",
-        *types,
-        count("geometry").alias("polygon_count"),
-        count(rings("geometry")).alias("ring_count"),
-        count(vertices("geometry")).alias("vertex_count"),
-        *[side.alias(name) for side, name in sides],
+    return features.select("file_path", "fid", *types, *_outline_summary())
+
+
+def publish_territory_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the typed grid as a standard map layer, and load that as a reference table in degrees."""
+    names = ("grid_cells", "population_points", "buildings")
+    grid, points, buildings = read_tables(spark, data_dir, *names)
+    warehouse = Warehouse.empty(spark, "layer")
+    return publish_typed_layer(grid, stage_population_points(points), buildings, warehouse).select(
+        "id",
+        "row_index",
+        "cluster",
+        *FEATURES.values(),
+        *_outline_summary(),
+        "source_srid",
+        *[f"layer_{extreme}_{axis}" for extreme in ("min", "max") for axis in "xy"],
     )
 
 

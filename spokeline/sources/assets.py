@@ -1,47 +1,35 @@
 """Delivered CSV and GeoPackage files, read in parallel.
 
-Files come as rows of `file_path` and `file_bytes`. Each has a header or catalogue of its own, so
-tasks only split them into rows of named text values and raw vertices. Typing, column matching and
-reprojection are left to Spark.
+Files come as rows of a `file_path`, either with their `file_bytes` or, at any size, without. Each has
+a header or catalogue of its own, so tasks only split them into rows of named text values and raw
+vertices. Typing, column matching and reprojection are left to Spark.
 """
 
-import csv
 import io
-import sqlite3
-import struct
-from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
-from functools import partial
-from itertools import batched, chain
-from urllib.parse import quote, unquote, urlparse
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from spokeline.functions.geometry import SHAPE
 from spokeline.functions.numbers import parse_integer, parse_number
-from spokeline.functions.projection import DEGREES, METRES, reproject
-from spokeline.runtime import spread
+from spokeline.functions.projection import DEGREES, METRES, box_in_degrees, reproject
+from spokeline.operators.joins import lookup_join
+from spokeline.runtime import materialize, spread
+from spokeline.sources import decoded
+from spokeline.sources.csv_files import csv_batches, decode_csv_ranges
+from spokeline.sources.decoded import record_batches, until_unreadable
 from spokeline.sources.geopackage import Layer, open_bytes
+from spokeline.sources.geopackage_source import ROWS_PER_TASK, GeoPackageSource
 
 CSV, GEOPACKAGE = ".csv", ".gpkg"
 
 # Text that stands for a missing value in a column that otherwise holds numbers.
 MISSING_MARKERS = ("", "n/a", "na", "nan", "null", "none")
 
-# Each file gives one heading row, without a `row_index`, that has its `columns` or its `error`.
-_DECODED = f"""
-    file_path string, columns map<string,string>, error string, row_index long,
-    attributes map<string,string>, srid int, geometry_type string, geometry {SHAPE}"""
-_BATCH_ROWS = 5000
-_UNREADABLE = (ValueError, IndexError, csv.Error, sqlite3.Error, struct.error)
-
 
 def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every file under a folder as `file_path` and `file_bytes`."""
@@ -59,72 +47,54 @@ def table_name() -> Column:
     return F.lower(F.regexp_extract("file_path", r"([^/]*)\.[^./]*\z", 1))
 
 
-def decode_files(files: DataFrame, layer: str | None = None) -> DataFrame:
+def decode_files(
+    files: DataFrame, layer: str | None = None, window: Sequence[float] | None = None
+) -> DataFrame:
     """The heading row and the data rows of each file; for a GeoPackage, of `layer` or its first.
 
-    A file that cannot be read to its end gives only a heading row with the `error`. So that no file
-    is ever held decoded, each is read through once before its rows are given out batch by batch.
+    Files without `file_bytes` are read where they lie, large ones by many tasks, and features outside
+    a `window` in metres may then be left out. Every file is decoded once. One that cannot be read to
+    its end gives only a heading row with the `error`.
     """
-    schema = StructType.fromDDL(_DECODED)
-    arrow_schema = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                read = _csv_batches if path.endswith(CSV) else partial(_layer_batches, name=layer)
-                data = content.as_py()
-                try:
-                    deque(read(path, data, arrow_schema), maxlen=0)
-                except _UNREADABLE as error:
-                    yield from _record_batches(path, [{"error": repr(error)}], arrow_schema)
-                else:
-                    yield from read(path, data, arrow_schema)
-
-    return spread(files.select("file_path", "file_bytes"), "file_path").mapInArrow(decode, schema)
-
-
-def _record_batches(path: str, rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(rows, _BATCH_ROWS):
-        yield pa.RecordBatch.from_pylist([{"file_path": path, **row} for row in chunk], schema)
-
-
-def _csv_batches(path: str, data: bytes, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A record may lack its last fields. One with too many, or a name used twice, is an error."""
-    csv.field_size_limit(max(csv.field_size_limit(), len(data)))
-    text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", newline="")
-    records = filter(None, csv.reader(text, strict=True))
-    header = next(records, None)
-    if header is None:
-        raise ValueError("the file has no header")
-    names = [name.lower() or f"_c{position}" for position, name in enumerate(header)]
-    if len(set(names)) < len(names):
-        raise ValueError("the header names a column twice")
-    yield from _record_batches(path, [{"columns": dict.fromkeys(names)}], schema)
-    for number, chunk in enumerate(batched(records, _BATCH_ROWS)):
-        widths = np.fromiter(map(len, chunk), np.int32)
-        if widths.max() > len(names):
-            raise ValueError("a record has more fields than the header")
-        offsets = np.append(0, widths.cumsum())
-        keys = pa.array(names).take(np.arange(offsets[-1]) - np.repeat(offsets[:-1], widths))
-        fields = pa.array(chain.from_iterable(chunk), pa.string())
-        values = pc.if_else(pc.not_equal(fields, ""), fields, None)
-        filled = {
-            "file_path": pa.repeat(path, len(chunk)),
-            "row_index": pa.array(np.arange(len(chunk)) + number * _BATCH_ROWS),
-            "attributes": pa.MapArray.from_arrays(offsets, keys, values),
-        }
-        columns = [filled.get(field.name, pa.nulls(len(chunk), field.type)) for field in schema]
-        yield pa.record_batch(columns, schema=schema)
-
-
-def _layer_batches(
-    path: str, data: bytes, schema: pa.Schema, name: str | None
-) -> Iterator[pa.RecordBatch]:
+                yield from until_unreadable(path, _file_batches(path, content.as_py(), layer))
+
+    if "file_bytes" in files.columns:
+        contents = spread(files.select("file_path", "file_bytes"), "file_path")
+        rows = materialize(contents.mapInArrow(decode, decoded.SCHEMA))
+    else:
+        features = _scan_layers(files.where(~has_extension(CSV)), layer, window)
+        rows = materialize(decode_csv_ranges(files.where(has_extension(CSV))).union(features))
+    failed = rows.dropna(subset="error").groupBy("file_path").agg(F.min("error").alias("error"))
+    sound = lookup_join(rows, failed.select("file_path"), ["file_path"], how="anti")
+    return sound.unionByName(failed, allowMissingColumns=True)
+
+
+def _file_batches(path: str, data: bytes, name: str | None) -> Iterator[pa.RecordBatch]:
+    if path.endswith(CSV):
+        yield from csv_batches(path, io.BytesIO(data))
+        return
     with closing(open_bytes(data)) as database:
         layer = Layer.find(database, name)
-        columns = {column.lower(): kind for column, kind in layer.attributes.items()}
-        heading = {"columns": columns, "srid": layer.srid}
-        yield from _record_batches(path, chain([heading], layer.features(database)), schema)
+        yield from record_batches(path, chain([layer.heading()], layer.features(database)))
+
+
+def _scan_layers(
+    paths: DataFrame, layer: str | None, window: Sequence[float] | None, rows: int = ROWS_PER_TASK
+) -> DataFrame:
+    spark = paths.sparkSession
+    # Spark looks a data source up in the thread's active session, whichever session is reading.
+    spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(GeoPackageSource)
+    options = {"rowsPerTask": rows} | ({"layer": layer} if layer else {})
+    if window:
+        options["window"] = json.dumps({METRES: window, DEGREES: box_in_degrees(spark, window)})
+    # As for every file source, the names of the files are planned with on the driver.
+    names = paths.select("file_path").toArrow()[0].to_pylist()
+    return spark.read.format(GeoPackageSource.name()).options(**options).load(names)
 
 
 def is_data_row() -> Column:
@@ -180,20 +150,13 @@ def read_layer_files(
     return _as_features(rows.where(is_data_row()), types, srid)
 
 
-def list_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """The `file_path` of every file with that extension at or under `path`, none of them opened."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True).load(path)
-    listed = files.select(F.col("_metadata.file_path").alias("file_path"))
-    return listed.where(has_extension(extension))
-
-
 def read_large_csv(
     spark: SparkSession, path: str, line_breaks: bool = False, infer_types: bool = True
 ) -> DataFrame:
     """CSV too large for one task, with one header and lower-cased names.
 
-    Files are split between tasks unless quoted fields may hold `line_breaks`. Files whose headers
-    differ fail the job.
+    This is Spark's own reader and the fastest, but it cannot split files if quoted fields may hold
+    `line_breaks`, as `read_csv_files` can. Files whose headers differ fail the job.
     """
     rows = spark.read.csv(
         path,
@@ -211,32 +174,15 @@ def read_large_layers(
     layer: str | None,
     types: Mapping[str, str],
     srid: int = DEGREES,
-    rows_per_task: int = 100_000,
+    rows_per_task: int = ROWS_PER_TASK,
+    window: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Like `read_layer_files` for GeoPackages too large for one task, split by feature id.
+    """Like `read_layer_files` in a single pass, for files of which an unreadable one fails the job.
 
-    SQLite needs random access, so `file_path` must be a path or `file:` URI on a file system that
-    all executors have mounted. Since no task sees a whole file, an unreadable one fails the job.
+    With a `window` in metres, only features whose box touches it are read. For a layer in degrees
+    that is the box in degrees around the window.
     """
-    schema = StructType.fromDDL(_DECODED)
-    arrow_schema = to_arrow_schema(schema)
-
-    def opened(path: str) -> closing[sqlite3.Connection]:
-        mounted = unquote(urlparse(path).path) if path.startswith("file:") else path
-        return closing(sqlite3.connect(f"file:{quote(mounted)}?mode=ro&immutable=1", uri=True))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            with opened(path) as database:
-                for first, last in Layer.find(database, layer).fid_ranges(database, rows_per_task):
-                    yield pa.record_batch({"path": [path], "first": [first], "last": [last]})
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in batch.to_pylist()):
-            with opened(part["path"]) as database:
-                rows = Layer.find(database, layer).features(database, part["first"], part["last"])
-                yield from _record_batches(part["path"], rows, arrow_schema)
-
-    files = spread(paths.select("file_path"), "file_path")
-    parts = spread(files.mapInArrow(split, "path string, first long, last long"), "path", "first")
-    return _as_features(parts.mapInArrow(decode, schema), types, srid)
+    rows = _scan_layers(paths, layer, window, rows_per_task)
+    failure = F.raise_error(F.concat_ws(": ", "file_path", "error"))
+    is_feature = F.when(F.isnull("error"), is_data_row()).otherwise(failure)
+    return _as_features(rows.where(is_feature), types, srid)

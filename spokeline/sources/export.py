@@ -1,43 +1,146 @@
-"""Geographic layers for map tools: plain Parquet folders with a well-known-binary geometry."""
+"""Geographic layers for map tools, as folders of GeoParquet 1.1 files.
 
+The standard asks for an entry in each file's footer, which Spark's writer cannot add. So tasks write
+their own files through Arrow, and Spark reads them like any others.
+"""
+
+import json
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokeline.functions.wkb import point_wkb, shape_wkb
-from spokeline.runtime import job_settings
+from spokeline.functions.geometry import Box, bounds
+from spokeline.functions.projection import DEGREES
+from spokeline.functions.wkb import point_wkb, shape_from_wkb, shape_wkb
+from spokeline.operators.joins import lookup_join
+from spokeline.runtime import ROW_GROUP_ROWS, job_settings, limit, materialize, spread
+from spokeline.sources.coordinate_systems import PROJJSON
+from spokeline.sources.files import file_system, list_files, open_file, replacing_folder
 
 _MARKER = "_LAYER"
+_ROW_GROUP_BYTES = 64 * 1024 * 1024
+_DECLARED = "_file string, _column string, srid int, file_bounds array<double>"
 
 
 def export_layer(features: DataFrame, folder: str, srid: int) -> DataFrame:
     """Make `folder` hold just `features`, whose `geometry` is a point or a shape, and read it back.
 
-    The layer is written beside the folder and then takes its place, so a failed export leaves the
-    old one. That is kept beside it as `_superseded-*` for a retention policy. A folder that is not
-    an earlier export is refused.
+    Every file declares the geometry's column, type, coordinate system and bounds. A `bbox` column
+    lets readers skip row groups by place. The layer is written beside the folder and then takes its
+    place as `replacing_folder` says, so a failed export leaves the old one.
     """
     spark = features.sparkSession
     is_point = isinstance(features.schema["geometry"].dataType, StructType)
-    encoded = (point_wkb if is_point else shape_wkb)("geometry")
-    layer = features.withColumns({"geometry": encoded, "srid": F.lit(srid)})
-    layer = layer.withMetadata("geometry", {"encoding": "WKB", "crs": f"EPSG:{srid}"})
-
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    target = path(folder)
-    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(target) and not files.exists(path(target, _MARKER)):
-        raise FileExistsError(f"{folder} exists and is not an exported layer")
-    draft, aside = (
-        path(target.getParent(), f"_{state}-{target.getName()}-{uuid.uuid4().hex[:16]}")
-        for state in ("draft", "superseded")
+    box = Box.at("geometry.x", "geometry.y") if is_point else bounds("geometry")
+    is_finite = F.greatest(*map(F.abs, box)) < float("inf")
+    layer = features.withColumns(
+        {
+            "geometry": (point_wkb if is_point else shape_wkb)("geometry"),
+            "srid": F.lit(srid),
+            "bbox": F.when(is_finite, F.struct(*[v.alias(k) for k, v in box.columns("").items()])),
+        }
+    ).withMetadata("geometry", {"encoding": "WKB", "crs": f"EPSG:{srid}"})
+    schema = to_arrow_schema(layer.schema)
+    column = {
+        "encoding": "WKB",
+        "geometry_types": ["Point" if is_point else "MultiPolygon"],
+        "crs": PROJJSON[srid],
+        "covering": {"bbox": {side: ["bbox", side] for side in Box._fields}},
+    }
+    with replacing_folder(spark, folder, _MARKER) as draft, job_settings(spark):
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            groups = _row_groups(batches, group_rows)
+            if (first := next(groups, None)) is not None:
+                _write_file(draft, TaskContext.get().partitionId(), first, groups, column)
+                yield pa.record_batch({"files": [1]})
+
+        group_rows = limit(spark, ROW_GROUP_ROWS)
+        if not layer.mapInArrow(write, "files long").count():
+            _write_file(draft, 0, schema.empty_table(), iter(()), column)
+    return spark.read.schema(layer.schema).parquet(folder).drop("bbox")
+
+
+def read_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """The features of a folder of GeoParquet files, with lower-case names and a shape as `geometry`.
+
+    Each has the EPSG code `srid` and the `file_bounds` that its own file declares. A file that is not
+    GeoParquet with well-known binary fails the job.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_DECLARED))
+
+    def declarations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(map(_declaration, batch[0].to_pylist())), schema)
+
+    files = spread(list_files(spark, folder), "file_path")
+    declared = materialize(files.mapInArrow(declarations, _DECLARED))
+    names = declared.agg(F.collect_set("_column")).first()[0]
+    if len(names) != 1:
+        raise ValueError(f"{folder} is not one layer: its geometry columns are {names}")
+    rows = spark.read.parquet(folder)
+    others = rows.drop(*names, "srid", "bbox").columns
+    features = rows.select(
+        *[F.col(f"`{name}`").alias(name.lower()) for name in others],
+        shape_from_wkb(names[0]).alias("geometry"),
+        F.regexp_replace("_metadata.file_path", "^[^/]*/+", "").alias("_file"),
     )
-    with job_settings(spark):
-        layer.write.parquet(draft.toString())
-    files.createNewFile(path(draft, _MARKER))
-    is_free = not files.exists(target) or files.rename(target, aside)
-    if not (is_free and files.rename(draft, target)):
-        raise OSError(f"could not put the new layer in place at {folder}")
-    return spark.read.schema(layer.schema).parquet(folder)
+    return lookup_join(features, declared, ["_file"]).drop("_file", "_column")
+
+
+def _row_groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= rows or sum(each.nbytes for each in held) >= _ROW_GROUP_BYTES:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _write_file(folder: str, number: int, group: pa.Table, rest: Iterator, column: dict) -> None:
+    """Write under a hidden name and then move, so that a retried task replaces its own file."""
+    files, path = file_system(folder)
+    draft, boxes = f"{path}/_{uuid.uuid4().hex}", []
+    with pq.ParquetWriter(draft, group.schema, filesystem=files, store_schema=False) as writer:
+        while group is not None:
+            writer.write_table(group)
+            if len(drawn := group["bbox"].drop_null()):
+                sides = zip(drawn.type.names, drawn.flatten())
+                boxes.append([pc.min_max(side)[name[1:]].as_py() for name, side in sides])
+            group = next(rest, None)
+        if boxes:
+            sides = zip((min, min, max, max), zip(*boxes))
+            column = {**column, "bbox": [pick(side) for pick, side in sides]}
+        entry = {"version": "1.1.0", "primary_column": "geometry", "columns": {"geometry": column}}
+        writer.add_key_value_metadata({"geo": json.dumps(entry)})
+    files.move(draft, f"{path}/part-{number:05d}.parquet")
+
+
+def _declaration(path: str) -> dict:
+    with open_file(path) as file:
+        footer = pq.read_metadata(file).metadata or {}
+    if b"geo" not in footer:
+        raise ValueError(f"{path} is not GeoParquet")
+    entry = json.loads(footer[b"geo"])
+    column = entry["columns"][entry["primary_column"]]
+    # The standard's default, OGC:CRS84, is longitude and latitude on WGS 84.
+    code = (column.get("crs", PROJJSON[DEGREES]) or {}).get("id", {}).get("code")
+    srid = {"CRS84": DEGREES, **{str(known): known for known in PROJJSON}}.get(str(code))
+    if column["encoding"] != "WKB" or srid is None:
+        raise ValueError(f"{path} has an unsupported encoding or coordinate system")
+    return {
+        "_file": path.partition("/")[2].lstrip("/"),
+        "_column": entry["primary_column"],
+        "srid": srid,
+        "file_bounds": column.get("bbox"),
+    }

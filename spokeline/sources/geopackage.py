@@ -1,7 +1,7 @@
 """One layer of a GeoPackage, which is an SQLite file with a catalogue and binary geometries."""
 
 import sqlite3
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from spokeline.functions.projection import DEGREES, METRES
@@ -39,6 +39,10 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+class MissingLayerError(ValueError):
+    """A file is sound, but lacks the layer that was asked for."""
+
+
 @dataclass(frozen=True)
 class Layer:
     """What a file's catalogue says about one layer. `attributes` maps names to Spark types."""
@@ -63,7 +67,7 @@ class Layer:
             {"name": name},
         ).fetchone()
         if found is None:
-            raise ValueError(f"no layer {name}" if name else "no layers")
+            raise MissingLayerError(f"no layer {name}" if name else "no layers")
         table, geometry_column, srid = found
         if geometry_column and srid not in (DEGREES, METRES):
             raise ValueError(f"unsupported coordinate system EPSG:{srid}")
@@ -75,21 +79,21 @@ class Layer:
         }
         return cls(table, geometry_column, srid, attributes)
 
-    def fid_ranges(self, database: sqlite3.Connection, rows: int) -> Iterator[tuple[int, int]]:
-        """Inclusive ranges of `rows` features each, however the ids are spaced."""
-        ids = database.execute(f"SELECT rowid FROM {_quoted(self.table)} ORDER BY rowid")
-        while chunk := ids.fetchmany(rows):
-            yield chunk[0][0], chunk[-1][0]
+    def heading(self) -> dict:
+        """The layer's heading row among decoded ones."""
+        columns = {column.lower(): kind for column, kind in self.attributes.items()}
+        return {"columns": columns, "srid": self.srid}
 
-    def features(
-        self, database: sqlite3.Connection, first: int = -(2**63), last: int = 2**63 - 1
-    ) -> Iterator[dict]:
-        """The features with ids from `first` to `last`, their attributes as text."""
+    def features(self, database: sqlite3.Connection) -> Iterator[dict]:
+        """All features of the layer in an open database, decoded."""
         geometry = _quoted(self.geometry_column) if self.geometry_column else "NULL"
         selected = ", ".join(["rowid", geometry, *map(_quoted, self.attributes)])
-        query = f"SELECT {selected} FROM {_quoted(self.table)} WHERE rowid BETWEEN ? AND ?"
+        return self.decoded(database.execute(f"SELECT {selected} FROM {_quoted(self.table)}"))
+
+    def decoded(self, rows: Iterable[tuple]) -> Iterator[dict]:
+        """Rows of a feature's id, stored geometry and attributes as vertices and named texts."""
         names = [name.lower() for name in self.attributes]
-        for fid, blob, *values in database.execute(query, [first, last]):
+        for fid, blob, *values in rows:
             kind, polygons = (None, None) if blob is None else _decode_geometry(blob)
             yield {
                 "row_index": fid,

@@ -74,7 +74,14 @@ def test_a_csv_that_would_lose_a_field_is_refused_whole(spark, warehouse):
         ("long", False, None),
         ("twice", False, None),
     ]
-    assert not asset_table(warehouse, "long").exists()
+    assert asset_table(warehouse, "long").read().count() == 0
+
+
+def test_a_rerun_on_damaged_files_leaves_what_a_fresh_run_would(spark, warehouse):
+    whole = geopackage({1: (3, TRIANGLE)})
+    for content, rows in ((whole, 1), (whole[:5000], 0)):
+        load_assets(files(spark, {"parcels.gpkg": content}), warehouse)
+        assert asset_table(warehouse, "parcels").read().count() == rows
 
 
 def test_layers_in_either_system_and_byte_order_come_out_alike(spark):
@@ -137,12 +144,17 @@ def test_loading_matches_columns_infers_types_and_replaces(spark, warehouse, tmp
     ]
     counts = asset_table(warehouse, "counts").read()
     assert dict(counts.dtypes) == {
+        "row_index": "bigint",
         "n": "bigint",
         "odd.name": "string",
         "open": "boolean",
         "share": "double",
     }
-    assert rows_of(counts) == [(None, "n/a", None, 3), (1, "x", None, 2), (4, None, True, 0.5)]
+    assert rows_of(counts) == [
+        (0, 1, "x", None, 2),
+        (1, None, "n/a", None, 3),
+        (2, 4, None, True, 0.5),
+    ]
     parcels = asset_table(warehouse, "parcels").read()
     assert rows_of(parcels, "floors", "geometry_type") == [(None, "Polygon"), (2, None)]
 
