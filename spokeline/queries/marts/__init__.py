@@ -16,7 +16,7 @@ from spokeline.models import (
     readings,
     staging,
 )
-from spokeline.plans import loads, refresh
+from spokeline.plans import loads, publishing, refresh
 from spokeline.runtime import concurrently
 from spokeline.sources.stored import Sources, read_table, read_tables
 from spokeline.sources.warehouse import Warehouse
@@ -134,3 +134,8 @@ def fct_availability_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot rated by its station as it was then, so that changes never rewrite the past."""
     tables = read_tables(spark, data_dir, "station_status", "stations_scd", "communes")
     return fact.availability_as_of(*tables)
+
+
+def publish_warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all models for plain SQL, and profile every column as a separate session finds it."""
+    return publishing.publish_catalog(Sources.read(spark, data_dir), Warehouse.empty(spark, "catalog"))
