@@ -126,9 +126,8 @@ def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the full hourly model in watermarked windows, and an audit of what came too late."""
     warehouse = Warehouse.empty(spark, "window-stream")
     job = partial(marts.window_hourly, history=read_table(spark, data_dir, "stations_scd"))
-    readings = _readings(spark, data_dir, *COUNTERS)
-    replay(warehouse, job, _as_loaded(readings))
-    marts.audit_windows(readings, warehouse)
+    with marts.auditing_windows(warehouse):
+        replay(warehouse, job, _as_loaded(_readings(spark, data_dir, *COUNTERS)))
     return warehouse.table(marts.HOURLY_WINDOWS).read().drop("day_date")
 
 
