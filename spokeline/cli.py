@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokeline.models.readings import station_timeline
 from spokeline.models.staging import stage_population_points
-from spokeline.plans import ingestion, repairs, territory
+from spokeline.plans import deliveries, ingestion, repairs, territory
 from spokeline.plans.assets import load_assets
 from spokeline.plans.checks import check_sources
+from spokeline.plans.publishing import publish_catalog
 from spokeline.plans.refresh import refresh
+from spokeline.plans.schedule import scheduled_run
 from spokeline.queries.catalogue import QUERIES
 from spokeline.runtime import build_session
-from spokeline.sources.assets import read_drop_folder
+from spokeline.sources.files import list_files
 from spokeline.sources.stored import read_table, read_tables, stream_table
 from spokeline.sources.warehouse import Warehouse
 from spokeline.streaming import feeds, live, marts, stations
@@ -89,6 +92,17 @@ def _refresh(args: argparse.Namespace, warehouse: Warehouse) -> int:
     return 0 if verdict == "success" else INCOMPLETE
 
 
+def _run(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Load the new files under RESPONSES, update the marts, check the sources and log the run."""
+    sources = ingestion.current_sources(warehouse, args.data)
+    scheduled_run(args.responses, sources, warehouse, time.time_ns() // 1000)
+
+
+def _publish(args: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Publish all models under WAREHOUSE/catalog, for any Spark session to query by name."""
+    publish_catalog(ingestion.current_sources(warehouse, args.data), warehouse)
+
+
 def _backfill(args: argparse.Namespace, warehouse: Warehouse) -> None:
     """Bring the readings that came too late for a refresh into the marts."""
     sources = ingestion.current_sources(warehouse, args.data)
@@ -109,7 +123,7 @@ def _check(args: argparse.Namespace, warehouse: Warehouse) -> int:
 
 def _assets(args: argparse.Namespace, warehouse: Warehouse) -> int:
     """Load the CSV and GeoPackage files under DATA as tables."""
-    report = load_assets(read_drop_folder(warehouse.spark, args.data), warehouse)
+    report = load_assets(list_files(warehouse.spark, args.data), warehouse)
     unreadable = report.where("NOT loaded").select("file_path", "error")
     unreadable.show(truncate=False)
     return 0 if unreadable.isEmpty() else INCOMPLETE
@@ -121,7 +135,21 @@ def _territory(args: argparse.Namespace, warehouse: Warehouse) -> None:
     points, communes, grid, buildings = read_tables(warehouse.spark, args.data, *names)
     inner = territory.publish_inner_population(points, communes, warehouse)
     counted = stage_population_points(inner if args.clipped else points)
-    territory.publish_typology(grid, counted, buildings, warehouse)
+    cells = territory.publish_grid(communes, warehouse) if args.new_grid else grid
+    publish = territory.publish_typed_layer if args.layer else territory.publish_typology
+    publish(cells, counted, buildings, warehouse)
+
+
+def _deliveries(args: argparse.Namespace, warehouse: Warehouse) -> int:
+    """Add the new buildings and population counts under DROP to the grid, and retype its cells."""
+    if not warehouse.table(deliveries.CURRENT_CELLS).exists():
+        names = ("grid_cells", "population_points", "buildings")
+        grid, points, buildings = read_tables(warehouse.spark, args.data, *names)
+        deliveries.start_territory(grid, stage_population_points(points), buildings, warehouse)
+    deliveries.apply_deliveries(list_files(warehouse.spark, args.drop), warehouse)
+    unreadable = warehouse.table(deliveries.DELIVERIES).read().dropna(subset="error")
+    unreadable.show(truncate=False)
+    return 0 if unreadable.isEmpty() else INCOMPLETE
 
 
 def _grid(args: argparse.Namespace, warehouse: Warehouse) -> None:
@@ -130,7 +158,10 @@ def _grid(args: argparse.Namespace, warehouse: Warehouse) -> None:
     territory.prepare_grid(args.population, args.buildings, *tables, warehouse)
 
 
-_JOBS = (_ingest, _follow, _live, _refresh, _backfill, _repair, _check, _assets, _territory, _grid)
+_JOBS = (
+    *(_ingest, _follow, _live, _refresh, _run, _publish, _backfill, _repair, _check),
+    *(_assets, _territory, _deliveries, _grid),
+)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -152,7 +183,11 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--live", action="store_true", help="also update the live tables")
     jobs[_ingest].add_argument("--responses", help="load this folder of saved JSON files instead")
     jobs[_grid].add_argument("population", help="a CSV file of Lat, Lon and Population")
-    jobs[_grid].add_argument("buildings", help="a mounted folder of GeoPackages")
+    jobs[_grid].add_argument("buildings", help="a folder of GeoPackages")
+    jobs[_run].add_argument("responses", help="the folder in which JSON responses are saved")
+    jobs[_deliveries].add_argument("drop", help="the folder of delivered CSV and GeoPackage files")
+    jobs[_territory].add_argument("--new-grid", action="store_true", help="generate the hexagons")
+    jobs[_territory].add_argument("--layer", action="store_true", help="also save a map layer")
     jobs[_territory].add_argument("--clipped", action="store_true", help="count inner points only")
 
     commands.add_parser("list", help="List the ready-made queries.")

@@ -19,12 +19,12 @@ FEATURES = {
     "z_residentiel": "usage_residentiel",
     "z_commercial": "usage_commercial",
 }
+CLUSTERED_USAGES = {suffix: MAIN_USAGES[suffix] for suffix in ("residentiel", "commercial")}
 
 
 def cell_features(grid: DataFrame, points: DataFrame, buildings: DataFrame) -> DataFrame:
     """The three clustering features of every cell, computed once."""
-    usages = {suffix: MAIN_USAGES[suffix] for suffix in ("residentiel", "commercial")}
-    return materialize(surroundings(centred_cells(grid), points, buildings, usages))
+    return materialize(surroundings(centred_cells(grid), points, buildings, CLUSTERED_USAGES))
 
 
 def with_territory_type(features: DataFrame, types: int = TERRITORY_TYPES) -> DataFrame:

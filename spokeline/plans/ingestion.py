@@ -29,12 +29,12 @@ from spokeline.sources.feeds import (
     document_ledger,
     parse_entries,
     poll_audit,
-    read_responses,
     rejects,
     valid_records,
 )
 from spokeline.sources.stored import SCHEMAS, Sources, read_table
 from spokeline.sources.warehouse import LOADS_PER_COMPACTION, Table, Warehouse
+from spokeline.streaming.responses import collect_responses
 
 HISTORY = "raw.stations_scd"
 READINGS = "raw.station_status"
@@ -54,7 +54,7 @@ _RAW_SCHEMAS = {
     READINGS: f"{SCHEMAS['station_status']}, doc_id long, record_index int, day_date date",
 }
 _POLL_KEY = ("day_date", "extracted_at")
-_LAST_ID = "last_id"
+_LAST_ID, _RUN = "last_id", "run"
 _CURRENT, _CLOSED = "current", "closed"
 
 
@@ -203,12 +203,13 @@ def _extend_audit(documents: DataFrame, warehouse: Warehouse) -> None:
 def ingest_responses(folder: str, warehouse: Warehouse) -> DataFrame:
     """Load the responses saved under `folder/information` and `folder/status`, and report on each.
 
-    `read_responses` says how the files are named. What a file added is counted in the raw tables,
-    so the report is the same however often the job is stopped or repeated.
+    Only files that are new since the last run are read. What a file added is counted in the raw
+    tables, so the report is the same however often the job is stopped or repeated.
     """
-    saved = {feed: read_responses(warehouse.spark, f"{folder}/{feed.name}") for feed in FEEDS}
-    run_cycle(saved[INFORMATION], saved[STATUS], warehouse)
     ledger, report = (warehouse.table(name, by_day=True) for name in (LEDGER, FILE_REPORT))
+    run = report.progress(_RUN) + 1
+    saved = collect_responses(folder, warehouse, "responses", run)
+    run_cycle(saved[INFORMATION], saved[STATUS], warehouse)
 
     def outcomes(feed: Feed, target: str, *key: str) -> DataFrame:
         files = with_day(saved[feed]).withColumn("feed", F.lit(feed.name))
@@ -223,7 +224,8 @@ def ingest_responses(folder: str, warehouse: Warehouse) -> DataFrame:
     files = both.select(
         "feed", "doc_id", "extracted_at", (~F.col("is_bad")).alias("usable"), *counts, "day_date"
     )
-    return upsert(report, files, ["day_date", "feed", "doc_id"]).drop("day_date")
+    upsert(report, files, ["day_date", "feed", "doc_id"], progress={_RUN: run})
+    return report.read().drop("day_date")
 
 
 def first_heard(records: DataFrame, history: DataFrame) -> DataFrame:

@@ -89,6 +89,22 @@ STATUS = Feed(
 FEEDS = (INFORMATION, STATUS)
 
 
+def _named_number(group: int) -> Column:
+    return F.regexp_extract("file_path", _RESPONSE_NAME, group).try_cast("long")
+
+
+def _doc_id() -> Column:
+    unnumbered = F.raise_error(F.concat("file_path", F.lit(" is not named by its landing order")))
+    return F.coalesce(_named_number(1), unnumbered).alias("doc_id")
+
+
+def response_columns() -> list[Column]:
+    """A landed document, from a file's `file_path`, `file_modification_time` and text `value`."""
+    polled = F.coalesce(F.timestamp_micros(_named_number(2)), "file_modification_time", instant(0))
+    payload = F.coalesce("value", F.lit(""))
+    return [_doc_id(), polled.alias("extracted_at"), payload.alias("payload"), F.col("file_path")]
+
+
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Landed documents from a folder with one response body per file.
 
@@ -97,24 +113,12 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     Any other `.json` name fails the job. Rows also have their `file_path`.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    number, poll = (
-        F.regexp_extract("file_path", _RESPONSE_NAME, group).try_cast("long") for group in (1, 2)
-    )
-    unnumbered = F.raise_error(F.concat("file_path", F.lit(" is not named by its landing order")))
-    doc_id = F.coalesce(number, unnumbered).alias("doc_id")
+    doc_id = _doc_id()
     bodies = files.select("_metadata.file_path", "_metadata.file_modification_time", "value")
     # Spark lists empty files but makes no row of them, and an empty response is a reject too.
     listed = small_frame(spark, zip(files.inputFiles()), "file_path string").select(doc_id, "*")
     documents = listed.join(bodies.select(doc_id, *bodies.columns[1:]), "doc_id", "left")
-    polled = F.coalesce(F.timestamp_micros(poll), "file_modification_time", instant(0))
-    return materialize(
-        documents.select(
-            "doc_id",
-            polled.alias("extracted_at"),
-            F.coalesce("value", F.lit("")).alias("payload"),
-            "file_path",
-        )
-    )
+    return materialize(documents.select(*response_columns()))
 
 
 def _distinct_documents(polls: DataFrame) -> DataFrame:
