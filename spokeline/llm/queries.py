@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeline.llm.archive import archive_pages, read_archived_pages
 from spokeline.llm.decontamination import completion_items, with_leaks
+from spokeline.llm.expressions import single_spaced
 from spokeline.llm.grading import fit_grade_model, grades_from_flags, with_grades
 from spokeline.llm.near_duplicates import with_duplicate_groups
 from spokeline.llm.personal_data import BASE_KINDS, fit_span_model, with_personal_data
@@ -85,7 +86,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words earlier documents have, and a digest of the rest."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    kept_words = single_spaced(F.col("text"))
     return remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )

@@ -140,3 +140,9 @@ def test_an_empty_table_has_nothing_to_cut(spark):
 def test_the_query_matches_its_sql(spark):
     found = queries.repeated_passages(spark, given()).toArrow()
     assert_same_rows(found, specified("repeated_passages"))
+
+
+def test_the_query_gives_a_null_text_the_digest_of_an_empty_one(spark, tmp_path):
+    documents(spark, [(1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path)).drop("doc_id").distinct().collect()
+    assert found == [(0, 0, "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855")]
