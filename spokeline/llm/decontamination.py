@@ -39,7 +39,7 @@ class Overlap:
     An item is retrieved from `min_score` of its own BM25 score. A term of it is matched if it lies
     in a run of `gram_terms` that the passage has too. It has leaked if `min_share` of its question
     or of its answer is matched, and either `min_terms` terms or all that it has. An item of fewer
-    than `gram_terms` terms cannot be told from chance and is ignored.
+    than `gram_terms` terms leaks only as one whole phrase, its answer right after its question.
     """
 
     min_score: float = 0.5
@@ -70,7 +70,8 @@ def with_leaks(
 
     `items` has `item_id`, `question` and `answer`. A null part is empty and has a null overlap.
     Repeated items count once; different ones that share an id, or have none, are each reported. A
-    null or empty text is clean, as is every text if there are no items.
+    null or empty text is clean, as is every text if there are no items. An empty table gives an
+    empty one, and input columns named like the results are replaced.
 
     No document is shuffled. An index holds about `index_bytes` of item text, which bounds what is
     collected and broadcast. A larger benchmark takes one pass over the documents per index.
@@ -123,7 +124,7 @@ class _Detector:
         """An item's entries. Question and answer stand alone if each is long enough to leak."""
         if min(map(len, parts)) < self._overlap.min_terms:
             parts = (np.concatenate(parts),)
-        usable = (part for part in parts if len(part) >= self._overlap.gram_terms)
+        usable = (part for part in parts if len(part))
         return [entry for p in usable for entry in np.array_split(p, math.ceil(len(p) / _STRIDE))]
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
@@ -169,6 +170,9 @@ class _Detector:
             found = np.flatnonzero(positions_in(present(size), _grams(part, size)) >= 0)
             return int(covered(found, found + size, len(part)).sum())
 
+        whole = np.concatenate(parts)
+        if len(whole) < self._overlap.gram_terms and not matched_terms(whole):
+            return []
         matched = [matched_terms(part) for part in parts]
         shares = [count / len(part) if len(part) else None for count, part in zip(matched, parts)]
         enough = sum(matched) >= min(self._overlap.min_terms, sum(map(len, parts)))

@@ -65,6 +65,7 @@ def test_planted_items_are_found_wherever_and_however_they_are_quoted(spark, ind
         (None, sentence(14, 7), None),
         (4, "too short", None),
         (5, None, None),
+        (6, "Who wrote Hamlet?", "Shakespeare"),
     ]
     typo = question.split()
     typo[15] = "typo"
@@ -75,7 +76,9 @@ def test_planted_items_are_found_wherever_and_however_they_are_quoted(spark, ind
         103: f"{sentence(22, 9000)} {essay} 42 and {answer}",
         104: sentence(14, 7),
         105: " ".join(sorted(f"{question} {answer}".split())),
-        106: f"{' '.join(prose(11, 9))} too short {sentence(23, 40)}",
+        106: f"{' '.join(prose(11, 9))} too very short {sentence(23, 40)}",
+        107: f"{sentence(26, 60)} Who wrote Hamlet? Shakespeare. Too short!",
+        108: "Shakespeare knew who wrote Hamlet.",
         **{200 + n: f"{sentence(24, n)} {question} {sentence(25, 99)}" for n in range(30, 135, 7)},
     }
     docs = documents(spark, [*texts.items(), *ODD_ROWS])
@@ -93,6 +96,7 @@ def test_planted_items_are_found_wherever_and_however_they_are_quoted(spark, ind
         102: [(1, 29 / 30, 0)],
         103: [(1, 0, 1), (2, 1, 1)],
         104: [(None, 1, None)],
+        107: [(4, 1, None), (6, 1, 1)],
         **{doc_id: [(1, 1, 0)] for doc_id in texts if doc_id >= 200},
     }
     assert len(checked) == len(texts) + len(ODD_ROWS)
