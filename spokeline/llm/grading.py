@@ -9,21 +9,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.arrays import distinct
+from spokeline.llm.arrays import distinct, owners_of
 from spokeline.llm.statistics import repeated_words
 from spokeline.llm.tasks import Shared, computed_columns
-from spokeline.llm.text import Spans, Texts, slices, terms
+from spokeline.llm.text import Spans, Texts, terms
 from spokeline.llm.training import (
     MAX_TRAINING_ROWS,
-    MAX_TRAINING_TEXT_BYTES,
     SparseRows,
     fit_cumulative_link,
     labelled_sample,
     sigmoid,
 )
+from spokeline.runtime import materialize
 
 _FEATURE_BITS = 22
 _FEATURES = 1 << _FEATURE_BITS
@@ -66,32 +66,32 @@ def fit_grade_model(
     ratings: DataFrame,
     *,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_text_bytes: int = MAX_TRAINING_TEXT_BYTES,
     min_z_score: float = 4.0,
     min_term_weight: float = 1.0,
     penalty: float = 0.3,
 ) -> GradeModel:
     """Fit the integer `grade` that `ratings` gives some documents.
 
-    The fit sees at most `max_rows` texts of at most `max_text_bytes`, as `labelled_sample` picks
-    them. A term gets a weight only if its correlation with reaching some grade is `min_z_score`
-    standard errors or more; otherwise thousands of rare words would drown the few that matter.
+    The fit sees at most `max_rows` whole texts of any length, as `labelled_sample` picks them. A term
+    gets a weight only if its correlation with reaching some grade is `min_z_score` standard errors
+    or more; otherwise thousands of rare words would drown the few that matter. Executors find those
+    terms, and only they reach the driver.
 
     Terms that then weigh less than `min_term_weight`, in log odds, are dropped and the rest is
     fitted again. A long text has nearly every common word, so their many slight weights would add
     up and decide its grade by its length.
     """
-    texts, given = labelled_sample(docs, ratings, "grade", max_rows, max_text_bytes)
+    sample = materialize(labelled_sample(docs, ratings, "grade", max_rows))
+    given = sample.select("digest", "label").toArrow().sort_by("digest")["label"].to_numpy()
     grades, levels = np.unique(given, return_inverse=True)
     if len(grades) < 2:
         return GradeModel(np.zeros(_FEATURES, np.float32), np.zeros(0), grades)
-    telling = _telling_features(texts, levels, min_z_score)
-    cells, seen = [], 0
-    for part in map(text_features, slices(texts)):
-        kept = (part.columns < _SHAPES) | telling[part.columns]
-        cells.append((part.rows[kept] + seen, part.columns[kept], part.values[kept]))
-        seen += part.count
-    features = SparseRows(seen, *map(np.concatenate, zip(*cells, strict=True)))
+    wanted = np.arange(_FEATURES) < _SHAPES
+    wanted[_telling_features(sample, given, min_z_score)] = True
+    described = sample.select("digest", _feature_cells(np.packbits(wanted)).alias("cells"))
+    cells = described.toArrow().sort_by("digest")["cells"].combine_chunks()
+    columns, values = (field.to_numpy() for field in cells.flatten().flatten())
+    features = SparseRows(len(cells), owners_of(cells.value_lengths().to_numpy()), columns, values)
     while True:
         weights, thresholds = fit_cumulative_link(features, levels, _FEATURES, penalty)
         stays = (features.columns < _SHAPES) | (abs(weights[features.columns]) >= min_term_weight)
@@ -107,7 +107,8 @@ def with_grades(
 
     A document is kept if that probability is `min_probability` or more. Whole texts are scored, and
     a null or empty one gets what the thresholds alone give. A model that saw no rating has no
-    opinion: both numbers are null and every document is kept. Nothing is shuffled.
+    opinion: both numbers are null and every document is kept. Nothing is shuffled, an empty table
+    gives an empty one, and input columns named like the results are replaced.
     """
     if not len(model.grades):
         unknown = F.lit(None).cast("double")
@@ -155,16 +156,28 @@ def _shapes(words: Spans) -> np.ndarray:
     return first << 9 | last << 1 | repeated_words(words, words.hashes(), _PHRASE_WORDS)
 
 
-def _telling_features(texts: pa.Array, levels: np.ndarray, min_z_score: float) -> np.ndarray:
-    """Which features pass, at some threshold, the score test against a model without features."""
-    reaches = levels > np.arange(levels.max())[:, None]
-    surprises = [((row - row.mean()) / row.std()).astype(np.float32) for row in reaches]
-    *pulls, spread = np.zeros((len(surprises) + 1, _FEATURES), np.float32)
-    seen = 0
-    for part in map(text_features, slices(texts)):
-        values = part.values.astype(np.float32)
-        for pull, surprise in zip(pulls, surprises, strict=True):
-            np.add.at(pull, part.columns, values * surprise[part.rows + seen])
-        np.add.at(spread, part.columns, values**2)
-        seen += part.count
-    return np.any([pull**2 > min_z_score**2 * spread for pull in pulls], axis=0)
+def _feature_cells(wanted_bits: np.ndarray | None = None) -> Column:
+    """Each `text`'s features, or just the wanted ones, as pairs of a `column` and a `value`."""
+
+    def describe(texts: pa.Array) -> dict:
+        found = text_features(texts)
+        if wanted_bits is not None:
+            found = found.only(np.unpackbits(wanted_bits)[found.columns] == 1)
+        found = found.only(np.argsort(found.rows, kind="stable"))
+        pairs = pa.StructArray.from_arrays([found.columns, found.values], ["column", "value"])
+        bounds = found.rows.searchsorted(np.arange(found.count + 1))
+        return {"cells": pa.ListArray.from_arrays(bounds, pairs)}
+
+    return computed_columns("text", "cells array<struct<column:int,value:double>>", describe)["cells"]
+
+
+def _telling_features(sample: DataFrame, given: np.ndarray, min_z_score: float) -> np.ndarray:
+    """The features that pass, at some threshold, the score test against a model without any."""
+    value, pulls = F.col("value"), []
+    for grade in np.unique(given)[1:].tolist():
+        mean, deviation = (float(measure(given >= grade)) for measure in (np.mean, np.std))
+        surprise = ((F.col("label") >= grade).cast("int") - mean) / deviation
+        pulls.append(F.sum(value * surprise) ** 2)
+    tells = F.array_max(F.array(*pulls)) > min_z_score**2 * F.sum(value * value)
+    tested = sample.select("label", F.inline(_feature_cells())).groupBy("column")
+    return tested.agg(tells.alias("tells")).where("tells").toArrow()["column"].to_numpy()

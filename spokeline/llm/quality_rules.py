@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame
 from spokeline.llm.boosting import Forest, fit_forest
 from spokeline.llm.statistics import text_counts
 from spokeline.llm.tasks import computed_columns
-from spokeline.llm.text import slices
-from spokeline.llm.training import (
-    MAX_TRAINING_ROWS,
-    MAX_TRAINING_TEXT_BYTES,
-    labelled_sample,
-    sigmoid,
-)
+from spokeline.llm.training import MAX_TRAINING_ROWS, labelled_sample, sigmoid
 
 # Each feature is a count, the count it is divided by, and the way in which it may move the score.
 # Whatever the labels say, more symbols, repetition or capitals never make a document look better.
@@ -34,20 +28,22 @@ _JUDGED = """
 
 
 def fit_quality_rules(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    max_rows: int = MAX_TRAINING_ROWS,
-    max_text_bytes: int = MAX_TRAINING_TEXT_BYTES,
+    docs: DataFrame, labels: DataFrame, *, max_rows: int = MAX_TRAINING_ROWS
 ) -> Forest:
     """Fit the 0/1 `quality` that `labels` gives some documents.
 
-    The fit sees at most `max_rows` texts of at most `max_text_bytes`, as `labelled_sample` picks
-    them. Without any, every document will score 0.5.
+    The fit sees at most `max_rows` whole texts, as `labelled_sample` picks them, and only their
+    statistics reach the driver. Without any, every document will score 0.5.
     """
-    texts, quality = labelled_sample(docs, labels, "quality", max_rows, max_text_bytes)
-    rows = [_features(text_counts(part)) for part in slices(texts)]
-    matrix = np.concatenate([np.empty((0, len(FEATURES))), *rows])
+
+    def describe(texts: pa.Array) -> dict:
+        return {"features": list(_features(text_counts(texts)))}
+
+    sample = labelled_sample(docs, labels, "quality", max_rows)
+    described = sample.withColumns(computed_columns("text", "features array<double>", describe))
+    rows = described.drop("text").toArrow().sort_by("digest")
+    matrix = np.array(rows["features"].to_pylist()).reshape(-1, len(FEATURES))
+    quality = rows["label"].to_numpy()
     return fit_forest(matrix, quality > 0, [direction for *_, direction in FEATURES])
 
 
@@ -63,7 +59,8 @@ def with_quality_verdicts(
 
     `base_failed` marks fewer than `min_words` words, as in a null or empty text, or more than
     `max_repeat_percent` of them in repeats. Other documents are kept from `min_score` upwards.
-    Rows are judged one by one on their whole text, repeated ones too, and nothing is shuffled.
+    Rows are judged one by one on their whole text, repeated ones too, and nothing is shuffled. An
+    empty table gives an empty one, and input columns named like the results are replaced.
     """
 
     def judge(texts: pa.Array) -> dict:

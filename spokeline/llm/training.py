@@ -5,18 +5,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.runtime import spread
+
 MAX_TRAINING_ROWS = 10_000
-MAX_TRAINING_TEXT_BYTES = 16_384
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_text_bytes: int
-) -> tuple[pa.Array, np.ndarray]:
-    """At most `max_rows` different texts of at most `max_text_bytes`, and their integer labels.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """At most `max_rows` different texts of any length, with an integer `label` and a `digest`.
 
     Documents are chosen by a hash of `doc_id`, so every run picks the same. Null ids, texts and
     labels are left out, and a text that has several labels gets the lowest.
@@ -25,11 +23,11 @@ def labelled_sample(
     lowest = known.groupBy("doc_id").agg(F.min("label").alias("label"))
     present = lowest.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    short = docs.select("doc_id", "text").where(F.octet_length("text") <= max_text_bytes)
-    one_each = short.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
-    rows = one_each.agg(F.min("text").alias("text")).groupBy("text").agg(F.min("label"))
-    texts, values = rows.toArrow().sort_by("text").columns
-    return texts.combine_chunks(), values.to_numpy()
+    texts = docs.select("doc_id", "text").dropna()
+    one_each = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
+    named = one_each.agg(F.min("text").alias("text")).withColumn("digest", F.sha2("text", 256))
+    rows = spread(named, "digest").groupBy("digest")
+    return rows.agg(F.min("text").alias("text"), F.min("label").alias("label"))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

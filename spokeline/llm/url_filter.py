@@ -13,15 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm.arrays import owners_of
+from spokeline.llm.expressions import total_weight
 from spokeline.llm.training import SparseRows, fit_cumulative_link
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 MAX_TRAINING_URLS = 5_000
-MAX_TRAINING_URL_CHARS = 500
 
 _FEATURES = 1 << 16
-_WEIGHT_BYTES = 12
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -42,15 +41,7 @@ class UrlModel:
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """The probability that a URL with this host and path is to be blocked."""
-        # The weights travel as one literal of fixed-width numbers. An array built by expressions
-        # would be built anew for every n-gram wherever Spark evaluates before folding constants.
-        table = F.lit("".join(f"{weight:{_WEIGHT_BYTES}.5g}" for weight in self.weights).encode())
-
-        def add_weight(total: Column, gram: Column) -> Column:
-            digits = F.substring(table, gram * _WEIGHT_BYTES + 1, _WEIGHT_BYTES)
-            return total + digits.cast("string").cast("double")
-
-        total = F.aggregate(_hashed_grams(host, path), F.lit(0.0), add_weight)
+        total = total_weight(_hashed_grams(host, path), self.weights)
         return 1 / (1 + F.exp(-(total * _scale(host, path) + self.intercept)))
 
 
@@ -65,36 +56,41 @@ def path_of(url: Column) -> Column:
 
 
 def fit_url_model(
-    labelled: DataFrame,
-    *,
-    max_rows: int = MAX_TRAINING_URLS,
-    max_chars: int = MAX_TRAINING_URL_CHARS,
-    penalty: float = 0.05,
+    labelled: DataFrame, *, max_rows: int = MAX_TRAINING_URLS, penalty: float = 0.05
 ) -> UrlModel:
     """Fit the boolean `blocked` of a small table of labelled `url`s.
 
-    At most `max_rows` different URLs of at most `max_chars` are used, chosen by hash. Rows with a
-    null are left out, and a URL with both labels counts as blocked. If only one label occurs, the
-    model gives it to everything, and without rows it blocks nothing.
+    At most `max_rows` different URLs of any length are used, chosen by hash. Rows with a null are
+    left out, and a URL with both labels counts as blocked. If only one label occurs, the model gives
+    it to everything, and without rows it blocks nothing.
     """
     host, path = F.col("host"), F.col("path")
-    rows = (
+    found = (
         labelled.select("url", F.col("blocked").cast("boolean"))
-        .where(F.isnotnull("blocked") & (F.length("url") <= max_chars))
+        .dropna()
         .groupBy(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
         .agg(F.max("blocked").alias("blocked"))
         .orderBy(F.xxhash64(host, path), host, path)
         .limit(max_rows)
-        .select("blocked", _hashed_grams(host, path), _scale(host, path))
-        .collect()
+        .select(
+            F.xxhash64(host, path).alias("url"),
+            "blocked",
+            _scale(host, path).alias("scale"),
+            F.explode_outer(_hashed_grams(host, path)).alias("gram"),
+        )
     )
+    # Counted per feature, a URL reaches the driver as a bounded row however long it is.
+    cell = F.when(F.isnotnull("gram"), F.struct("gram", (F.col("scale") * F.col("count")).alias("value")))
+    urls = found.groupBy(*found.columns).count().groupBy("url", "blocked")
+    cells = urls.agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    rows = sorted(cells.select("url", "blocked", "cells.gram", "cells.value").collect())
     seen = {row.blocked for row in rows}
     if len(seen) < 2:
         return UrlModel([0.0] * _FEATURES, 20.0 if True in seen else -20.0)
-    blocked, grams, scales = zip(*rows, strict=True)
+    _, blocked, grams, values = zip(*rows, strict=True)
     owners = owners_of(np.array([len(some) for some in grams]))
     columns = np.array([gram for some in grams for gram in some], np.int64)
-    features = SparseRows(len(rows), owners, columns, np.array(scales)[owners])
+    features = SparseRows(len(rows), owners, columns, np.concatenate(values))
     weights, (threshold,) = fit_cumulative_link(features, np.int64(blocked), _FEATURES, penalty)
     return UrlModel(weights.tolist(), -float(threshold))
 
@@ -107,7 +103,8 @@ def with_url_verdicts(
     The longest fitting rule decides, and a block among equally long ones. Where none fits, `rule`
     is null and the model blocks above `threshold`. A null URL, or one without `://`, has an empty
     host and path and gets the model's intercept. Rows are judged one by one, repeated ones too.
-    Rules become part of the plan, so they should number hundreds rather than millions.
+    Rules become part of the plan, so they should number hundreds rather than millions. An empty
+    table gives an empty one, and input columns named like the results are replaced.
     """
     host, path = F.col("host"), F.col("path")
     parsed = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})

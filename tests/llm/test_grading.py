@@ -5,6 +5,7 @@ import pytest
 
 from spokeline.llm import queries
 from spokeline.llm.grading import fit_grade_model, grades_from_flags, with_grades
+from spokeline.llm.quality_rules import fit_quality_rules, with_quality_verdicts
 from spokeline.llm.training import SparseRows, fit_cumulative_link, labelled_sample
 from spokeline.runtime import small_frame
 from tests.llm.support import (
@@ -30,14 +31,25 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
 
 
 def test_the_sample_is_bounded_repeatable_and_free_of_nulls(spark):
-    rows = [*[(n, f"text {n}") for n in range(100, 200)], *[(7, "again")] * 50, *ODD_ROWS]
-    ratings = [*[(doc_id, 1) for doc_id, _ in rows], (7, 0), (100, None), (999, 1)]
+    rows = [*[(n, f"text {n}") for n in range(100, 200)], *[(77, "again")] * 50, *ODD_ROWS]
+    ratings = [*[(doc_id, 1) for doc_id, _ in rows], (77, 0), (100, None), (999, 1)]
     docs, labels = documents(spark, rows), with_clashes(small_frame(spark, ratings, RATINGS))
-    some = [labelled_sample(docs.repartition(n), labels, "grade", 20, 100)[0] for n in (1, 5)]
-    assert some[0].equals(some[1]) and 15 <= len(some[0]) <= 20
-    texts, grades = labelled_sample(docs, labels, "grade", 1000, 10)
-    assert dict(zip(texts.to_pylist(), grades))["again"] == 0
-    assert texts.null_count == 0 and max(map(len, texts.to_pylist())) <= 10
+    some = [labelled_sample(docs.repartition(n), labels, "grade", 20).collect() for n in (1, 5)]
+    assert sorted(some[0]) == sorted(some[1]) and 15 <= len(some[0]) <= 20
+    grades = dict(labelled_sample(docs, labels, "grade", 1000).select("text", "label").collect())
+    assert grades["again"] == 0 and None not in grades and max(map(len, grades)) > 100_000
+
+
+def test_long_rated_texts_train_both_classifiers(spark):
+    # Made up for the test: junk is prose in which every word is shouted.
+    rated = [(n, n % 2) for n in range(120)]
+    texts = [(n, sentence(n, 4000)) for n, _ in rated]
+    docs = documents(spark, [(n, t if n % 2 else t.upper().replace(" ", "!! ")) for n, t in texts])
+    labels = small_frame(spark, rated[:100], RATINGS)
+    forest = fit_quality_rules(docs, labels.withColumnRenamed("grade", "quality"))
+    graded = with_grades(docs, fit_grade_model(docs, labels), min_grade=1)
+    for judged in (graded, with_quality_verdicts(docs, forest)):
+        assert dict(judged.select("doc_id", "kept").collect()) == dict(rated)
 
 
 def test_five_grades_are_told_apart_and_odd_rows_get_a_grade(spark):

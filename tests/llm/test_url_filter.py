@@ -58,6 +58,13 @@ def test_the_model_is_right_on_unseen_sites_without_python_or_a_shuffle(spark):
     assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(judged))
 
 
+def test_long_labelled_urls_train_the_model(spark):
+    padded = [(f"{url}/{'p' * 600}", blocked) for url, blocked in invented_urls(3, 400)]
+    model = fit_url_model(small_frame(spark, padded[:300], LABELLED))
+    judged = with_url_verdicts(small_frame(spark, padded[300:], LABELLED), model)
+    assert judged.where("blocked = (verdict = 'block')").count() >= 95
+
+
 @pytest.mark.parametrize("urls", [[], [("http://casino.example/",)]])
 def test_a_model_without_labels_blocks_nothing(spark, urls):
     model = fit_url_model(small_frame(spark, [], LABELLED))
