@@ -24,12 +24,16 @@ def built_area_by_commune(communes: DataFrame, buildings: DataFrame) -> DataFram
     """
     zones = materialize(communes_in_metres(communes.select("insee", "geometry")))
     shares = shared_areas(buildings, "building_id", zones, "insee")
-    shares = shares.withColumnRenamed("shared_area", "area_m2").where(F.col("area_m2") >= MIN_SHARE_M2)
+    shares = shares.withColumnRenamed("shared_area", "area_m2").where(
+        F.col("area_m2") >= MIN_SHARE_M2
+    )
     labels = buildings.select("building_id", parse_labels(USAGE_TEXT).alias("labels"))
     uses = shares.join(labels, "building_id").select(
         "insee", F.col("area_m2").alias("built_area_m2"), *usage_columns(MAIN_USAGES)
     )
     sums = [stable_sum(name).alias(name) for name in uses.columns[1:]]
     totals = uses.groupBy("insee").agg(F.count("*").alias("building_count"), *sums)
-    land = attach_metrics(zones.select("insee", area("geometry").alias("land_m2")), totals, ["insee"])
+    land = attach_metrics(
+        zones.select("insee", area("geometry").alias("land_m2")), totals, ["insee"]
+    )
     return land.withColumn("built_ratio", ratio("built_area_m2", "land_m2")).drop("land_m2")

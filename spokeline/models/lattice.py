@@ -39,7 +39,9 @@ def hexagonal_grid(
     def spanned(low: Column, high: Column, step: float) -> Column:
         return F.explode(F.sequence(F.floor(low / step), F.floor(high / step)))
 
-    rows = spread(cells.withColumn("grid_row", spanned(box.ymin, box.ymax, row_height)), row, "west")
+    rows = spread(
+        cells.withColumn("grid_row", spanned(box.ymin, box.ymax, row_height)), row, "west"
+    )
     centres = rows.withColumn("grid_col", spanned(box.xmin, box.xmax, width))
     held = centres.where(cell_holds(x, y) & zone_holds(x, y))
     lowest = held.groupBy(row, column).agg(F.min("insee").alias("insee"))

@@ -2,9 +2,10 @@
 
 A shape whose box meets only inside cells of a zone's cover lies wholly within the zone. For the few
 on a border, consider a horizontal line. Count the places where it leaves a figure eastwards as +1
-and those where it enters as -1. The length that two figures have in common on the line is then minus
-half the signed sum of the distances between a place of the one and a place of the other. Integrating
-over the line's height makes the area a plain sum over pairs of edges, whatever the holes and bays.
+and those where it enters as -1. The length that two figures have in common on the line is then
+minus half the signed sum of the distances between a place of the one and a place of the other.
+Integrating over the line's height makes the area a plain sum over pairs of edges, whatever the
+holes and bays.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +46,9 @@ def _cells_met(boxes: DataFrame, cover: Cover) -> DataFrame:
     So neither is ever copied to more than four cells of a grid, however their sizes differ.
     """
     box, grid, own = Box.stored("_"), F.col("_on"), F.col("_grid")
-    boxes = boxes.withColumn("_grid", grid_for(F.greatest(box.xmax - box.xmin, box.ymax - box.ymin)))
+    boxes = boxes.withColumn(
+        "_grid", grid_for(F.greatest(box.xmax - box.xmin, box.ymax - box.ymin))
+    )
     box_grids = boxes.agg(F.collect_set("_grid")).first()[0]
 
     def on_grids(rows: DataFrame, others: list[float], are_cells: bool) -> DataFrame:
@@ -95,14 +98,18 @@ def _easting(edge: Edge, y: Column) -> Column:
 
 
 def _edges_by_strip(figures: DataFrame, name: str, *kept: str) -> DataFrame:
-    """Each edge that is not level, with its `sign`, once per strip of the zone that it runs through."""
+    """Each edge that is not level, with its `sign`, once per strip of the zone that it meets."""
     carried = figures.drop("geometry").columns
     polygons = figures.select(*carried, F.explode("geometry").alias("_polygon"))
     rings = polygons.select(*carried, F.posexplode("_polygon").alias("_hole", "_ring"))
     turn = F.signum(signed_area("_ring")) * F.when(F.col("_hole") == 0, 1).otherwise(-1)
-    pieces = rings.withColumn("_turn", turn).select(*carried, "_turn", F.inline(ring_edges("_ring")))
+    pieces = rings.withColumn("_turn", turn).select(
+        *carried, "_turn", F.inline(ring_edges("_ring"))
+    )
     edge = Edge.inlined()
     low, high = F.greatest(edge.box().ymin, "_bottom"), F.least(edge.box().ymax, "_top")
     strips = F.sequence(F.floor(low / F.col("_height")), F.floor(high / F.col("_height")))
     signed = F.struct(*edge, (F.col("_turn") * F.signum(edge.by - edge.ay)).alias("sign"))
-    return pieces.where(low < high).select(*kept, signed.alias(name), F.explode(strips).alias("_strip"))
+    return pieces.where(low < high).select(
+        *kept, signed.alias(name), F.explode(strips).alias("_strip")
+    )

@@ -24,7 +24,7 @@ from spokeline.runtime import materialize
 OUTSIDE, INSIDE, BORDER = "outside", "inside", "border"
 EDGES_PER_CELL = 8
 
-# Cells are looked up on a few grids only: each on the finest with a power of this width that holds it.
+# Cells are looked up on just a few grids, whose widths are the powers of this base.
 GRID_BASE = 8.0
 
 # Border cells are divided this often even if they have few edges, so that they cover little land.
@@ -74,7 +74,7 @@ def cell_holds(x: Column, y: Column) -> Column:
 
 
 def zone_holds(x: Column, y: Column) -> Column:
-    """Whether a point of a cover's cell is strictly inside the zone. Only border cells test edges."""
+    """Whether a point of a cover's cell is strictly in the zone. Inside cells test no edge."""
     east = cell_box().xmax
 
     def flips(edge: Edge) -> Column:

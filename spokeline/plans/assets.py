@@ -48,10 +48,10 @@ def asset_table(warehouse: Warehouse, name: str) -> Table:
 def load_assets(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace one table per file name by the CSV and GeoPackage files of that name.
 
-    Columns are matched by lower-cased name and geometries converted to degrees. `row_index` numbers a
-    table's rows from 0, by file path and then as in the file, in place of a delivered column of that
-    name. The result reports on every file. An unreadable one adds nothing and stops nothing, so a
-    name with no readable file gets an empty table.
+    Columns are matched by lower-cased name and geometries converted to degrees. `row_index` numbers
+    a table's rows from 0, by file path and then as in the file, in place of a delivered column of
+    that name. The result reports on every file. An unreadable one adds nothing and stops nothing,
+    so a name with no readable file gets an empty table.
     """
     spark = warehouse.spark
     decoded = decode_files(files.where(has_extension(CSV, GEOPACKAGE))).withColumns(

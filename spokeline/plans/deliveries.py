@@ -30,8 +30,8 @@ def start_territory(
 ) -> DataFrame:
     """Cluster the stored land, and save the cells and the model from which updates start.
 
-    The model has a row per cluster that has cells: its mean z-scores, and each feature's overall mean
-    and deviation. Starting again forgets which files have been applied.
+    The model has a row per cluster that has cells: its mean z-scores, and each feature's overall
+    mean and deviation. Starting again forgets which files have been applied.
     """
     typed, features = publish_typology(grid, points, buildings, warehouse), FEATURES.values()
     deviations = [F.when(F.min(n) < F.max(n), F.stddev_pop(n)).otherwise(0.0) for n in features]
@@ -53,10 +53,11 @@ def start_territory(
 def apply_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the files not applied yet to the cells' features, and retype the cells that they change.
 
-    `files` are as `sources.assets.decode_files` takes them, and are known by their paths. Nothing is
-    fitted, and of large layers only the grid's surroundings are read. Unreadable files are reported
-    in `DELIVERIES`, add nothing and are tried again next time. A file counts as applied only once the
-    cells have been published with the number of its update, so a stop neither loses nor doubles it.
+    `files` are as `sources.assets.decode_files` takes them, and are known by their paths. Nothing
+    is fitted, and of large layers only the grid's surroundings are read. Unreadable files are
+    reported in `DELIVERIES`, add nothing and are tried again next time. A file counts as applied
+    only once the cells have been published with the number of its update, so a stop neither loses
+    nor doubles it.
     """
     table, ledger = (warehouse.table(name).pinned() for name in (CURRENT_CELLS, DELIVERIES))
     cells, update = table.read(), table.progress(_UPDATE) + 1
@@ -70,7 +71,9 @@ def apply_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     rows = assets.decode_files(pending, BUILDING_LAYER, _reach(centres))
     damage = F.when(~F.col("error").startswith(MissingLayerError.__name__), F.col("error"))
     report = rows.groupBy("file_path").agg(
-        F.count("row_index").alias("rows"), F.max(damage).alias("error"), F.lit(update).alias(_UPDATE)
+        F.count("row_index").alias("rows"),
+        F.max(damage).alias("error"),
+        F.lit(update).alias(_UPDATE),
     )
     ledger.replace(report if applied is None else report.union(applied))
 
@@ -78,9 +81,13 @@ def apply_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     counts = assets.typed_attributes(dict.fromkeys(("lon", "lat", "population"), "double"))
     points = with_metres(data.where(is_survey).select(*counts)).where(F.col("population") != 0)
     footprints = *assets.typed_attributes({USAGE_TEXT: "string"}), assets.geometry_in(METRES)
-    added = surroundings(centres, points, data.where(~is_survey).select(*footprints), CLUSTERED_USAGES)
+    added = surroundings(
+        centres, points, data.where(~is_survey).select(*footprints), CLUSTERED_USAGES
+    )
     changes = [F.col(name) for name in added.columns if name.startswith(("usage_", "point_count"))]
-    gains = added.select("id", F.struct("*").alias("gain"), (F.greatest(*changes) > 0).alias("changes"))
+    gains = added.select(
+        "id", F.struct("*").alias("gain"), (F.greatest(*changes) > 0).alias("changes")
+    )
     grown = cells.join(gains, "id").withColumns(
         {name: F.col(name) + F.col("gain")[name] for name in FEATURES.values()}
     )
@@ -108,6 +115,8 @@ def _nearest_type(warehouse: Warehouse) -> Column:
 
 def _reach(centres: DataFrame) -> list[float] | None:
     """The box, in metres, beyond which nothing is within a walk of a cell's centre."""
-    sides = [pick(axis) + way * WALK_RADIUS for pick, way in ((F.min, -1), (F.max, 1)) for axis in "xy"]
+    sides = [
+        pick(axis) + way * WALK_RADIUS for pick, way in ((F.min, -1), (F.max, 1)) for axis in "xy"
+    ]
     box = list(centres.agg(*sides).first())
     return None if None in box else box

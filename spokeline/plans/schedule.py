@@ -74,7 +74,9 @@ def scheduled_run(folder: str, stored: Sources, warehouse: Warehouse, run_at: in
         return entries
 
     described, reported = concurrently(
-        spark, [partial(ingestion.load_information, new[INFORMATION], warehouse), load_and_stage_status]
+        spark, [
+            partial(ingestion.load_information, new[INFORMATION], warehouse), load_and_stage_status
+        ]
     )
     status, versions, links = staged.read(), history.read(), warehouse.table(refresh.LINKS)
     sources = replace(stored, station_status=raw.read(), stations_scd=versions)
@@ -112,7 +114,9 @@ def _measure(
     """A run's figures, from the entries of its files and the rows that it added."""
 
     def files(entries: DataFrame) -> DataFrame:
-        return entries.groupBy("doc_id").agg(F.bool_or(F.col("reason") == "bad_document").alias("bad"))
+        return entries.groupBy("doc_id").agg(
+            F.bool_or(F.col("reason") == "bad_document").alias("bad")
+        )
 
     def totals(rows: DataFrame, **figures: Column) -> dict:
         return rows.agg(*[value.alias(name) for name, value in figures.items()]).first().asDict()
@@ -122,7 +126,9 @@ def _measure(
         partial(totals, documents, new_files=count, bad_files=F.count_if("bad")),
         partial(totals, versions.join(described, "doc_id", "semi"), versions_opened=count),
         partial(totals, valid_records(reported), raw_rows=count),
-        partial(totals, staged, staged_rows=count, staged_up_to=F.unix_micros(F.max("extracted_at"))),
+        partial(
+            totals, staged, staged_rows=count, staged_up_to=F.unix_micros(F.max("extracted_at"))
+        ),
         partial(
             totals,
             snapshots,

@@ -65,7 +65,7 @@ def read_geopackage_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_territory_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the typed grid as a standard map layer, and load that as a reference table in degrees."""
+    """Save the typed grid as a map layer, and load that as a reference table in degrees."""
     names = ("grid_cells", "population_points", "buildings")
     grid, points, buildings = read_tables(spark, data_dir, *names)
     warehouse = Warehouse.empty(spark, "layer")

@@ -138,4 +138,5 @@ def fct_availability_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all models for plain SQL, and profile every column as a separate session finds it."""
-    return publishing.publish_catalog(Sources.read(spark, data_dir), Warehouse.empty(spark, "catalog"))
+    warehouse = Warehouse.empty(spark, "catalog")
+    return publishing.publish_catalog(Sources.read(spark, data_dir), warehouse)

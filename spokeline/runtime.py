@@ -28,6 +28,10 @@ _JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default timestamp encoding carries no statistics, so time filters could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load spans a few days. With a file open for each, its rows need not be sorted by day.
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
+    # Fused code for wider rows is one method too long for the JVM to optimise, or even to compile.
+    "spark.sql.codegen.maxFields": "32",
 }
 
 # These make the jobs faster. No result depends on them, so any other session will do too.
@@ -38,8 +42,6 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A load spans a few days. With a file open for each, its rows need not be sorted by day.
-    "spark.sql.maxConcurrentOutputFileWriters": "5",
 }
 
 

@@ -1,8 +1,8 @@
 """Delivered CSV and GeoPackage files, read in parallel.
 
-Files come as rows of a `file_path`, either with their `file_bytes` or, at any size, without. Each has
-a header or catalogue of its own, so tasks only split them into rows of named text values and raw
-vertices. Typing, column matching and reprojection are left to Spark.
+Files come as rows of a `file_path`, either with their `file_bytes` or, at any size, without. Each
+has a header or catalogue of its own, so tasks only split them into rows of named text values and
+raw vertices. Typing, column matching and reprojection are left to Spark.
 """
 
 import io
@@ -52,9 +52,9 @@ def decode_files(
 ) -> DataFrame:
     """The heading row and the data rows of each file; for a GeoPackage, of `layer` or its first.
 
-    Files without `file_bytes` are read where they lie, large ones by many tasks, and features outside
-    a `window` in metres may then be left out. Every file is decoded once. One that cannot be read to
-    its end gives only a heading row with the `error`.
+    Files without `file_bytes` are read where they lie, large ones by many tasks, and features
+    outside a `window` in metres may then be left out. Every file is decoded once. One that cannot
+    be read to its end gives only a heading row with the `error`.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

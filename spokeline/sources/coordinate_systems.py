@@ -12,8 +12,12 @@ def _axes(subtype: str, unit: str, *axes: tuple[str, str, str]) -> dict:
     return {"subtype": subtype, "axis": [dict(zip(fields, axis), unit=unit) for axis in axes]}
 
 
-def _geographic(name: str, code: int, datum: str, ellipsoid: str, inverse_flattening: float) -> dict:
-    figure = {"name": ellipsoid, "semi_major_axis": 6378137, "inverse_flattening": inverse_flattening}
+def _geographic(
+    name: str, code: int, datum: str, ellipsoid: str, inverse_flattening: float
+) -> dict:
+    figure = {
+        "name": ellipsoid, "semi_major_axis": 6378137, "inverse_flattening": inverse_flattening
+    }
     axes = ("Geodetic latitude", "Lat", "north"), ("Geodetic longitude", "Lon", "east")
     return _entry(
         name,

@@ -2,8 +2,8 @@
 
 A task that starts in the middle of such a file cannot tell a line break within a field from the end
 of a record. But it is within quotes exactly if an odd number of them came before. So a first pass
-counts each byte range's quotes, and its records under both assumptions. Running sums over the ranges
-then tell which one holds, and the number of the range's first record. A second pass parses.
+counts each byte range's quotes, and its records under both assumptions. Running sums over the
+ranges then tell which one holds, and the number of the range's first record. A second pass parses.
 """
 
 import codecs
@@ -75,7 +75,8 @@ def decode_csv_ranges(paths: DataFrame, range_bytes: int = RANGE_BYTES) -> DataF
     """The decoded rows of the files at each `file_path`, read in ranges of `range_bytes`.
 
     A quote in the middle of an unquoted field is plain text and spoils the count. A file with one
-    gives the same rows, but from a single task. Damage gives an error row beside other ranges' rows.
+    gives the same rows, but from a single task. Damage gives an error row beside other ranges'
+    rows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +109,8 @@ def decode_csv_ranges(paths: DataFrame, range_bytes: int = RANGE_BYTES) -> DataF
     surveyed = spread(ranges, "file_path", "start").mapInArrow(survey, _SURVEYED)
     settled = surveyed.withColumn("own", F.col("readings")[(sum_before("quotes") % 2).cast("int")])
     settled = settled.select("file_path", "start", "own.*")
-    in_one = F.bool_or("has_stray_quote").over(whole_file) | (F.sum("records").over(whole_file) == 0)
+    is_blank = F.sum("records").over(whole_file) == 0
+    in_one = F.bool_or("has_stray_quote").over(whole_file) | is_blank
     parts = settled.select(
         "file_path",
         (F.col("start") + F.col("first")).alias("first"),

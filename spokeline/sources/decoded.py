@@ -35,7 +35,9 @@ UNREADABLE = (ValueError, LookupError, csv.Error, sqlite3.Error, struct.error)
 def record_batches(path: str, rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     """Rows of one file, which name only their filled columns, as batches of bounded size."""
     for chunk in batched(rows, BATCH_ROWS):
-        yield pa.RecordBatch.from_pylist([{"file_path": path, **row} for row in chunk], ARROW_SCHEMA)
+        yield pa.RecordBatch.from_pylist(
+            [{"file_path": path, **row} for row in chunk], ARROW_SCHEMA
+        )
 
 
 def until_unreadable(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

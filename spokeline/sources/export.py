@@ -1,7 +1,7 @@
 """Geographic layers for map tools, as folders of GeoParquet 1.1 files.
 
-The standard asks for an entry in each file's footer, which Spark's writer cannot add. So tasks write
-their own files through Arrow, and Spark reads them like any others.
+The standard asks for an entry in each file's footer, which Spark's writer cannot add. So tasks
+write their own files through Arrow, and Spark reads them like any others.
 """
 
 import json
@@ -70,10 +70,10 @@ def export_layer(features: DataFrame, folder: str, srid: int) -> DataFrame:
 
 
 def read_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """The features of a folder of GeoParquet files, with lower-case names and a shape as `geometry`.
+    """The features of a GeoParquet folder, with lower-case names and a shape as `geometry`.
 
-    Each has the EPSG code `srid` and the `file_bounds` that its own file declares. A file that is not
-    GeoParquet with well-known binary fails the job.
+    Each has the EPSG code `srid` and the `file_bounds` that its own file declares. A file that is
+    not GeoParquet with well-known binary fails the job.
     """
     schema = to_arrow_schema(StructType.fromDDL(_DECLARED))
 

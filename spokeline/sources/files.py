@@ -60,11 +60,13 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 def replacing_folder(spark: SparkSession, folder: str, marker: str) -> Iterator[str]:
     """Give a new folder to fill, which takes the place of `folder` if the block succeeds.
 
-    The old one is kept beside it as `_superseded-*`, for a retention policy. The file `marker` tells
-    a folder made this way, and one without it is refused.
+    The old one is kept beside it as `_superseded-*`, for a retention policy. The file `marker`
+    tells a folder made this way, and one without it is refused.
     """
     parent, _, name = qualified(spark, folder).rpartition("/")
-    draft, aside = (f"{parent}/{s}-{name}-{uuid.uuid4().hex[:16]}" for s in ("_draft", "_superseded"))
+    draft, aside = (
+        f"{parent}/{s}-{name}-{uuid.uuid4().hex[:16]}" for s in ("_draft", "_superseded")
+    )
     (files, target), path = _located(spark, folder), spark._jvm.org.apache.hadoop.fs.Path
     if files.exists(target) and not files.exists(path(target, marker)):
         raise FileExistsError(f"{folder} exists and is not an earlier export")

@@ -24,7 +24,7 @@ from spokeline.sources.sqlite_file import ALL_ROWS, SqliteFile
 
 ROWS_PER_TASK = 100_000
 
-# From the GeoPackage standard and SQLite's R-tree module: the catalogue, and an index node's entries.
+# From the GeoPackage standard and SQLite's R-tree module: the catalogue, and a node's entries.
 _CATALOGUE = ("gpkg_contents", "gpkg_geometry_columns", "gpkg_spatial_ref_sys")
 _ROOT_NODE = 1
 _ENTRY = np.dtype([("id", ">i8"), *[(side, ">f4") for side in ("xmin", "xmax", "ymin", "ymax")]])
@@ -59,7 +59,7 @@ class GeoPackageSource(DataSource):
 
 @dataclass(frozen=True)
 class Part:
-    """The features with `ids` in a range or, if given, under some R-tree `nodes` of one `height`."""
+    """The features with `ids` in a range or else under some R-tree `nodes` of one `height`."""
 
     ids: tuple[int, int] = ALL_ROWS
     nodes: Sequence[int] | None = None
@@ -87,7 +87,8 @@ class RangedLayer:
         if not (self._window and self._file.has_table(self._index)):
             return [Part(ids) for ids in self._file.id_ranges(self.layer.table, rows)]
         ((_, (_, root)),) = self._file.rows_at(self._index, [_ROOT_NODE])
-        nodes, height, fan_out = [_ROOT_NODE], int.from_bytes(root[:2]), len(root) // _ENTRY.itemsize
+        nodes, height = [_ROOT_NODE], int.from_bytes(root[:2])
+        fan_out = len(root) // _ENTRY.itemsize
         while height and fan_out ** (height + 1) > rows:
             nodes, height = self._entries_in_window(nodes), height - 1
         groups = list(batched(nodes, max(rows // fan_out ** (height + 1), 1)))
@@ -102,7 +103,9 @@ class RangedLayer:
                 ids = self._entries_in_window(ids)
             rows = self._file.rows_at(self.layer.table, ids)
         names = [name.lower() for name, *_ in self._columns]
-        wanted = [(name or "").lower() for name in (self.layer.geometry_column, *self.layer.attributes)]
+        wanted = [
+            (name or "").lower() for name in (self.layer.geometry_column, *self.layer.attributes)
+        ]
         named = ((fid, dict(zip(names, _completed(self._columns, fid, row)))) for fid, row in rows)
         features = self.layer.decoded((fid, *map(values.get, wanted)) for fid, values in named)
         return filter(self._touches_window, features) if self._window else features
@@ -125,7 +128,7 @@ class RangedLayer:
 
 
 def _completed(columns: Sequence[tuple], row_id: int, values: list) -> list:
-    """A row's values with its integer key, which is stored as the row id, and later added columns."""
+    """A row's values with its integer key, stored as the row id, and columns added later."""
     padded = chain(values, [None] * len(columns))
     return [
         row_id if value is None and is_key and kind.upper() == "INTEGER" else value
@@ -164,7 +167,9 @@ class _Reader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         for path, is_first, part in partition.value:
-            yield from until_unreadable(path, record_batches(path, self._rows(path, is_first, part)))
+            yield from until_unreadable(
+                path, record_batches(path, self._rows(path, is_first, part))
+            )
 
     def _rows(self, path: str, is_first: bool, part: Part | None) -> Iterator[dict]:
         with open_file(path) as file:

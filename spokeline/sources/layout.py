@@ -18,10 +18,11 @@ from spokeline.runtime import ROW_GROUP_ROWS, limit
 TIME_BAND = 6 * HOUR
 
 # Keys that the order of the rows scatters, so that only a Bloom filter can rule them out.
-SCATTERED_KEYS = ("id", "point_id", "station_code")
+SCATTERED_KEYS = ("id", "point_id")
 
 # The curve runs through squares of so many metres, and these many bits span the globe.
 _SQUARE_METRES, _CURVE_BITS = 32, 20
+_STATION_BITS = 40
 
 
 def station_and_time_order(columns: Collection[str]) -> list[Column]:
@@ -29,11 +30,13 @@ def station_and_time_order(columns: Collection[str]) -> list[Column]:
     times = [name for name in ("extracted_at", "hour_slot") if name in columns]
     if "station_id" not in columns or not times:
         return []
-    return [quotient(F.unix_micros(times[0]), TIME_BAND), F.col("station_id"), F.col(times[0])]
+    band = F.shiftleft(quotient(F.unix_micros(times[0]), TIME_BAND), _STATION_BITS)
+    # As a single number, the order is reached by a radix sort that never looks at the rows.
+    return [band.bitwiseOR(F.col("station_id").bitwiseAND((1 << _STATION_BITS) - 1))]
 
 
 def in_hilbert_order(points: DataFrame) -> DataFrame:
-    """Sort rows along a curve through their `x` and `y` in metres, so each stretch has a small box."""
+    """Sort rows along a curve through their `x` and `y` in metres, so stretches are compact."""
     squares = [F.floor(F.col(axis) / _SQUARE_METRES) for axis in "xy"]
     placed = points.withColumn("_place", hilbert_index(*squares, _CURVE_BITS))
     # With the hash, the rows of a crowded square can still go to several tasks.
@@ -41,7 +44,7 @@ def in_hilbert_order(points: DataFrame) -> DataFrame:
 
 
 def parquet_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer of small row groups with Bloom filters. Parquet omits one if a dictionary will do."""
+    """A writer of small row groups with Bloom filters. Those yield to whole dictionaries."""
     rows = limit(df.sparkSession, ROW_GROUP_ROWS)
     options = {
         "parquet.block.row.count.limit": rows,

@@ -1,7 +1,8 @@
 """Reading the tables of an SQLite file by byte ranges.
 
-The SQLite library opens only local files. Its format, documented at sqlite.org/fileformat.html, keeps
-a table as a B-tree of pages ordered by row id, so a task can fetch just the pages of its own rows.
+The SQLite library opens only local files. Its format, documented at sqlite.org/fileformat.html,
+keeps a table as a B-tree of pages ordered by row id, so a task can fetch just the pages of its own
+rows.
 """
 
 import sqlite3
@@ -33,7 +34,9 @@ class SqliteFile:
     """A read-only view of an open file. Damage raises one of `decoded.UNREADABLE`."""
 
     def __init__(self, file: pa.NativeFile):
-        self._block = lru_cache(_CACHED_BLOCKS)(lambda n: file.read_at(_BLOCK_BYTES, n * _BLOCK_BYTES))
+        self._block = lru_cache(_CACHED_BLOCKS)(
+            lambda n: file.read_at(_BLOCK_BYTES, n * _BLOCK_BYTES)
+        )
         header, self._size = self._block(0), file.size()
         if not header.startswith(_SIGNATURE):
             raise ValueError("not an SQLite file")
@@ -54,7 +57,7 @@ class SqliteFile:
         return table.lower() in self._tables
 
     def declare(self, table: str, database: sqlite3.Connection) -> list[tuple]:
-        """Create a table, empty, in another database. Gives each column's name, type and key rank."""
+        """Create a table, empty, in a database. Gives each column's name, type and key rank."""
         definition = self._tables[table.lower()][1]
         if not definition.startswith("CREATE TABLE "):
             raise ValueError(f"{table} is not a table")
@@ -62,7 +65,7 @@ class SqliteFile:
         database.set_authorizer(lambda action, *_: int(action == sqlite3.SQLITE_SELECT))
         database.execute(definition)
         database.set_authorizer(None)
-        return database.execute("SELECT name, type, pk FROM pragma_table_info(?)", [table]).fetchall()
+        return list(database.execute("SELECT name, type, pk FROM pragma_table_info(?)", [table]))
 
     def rows(self, table: str, first: int, last: int) -> Iterator[tuple[int, list]]:
         """The id and the stored values of the rows with ids from `first` to `last`."""
@@ -129,7 +132,7 @@ class SqliteFile:
         return page, cells, [*children, (last_child, ALL_ROWS[1])]
 
     def _payload(self, page: bytes, at: int, size: int) -> bytes:
-        """A row's bytes. The format fixes how many stay in its page; the rest is in a chain of others."""
+        """A row's bytes. The format fixes how many stay in its page; others chain the rest."""
         most, least = self._usable - 35, (self._usable - 12) * 32 // 255 - 23
         if size <= most:
             return page[at : at + size]
@@ -165,7 +168,7 @@ class SqliteFile:
 
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:
-    """A signed number of up to eight groups of seven bits and a last of eight, and where it ends."""
+    """A signed number in up to eight groups of 7 bits and a last of 8, and where it ends."""
     value = 0
     for end in range(at, at + 8):
         value = value << 7 | data[end] & 0x7F

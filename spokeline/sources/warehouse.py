@@ -182,7 +182,7 @@ class Table:
         """Write and audit rows without publishing them, and return their folders."""
         load = f"{self.path}/load={label}-{uuid.uuid4().hex[:16]}"
         if self.by_day and (order := station_and_time_order(df.columns)):
-            df = df.sortWithinPartitions(DAY_COLUMN, *order)
+            df = df.sortWithinPartitions(*order)
         with job_settings(df.sparkSession):
             parquet_writer(df).save(load, partitionBy=DAY_COLUMN if self.by_day else None)
         folders = [load]

@@ -7,7 +7,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
-from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+)
 
 from spokeline.runtime import small_frame
 from spokeline.sources.warehouse import LOADS_PER_COMPACTION, Table
@@ -34,7 +38,8 @@ def note_batch(table: Table, number: int, values: tuple, columns: str) -> None:
 def recording_arrivals(query_name: str, table: Table) -> Iterator[None]:
     """Note each batch's `arrived` rows and `watermark` while the block runs the query of that name.
 
-    Spark reports on a batch shortly after committing it, so the block's end waits for the last report.
+    Spark reports on a batch shortly after committing it, so the block's end waits for the last
+    report.
     """
     recorder = _Recorder(query_name, table)
     table.spark.streams.addListener(recorder)

@@ -45,12 +45,13 @@ def collect_responses(
 ) -> dict[Feed, DataFrame]:
     """Per feed, the documents of all files that no earlier `run` of the `job` has been given.
 
-    They are drained into the job's inbox batch by batch and handed over together, so that file times
-    cannot affect the order of loading. After a stop, the same `run` gets them again without reading
-    their files a second time, along with any that have landed since.
+    They are drained into the job's inbox batch by batch and handed over together, so that file
+    times cannot affect the order of loading. After a stop, the same `run` gets them again without
+    reading their files a second time, along with any that have landed since.
     """
     spark, label = warehouse.spark, f"run{run}"
-    inbox, stream = warehouse.table(f"state.{job}_inbox"), stream_responses(spark, folder, files_per_batch)
+    inbox = warehouse.table(f"state.{job}_inbox")
+    stream = stream_responses(spark, folder, files_per_batch)
 
     def step(batch: DataFrame, number: int) -> None:
         table, checkpoint = inbox.pinned(), checkpoint_of(warehouse, job)

@@ -44,8 +44,11 @@ def land(folder, doc_id, minute, text):
 def test_a_backlog_drains_in_bounded_batches_and_every_file_is_read_once(warehouse, tmp_path):
     saved = tmp_path / "saved responses"
     backlog = [land(saved / "status", n, n, f"body {n}" * (n != 3)) for n in range(1, 6)]
-    backlog += [land(saved / "status/again", 5, 5, "body 5"), land(saved / "information", 5, 0, "{}")]
-    with stopping_at(warehouse, "state.job_inbox", after=True), pytest.raises(Exception, match="Stopped"):
+    backlog += [
+        land(saved / "status/again", 5, 5, "body 5"), land(saved / "information", 5, 0, "{}")
+    ]
+    stopping = stopping_at(warehouse, "state.job_inbox", after=True)
+    with stopping, pytest.raises(Exception, match="Stopped"):
         collect_responses(str(saved), warehouse, "job", 0, files_per_batch=3)
     first = collect_responses(str(saved), warehouse, "job", 0, files_per_batch=3)
     expected = [(n, at(n), f"body {n}" * (n != 3)) for n in range(1, 6)]
@@ -56,7 +59,8 @@ def test_a_backlog_drains_in_bounded_batches_and_every_file_is_read_once(warehou
         path.write_text("would show if it were read again")
     os.utime(land(saved / "status", 0, -500_000, "a year late"), (1e9, 1e9))
     second = collect_responses(str(saved), warehouse, "job", 1)
-    assert rows_of(second[STATUS], "payload") == [("a year late",)] and second[INFORMATION].isEmpty()
+    assert rows_of(second[STATUS], "payload") == [("a year late",)]
+    assert second[INFORMATION].isEmpty()
 
 
 def test_a_run_is_due_at_minutes_3_and_33(spark):
@@ -64,10 +68,15 @@ def test_a_run_is_due_at_minutes_3_and_33(spark):
     assert rows_of(landed, schedule.due_run(F.col("at"))) == [(at(m),) for m in (3, 3, 33, 63)]
 
 
-def test_scheduled_runs_log_the_same_after_a_stop_and_skip_late_readings(spark, warehouse, tmp_path):
+def test_scheduled_runs_log_the_same_after_a_stop_and_skip_late_readings(
+    spark, warehouse, tmp_path
+):
     history = [version(1, 1), version(2, 2, metres=400)]
-    sources, saved = Sources.read(spark, write_folder(tmp_path, stations_scd=history)), tmp_path / "saved"
-    land(saved / "status", 1, 0, body(status_record(1), status_record(2, num_bikes_available=1), {}))
+    sources = Sources.read(spark, write_folder(tmp_path, stations_scd=history))
+    saved = tmp_path / "saved"
+    land(
+        saved / "status", 1, 0, body(status_record(1), status_record(2, num_bikes_available=1), {})
+    )
     empty = land(saved / "status", 2, 1, "")
     schedule.scheduled_run(str(saved), sources, warehouse, micros(3))
 
@@ -107,7 +116,9 @@ def test_deliveries_are_added_once_and_retype_only_the_cells_they_reach(spark, w
     def apply():
         with patch("spokeline.models.typology.fit_kmeans", side_effect=AssertionError):
             cells = deliveries.apply_deliveries(list_files(spark, str(drop)), warehouse)
-        return rows_of(cells, "id", "population_totale", F.round("usage_residentiel"), "is_affected", "cluster")
+        return rows_of(
+            cells, "id", "population_totale", F.round("usage_residentiel"), "is_affected", "cluster"
+        )
 
     with stopping_at(warehouse, deliveries.CURRENT_CELLS), pytest.raises(Stopped):
         apply()

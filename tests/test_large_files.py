@@ -53,7 +53,9 @@ class RemoteFile:
         return self._content[start : start + count]
 
 
-@pytest.mark.parametrize(("page", "encoding"), [(512, "UTF-8"), (4096, "UTF-16le"), (65536, "UTF-8")])
+@pytest.mark.parametrize(
+    ("page", "encoding"), [(512, "UTF-8"), (4096, "UTF-16le"), (65536, "UTF-8")]
+)
 def test_pages_give_the_rows_that_sqlite_does(page, encoding):
     draw = random.Random(page)
     values = [None, 0, 1, -129, 2**23, -(2**47), 2**63 - 1, 0.5, "é🚲", "", b""]
@@ -63,7 +65,10 @@ def test_pages_give_the_rows_that_sqlite_does(page, encoding):
         file.execute("CREATE TABLE things (a, b)")
         for row in draw.sample(ids, len(ids)):
             blob = draw.randbytes(draw.randrange(3 * page if row % 20 == 0 else 40))
-            file.execute("INSERT INTO things (rowid, a, b) VALUES (?, ?, ?)", (row, draw.choice(values), blob))
+            file.execute(
+                "INSERT INTO things (rowid, a, b) VALUES (?, ?, ?)",
+                (row, draw.choice(values), blob),
+            )
         file.execute("DELETE FROM things WHERE rowid % 11 = 3")
         file.commit()
         expected = [(row, list(rest)) for row, *rest in file.execute("SELECT rowid, * FROM things")]
@@ -106,7 +111,9 @@ def notes(seed, line_end):
     writer = csv.writer(text, lineterminator="\r\n")
     writer.writerow(["N", "a\nnote"])
     for number in range(400):
-        signs = draw.choices(['"', ",", "\n", "\r\n", "é🚲", "\ufeff", "1,x"], k=draw.choice([0, 3, 90]))
+        signs = draw.choices(
+            ['"', ",", "\n", "\r\n", "é🚲", "\ufeff", "1,x"], k=draw.choice([0, 3, 90])
+        )
         writer.writerow([draw.choice([number, "\ufeff", '"']), "".join(signs)])
         text.write(line_end * draw.choice([0, 0, 2]))
     return text.getvalue()
@@ -147,7 +154,9 @@ def test_files_read_in_place_give_what_their_bytes_do(spark, tmp_path):
 
     def decoded(files):
         rows = assets.decode_files(files)
-        return rows_of(rows.withColumns({"file_path": assets.table_name(), "error": F.isnull("error")}))
+        return rows_of(
+            rows.withColumns({"file_path": assets.table_name(), "error": F.isnull("error")})
+        )
 
     in_place = decoded(list_files(spark, str(tmp_path)))
     unreadable = ["blank", "cut", "empty", "empty", "garbled", "open"]

@@ -38,7 +38,9 @@ from tests.support import (
 MARTS = ("dim_station", "fct_station_availability")
 MODELS = {
     **dict.fromkeys(MARTS, ("marts", "table")),
-    **dict.fromkeys(("station_population_500m", "neighbour_availability_500m"), ("intermediate", "table")),
+    **dict.fromkeys(
+        ("station_population_500m", "neighbour_availability_500m"), ("intermediate", "table")
+    ),
     **dict.fromkeys(VIEWS, ("intermediate", "view")),
 }
 
@@ -54,7 +56,8 @@ def share_read(table, condition):
 def test_a_separate_session_finds_every_model_as_its_sql_states_it(spark, warehouse, data_dir):
     profiles = rows_of(publishing.publish_catalog(Sources.read(spark, data_dir), warehouse))
     session = open_catalog(spark, warehouse.path(publishing.CATALOG))
-    assert len(session.catalog.listTables("staging")) == 6 and not spark.catalog.databaseExists("marts")
+    assert len(session.catalog.listTables("staging")) == 6
+    assert not spark.catalog.databaseExists("marts")
     expected_profiles = []
     for model, (layer, kind) in MODELS.items():
         expected = specified(data_dir, model)
@@ -99,7 +102,9 @@ def test_publishing_again_replaces_the_rows_for_views_and_for_plain_readers(spar
 def test_one_station_instant_or_row_is_found_in_a_small_share_of_a_table(spark, warehouse):
     poll = F.timestamp_seconds(at(0).timestamp() + F.floor(F.col("id") / 1000) * 300)
     numbers = spark.range(400_000).repartition(2, "id")
-    readings = with_day(numbers.withColumns({"station_id": F.col("id") % 1000, "extracted_at": poll}))
+    readings = with_day(
+        numbers.withColumns({"station_id": F.col("id") % 1000, "extracted_at": poll})
+    )
     with session_defaults(spark, {ROW_GROUP_ROWS: "2000"}):
         loaded = warehouse.table("staging.status", by_day=True).replace(readings)
         with new_edition(spark, warehouse.path("catalog")) as edition:
@@ -152,7 +157,9 @@ def test_every_file_of_a_layer_declares_its_system_type_and_bounds(spark, tmp_pa
 def test_a_layer_without_a_position_declares_no_bounds(spark, tmp_path, spots):
     export_layer(small_frame(spark, zip(spots), f"geometry {POINT}"), f"{tmp_path}/layer", 4326)
     columns = [declared(file) for file in Path(tmp_path, "layer").glob("*.parquet")]
-    assert columns and all("bbox" not in each and each["geometry_types"] == ["Point"] for each in columns)
+    assert columns and all(
+        "bbox" not in each and each["geometry_types"] == ["Point"] for each in columns
+    )
 
 
 @pytest.mark.parametrize("query", ["publish_territory_layer"])

@@ -93,7 +93,9 @@ def test_the_stored_index_is_reused_and_only_changed_spots_are_tested_again(spar
 def star(seed, corners, radius, x=0, y=0, spikes=0.5):
     """A ragged outline with whole-numbered corners, which fall on the sides of cells."""
     draw = random.Random(seed)
-    reach = [(2 * math.pi * i / corners, radius * draw.uniform(1 - spikes, 1)) for i in range(corners)]
+    reach = [
+        (2 * math.pi * i / corners, radius * draw.uniform(1 - spikes, 1)) for i in range(corners)
+    ]
     return ring(*[(round(x + r * math.cos(a)), round(y + r * math.sin(a))) for a, r in reach])
 
 
@@ -163,7 +165,9 @@ def test_hexagons_are_regular_and_neighbours_share_their_vertices_exactly(spark)
 
 def test_no_communes_have_no_grid_and_no_land_use(spark):
     communes, buildings = (stored(spark, name, []) for name in ("communes", "buildings"))
-    assert hexagonal_grid(communes).count() == built_area_by_commune(communes, buildings).count() == 0
+    assert hexagonal_grid(communes).count() == built_area_by_commune(
+        communes, buildings
+    ).count() == 0
 
 
 def outlines(data_dir, sql, convert=lambda x, y: (x, y)):
@@ -205,7 +209,11 @@ def test_land_use_equals_clipping_every_building_to_every_commune(result, data_d
             shares[i] = common_area(footprints[i], zone)
         shares[shares < 1] = 0
         expected.append(
-            {"insee": insee, "building_count": int((shares > 0).sum()), "built_area_m2": shares.sum()}
+            {
+                "insee": insee,
+                "building_count": int((shares > 0).sum()),
+                "built_area_m2": shares.sum(),
+            }
             | dict(zip(usages, shares @ uses.to_numpy()))
             | {"built_ratio": shares.sum() / shape_area(zone) if zone else None}
         )
