@@ -72,10 +72,10 @@ def fit_grade_model(
 ) -> GradeModel:
     """Fit the integer `grade` that `ratings` gives some documents.
 
-    The fit sees at most `max_rows` whole texts of any length, as `labelled_sample` picks them. A term
-    gets a weight only if its correlation with reaching some grade is `min_z_score` standard errors
-    or more; otherwise thousands of rare words would drown the few that matter. Executors find those
-    terms, and only they reach the driver.
+    The fit sees at most `max_rows` whole texts of any length, as `labelled_sample` picks them. A
+    term gets a weight only if its correlation with reaching some grade is `min_z_score` standard
+    errors or more; otherwise thousands of rare words would drown the few that matter. Executors
+    find those terms, and only they reach the driver.
 
     Terms that then weigh less than `min_term_weight`, in log odds, are dropped and the rest is
     fitted again. A long text has nearly every common word, so their many slight weights would add
@@ -168,7 +168,8 @@ def _feature_cells(wanted_bits: np.ndarray | None = None) -> Column:
         bounds = found.rows.searchsorted(np.arange(found.count + 1))
         return {"cells": pa.ListArray.from_arrays(bounds, pairs)}
 
-    return computed_columns("text", "cells array<struct<column:int,value:double>>", describe)["cells"]
+    schema = "cells array<struct<column:int,value:double>>"
+    return computed_columns("text", schema, describe)["cells"]
 
 
 def _telling_features(sample: DataFrame, given: np.ndarray, min_z_score: float) -> np.ndarray:

@@ -27,7 +27,7 @@ class KdTree:
 
     @classmethod
     def build(cls, points: np.ndarray, leaf_size: float = 1) -> "KdTree":
-        """Cut some points at the mean of their most varied axis until few, or equal ones, remain."""
+        """Cut points at the mean of their most varied axis until few, or equal ones, remain."""
         levels, sizes, numbered = [], np.array([len(points)]), 1
         while len(sizes):
             firsts, nodes = bounds_of(sizes)[:-1], owners_of(sizes)
@@ -71,7 +71,8 @@ class KdTree:
         """Pairs of a query and a leaf within its range, in batches of bounded size.
 
         A box is in range if taking `fewer` units at most from the query, and adding `more` at most,
-        leads into it. That is the part of the L1 ball of radius `fewer + more` that edits can reach.
+        leads into it. That is the part of the L1 ball of radius `fewer + more` that edits can
+        reach.
         """
         width = max(_COORDINATES_AT_ONCE // queries.shape[1], 1)
         waiting = [(np.arange(len(queries)), np.zeros(len(queries), np.int64))]

@@ -28,7 +28,7 @@ class LabelModel:
     answers: np.ndarray
 
     def log_chances(self, votes: np.ndarray) -> np.ndarray:
-        """Per row of votes, the log probability of it together with a false item, and a true one."""
+        """Per row of votes, its joint log probability with a false item and with a true one."""
         answered = np.log(self.answers)[np.arange(len(self.answers)), :, votes].sum(axis=1)
         return answered + np.log([1 - self.share, self.share])
 

@@ -186,7 +186,9 @@ KINDS = (
         is_valid=_is_varied(4),
         # North American area codes, and the mobile prefixes of France, Germany and Britain.
         listed=r"\A(?:\(?[2-9][0-8][0-9](?:\) ?|[ .-])[2-9][0-9]{2}[ .-][0-9]{4}\z|0[67]|01[5-7])",
-        cues=_ends_near("call cell fax handy mobile móvil phone tel tél teléfono telefon téléphone"),
+        cues=_ends_near(
+            "call cell fax handy mobile móvil phone tel tél teléfono telefon téléphone"
+        ),
         sequels=r"(?i)\A[ ,(]*(?:cell|ext|home|mobile|work)\b",
     ),
     Kind(
@@ -209,7 +211,8 @@ KINDS = (
     Kind(
         "secret",
         "digit",
-        r"(?<![\w+/-])(?=[\w+/-]{0,199}?[0-9])(?=[\w+/-]{0,199}?[A-Za-z])[\w+/-]{20,200}+(?![\w+/-])",
+        r"(?<![\w+/-])(?=[\w+/-]{0,199}?[0-9])(?=[\w+/-]{0,199}?[A-Za-z])"
+        r"[\w+/-]{20,200}+(?![\w+/-])",
         usual=r"[0-9a-f]{32,}|(?:[a-z]{2,5}[_-]){0,2}[A-Za-z0-9+/]{20,}",
         is_valid=_is_varied(8),
         listed=rf"(?i)\A{_any_of(KEY_PREFIXES)}",

@@ -1,12 +1,12 @@
 """All pairs of words that are one edit apart, by k-d trees over their letter counts.
 
-Replacing a letter takes one unit from a word's vector of counts and adds one; deleting a letter only
-takes one. So near words lie within L1 distance two, at the same length or the next, and a range
-search finds the vectors that they can have. Whether the letters also stand in the right order is
-then verified on the words themselves.
+Replacing a letter takes one unit from a word's vector of counts and adds one; deleting a letter
+only takes one. So near words lie within L1 distance two, at the same length or the next, and a
+range search finds the vectors that they can have. Whether the letters also stand in the right order
+is then verified on the words themselves.
 
-Each length has one tree. Its top is fitted on a sample and shared, and cuts the words into cells.
-A word is indexed in its own cell and visits every cell whose box is in its range. The task of a cell
+Each length has one tree. Its top is fitted on a sample and shared, and cuts the words into cells. A
+word is indexed in its own cell and visits every cell whose box is in its range. The task of a cell
 builds the rest of the tree from all its words, so the sample affects only how evenly tasks are
 loaded, never what is found.
 """
@@ -47,8 +47,8 @@ def near_word_pairs(
 
     `words` has each non-empty `word` once with its count `n`, and is read several times. Near words
     differ by exactly one inserted, deleted or replaced code point, so a word has a bounded number
-    of them. A cell that cuts cannot divide, such as a host of anagrams, is dealt over several tasks.
-    Vectors have an axis per letter in use, which suits alphabets rather than ideographs.
+    of them. A cell that cuts cannot divide, such as a host of anagrams, is dealt over several
+    tasks. Vectors have an axis per letter in use, which suits alphabets rather than ideographs.
     """
     spark = words.sparkSession
     words = words.select("word", "n", F.length("word").alias("length"))
@@ -73,7 +73,9 @@ def near_word_pairs(
     tasks = max(parallelism(spark), int(letters / capacity))
     cells = rows.repartition(tasks, *_CELL, "part")
     return cells.sortWithinPartitions(*_CELL, "part", F.desc("is_home")).mapInArrow(
-        lambda batches: _search_cells(batches, cell_letters), "word string, near string, near_n long"
+        lambda batches: _search_cells(
+            batches, cell_letters
+        ), "word string, near string, near_n long"
     )
 
 
@@ -104,7 +106,9 @@ class _Words:
 
     def vectors(self, alphabet: np.ndarray) -> np.ndarray:
         """Each word's letter counts, in the narrowest type that holds twice their sum."""
-        counts = np.zeros((len(self.texts), len(alphabet) + 1), np.min_scalar_type(-2 * self.length))
+        counts = np.zeros(
+            (len(self.texts), len(alphabet) + 1), np.min_scalar_type(-2 * self.length)
+        )
         np.add.at(counts, (np.arange(len(counts))[:, None], self.axes(alphabet)), 1)
         return counts
 
@@ -216,7 +220,9 @@ class _Index:
             if visitors.length > self._words.length:
                 sides.append((self._words, found, visitors, asking))
             for words, some, others, near in sides:
-                columns = [words.texts.take(some), others.texts.take(near), others.counts.take(near)]
+                columns = [
+                    words.texts.take(some), others.texts.take(near), others.counts.take(near)
+                ]
                 yield pa.record_batch(columns, names=["word", "near", "near_n"])
 
     def _candidates(self, visitors: _Words) -> Iterator[tuple[np.ndarray, ...]]:

@@ -55,7 +55,8 @@ def with_periodic_runs(
 
 def longest_run(runs: Column) -> Column:
     """The first of the longest among a text's `runs`; null if it has none."""
-    return F.get(runs, (F.array_position(runs["length"], F.array_max(runs["length"])) - 1).cast("int"))
+    rank = F.array_position(runs["length"], F.array_max(runs["length"]))
+    return F.get(runs, rank.cast("int") - 1)
 
 
 def _runs(words: Spans, min_words: int, min_exponent: float) -> tuple[np.ndarray, ...]:

@@ -118,7 +118,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of those of the base kinds."""
+    """Each document's spans of personal data, with counts and a digest of the base kinds."""
     docs = read_corpus_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:

@@ -41,7 +41,7 @@ def group_spelling_variants(
     cell_letters: int = CELL_LETTERS,
     sample_letters: int = SAMPLE_LETTERS,
 ) -> DataFrame:
-    """One row per distinct `word` that is long and frequent enough, with the spelling it stands for.
+    """One row per distinct `word` that is long and frequent enough, with its usual spelling.
 
     - `n` counts its `occurrences`, and `n_near` the words exactly one edit away.
     - `form` is the commonest of those, the first by code points among equals, provided that its
@@ -73,7 +73,9 @@ def group_spelling_variants(
     )
     roots = _follow(judged.where(F.isnotnull("form")).select("word", F.col("form").alias("root")))
     root = F.coalesce("root", "word").alias("root")
-    return lookup_join(judged, roots, ["word"]).select("word", "form", root, "n", "n_near", "form_n")
+    return lookup_join(judged, roots, ["word"]).select(
+        "word", "form", root, "n", "n_near", "form_n"
+    )
 
 
 def _follow(links: DataFrame) -> DataFrame:
@@ -81,7 +83,9 @@ def _follow(links: DataFrame) -> DataFrame:
     while True:
         onward = lookup_join(links, links.toDF("root", "further"), ["root"])
         moved = F.isnotnull("further").alias("moved")
-        jumped = materialize(onward.select("word", F.coalesce("further", "root").alias("root"), moved))
+        jumped = materialize(
+            onward.select("word", F.coalesce("further", "root").alias("root"), moved)
+        )
         links = jumped.drop("moved")
         if jumped.where("moved").isEmpty():
             return links

@@ -62,7 +62,7 @@ class SquareCatcher:
         return squares[squares[:, STOP] > seen]
 
     def runs(self) -> np.ndarray:
-        """All longest stretches so far that hold their smallest period twice, by start and period."""
+        """The longest stretches so far with their smallest period twice, by start and period."""
         runs = np.concatenate([*self._ended, self._growing])
         return runs[np.lexsort((runs[:, PERIOD], runs[:, START]))]
 

@@ -61,8 +61,8 @@ def fit_url_model(
     """Fit the boolean `blocked` of a small table of labelled `url`s.
 
     At most `max_rows` different URLs of any length are used, chosen by hash. Rows with a null are
-    left out, and a URL with both labels counts as blocked. If only one label occurs, the model gives
-    it to everything, and without rows it blocks nothing.
+    left out, and a URL with both labels counts as blocked. If only one label occurs, the model
+    gives it to everything, and without rows it blocks nothing.
     """
     host, path = F.col("host"), F.col("path")
     found = (
@@ -80,7 +80,9 @@ def fit_url_model(
         )
     )
     # Counted per feature, a URL reaches the driver as a bounded row however long it is.
-    cell = F.when(F.isnotnull("gram"), F.struct("gram", (F.col("scale") * F.col("count")).alias("value")))
+    cell = F.when(
+        F.isnotnull("gram"), F.struct("gram", (F.col("scale") * F.col("count")).alias("value"))
+    )
     urls = found.groupBy(*found.columns).count().groupBy("url", "blocked")
     cells = urls.agg(F.sort_array(F.collect_list(cell)).alias("cells"))
     rows = sorted(cells.select("url", "blocked", "cells.gram", "cells.value").collect())
