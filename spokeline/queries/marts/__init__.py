@@ -17,7 +17,6 @@ from spokeline.models import (
     staging,
 )
 from spokeline.plans import loads, publishing, refresh
-from spokeline.runtime import concurrently
 from spokeline.sources.stored import Sources, read_table, read_tables
 from spokeline.sources.warehouse import Warehouse
 
@@ -124,10 +123,8 @@ def fct_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the central fact: each snapshot with its current station and the supply nearby."""
     sources = Sources.read(spark, data_dir)
     table = Warehouse.empty(spark, "fact").table(refresh.FACT, by_day=True)
-    status, history = sources.station_status, sources.stations_scd
-    jobs = [partial(refresh.dimension_of, sources), partial(neighbours.whereabouts, history)]
-    stations, places = concurrently(spark, jobs)
-    return loads.extend_fact(table, status, history, stations, places=places)
+    stations = partial(refresh.dimension_of, sources)
+    return loads.extend_fact(table, sources.station_status, sources.stations_scd, stations)
 
 
 def fct_availability_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
