@@ -4,17 +4,20 @@ Patterns propose candidate spans. Emails, IP addresses, card numbers and interna
 are the base kinds, which a check settles. On all other candidates, rule, gazetteer and context
 labelers vote. Expectation-maximisation over the votes of the whole corpus estimates how reliable
 each labeler is for each kind, and so how likely each candidate is real. Those probabilities train a
-logistic regression that also sees a span's shape and the words around it, and that has the last say.
+logistic regression that also sees a span's shape and the words around it, and that has the last
+say.
 
 Matching, voting and scoring are column expressions, so executors run no Python.
 """
 
 import codecs
+import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokeline.llm.arrays import owners_of
@@ -57,11 +60,12 @@ class SpanModel:
 def fit_span_model(docs: DataFrame, spans_per_kind: int = TRAINING_SPANS_PER_KIND) -> SpanModel:
     """Estimate the labelers' reliabilities on all candidates of all whole texts, and train on them.
 
-    Only counts per pattern of votes, 3^5 at most per kind, reach the driver for that. The classifier
-    is fitted on `spans_per_kind` candidates at most, drawn by hash and evenly from those patterns.
-    A candidate that recurs in the same words counts once, so copies of a page cannot outvote the
-    rest. Null and empty texts add nothing. A kind without candidates, as in an empty table, is
-    judged by what labelers are expected to be worth.
+    Only counts per pattern of votes, 3^5 at most per kind, reach the driver for that. The
+    classifier is fitted on about `spans_per_kind` candidates of each kind, and never more on
+    average, drawn by hash and evenly from those patterns. A candidate that recurs in the same words
+    counts once, so copies of a page cannot outvote the rest. Null and empty texts add nothing. A
+    kind without candidates, as in an empty table, is judged by what labelers are expected to be
+    worth.
     """
 
     def describe(kind: Kind, found: Column) -> Column:
@@ -82,19 +86,13 @@ def fit_span_model(docs: DataFrame, spans_per_kind: int = TRAINING_SPANS_PER_KIN
         votes = np.array([votes for votes, _ in own], np.int64).reshape(-1, len(LABELERS))
         label_models[kind.name] = fit_label_model(votes, np.array([count for _, count in own]))
 
-    def first(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-        turn = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return rows.withColumn("turn", turn).where(F.col("turn") <= spans_per_kind)
-
-    # Thinned within each input partition first, a common pattern cannot flood one task.
-    drawn = candidates.withColumn("lot", F.spark_partition_id())
-    for group in (["kind", "votes", "lot"], ["kind", "votes"]):
-        drawn = first(drawn, group, ["mention"])
-    sample = sorted(first(drawn, ["kind"], ["turn", "mention"]).drop("lot", "turn").collect())
+    sample = _draw(candidates, patterns, spans_per_kind)
     return SpanModel(label_models, _train(sample, label_models).tolist())
 
 
-def with_personal_data(docs: DataFrame, model: SpanModel, min_probability: float = 0.5) -> DataFrame:
+def with_personal_data(
+    docs: DataFrame, model: SpanModel, min_probability: float = 0.5
+) -> DataFrame:
     """Add each text's `spans` of personal data, ordered by kind as in `KINDS` and then by start.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, and a `probability`. Valid
@@ -137,7 +135,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def cut(signs: Column, ordered: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            # The decoder drops one leading byte-order mark, so it is given one that is not the text's.
+            # The decoder drops one leading byte-order mark, so it gets one of its own.
             part = F.substring(signs, 4 * start + 1, 4 * (end - start))
             return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
@@ -188,6 +186,20 @@ def _hashed_features(kind: Kind, found: Column) -> Column:
     return F.array(*[_FIRST_HASHED + F.pmod(h, F.lit(_FEATURES - _FIRST_HASHED)) for h in hashes])
 
 
+def _draw(candidates: DataFrame, patterns: Sequence[Row], spans_per_kind: int) -> list[Row]:
+    """Draw equally many candidates from each of a kind's patterns, where the rows lie."""
+    rivals = Counter(kind for kind, _, _ in patterns)
+    shares = {
+        " ".join([kind, *map(str, votes)]): spans_per_kind / rivals[kind] / n
+        for kind, votes, n in patterns
+    }
+    pattern = F.concat_ws(" ", "kind", F.col("votes").cast("array<string>"))
+    share = F.from_json(F.lit(json.dumps(shares)), "map<string,double>")[pattern]
+    lot = F.shiftrightunsigned("mention", 1) / 2.0**63
+    drawn = candidates.where(lot < share).orderBy(F.xxhash64("mention"), "kind")
+    return sorted(drawn.limit(spans_per_kind * len(_VOTED_KINDS)).collect())
+
+
 def _train(sample: Sequence[tuple], label_models: Mapping[str, LabelModel]) -> np.ndarray:
     """Fit the classifier to the label models' probabilities, starting from their vote weights.
 
@@ -231,4 +243,6 @@ def _outermost(spans: Column) -> Column:
     def sticks_out(span: Column, i: Column, reached: Column) -> Column:
         return (span["rank"] < len(BASE_KINDS)) | (i == 0) | (span["end"] > F.get(reached, i - 1))
 
-    return _sweep(spans, lambda ordered, ends: F.filter(ordered, lambda s, i: sticks_out(s, i, ends)))
+    return _sweep(
+        spans, lambda ordered, ends: F.filter(ordered, lambda s, i: sticks_out(s, i, ends))
+    )
