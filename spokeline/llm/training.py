@@ -26,8 +26,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     texts = docs.select("doc_id", "text").dropna()
     one_each = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
     named = one_each.agg(F.min("text").alias("text")).withColumn("digest", F.sha2("text", 256))
-    rows = spread(named, "digest").groupBy("digest")
-    return rows.agg(F.min("text").alias("text"), F.min("label").alias("label"))
+    rows = named.groupBy("digest").agg(F.min("text").alias("text"), F.min("label").alias("label"))
+    return spread(rows, "digest")
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
