@@ -3,9 +3,13 @@
 The items go into a BM25 index. Every passage of every document is a query against it, and each item
 that scores high enough is then checked for how much of its question and answer the passage spells
 out in order. Case and punctuation are ignored throughout.
+
+A quote from the middle of a long item scores little. So a second index holds the items cut into
+excerpts of half the shortest such quote: wherever the quote begins, it has one of them in full.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm.arrays import RollingHash, bounds_of, covered, owners_of, positions_in, ranges
-from spokeline.llm.retrieval import Bm25Index
+from spokeline.llm.retrieval import Bm25Index, Collection
 from spokeline.llm.tasks import Shared, computed_columns
 from spokeline.llm.text import Spans, terms
 from spokeline.operators.ordering import with_running_totals
@@ -40,12 +44,34 @@ class Overlap:
     in a run of `gram_terms` that the passage has too. It has leaked if `min_share` of its question
     or of its answer is matched, and either `min_terms` terms or all that it has. An item of fewer
     than `gram_terms` terms leaks only as one whole phrase, its answer right after its question.
+
+    Whatever the score and shares, an item has also leaked if `run_terms` of its terms are quoted in
+    a row. Such a run may reach from the question into the answer.
     """
 
     min_score: float = 0.5
     gram_terms: int = 5
     min_share: float = 0.7
     min_terms: int = 10
+    run_terms: int = 20
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.run_terms <= _STRIDE:
+            raise ValueError(f"run_terms must be from 1 to {_STRIDE}")
+
+    def sections(self, parts: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+        """An item's main entries. Question and answer stand alone if each is long enough."""
+        if min(map(len, parts)) < self.min_terms:
+            parts = (np.concatenate(parts),)
+        usable = (part for part in parts if len(part))
+        return [entry for p in usable for entry in np.array_split(p, math.ceil(len(p) / _STRIDE))]
+
+    def excerpts(self, parts: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+        """Short entries, at least one of which lies within any `run_terms` terms of an item."""
+        whole, size = np.concatenate(parts), (self.run_terms + 1) // 2
+        if len(whole) < self.run_terms:
+            return []
+        return [whole[start : start + size] for start in range(0, len(whole) - size + 1, size)]
 
 
 def completion_items(passages: DataFrame) -> DataFrame:
@@ -71,15 +97,17 @@ def with_leaks(
     `items` has `item_id`, `question` and `answer`. A null part is empty and has a null overlap.
     Repeated items count once; different ones that share an id, or have none, are each reported. A
     null or empty text is clean, as is every text if there are no items. An empty table gives an
-    empty one, and input columns named like the results are replaced.
+    empty one, and input columns named like the results are replaced. A leak's `score` is that of
+    the item's best entry, so it is 1 wherever one of its excerpts is quoted in full.
 
     No document is shuffled. An index holds about `index_bytes` of item text, which bounds what is
-    collected and broadcast. A larger benchmark takes one pass over the documents per index.
+    collected and broadcast. A larger benchmark takes one pass over the documents per index, and
+    gets the same scores, since BM25 statistics are counted over all items.
     """
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    for number, shard in enumerate(_shards(items, index_bytes)):
+    for number, detector in enumerate(_detectors(items, overlap, index_bytes)):
         rows = materialize(rows) if number else rows
-        found = _leaks_column(Shared(docs.sparkSession, _Detector(shard.toArrow(), overlap)))
+        found = _leaks_column(Shared(docs.sparkSession, detector))
         rows = rows.withColumn("leaks", F.concat("leaks", found))
     others = F.col("row").dropFields("leaks", "contaminated").alias("row")
     return rows.select(others, "leaks").select(
@@ -93,9 +121,37 @@ def _leaks_column(detector: Shared) -> Column:
     )["leaks"]
 
 
-def _shards(items: DataFrame, index_bytes: int) -> list[DataFrame]:
+def _detectors(items: DataFrame, overlap: Overlap, index_bytes: int) -> Iterator["_Detector"]:
+    """One detector per shard of the items, with the whole benchmark's counts of its own terms."""
     parts = [F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer")]
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
+    shards = _shards(items, index_bytes)
+    if len(shards) <= 1:
+        yield from (_Detector(shard.toArrow(), overlap) for shard in shards)
+        return
+    sections, term = materialize(_sections(items, overlap)), F.explode("terms").alias("term")
+    count, mean_size = sections.agg(F.count("*"), F.avg("size")).first()
+    holders = materialize(sections.select(term).groupBy("term").count())
+    for shard in shards:
+        own = holders.join(_sections(shard, overlap).select(term), "term", "semi").toArrow()
+        hashes, order = np.unique(own["term"].to_numpy().view(np.uint64), return_index=True)
+        collection = Collection(count, mean_size, hashes, own["count"].to_numpy()[order])
+        yield _Detector(shard.toArrow(), overlap, collection)
+
+
+def _sections(items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The `size` and the different `terms` of each of the items' main entries."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := [s for parts in _parts(pa.table(batch)) for s in overlap.sections(parts)]:
+                different = [np.unique(section).view(np.int64) for section in found]
+                yield pa.record_batch({"size": list(map(len, found)), "terms": different})
+
+    return items.mapInArrow(cut, "size long, terms array<long>")
+
+
+def _shards(items: DataFrame, index_bytes: int) -> list[DataFrame]:
     size = F.octet_length("question") + F.octet_length("answer") + _ITEM_BYTES
     count = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / index_bytes)
     if count <= 1:
@@ -105,68 +161,79 @@ def _shards(items: DataFrame, index_bytes: int) -> list[DataFrame]:
     return [placed.where(number == shard).drop("reached") for shard in range(count)]
 
 
-class _Detector:
-    def __init__(self, items: pa.Table, overlap: Overlap):
-        items = items.sort_by([(name, "ascending") for name in items.column_names])
-        self._overlap, self._ids = overlap, items["item_id"].to_pylist()
-        self._parts = list(zip(_term_hashes(items["question"]), _term_hashes(items["answer"])))
-        # Entries of like length have like impacts, which keeps the maxima of a block tight.
-        entries = sorted(
-            ((item, entry) for item, parts in enumerate(self._parts) for entry in self._cut(parts)),
-            key=lambda pair: len(pair[1]),
-        )
-        self._item_of = np.array([item for item, _ in entries])
-        if entries:
-            sizes = np.array([len(entry) for _, entry in entries])
-            self._index = Bm25Index(np.concatenate([entry for _, entry in entries]), sizes)
-
-    def _cut(self, parts: tuple[np.ndarray, ...]) -> list[np.ndarray]:
-        """An item's entries. Question and answer stand alone if each is long enough to leak."""
-        if min(map(len, parts)) < self._overlap.min_terms:
-            parts = (np.concatenate(parts),)
-        usable = (part for part in parts if len(part))
-        return [entry for p in usable for entry in np.array_split(p, math.ceil(len(p) / _STRIDE))]
-
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        """Per text, the id, best score and two overlaps of each item that it leaks."""
-        leaks = [[] for _ in range(len(texts))]
-        if len(self._item_of):
-            words = terms(texts)
-            hashes = words.hashes()
-            for (text, item), (score, start, stop) in self._retrieve(words, hashes).items():
-                if shares := self._verify(self._parts[item], hashes[start:stop]):
-                    leaks[text].append((self._ids[item], min(score, 1.0), *shares))
-        return leaks
+class _Retriever:
+    """An index of each item's entries, which the passages of texts are queries against."""
 
-    def _retrieve(self, words: Spans, hashes: np.ndarray) -> dict[tuple, tuple]:
-        """Per text and retrieved item: the best score, and the terms around all its passages."""
+    def __init__(
+        self,
+        entries: list[list[np.ndarray]],
+        min_score: float,
+        reach: int,
+        collection: Collection | None = None,
+    ):
+        """A passage is a stride and `reach` terms more. There must be at least one entry."""
+        # Entries of like length have like impacts, which keeps the maxima of a block tight.
+        owned = [(item, entry) for item, own in enumerate(entries) for entry in own]
+        items, ordered = zip(*sorted(owned, key=lambda pair: len(pair[1])))
+        sizes = np.array(list(map(len, ordered)))
+        self._index = Bm25Index(np.concatenate(ordered), sizes, collection=collection)
+        self._item_of, self._min_score, self._reach = np.array(items), min_score, reach
+
+    def hits(self, words: Spans, hashes: np.ndarray) -> Iterator[tuple]:
+        """For each passage and entry retrieved: text and item, score, and the terms around it."""
         strides = -(-words.counts // _STRIDE)
         ids = self._index.term_ids(hashes)
         known = np.flatnonzero(ids >= 0)
         owner = words.owners[known]
-        stride = (known - words.bounds[owner]) // _STRIDE
-        own, follows = bounds_of(strides)[owner] + stride, stride > 0
+        stride, place = np.divmod(known - words.bounds[owner], _STRIDE)
+        own, follows = bounds_of(strides)[owner] + stride, (stride > 0) & (place < self._reach)
         passages, entries, scores = self._index.search(
             np.append(own, own[follows] - 1),
             np.append(ids[known], ids[known][follows]),
-            self._overlap.min_score,
+            self._min_score,
         )
         texts = owners_of(strides)[passages]
         begins = words.bounds[texts] + ranges(0, strides)[passages] * _STRIDE
         starts = np.maximum(begins - _STRIDE, words.bounds[texts])
         stops = np.minimum(begins + 3 * _STRIDE, words.bounds[texts + 1])
+        return zip(zip(texts, self._item_of[entries]), scores, starts, stops)
+
+
+class _Detector:
+    def __init__(self, items: pa.Table, overlap: Overlap, collection: Collection | None = None):
+        items = items.sort_by([(name, "ascending") for name in items.column_names])
+        self._overlap, self._ids, self._parts = overlap, items["item_id"].to_pylist(), _parts(items)
+        self._retrievers = []
+        if any(sections := list(map(overlap.sections, self._parts))):
+            self._retrievers.append(_Retriever(sections, overlap.min_score, _STRIDE, collection))
+        if any(excerpts := list(map(overlap.excerpts, self._parts))):
+            # A full score takes all of an entry's terms, however the collection would weigh them.
+            self._retrievers.append(_Retriever(excerpts, 1.0, overlap.run_terms // 2))
+
+    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+        """Per text, the id, best score and two overlaps of each item that it leaks."""
+        leaks, words = [[] for _ in range(len(texts))], terms(texts)
+        hashes = words.hashes()
+        for (text, item), (score, start, stop) in self._retrieve(words, hashes).items():
+            if shares := self._verify(self._parts[item], hashes[start:stop]):
+                leaks[text].append((self._ids[item], min(score, 1.0), *shares))
+        return leaks
+
+    def _retrieve(self, words: Spans, hashes: np.ndarray) -> dict[tuple, tuple]:
+        """Per text and retrieved item: the best score, and the terms around all its passages."""
         hits = {}
-        for key, *hit in zip(zip(texts, self._item_of[entries]), scores, starts, stops):
-            score, start, stop = hits.get(key, hit)
-            hits[key] = max(score, hit[0]), min(start, hit[1]), max(stop, hit[2])
+        for retriever in self._retrievers:
+            for key, *hit in retriever.hits(words, hashes):
+                score, start, stop = hits.get(key, hit)
+                hits[key] = max(score, hit[0]), min(start, hit[1]), max(stop, hit[2])
         return hits
 
     def _verify(self, parts: tuple[np.ndarray, ...], passage: np.ndarray) -> list[float | None]:
         """The matched shares of question and answer if they amount to a leak, else nothing."""
         present = cache(lambda size: np.sort(_grams(passage, size)))
 
-        def matched_terms(part: np.ndarray) -> int:
-            size = min(self._overlap.gram_terms, len(part))
+        def matched_terms(part: np.ndarray, size: int = self._overlap.gram_terms) -> int:
+            size = min(size, len(part))
             found = np.flatnonzero(positions_in(present(size), _grams(part, size)) >= 0)
             return int(covered(found, found + size, len(part)).sum())
 
@@ -177,7 +244,13 @@ class _Detector:
         shares = [count / len(part) if len(part) else None for count, part in zip(matched, parts)]
         enough = sum(matched) >= min(self._overlap.min_terms, sum(map(len, parts)))
         best = max(share or 0 for share in shares)
-        return shares if enough and best >= self._overlap.min_share else []
+        if enough and best >= self._overlap.min_share:
+            return shares
+        return shares if matched_terms(whole, self._overlap.run_terms) else []
+
+
+def _parts(items: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    return list(zip(_term_hashes(items["question"]), _term_hashes(items["answer"])))
 
 
 def _term_hashes(texts: pa.ChunkedArray) -> list[np.ndarray]:

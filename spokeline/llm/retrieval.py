@@ -1,5 +1,7 @@
 """A BM25 inverted index that answers many queries at once by block-max WAND."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,22 +16,41 @@ _FULL_SCORE = 1 << 20
 _CELLS_AT_ONCE = 1 << 18
 
 
+class Collection(NamedTuple):
+    """The number of `entries`, their `mean_size`, and the `holders` of some ascending `terms`."""
+
+    entries: int
+    mean_size: float
+    terms: np.ndarray
+    holders: np.ndarray
+
+
 class Bm25Index:
     """Postings of some entries, each a non-empty sequence of term hashes.
 
     A query is a set of terms. Its score for an entry is BM25 as a share of what the entry's own
     terms would score, so one threshold suits short and long entries alike. Every posting list is
     cut at the same multiples of `block_size` entries, and knows the highest impact of each block.
+
+    Entries that are part of a larger `collection` score as they would in one index of all of it.
     """
 
-    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, block_size: int = 4):
+    def __init__(
+        self,
+        hashes: np.ndarray,
+        sizes: np.ndarray,
+        block_size: int = 4,
+        collection: Collection | None = None,
+    ):
         self.size = len(sizes)
         self._vocabulary, terms = np.unique(hashes, return_inverse=True)
         postings, frequency = distinct(terms * self.size + owners_of(sizes))
         terms, self._entries = np.divmod(postings, self.size)
-        holders = np.bincount(terms)[terms]
-        rarity = np.log1p((self.size - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * sizes[self._entries] / sizes.mean())
+        if collection is None:
+            collection = Collection(self.size, sizes.mean(), self._vocabulary, np.bincount(terms))
+        holders = collection.holders[collection.terms.searchsorted(self._vocabulary)][terms]
+        rarity = np.log1p((collection.entries - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * sizes[self._entries] / collection.mean_size)
         weights = rarity * frequency * (K1 + 1) / (frequency + damping)
         shares = weights / np.bincount(self._entries, weights)[self._entries]
         self._impacts = np.ceil(_FULL_SCORE * shares)

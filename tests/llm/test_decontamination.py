@@ -1,6 +1,7 @@
 """Block-max WAND against scoring everything, and leaks planted in made-up documents."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -42,7 +43,7 @@ def test_search_returns_exactly_the_entries_above_the_threshold(block_size, min_
     draw = np.random.default_rng(block_size)
     entries = [(draw.zipf(1.2, draw.integers(1, 20)) % 150).tolist() for _ in range(50)]
     asked = [(draw.zipf(1.1, draw.integers(90)) % 200).tolist() for _ in range(40)] + entries[:5]
-    index = Bm25Index(mix(np.concatenate(entries)), np.array(list(map(len, entries))))
+    index = Bm25Index(mix(np.concatenate(entries)), np.array(list(map(len, entries))), block_size)
     ids, numbers = index.term_ids(mix(np.concatenate(asked))), owners_of(list(map(len, asked)))
     hits = zip(*index.search(numbers[ids >= 0], ids[ids >= 0], min_score))
 
@@ -103,6 +104,49 @@ def test_planted_items_are_found_wherever_and_however_they_are_quoted(spark, ind
     assert_others_pass_through(checked, "leaks")
 
 
+def test_partial_quotes_are_judged_as_by_comparing_every_text_with_every_item(spark):
+    draw = random.Random(3)
+    items = [
+        (n, prose(300 + n, draw.randint(30, 200)), prose(400 + n, draw.randint(30, 90)))
+        for n in range(12)
+    ]
+    texts = []
+    for n in range(300):
+        _, question, answer = draw.choice(items)
+        size = draw.choice([8, 19, 20, 21, 36])
+        anywhere = draw.randint(0, len(question + answer) - size)
+        start = draw.choice([anywhere, len(question) - size // 2, len(question + answer) - size])
+        quote = (question + answer)[start : start + size]
+        texts.append(prose(500 + n, draw.randrange(150)) + quote + prose(900 + n, n % 3 * 20))
+
+    def runs(words):
+        return {tuple(words[at : at + 20]) for at in range(len(words) - 19)}
+
+    quotable = {item: runs(question + answer) for item, question, answer in items}
+    expected = {
+        n: [item for item, own in quotable.items() if own & quoted]
+        for n, quoted in enumerate(map(runs, texts))
+    }
+    known = small_frame(spark, [(n, " ".join(q), " ".join(a)) for n, q, a in items], ITEMS)
+    checked = with_leaks(documents(spark, enumerate(map(" ".join, texts))), known)
+    assert dict(checked.select("doc_id", "leaks.item_id").collect()) == expected
+    assert 150 < sum(map(bool, expected.values())) < 250
+
+
+def test_scores_do_not_depend_on_how_many_indexes_the_items_fill(spark):
+    common = prose(1, 12)
+    questions = [prose(30 + n, 10 + 6 * n) + common[: 2 * n] for n in range(6)]
+    known = small_frame(spark, [(n, " ".join(q), None) for n, q in enumerate(questions)], ITEMS)
+    garbled = [["typo" if i % 9 == 8 else w for i, w in enumerate(q)] for q in questions]
+    docs = documents(spark, enumerate(map(" ".join, garbled)))
+    one, several = (
+        dict(with_leaks(docs, known, index_bytes=size).select("doc_id", "leaks").collect())
+        for size in (1 << 20, 900)
+    )
+    assert several == one
+    assert sum(leak.score < 1 for leaks in one.values() for leak in leaks) >= 4
+
+
 @pytest.mark.parametrize("items", [[], [(1, None, "")]])
 def test_without_usable_items_everything_is_clean(spark, items):
     checked = with_leaks(documents(spark, ODD_ROWS), small_frame(spark, items, ITEMS))
