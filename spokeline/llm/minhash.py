@@ -62,7 +62,7 @@ class MinHash:
     def are_copies(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two of the `exact_sets` of one batch are similar enough."""
         common = len(np.intersect1d(first, second, assume_unique=True))
-        return self._reach_threshold(common, len(first) + len(second))
+        return self.reach_threshold(common, len(first) + len(second))
 
     def copies_among(
         self, sets: list[np.ndarray], others: list[np.ndarray]
@@ -72,10 +72,11 @@ class MinHash:
         bounds, is_own = bounds_of(sizes), np.zeros(max(s[-1] for s in sets + others) + 1, bool)
         for own in sets:
             is_own[own] = True
-            yield self._reach_threshold(sums(is_own.take(laid_out), bounds), len(own) + sizes)
+            yield self.reach_threshold(sums(is_own.take(laid_out), bounds), len(own) + sizes)
             is_own[own] = False
 
-    def _reach_threshold(self, common: np.ndarray | int, total: np.ndarray | int) -> np.ndarray:
+    def reach_threshold[N: (int, np.ndarray, Column)](self, common: N, total: N) -> N:
+        """Whether two sets whose sizes add up to `total` are copies, given their `common` part."""
         return 100 * common >= self.min_percent * (total - common)
 
     def sketch_columns(self, text: Column | str) -> dict[str, Column]:
@@ -100,6 +101,17 @@ class MinHash:
             "bands": _rows_as_lists(keys.view(np.int64)),
         }
 
+    def shingles_column(self, text: Column | str) -> Column:
+        """The hashes of a text's different shingles."""
+
+        def different(texts: pa.Array) -> dict:
+            hashes, sizes = self._shingle_hashes(texts)
+            is_new = changes(hashes, owners_of(sizes))
+            bounds = bounds_of(sums(is_new, bounds_of(sizes)))
+            return {"shingles": pa.ListArray.from_arrays(bounds, hashes[is_new].view(np.int64))}
+
+        return computed_columns(text, "shingles array<long>", different, _SLICE_BYTES)["shingles"]
+
     def similarity(self, first: Column, second: Column) -> Column:
         """The Jaccard similarity that two signatures suggest, less what agrees by chance.
 

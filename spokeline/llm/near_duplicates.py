@@ -8,6 +8,9 @@ sweeps so that a group of n copies costs about n comparisons rather than n squar
    many bands, and cut into tiles of bounded size. A text goes to a tile only if its signature has a
    plausible partner there, and a tile returns just enough links to join its groups. So no candidate
    is lost and no list of pairs is made, however large the bucket.
+
+Pages made from one template look plausible to each other without being copies. Before such a pool
+is compared tile by tile, a count of the shingles that each text alone has rules most of them out.
 """
 
 import math
@@ -35,7 +38,8 @@ def with_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     A text without words, or a null one, has no shingles and is linked with nothing. Each row is
     judged by its own text, so repeated rows get the same result. A row without a `doc_id` joins
-    groups like any other, and is `kept` only if no member has one.
+    groups like any other, and is `kept` only if no member has one. Texts of any length are read
+    whole. An empty table gives an empty one, and input columns named like the results are replaced.
     """
     results = ("n_shingles", "component_id", "kept")
     grouped = _grouped_rows(docs, minhash).withColumn("row", F.col("row").dropFields(*results))
@@ -124,7 +128,8 @@ def _remaining_links(
         others = others.withColumnRenamed("tile", "their_tile").hint("merge")
         found = own.join(others, (F.col("tile") == F.col("their_tile")) & is_partner, "semi")
         is_row = F.lit(own is rows).alias("is_row")
-        return found.select("tile", "serial", f"{side}.node", f"{side}.group", is_row)
+        fields = [f"{side}.{name}" for name in ("node", "group", "n_shingles", "is_crowded")]
+        return found.select("tile", "serial", *fields, is_row)
 
     def confirm(tile: pa.Table, set_of: dict) -> list[tuple[int, int]]:
         is_row, groups = tile["is_row"].to_numpy(), tile["group"].to_numpy().copy()
@@ -137,10 +142,37 @@ def _remaining_links(
         return links
 
     tiles = _stored(with_partner(rows, columns, "a").union(with_partner(columns, rows, "b")))
-    tiles = tiles.withColumn("needs", F.array("node"))
+    tiles = _without_hopeless(tiles, nodes, corpus, minhash).withColumn("needs", F.array("node"))
     return _confirm_on_full_sets(tiles, nodes, corpus, minhash, confirm)
 
 
+def _without_hopeless(
+    tiles: DataFrame, nodes: DataFrame, corpus: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """Take out of crowded pools the nodes that have too much of their own to be anyone's copy.
+
+    Two texts have in common at most what either shares with any other text. So the smaller end of a
+    link shares enough to match a text of its own size, and both ends share enough to match the
+    smallest such node of their tile. No link is lost: a hash collision only adds to what is shared.
+    """
+    crowded = tiles.where("is_crowded")
+    if crowded.isEmpty():
+        return tiles
+    texts = _with_text(crowded.select("node").distinct(), nodes, corpus, ["node"])
+    shingles = texts.select("node", F.explode(minhash.shingles_column("text")).alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    unshared = _stored(holders.where("n = 1").groupBy("node").agg(F.count("*").alias("own")))
+
+    size, tile = F.col("n_shingles"), Window.partitionBy("tile")
+    shared = size - F.coalesce("own", F.lit(0))
+    smallest = F.min(F.when(minhash.reach_threshold(shared, 2 * size), size)).over(tile)
+    hopeful = lookup_join(crowded, unshared, ["node"]).withColumn("smallest", smallest)
+    hopeful = hopeful.where(minhash.reach_threshold(shared, size + F.col("smallest")))
+    has_both_sides = F.min("is_row").over(tile) < F.max("is_row").over(tile)
+    hopeful = hopeful.withColumn("has_both_sides", has_both_sides).where("has_both_sides")
+    return _stored(hopeful.select(*tiles.columns)).union(tiles.where("NOT is_crowded"))
+
+
 def _tiles_of_mixed_buckets(nodes: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows, as side `a`, and the columns, as side `b`, of the tiles of every hub's pool.
 
@@ -160,6 +192,7 @@ def _tiles_of_mixed_buckets(nodes: DataFrame, hubs: DataFrame) -> tuple[DataFram
         F.ceil(2 * (F.sum("weight") - F.max("weight")) / TILE_SHINGLES).alias("height"),
         F.ceil(2 * F.sum("weight") / TILE_SHINGLES).alias("width"),
     )
+    grids = grids.withColumn("is_crowded", F.col("height") > 1)
     pooled = lookup_join(pooled, _stored(grids), ["hub"], how="inner")
 
     def tiled(some: DataFrame, side: str, dealt: str, copied: str) -> DataFrame:
@@ -167,7 +200,7 @@ def _tiles_of_mixed_buckets(nodes: DataFrame, hubs: DataFrame) -> tuple[DataFram
             "hub",
             F.pmod(F.xxhash64("node"), F.col(dealt)).alias(dealt),
             F.explode(F.sequence(F.lit(0), F.col(copied) - 1)).alias(copied),
-            _side(side, "group"),
+            _side(side, "group", "is_crowded"),
         )
         tile = F.xxhash64("hub", "height", "width").alias("tile")
         return placed.select(tile, F.col(copied).alias("serial"), side)
@@ -203,12 +236,8 @@ def _confirm_on_full_sets(
         return tiles.select(F.col("node").alias("a"), F.col("node").alias("b"))
     copy = F.floor(F.col("serial") / _TILES_PER_COPY).alias("copy")
     needs = tiles.select("tile", copy, F.explode("needs").alias("node")).groupBy("node", "copy")
-    holder = F.coalesce("doc_id", F.lit(_NO_ID)).alias("holder")
     wanted = needs.agg(F.collect_set("tile").alias("tiles"))
-    wanted = _stored(lookup_join(wanted, nodes.select("node", holder, "digest"), ["node"]))
-    found = lookup_join(
-        corpus.select(holder, "digest", "text"), wanted, ["holder", "digest"], how="inner"
-    ).dropDuplicates(["node", "copy"])
+    found = _with_text(wanted, nodes, corpus, ["node", "copy"])
     texts = found.select(F.explode("tiles").alias("tile"), "node", "text")
 
     def links_in(tile: pa.Table, its_texts: pa.Table) -> pa.Table:
@@ -220,6 +249,14 @@ def _confirm_on_full_sets(
     return _stored(together.applyInArrow(links_in, "a long, b long"))
 
 
+def _with_text(wanted: DataFrame, nodes: DataFrame, corpus: DataFrame, key: list[str]) -> DataFrame:
+    """Add its node's `text` to each `wanted` row. Those rows are unique on `key`."""
+    holder = F.coalesce("doc_id", F.lit(_NO_ID)).alias("holder")
+    wanted = _stored(lookup_join(wanted, nodes.select("node", holder, "digest"), ["node"]))
+    texts = corpus.select(holder, "digest", "text")
+    return lookup_join(texts, wanted, ["holder", "digest"], how="inner").dropDuplicates(key)
+
+
 def _with_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
     # Links scattered over more tasks than they need would only take more passes to join up.
     groups = connected_components(links.coalesce(links.count() // LINKS_PER_CHUNK + 1))
