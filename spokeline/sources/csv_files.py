@@ -1,9 +1,14 @@
 """CSV files whose quoted fields may hold line breaks, read whole or by many tasks.
 
 A task that starts in the middle of such a file cannot tell a line break within a field from the end
-of a record. But it is within quotes exactly if an odd number of them came before. So a first pass
-counts each byte range's quotes, and its records under both assumptions. Running sums over the
-ranges then tell which one holds, and the number of the range's first record. A second pass parses.
+of a record. But only runs of an odd number of quotes matter. After a comma or line break such a run
+flips between inside and outside. After anything else it resets to outside, as it either closes a
+field or is plain text in an unquoted one. So a byte is within quotes exactly if an odd number of
+flips came since the last reset.
+
+A first pass counts each byte range's flips, and its records under both assumptions. Running sums
+over the ranges then tell which one holds, and the number of the range's first record. A second pass
+parses.
 """
 
 import codecs
@@ -28,9 +33,10 @@ RANGE_BYTES = 16 * 1024 * 1024
 
 _LONGEST_FIELD = 2**31 - 1
 _READ_AHEAD = 1024 * 1024
+_PEEK_BYTES = 4096
 _SURVEYED = """
-    file_path string, start long, quotes long,
-    readings array<struct<first:long,has_stray_quote:boolean,records:long>>"""
+    file_path string, start long, resets boolean, flips long,
+    readings array<struct<first:long,records:long>>"""
 
 
 def csv_batches(
@@ -74,9 +80,8 @@ def csv_batches(
 def decode_csv_ranges(paths: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The decoded rows of the files at each `file_path`, read in ranges of `range_bytes`.
 
-    A quote in the middle of an unquoted field is plain text and spoils the count. A file with one
-    gives the same rows, but from a single task. Damage gives an error row beside other ranges'
-    rows.
+    A quote in the middle of an unquoted field is plain text. Damage gives an error row beside other
+    ranges' rows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +95,11 @@ def decode_csv_ranges(paths: DataFrame, range_bytes: int = RANGE_BYTES) -> DataF
         for path, start, is_first in _tuples(batches):
             with open_file(path) as file:
                 before = b"\n" if is_first else file.read_at(1, start - 1)
-                counts = _survey(np.frombuffer(before + file.read_at(range_bytes, start), np.uint8))
+                content = before + file.read_at(range_bytes, start)
+                # A run of quotes belongs to the range in which it begins.
+                if content.lstrip(b'"').endswith(b'"'):
+                    content += b'"' * (_quotes_from(file, start + range_bytes) % 2)
+            counts = _survey(np.frombuffer(content, np.uint8))
             yield pa.RecordBatch.from_pylist([{"file_path": path, "start": start, **counts}])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,15 +116,18 @@ def decode_csv_ranges(paths: DataFrame, range_bytes: int = RANGE_BYTES) -> DataF
     ranges = spread(paths.select("file_path"), "file_path")
     ranges = ranges.mapInArrow(cut, "file_path string, start long").withColumn("is_first", is_first)
     surveyed = spread(ranges, "file_path", "start").mapInArrow(survey, _SURVEYED)
-    settled = surveyed.withColumn("own", F.col("readings")[(sum_before("quotes") % 2).cast("int")])
+    counted = surveyed.withColumn("flips_before", sum_before("flips"))
+    earlier = whole_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    forgotten = F.max(F.when(F.col("resets"), F.col("flips_before"))).over(earlier)
+    is_inside = (F.col("flips_before") - F.coalesce(forgotten, F.lit(0))) % 2
+    settled = counted.withColumn("own", F.col("readings")[is_inside.cast("int")])
     settled = settled.select("file_path", "start", "own.*")
     is_blank = F.sum("records").over(whole_file) == 0
-    in_one = F.bool_or("has_stray_quote").over(whole_file) | is_blank
     parts = settled.select(
         "file_path",
         (F.col("start") + F.col("first")).alias("first"),
         sum_before("records").alias("number"),
-        F.when(~in_one, F.col("records")).when(~is_first, 0).alias("count"),
+        F.when(~is_blank, F.col("records")).when(~is_first, 0).alias("count"),
     ).where(~F.col("count").eqNullSafe(0))
     return spread(parts, "file_path", "first").mapInArrow(parse, decoded.SCHEMA)
 
@@ -124,22 +136,35 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
 
+def _quotes_from(file: pa.NativeFile, start: int) -> int:
+    """How many quotes follow one another from byte `start` on."""
+    for at in range(start, file.size(), _PEEK_BYTES):
+        piece = file.read_at(_PEEK_BYTES, at)
+        if rest := piece.lstrip(b'"'):
+            return at - start + len(piece) - len(rest)
+    return max(file.size() - start, 0)
+
+
 def _survey(data: np.ndarray) -> dict:
-    """A range's quotes, and its records if it begins outside quotes and if inside.
+    """Whether a range resets, its flips since, and its records if it begins outside or inside.
 
     `data` starts with the byte before the range. Offsets are from the start of the range.
     """
     is_break = (data == ord("\n")) | (data == ord("\r"))
-    quotes = np.flatnonzero(data[1:] == ord('"'))
     lines = np.flatnonzero(is_break[:-1] & ~is_break[1:])
-    may_open, parities = np.isin(data[quotes], list(b',\r\n"')), quotes.searchsorted(lines) % 2
-
-    def reading(is_inside: int) -> dict:
-        records = lines[parities == is_inside]
-        return {
-            "first": int(records[:1].sum()),
-            "has_stray_quote": not may_open[is_inside::2].all(),
-            "records": len(records),
-        }
-
-    return {"quotes": len(quotes), "readings": [reading(0), reading(1)]}
+    edges = np.flatnonzero(np.diff(data == ord('"'), prepend=False, append=False))
+    begins, ends = edges.reshape(-1, 2).T
+    odd_runs = begins[(begins > 0) & ((ends - begins) % 2 == 1)] - 1
+
+    # For each number of odd runs passed, that of the last reset among them and the flips since.
+    passed = np.arange(len(odd_runs) + 1)
+    is_reset = np.append(False, ~np.isin(data[odd_runs], list(b",\r\n")))
+    last_reset = np.maximum.accumulate(passed * is_reset)
+    flips, at_line = passed - last_reset, odd_runs.searchsorted(lines)
+
+    def reading(begins_inside: int) -> dict:
+        records = lines[(flips + begins_inside * (last_reset == 0))[at_line] % 2 == 0]
+        return {"first": int(records[:1].sum()), "records": len(records)}
+
+    readings = [reading(0), reading(1)]
+    return {"resets": bool(last_reset[-1]), "flips": int(flips[-1]), "readings": readings}

@@ -119,12 +119,19 @@ def notes(seed, line_end):
     return text.getvalue()
 
 
+def with_stray_quotes(seed):
+    """Records whose unquoted fields hold quotes, among quoted ones that look much the same."""
+    draw = random.Random(seed)
+    fields = ['a 5" nail', 'b""', 'c"""', '"x\ny"', '",\n"', '""', '"\n""\n"', "d", '"' * 100]
+    return "".join(",".join(draw.choices(fields, k=2)) + "\n" for _ in range(600))
+
+
 @pytest.mark.parametrize("range_bytes", [37, 4000])
 def test_quoted_line_breaks_do_not_keep_a_file_from_being_split(spark, tmp_path, range_bytes):
     texts = {
         "plain.csv": notes(1, "\n").rstrip(),
         "marked.csv": "\ufeff" + "\n" * 90 + notes(2, "\r"),
-        "stray.csv": notes(3, "\n") + '7,a 5" nail\n8,"x\ny"\n',
+        "stray.csv": notes(3, "\n") + '7,a 5" nail\n8,"x\ny"\n' + with_stray_quotes(3),
     }
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
@@ -134,10 +141,10 @@ def test_quoted_line_breaks_do_not_keep_a_file_from_being_split(spark, tmp_path,
         own = [row for row in found if row.file_path.endswith(name)]
         (heading,) = (row for row in own if row.row_index is None)
         _, *records = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
-        expected = {i: {"n": n, "a\nnote": note or None} for i, (n, note) in enumerate(records)}
+        expected = dict(enumerate({"n": n or None, "a\nnote": note or None} for n, note in records))
         assert heading.error is None and len(own) == len(expected) + 1
         assert {row.row_index: row.attributes for row in own if row is not heading} == expected
-        assert (len({row.task for row in own}) > 3) == (name != "stray.csv")
+        assert len({row.task for row in own}) > 3
 
 
 def test_files_read_in_place_give_what_their_bytes_do(spark, tmp_path):
