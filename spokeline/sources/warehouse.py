@@ -65,19 +65,19 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
-        return self._version() > self._ignored_versions
+        return self.version() > self._ignored_versions
 
     def afresh(self) -> "Table":
         """A handle to which the table looks absent. Others read the old rows until it publishes."""
         table = Table(self.spark, self.path, self.by_day)
-        table._ignored_versions = self._version()
+        table._ignored_versions = self.version()
         return table
 
     def pinned(self) -> "Table":
         """A handle that keeps seeing the table as it is now, and publishes only on top of that."""
         if self._is_pinned:
             return self
-        self._version()
+        self.version()
         table = copy(self)
         table._is_pinned = True
         return table
@@ -116,6 +116,14 @@ class Table:
         """The table as it is now. Later writes do not change what the result reads."""
         return self.scan(self.folders(days), self.schema())
 
+    def read_since(self, version: int) -> DataFrame:
+        """The rows of the folders published after `version`, without opening any other.
+
+        Those are all rows added since, along with older ones that were rewritten or compacted.
+        """
+        earlier = {f"{self.path}/{name}" for name in self._note(version)["folders"]}
+        return self.scan([each for each in self.folders() if each not in earlier], self.schema())
+
     def replace(
         self, df: DataFrame, unique: Sequence[str] = (), progress: Mapping[str, int] | None = None
     ) -> DataFrame:
@@ -240,7 +248,7 @@ class Table:
     def _note_path(self, version: int):
         return self._hadoop_path(f"{self.path}/_published/{version:010d}.json")
 
-    def _version(self) -> int:
+    def version(self) -> int:
         """The newest note's number. They run from 1 without gaps, so a few probes find it."""
         step = 0 if self._is_pinned else 1
         while step:
@@ -250,8 +258,8 @@ class Table:
                 step //= 2
         return self._last_seen
 
-    def _note(self) -> dict:
-        version = self._version()
+    def _note(self, version: int | None = None) -> dict:
+        version = self.version() if version is None else version
         if version <= self._ignored_versions:
             return {"folders": [], "schema": None, "written_columns": [], "progress": {}}
         stream = self._files.open(self._note_path(version))

@@ -29,20 +29,22 @@ def advance_live_tables(timeline: Timeline, warehouse: Warehouse) -> None:
 
     A batch's range of ids is noted before any table sees it, so after a stop the very same batch is
     offered again. Readings of polls that were already passed count everywhere but raise no alert.
+    Only the raw table's folders that are newer than the last batch are searched for readings.
     """
-    cursor, raw = warehouse.table(CURSOR).pinned(), warehouse.table(ingestion.READINGS).read()
+    cursor, raw = (warehouse.table(name).pinned() for name in (CURSOR, ingestion.READINGS))
 
     def note(**progress: int) -> None:
         cursor.publish([], StructType(), progress)
 
     while True:
         number = cursor.progress("finished") + 1
-        waiting = raw.where(F.col("id") > cursor.progress("finished_id")) if number else raw
+        added = raw.read_since(cursor.progress("finished_version"))
+        waiting = added.where(F.col("id") > cursor.progress("finished_id")) if number else added
         if cursor.progress("begun") < number:
             last_id = waiting.agg(F.max("id")).first()[0]
             if last_id is None and number:
                 return
-            note(begun=number, begun_id=last_id or 0)
+            note(begun=number, begun_id=last_id or 0, begun_version=raw.version())
         last_id, passed = cursor.progress("begun_id"), cursor.progress("last_poll")
         batch = materialize(waiting.where(F.col("id") <= last_id))
         timely = batch.where(F.unix_micros("extracted_at") > passed) if number else batch
@@ -54,7 +56,8 @@ def advance_live_tables(timeline: Timeline, warehouse: Warehouse) -> None:
         ]
         concurrently(warehouse.spark, steps)
         last_poll = newest_micros(timely, "extracted_at") or passed
-        note(finished=number, finished_id=last_id, last_poll=last_poll)
+        version = cursor.progress("begun_version")
+        note(finished=number, finished_id=last_id, finished_version=version, last_poll=last_poll)
 
 
 def follow_feeds(

@@ -207,3 +207,18 @@ def test_staging_skips_rows_at_or_below_the_mark_unless_it_looks_back(spark, war
         assert rows_of(staged, "id", "load_run") == [(1, 1), (4, 2)]
     caught_up = loads.extend_staged_status(table, status, lookback=HOUR)
     assert rows_of(caught_up, "id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_reading_since_a_version_opens_only_newer_folders(spark, warehouse):
+    table = warehouse.table("raw.numbers")
+    table.append(spark.range(0, 5, numPartitions=1))
+    first = table.version()
+    table.append(spark.range(5, 8, numPartitions=1))
+
+    def ids_since(version):
+        return sorted(row.id for row in table.read_since(version).collect())
+
+    assert ids_since(first) == [5, 6, 7] and len(table.read_since(first).inputFiles()) == 1
+    assert ids_since(table.version()) == [] and ids_since(-1) == list(range(8))
+    table.compact()
+    assert ids_since(first) == list(range(8))
