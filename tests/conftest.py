@@ -69,7 +69,7 @@ def data_dir(folders, dataset):
 
 
 @pytest.fixture(scope="session")
-def running_queries(request, spark, folders):
+def running_queries(request, spark):
     """Start, a few at a time, every query that a selected test is going to ask for.
 
     On the awkward data the queries take the paths meant for large tables.
@@ -86,6 +86,7 @@ def running_queries(request, spark, folders):
     wanted = dict.fromkeys(
         (i.callspec.params["query"], i.callspec.params["dataset"]) for i in askers
     )
+    folders = request.getfixturevalue("folders") if wanted else {}
     pool = ThreadPoolExecutor(4)
     yield {key: pool.submit(run, *key) for key in wanted}
     pool.shutdown(cancel_futures=True)
