@@ -1,5 +1,6 @@
 """URL parsing, rules and the n-gram model. All URLs here are made up."""
 
+import math
 import random
 import re
 
@@ -58,6 +59,33 @@ def test_the_model_is_right_on_unseen_sites_without_python_or_a_shuffle(spark):
     assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(judged))
 
 
+def test_probabilities_equal_a_sum_over_n_grams_listed_one_by_one(spark):
+    model = fit_url_model(small_frame(spark, invented_urls(4, 80), LABELLED))
+    parts = [("casino.test", "/aaaaaa"), ("news.test", "/pills/é🚲\n1"), ("ab", ""), ("", "/docs")]
+
+    def grams(host, path):
+        return [
+            (part, text[at : at + size])
+            for part, text in (("host", host), ("path", path))
+            for size in (3, 4, 5)
+            for at in range(len(text) - size + 1)
+        ]
+
+    listed = small_frame(spark, {g for each in parts for g in grams(*each)}, "a string, b string")
+    hashed = listed.selectExpr("a", "b", "hash(a, b)").collect()
+    # Weights enter the plan with five significant digits.
+    rounded = [float(f"{value:.5g}") for value in model.weights]
+    weight = {(part, gram): rounded[code % len(rounded)] for part, gram, code in hashed}
+
+    def probability(host, path):
+        total = sum(map(weight.get, grams(host, path))) / math.sqrt(3 * (len(host + path) + 1))
+        return 1 / (1 + math.exp(-total - model.intercept))
+
+    expected = {f"http://{host}{path}": probability(host, path) for host, path in parts}
+    judged = with_url_verdicts(small_frame(spark, zip(expected), "url string"), model)
+    assert dict(judged.select("url", "block_probability").collect()) == pytest.approx(expected)
+
+
 def test_long_labelled_urls_train_the_model(spark):
     padded = [(f"{url}/{'p' * 600}", blocked) for url, blocked in invented_urls(3, 400)]
     model = fit_url_model(small_frame(spark, padded[:300], LABELLED))
