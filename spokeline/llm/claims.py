@@ -1,9 +1,13 @@
-"""Finds out which documents have a name in common, for billions of names, in two shuffles.
+"""Finds out which documents have a name in common, for trillions of names, in a few shuffles.
 
 A block of documents files claims: "document d has name n, and it matters for these positions".
 Claims are settled within the block first, so a name leaves it once however common it is. The names
 for one bucket travel in one row, and come back as one byte each. What the block needs to read the
 answers travels in a memo addressed to itself.
+
+If every block wrote to every bucket, rows would grow with the square of the corpus, and a common
+name would reach one bucket from all blocks. So names go by hops, as in a butterfly network: a
+bucket hears from a bounded number of senders, merges their names, and files them onward in turn.
 """
 
 from dataclasses import dataclass
@@ -20,6 +24,8 @@ MAIL = "block long, bucket long, content binary"
 # A claim's standing: no other document has the name, none with a lower id has it, or one does.
 ALONE, FIRST, LATER = 0, 1, 2
 
+FAN_OUT = 1024
+
 _ENTRY = np.dtype([("name", "<u8"), ("doc_id", "<i8"), ("check", "<u8")])
 
 
@@ -37,48 +43,61 @@ class Claims:
         return Claims(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
 
 
+@dataclass(frozen=True)
+class Hop:
+    """A step of each name towards its own one of `buckets`. After it, `stride` may have it."""
+
+    buckets: int
+    fan_out: int
+    stride: int
+
+    @classmethod
+    def first(cls, buckets: int, fan_out: int = FAN_OUT) -> "Hop":
+        """The hop out of as many blocks. On no hop has anyone over `fan_out` correspondents."""
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+        stride = 1
+        while stride * fan_out < buckets:
+            stride *= fan_out
+        return cls(buckets, fan_out, stride)
+
+    def onward(self) -> "Hop":
+        """The hop after this one."""
+        return Hop(self.buckets, self.fan_out, self.stride // self.fan_out)
+
+    def targets(self, sender: int, names: np.ndarray) -> np.ndarray:
+        """The bucket to which `sender` passes each name. They rise with the names."""
+        own = ((names >> 32) * self.buckets >> 32).astype(np.int64)
+        return own - own % self.stride + sender % self.stride
+
+
 def file_claims(
-    block: int, buckets: int, claims: Claims, known_later: tuple[np.ndarray, np.ndarray] = ([], [])
+    block: int, hop: Hop, claims: Claims, known_later: tuple[np.ndarray, np.ndarray] = ([], [])
 ) -> pa.Table:
     """A block's outgoing mail. Ranges that are `known_later` come back as such with the answers."""
     standings, entry_of, holders, earliest = _settle(claims.names, claims.checks, claims.doc_ids)
-    entries = np.empty(len(holders), _ENTRY)
-    entries["name"], entries["check"] = claims.names[holders], claims.checks[holders]
-    entries["doc_id"] = earliest
-    bucket_of = ((entries["name"] >> 32) * buckets >> 32).astype(np.int64)
-    firsts = np.flatnonzero(changes(bucket_of))
-    contents = binary_array(entries.view("u1"), np.append(firsts, len(entries)) * _ENTRY.itemsize)
-
     known_starts, known_stops = (np.array(edges, np.int64) for edges in known_later)
     starts, stops = np.append(claims.starts, known_starts), np.append(claims.stops, known_stops)
     memo = _pack(
         np.diff(starts, prepend=0),
         stops - starts,
         np.append(standings, np.full(len(known_starts), LATER)),
-        np.append(entry_of, np.full(len(known_starts), len(entries))),
-    )
-    return pa.table(
-        {
-            "block": np.full(len(firsts) + 1, block),
-            "bucket": np.append(-1 - block, bucket_of[firsts]),
-            "content": pa.concat_arrays([pa.array([memo]), contents.cast(pa.binary())]),
-        }
+        np.append(entry_of, np.full(len(known_starts), len(holders))),
     )
+    to_itself = pa.table({"block": [block], "bucket": [-1 - block], "content": [memo]})
+    letters = _letters(block, hop, claims.names[holders], claims.checks[holders], earliest)
+    return pa.concat_tables([to_itself, letters])
 
 
-def settle_claims(mail: DataFrame, tasks: int) -> DataFrame:
-    """Answer the mail of all blocks, bucket by bucket. A memo is alone in a negative bucket."""
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        if bucket["bucket"][0].as_py() < 0:
-            return bucket
-        contents = Texts(bucket["content"].combine_chunks())
-        entries = contents.data.view(_ENTRY)
-        standings, *_ = _settle(entries["name"], entries["check"], entries["doc_id"])
-        answers = binary_array(standings, contents.offsets // _ENTRY.itemsize)
-        return bucket.drop_columns("content").append_column("content", answers.cast(pa.binary()))
-
-    return mail.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(answer, MAIL)
+def settle_claims(mail: DataFrame, hop: Hop, tasks: int) -> DataFrame:
+    """Answer all mail that was sent on `hop`. A memo is alone in a negative bucket."""
+    inboxes = mail.repartition(tasks, "bucket").groupBy("bucket")
+    if hop.stride == 1:
+        return inboxes.applyInArrow(lambda inbox: _answer(inbox, None), MAIL)
+    onward = hop.onward()
+    merged = inboxes.applyInArrow(lambda inbox: _forward(inbox, onward), MAIL)
+    replies = settle_claims(merged, onward, tasks).repartition(tasks, "block").groupBy("block")
+    return inboxes.cogroup(replies).applyInArrow(_answer, MAIL)
 
 
 def read_answers(mail: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,6 +109,45 @@ def read_answers(mail: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, starts + sizes, np.maximum(in_block, in_corpus)
 
 
+def _letters(
+    sender: int, hop: Hop, names: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray
+) -> pa.Table:
+    """One row per bucket with its share of some sorted, distinct names."""
+    entries = np.empty(len(names), _ENTRY)
+    entries["name"], entries["check"], entries["doc_id"] = names, checks, doc_ids
+    targets = hop.targets(sender, names)
+    firsts = np.flatnonzero(changes(targets))
+    contents = binary_array(entries.view("u1"), np.append(firsts, len(entries)) * _ENTRY.itemsize)
+    columns = [np.full(len(firsts), sender), targets[firsts], contents.cast(pa.binary())]
+    return pa.table(columns, ["block", "bucket", "content"])
+
+
+def _forward(inbox: pa.Table, hop: Hop) -> pa.Table:
+    """Pass on each name of a bucket once, with the lowest id that came with it."""
+    bucket = inbox["bucket"][0].as_py()
+    if bucket < 0:
+        return inbox[:0]
+    entries = Texts(inbox["content"].combine_chunks()).data.view(_ENTRY)
+    *_, holders, earliest = _settle(entries["name"], entries["check"], entries["doc_id"])
+    return _letters(bucket, hop, entries["name"][holders], entries["check"][holders], earliest)
+
+
+def _answer(inbox: pa.Table, replies: pa.Table | None) -> pa.Table:
+    """A bucket's mail with standings for names, given the `replies` to what it passed on."""
+    if inbox["bucket"][0].as_py() < 0:
+        return inbox
+    contents = Texts(inbox["content"].combine_chunks())
+    entries = contents.data.view(_ENTRY)
+    standings, rank, *_ = _settle(entries["name"], entries["check"], entries["doc_id"])
+    # Two senders may have the same lowest id, and yet either may stand for further documents.
+    standings = np.maximum(standings, np.bincount(rank)[rank] > 1)
+    if replies is not None:
+        beyond = Texts(replies.sort_by("bucket")["content"].combine_chunks()).data
+        standings = np.maximum(standings, beyond[rank])
+    answers = binary_array(standings, contents.offsets // _ENTRY.itemsize)
+    return inbox.drop_columns("content").append_column("content", answers.cast(pa.binary()))
+
+
 def _settle(names: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per claim its standing and its name's rank; per name one claim and the lowest id."""
     order = np.argsort(names)

@@ -26,9 +26,11 @@ from pyspark.sql.types import StructType
 from spokeline.llm.arrays import RollingHash, bounds_of, changes, covered, mix, sums
 from spokeline.llm.claims import (
     ALONE,
+    FAN_OUT,
     LATER,
     MAIL,
     Claims,
+    Hop,
     file_claims,
     read_answers,
     settle_claims,
@@ -49,7 +51,7 @@ _RESULTS = """
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, *, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 13, *, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Cut from `text` each word in a run of `window` words that a lower `doc_id` also has.
 
@@ -58,7 +60,11 @@ def remove_repeated_passages(
     `n_removed` and `removed_spans`, whose words count from 0.
 
     A null text stays null and has no words. Repeats within a document stay, as do those between
-    rows with the same `doc_id`. A row without a `doc_id` is neither cut nor a reason to cut.
+    rows with the same `doc_id`. A row without a `doc_id` is neither cut nor a reason to cut. A
+    text longer than `block_bytes` is parsed whole, in a block that is so much larger. An empty
+    table gives an empty one, and input columns named like the results are replaced.
+
+    A block or bucket exchanges names with at most `fan_out` others. No result depends on that.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -67,17 +73,18 @@ def remove_repeated_passages(
     corpus = docs.select(F.col("doc_id").cast("long"), "text", others)
     dealt, n_blocks = deal_into_blocks(corpus, block_bytes)
     tasks = max(parallelism(spark), math.ceil(n_blocks / _BLOCKS_PER_TASK))
+    hop = Hop.first(n_blocks, fan_out)
     # All passes take the same columns, so Spark shuffles the texts once and reads them three times.
     blocks = dealt.repartition(tasks, "block").groupBy("block")
 
     def next_pass(mail: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-        answers = settle_claims(mail, tasks).repartition(tasks, "block").groupBy("block")
+        answers = settle_claims(mail, hop, tasks).repartition(tasks, "block").groupBy("block")
         return blocks.cogroup(answers).applyInArrow(
-            lambda rows, answered: step(_Block(rows, window, n_blocks), *read_answers(answered)),
+            lambda rows, answered: step(_Block(rows, window, hop), *read_answers(answered)),
             schema,
         )
 
-    symbols = blocks.applyInArrow(lambda rows: _Block(rows, window, n_blocks).claim_symbols(), MAIL)
+    symbols = blocks.applyInArrow(lambda rows: _Block(rows, window, hop).claim_symbols(), MAIL)
     windows = next_pass(symbols, _Block.claim_windows, MAIL)
     cut = next_pass(windows, _Block.cut_repeats, StructType([dealt.schema["row"], *results]))
     return cut.select("row.*", *results.names)
@@ -106,10 +113,10 @@ def deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]
 class _Block:
     """Some documents in an order that every pass agrees on. Windows go by their first word."""
 
-    def __init__(self, rows: pa.Table, window: int, buckets: int):
+    def __init__(self, rows: pa.Table, window: int, hop: Hop):
         release_freed_memory()
         self._rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self._number, self._window, self._buckets = rows["block"][0].as_py(), window, buckets
+        self._number, self._window, self._hop = rows["block"][0].as_py(), window, hop
 
     def claim_symbols(self) -> pa.Table:
         """The mail of the first pass."""
@@ -125,7 +132,7 @@ class _Block:
         names, starts, stops = map(np.concatenate, zip(*long, strict=True))
         proofs = self._claims(names, self._check(starts, stops), starts, stops - self._window + 1)
         cores = self._cores(*map(np.concatenate, zip(*contexts, strict=True)))
-        return file_claims(self._number, self._buckets, proofs + cores)
+        return file_claims(self._number, self._hop, proofs + cores)
 
     def claim_windows(
         self, starts: np.ndarray, stops: np.ndarray, standing: np.ndarray
@@ -141,7 +148,7 @@ class _Block:
         )
         words = first, first + self._window
         claims = self._claims(self._name(*words), self._check(*words), first, first + 1)
-        return file_claims(self._number, self._buckets, claims, (starts[proven], stops[proven]))
+        return file_claims(self._number, self._hop, claims, (starts[proven], stops[proven]))
 
     def cut_repeats(self, starts: np.ndarray, stops: np.ndarray, standing: np.ndarray) -> pa.Table:
         """The result of the third pass."""

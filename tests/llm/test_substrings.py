@@ -1,8 +1,10 @@
 """Recompression and the removal of repeats, against looking up every window."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spokeline.llm import queries
@@ -12,6 +14,7 @@ from spokeline.llm.claims import (
     FIRST,
     LATER,
     Claims,
+    Hop,
     file_claims,
     read_answers,
     settle_claims,
@@ -90,18 +93,50 @@ def test_each_window_gets_the_best_range_inside_it(width):
 
 def test_names_that_agree_in_only_64_bits_are_told_apart(spark):
     checks, doc_ids, places = np.uint64([1, 2, 1, 3, 3]), np.array([7, 5, 6, 4, 4]), np.arange(5)
-    mail = file_claims(0, 4, Claims(np.ones(5, np.uint64), checks, doc_ids, places, places + 1))
-    *_, standings = read_answers(settle_claims(spark.createDataFrame(mail), 2).toArrow())
+    hop = Hop.first(4)
+    mail = file_claims(0, hop, Claims(np.ones(5, np.uint64), checks, doc_ids, places, places + 1))
+    *_, standings = read_answers(settle_claims(spark.createDataFrame(mail), hop, 2).toArrow())
     assert standings.tolist() == [LATER, ALONE, FIRST, ALONE, ALONE]
 
 
-@pytest.mark.parametrize("width", [1, 4, 13, 50])
-def test_removal_equals_looking_up_every_window(spark, width):
+@pytest.mark.parametrize("blocks", [1, 8, 9, 300])
+def test_equal_names_meet_although_nobody_has_many_correspondents(blocks):
+    names, hop = np.sort(mix(np.arange(2000))), Hop.first(blocks, fan_out=8)
+    held = dict.fromkeys(range(blocks), names)
+    while hop.stride:
+        inboxes, senders = {}, Counter()
+        for sender, own in held.items():
+            targets = hop.targets(sender, own)
+            assert (np.diff(targets) >= 0).all() and len(set(targets)) <= 8
+            for target in set(targets.tolist()):
+                inboxes[target] = np.union1d(inboxes.get(target, own[:0]), own[targets == target])
+                senders[target] += 1
+        assert max(senders.values()) <= 8
+        held, hop = inboxes, hop.onward()
+    assert sorted(np.concatenate(list(held.values()))) == names.tolist()
+
+
+def test_an_id_in_two_blocks_does_not_hide_a_later_document(spark):
+    def mail_of(block, doc_ids):
+        names, places = np.ones(len(doc_ids), np.uint64), np.arange(len(doc_ids))
+        return file_claims(block, hop, Claims(names, names, np.array(doc_ids), places, places + 1))
+
+    hop = Hop.first(4, fan_out=2)
+    mail = spark.createDataFrame(pa.concat_tables([mail_of(0, [5, 7]), mail_of(1, [5])]))
+    *_, standings = read_answers(settle_claims(mail, hop, 2).where("block = 1").toArrow())
+    assert standings.tolist() == [FIRST]
+
+
+@pytest.mark.parametrize(
+    ("width", "fan_out"), [(1, 1024), (4, 1024), (13, 1024), (50, 1024), (13, 3), (50, 5)]
+)
+def test_removal_equals_looking_up_every_window(spark, width, fan_out):
     texts = list(patchwork(width, 150))
     texts += [texts[0]] * 75
     rows = [*zip(random.Random(2).sample(range(-900, -9), len(texts)), texts), *ODD_ROWS]
     rows += [(None, texts[1]), (99, ODD_ROWS[-1][1]), (100, "moved " + ODD_ROWS[10][1])]
-    cut = remove_repeated_passages(documents(spark, rows), width, block_bytes=40_000).toArrow()
+    docs = documents(spark, rows)
+    cut = remove_repeated_passages(docs, width, block_bytes=40_000, fan_out=fan_out).toArrow()
     results = tuples(cut, "doc_id", "n_words", "n_removed", "text")
     found = [(*counts, words_of(text)) for *counts, text in results]
     assert in_order(found) == in_order(by_every_window(rows, width))
