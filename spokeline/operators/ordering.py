@@ -4,10 +4,12 @@ Rows are range-partitioned by the order. Each range is ranked on its own and the
 totals of the ranges before it, so only one row per partition is ever collected.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
@@ -15,6 +17,9 @@ from spokeline.functions.numbers import count_or_zero
 from spokeline.operators.joins import lookup_join
 from spokeline.runtime import materialize
 
+# A pass of `tile_cuts` has this many bins per range searched, or at first per factor of e.
+_BINS = 512
+
 
 def with_running_totals(
     df: DataFrame, order: Sequence[ColumnOrName], totals: Mapping[str, ColumnOrName]
@@ -79,24 +84,61 @@ def with_ntile(df: DataFrame, order: Sequence[ColumnOrName], name: str, tiles: i
 def tile_cuts(df: DataFrame, columns: Sequence[str], tiles: int) -> dict[str, list[float | None]]:
     """Per column, the greatest value in each tile but the last, with nulls sorted to the end.
 
-    A tile that is empty or all null has no cut. Only distinct values are ranked.
+    A tile that is empty or all null has no cut. Nothing is sorted: a pass counts the values into
+    bins, and the next looks only into the bins that hold a cut, until each is known exactly. Only
+    the bins are shuffled and collected, and the range of doubles bounds their number.
     """
-    values = F.array(*[F.col(name).cast("double") for name in columns])
-    stacked = df.select(F.posexplode(values).alias("column", "value")).dropna()
-    histogram = stacked.groupBy(*stacked.columns).count()
-    ranked = with_running_totals(histogram, stacked.columns, {"reached": "count"})
-    rows, *filled = df.agg(F.count("*"), *[F.count(name) for name in columns]).first()
-
-    def cuts(position: int) -> Column:
-        before, known = sum(filled[:position]), filled[position]
-        picks = []
-        for start, end in pairwise([0, *_tile_ends(rows, tiles)]):
-            rank = min(end, known)
-            at_rank = F.lit(rank > start) & (F.col("reached") >= before + rank)
-            picks.append(F.min(F.when(at_rank & (F.col("column") == position), F.col("value"))))
-        return F.array(*picks)
-
-    return ranked.agg(*[cuts(i).alias(name) for i, name in enumerate(columns)]).first().asDict()
+    values = F.array(*[F.nanvl(F.col(name).cast("double"), F.lit(None)) for name in columns])
+    stacked, value = df.select(F.posexplode(values).alias("column", "value")), F.col("value")
+    magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS)
+    searches = {}
+    for column, bins in _histograms(stacked.withColumn("bin", magnitude), "column").items():
+        filled = [each for each in bins if each.bin is not None]
+        rows, known = (sum(each.n for each in some) for some in (bins, filled))
+        for tile, (start, end) in enumerate(pairwise([0, *_tile_ends(rows, tiles)])):
+            if min(end, known) > start:
+                searches[column, tile] = _Search.among(filled, column, min(end, known))
+
+    while pending := [(key, each) for key, each in searches.items() if each.low < each.high]:
+        places = F.posexplode(F.array(*[each.bin() for _, each in pending])).alias("search", "bin")
+        finer = _histograms(stacked.select("value", places).dropna(), "search")
+        for number, (key, each) in enumerate(pending):
+            searches[key] = _Search.among(finer[number], each.column, each.rank)
+    cuts = {key: each.low for key, each in searches.items()}
+    return {name: [cuts.get((i, t)) for t in range(tiles - 1)] for i, name in enumerate(columns)}
+
+
+class _Search(NamedTuple):
+    """A wanted value has this `rank`, from 1, among those of a `column` from `low` to `high`."""
+
+    column: int
+    rank: int
+    low: float
+    high: float
+
+    @classmethod
+    def among(cls, bins: Sequence[Row], column: int, rank: int) -> "_Search":
+        """Narrow down to the bin that holds `rank`, or to one of its ends."""
+        for each in sorted(bins, key=lambda each: each.bin):
+            if rank <= each.n:
+                low = each.high if rank == each.n else each.low
+                return cls(column, rank, low, each.low if rank == 1 else each.high)
+            rank -= each.n
+        raise ValueError("the rows changed between two passes")
+
+    def bin(self) -> Column:
+        """A stacked value's bin in this search; null if it is out of range."""
+        value = F.col("value")
+        is_in_range = (F.col("column") == self.column) & value.between(self.low, self.high)
+        return F.when(is_in_range, F.floor((value - self.low) / (self.high - self.low) * _BINS))
+
+
+def _histograms(binned: DataFrame, key: str) -> dict[int, list[Row]]:
+    ends = F.min("value").alias("low"), F.max("value").alias("high")
+    histograms = defaultdict(list)
+    for each in binned.groupBy(key, "bin").agg(F.count("*").alias("n"), *ends).collect():
+        histograms[each[key]].append(each)
+    return histograms
 
 
 def large_group_medians(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:

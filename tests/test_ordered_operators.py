@@ -228,3 +228,15 @@ def test_bursts_at_two_neighbours_are_paired_only_where_they_overlap(spark):
     pairs = neighbour_pairs(history)
     same_second = F.floor(pairs.version_id / 2) == F.floor(pairs.neighbor_version_id / 2)
     assert rows_of(pairs.groupBy(same_second).count()) == [(True, 2 * 100_001)]
+
+
+@pytest.mark.parametrize("tiles", [4, 25])
+def test_cuts_are_exact_among_values_that_differ_only_in_their_last_bits(spark, tiles):
+    close = [1e6 + n * 2.0**-33 for n in range(300)] + [1e6 + n / 7 for n in range(300)]
+    extreme = [float("-inf"), -1e308, -5e-324, 0.0, 5e-324, 1e308, float("inf")] * 20
+    values = sorted([*close, *extreme, *[-2.5] * 260])
+    rows = spark.createDataFrame([(value, None) for value in values[::-1]], "v double, gap int")
+    size = len(values) // tiles
+    expected = {"v": values[size - 1 : -1 : size], "gap": [None] * (tiles - 1)}
+    assert ordering.tile_cuts(rows, ["v", "gap"], tiles) == expected
+    assert ordering.tile_cuts(rows.limit(0), ["v"], tiles) == {"v": expected["gap"]}
