@@ -114,7 +114,9 @@ def with_nearby_population(stations: DataFrame, points: DataFrame) -> DataFrame:
     """Add `population_500m` and `pop_point_count_500m` to rows with a `lon` and `lat`."""
     located = with_metres(stations)
     # Stations are far fewer than population points, so theirs is the side that gets copied.
-    pairs = radius_join(population_spots(points), distinct_positions(located), WALK_RADIUS)
+    sides = population_spots(points), distinct_positions(located)
+    # Crowds are counted before rows are merged per spot, so the points are shuffled only once.
+    pairs = radius_join(*sides, WALK_RADIUS, at_most=(points, sides[1]))
     totals = pairs.groupBy(F.col("other_x").alias("x"), F.col("other_y").alias("y")).agg(
         stable_sum("population").alias("population_500m"),
         F.sum("points").alias("pop_point_count_500m"),

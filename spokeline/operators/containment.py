@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.operators.joins import lookup_join
+from spokeline.operators.joins import lookup_join, row_bytes
 from spokeline.operators.proximity import cell_of
 from spokeline.operators.quadtree import Cover, cell_holds, zone_holds
-from spokeline.runtime import materialize
+from spokeline.runtime import materialize_measured
 
 
 def containing_zones(
@@ -53,5 +53,6 @@ def point_in_polygon_join(
     attributes = zones.drop("geometry")
     if attributes.columns != [zone_key]:
         found = found.join(attributes, zone_key)
-    placed = lookup_join(points, materialize(found), list(position), how=how)
+    found, measured = materialize_measured(found, size=F.sum(row_bytes(found)))
+    placed = lookup_join(points, found, list(position), how=how, table_bytes=measured["size"] or 0)
     return placed.select(*points.columns, *attributes.columns)

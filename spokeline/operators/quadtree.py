@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.geometry import Box, Edge, bounds, edges
-from spokeline.runtime import materialize
+from spokeline.runtime import materialize_measured
 
 OUTSIDE, INSIDE, BORDER = "outside", "inside", "border"
 EDGES_PER_CELL = 8
@@ -50,10 +50,12 @@ class Cover:
     def of(cls, zones: DataFrame, key: str) -> "Cover":
         """Cover each zone's `geometry`, and keep the cells in the shared folder."""
         cells = quadtree_cells(zones, key).where(F.col("state") != OUTSIDE)
-        cells = materialize(cells.withColumn("_grid", grid_for(F.col("width"))))
-        size = F.sum(_CELL_BYTES + _EDGE_BYTES * F.size("edges"))
-        grids, total = cells.agg(F.collect_set("_grid"), size).first()
-        return cls(cells, sorted(grids), total or 0)
+        cells, found = materialize_measured(
+            cells.withColumn("_grid", grid_for(F.col("width"))),
+            grids=F.collect_set("_grid"),
+            size=F.sum(_CELL_BYTES + _EDGE_BYTES * F.size("edges")),
+        )
+        return cls(cells, sorted(found["grids"]), found["size"] or 0)
 
 
 def grid_for(extent: Column) -> Column:

@@ -50,14 +50,18 @@ def copy_to_time_cells(periods: DataFrame) -> DataFrame:
     Cells are at most 16 times as long as their periods, so periods that do not overlap never crowd
     one. An instant finds all periods that hold it by probing its `time_cell` on every scale in use.
     """
-    length = F.try_subtract("_to", "_from")
-    scale = F.least(F.ceil(F.log2(length) / _SCALE_STEP) * _SCALE_STEP, F.lit(_LAST_SCALE))
-    scaled = periods.withColumn("_scale", scale.cast("int"))
+    scaled = periods.withColumn("_scale", time_scale())
     first, last = (_halved(end, F.col("_scale")) for end in (F.col("_from"), F.col("_to") - 1))
     cells = scaled.withColumn("_time_cell", F.explode(F.sequence(first, last)))
     return cells.withColumn("_time_cell", F.xxhash64("_scale", "_time_cell"))
 
 
+def time_scale() -> Column:
+    """The power of two, in microseconds, of the length of the cells on a period's own grid."""
+    steps = F.ceil(F.log2(F.try_subtract("_to", "_from")) / _SCALE_STEP)
+    return F.least(steps * _SCALE_STEP, F.lit(_LAST_SCALE)).cast("int")
+
+
 def time_cell(micros: Column) -> Column:
     """The cell that holds an instant on the grid of a row's `_scale`."""
     return F.xxhash64("_scale", _halved(micros, F.col("_scale")))

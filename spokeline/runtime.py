@@ -1,6 +1,7 @@
 """Session set-up and the few run-time services that all jobs share."""
 
 import atexit
+import json
 import shutil
 import tempfile
 import uuid
@@ -88,6 +89,15 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint()
 
 
+def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, with numeric aggregates that are observed on the way instead of by a scan."""
+    observed = df.observe("stored", *[measure.alias(name) for name, measure in measures.items()])
+    stored = materialize(observed)
+    # An `Observation` would wait for a listener's event, which a busy driver may drop.
+    found = observed._jdf.queryExecution().observedMetrics().apply("stored")
+    return stored, json.loads(found.json())
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A job's own few rows, such as its outcomes, as a DataFrame that needs no Python workers."""
     schema = StructType.fromDDL(columns)

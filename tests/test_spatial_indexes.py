@@ -20,7 +20,7 @@ from spokeline.operators.containment import containing_zones
 from spokeline.operators.overlay import shared_areas
 from spokeline.operators.quadtree import BORDER, EDGES_PER_CELL, INSIDE, quadtree_cells
 from spokeline.plans.loads import extend_adjacency
-from spokeline.runtime import HOT_KEY_ROWS, session_defaults, small_frame
+from spokeline.runtime import HOT_KEY_ROWS, materialize_measured, session_defaults, small_frame
 from tests.brute_force import common_area, metres, shape_area, strictly_inside
 from tests.conftest import NOTHING_FITS
 from tests.support import (
@@ -219,3 +219,13 @@ def test_land_use_equals_clipping_every_building_to_every_commune(result, data_d
         )
     assert result.column_names == list(expected[0])
     assert_same_rows(result, pa.Table.from_pylist(expected), tolerance=1e-3)
+
+
+@pytest.mark.parametrize("count", [0, 50])
+def test_measures_are_taken_while_rows_are_stored(spark, count):
+    rows = spark.range(100).repartition(7).where(F.col("id") < count)
+    measures = {"size": F.sum("id"), "widths": F.collect_set(F.pow(8.0, -9 - F.col("id") % 2))}
+    for some in (rows, rows.limit(count)):
+        stored, found = materialize_measured(some, **measures)
+        size, widths = stored.agg(*measures.values()).first()
+        assert (found["size"], sorted(found["widths"])) == (size, sorted(widths))
