@@ -11,7 +11,7 @@ from spokeline.functions.keys import fingerprint, plain_decimal
 from spokeline.functions.numbers import is_true
 from spokeline.models import SNAPSHOT_KEY, VERSION_KEY
 from spokeline.operators.joins import lookup_join
-from spokeline.operators.ordering import with_row_number
+from spokeline.operators.ordering import with_previous, with_row_number
 from spokeline.operators.sequences import (
     Buckets,
     as_runs,
@@ -149,7 +149,10 @@ def with_previous_version(history: DataFrame) -> DataFrame:
     """Add the tracked columns and `valid_to` of each station's `previous` version."""
     order, columns = ["valid_from", "id"], [*TRACKED, "valid_to"]
     buckets = Buckets.fitted(history, *VERSION_KEY)
-    return with_adjacent(history, ["station_id"], order, columns, buckets).drop("next")
+    quiet, hot = buckets.split(history)
+    linked = with_adjacent(quiet, ["station_id"], order, columns, buckets).drop("next")
+    # Any number of versions may begin at one instant, and no span of time would split those.
+    return linked if hot is None else linked.union(with_previous(hot, "station_id", order, columns))
 
 
 def stretches_in_force(history: DataFrame) -> DataFrame:

@@ -68,6 +68,20 @@ def with_row_number(df: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     return with_running_totals(df, order, {name: F.lit(1)})
 
 
+def with_previous(
+    df: DataFrame, key: str, order: Sequence[ColumnOrName], columns: Sequence[str]
+) -> DataFrame:
+    """Add `previous`: a struct of `columns` from the row before among those of its `key`, or null.
+
+    Rows meet by rank, so a key is split over tasks even if all its rows have the same time. Keys
+    must be filled, and `order` must tell a key's rows apart.
+    """
+    ranked, following = with_row_number(df, [key, *order], "_rank"), F.col("_rank") + 1
+    offered = ranked.select(key, following.alias("_rank"), F.struct(*columns).alias("previous"))
+    linked = ranked.join(offered.hint("merge"), ["_rank", key], "left")
+    return linked.select(*df.columns, "previous")
+
+
 def _tile_ends(rows: int, tiles: int) -> list[int]:
     """The last rank of every tile but the final one, when the earlier tiles are the larger."""
     size, larger = divmod(rows, tiles)

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokeline.functions.calendar import MINUTE
+from spokeline.models.history import TRACKED, with_previous_version
 from spokeline.models.neighbours import neighbour_pairs
 from spokeline.operators import ordering, sequences, temporal
 from spokeline.operators.joins import lookup_join
@@ -240,3 +241,18 @@ def test_cuts_are_exact_among_values_that_differ_only_in_their_last_bits(spark,
     expected = {"v": values[size - 1 : -1 : size], "gap": [None] * (tiles - 1)}
     assert ordering.tile_cuts(rows, ["v", "gap"], tiles) == expected
     assert ordering.tile_cuts(rows.limit(0), ["v"], tiles) == {"v": expected["gap"]}
+
+
+def test_versions_that_begin_at_one_instant_find_their_predecessors_in_several_tasks(spark):
+    starts = [(1, 0), *[(1, 5)] * 400, (1, 3), (1, 9), (2, 5), (2, 1), *[(3, 5)] * 60]
+    versions = [(n, station, at(minute)) for n, (station, minute) in enumerate(starts)]
+    history = scrambled(spark, versions, "id long, station_id long, valid_from timestamp")
+    history = history.withColumns(dict.fromkeys([*TRACKED, "valid_to"], F.col("id")))
+    before = F.lag("id").over(Window.partitionBy("station_id").orderBy("valid_from", "id"))
+    limits = {HOT_KEY_ROWS: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_defaults(spark, limits):
+        linked = with_previous_version(history)
+        found = rows_of(linked, "id", "previous.capacity", F.spark_partition_id())
+    assert [row[:2] for row in found] == rows_of(history, "id", before)
+    tasks = [task for *_, task in found]
+    assert max(map(tasks.count, set(tasks))) < 120
