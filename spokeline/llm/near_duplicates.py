@@ -31,6 +31,7 @@ TILE_SHINGLES = 500_000
 _NODE_SHINGLES = 100
 _TILES_PER_COPY = 1024
 _NO_ID = -(2**63)
+_TASK_BYTES = 64 << 20
 
 
 def with_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -265,5 +266,9 @@ def _with_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """Materialize rows that are far smaller than the corpus, to be read by one task per core."""
-    return materialize(df).coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    """Materialize rows, to be read by one task per core, or more if their bytes call for it."""
+    spark, stored = df.sparkSession, materialize(df)
+    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    size = path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    return stored.coalesce(max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES))
