@@ -6,17 +6,19 @@ from collections.abc import Callable
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from spokeline.llm.arrays import bounds_of, positions_in
 from spokeline.llm.tasks import CACHED_UNITS, LONGEST_CACHED_UNIT
 from spokeline.llm.text import Texts, binary_array, is_any_of, is_letter, is_space
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # A blank and Latin, Greek or Cyrillic letters, which the byte-level splitter leaves in one piece.
@@ -145,16 +147,21 @@ class TokenEncoder:
         return binary_array(ids, ids.itemsize * bounds_of(np.fromiter(map(len, lists), np.int64)))
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _tokenizer(self) -> "Tokenizer":
         return self._load()
 
     @cached_property
-    def _merger(self) -> Tokenizer:
+    def _merger(self) -> "Tokenizer":
+        from tokenizers.pre_tokenizers import ByteLevel
+
         merger = self._load()
         merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         return merger
 
-    def _load(self) -> Tokenizer:
+    def _load(self) -> "Tokenizer":
+        # Imported on use, so that the operators that need no tokenizer work without the library.
+        from tokenizers import Tokenizer
+
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 
 from spokeline.llm.arrays import bounds_of
 from spokeline.llm.text import Texts, binary_array
@@ -35,6 +34,9 @@ class Vocabulary:
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
         """Read a model that has byte fallback and changes a text only by a leading blank."""
+        # Imported on use, so that the operators that need no tokenizer work without the library.
+        import sentencepiece
+
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         probe = "A  ﬁ\t "

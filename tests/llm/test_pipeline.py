@@ -1,5 +1,9 @@
 """The five stages on a corpus with planted cases. All texts, the rude ones too, are made up."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from spokeline.llm.queries import SCHEMAS
 from spokeline.runtime import small_frame
-from tests.llm.support import ODD_ROWS, PIECES, documents, sentence
+from tests.llm.support import ODD_ROWS, PIECES, documents, in_order, sentence, tuples, words_of
 
 PASSAGE, ITEM = sentence(50, 60), sentence(51, 40)
 PLANTED = {
@@ -56,6 +60,25 @@ def test_each_stage_removes_its_own_cases_and_copes_with_odd_rows(spark, folder)
     assert encoded.where("n_pieces = 0").count() == 2
 
 
+def test_odd_rows_survive_the_stages_that_say_so(spark, folder):
+    def survivors(stage):
+        kept = stage(spark, as_documents(spark, ODD_ROWS), folder)
+        return tuples(kept.toArrow(), "doc_id", "text")
+
+    graded = survivors(corpus_pipeline.keep_good_documents)
+    assert all(words_of(text) for _, text in graded)
+    assert {row for row in ODD_ROWS if len(words_of(row[1])) >= 30} <= set(graded)
+    assert survivors(corpus_pipeline.keep_one_of_each_group) == in_order(set(ODD_ROWS))
+    assert survivors(corpus_pipeline.cut_repeated_passages) == in_order(ODD_ROWS)
+    assert survivors(corpus_pipeline.drop_benchmark_leaks) == in_order(ODD_ROWS)
+
+
+def test_the_stages_can_be_imported_without_the_tokenizer_libraries():
+    code = "import sys; sys.modules.update(tokenizers=None, sentencepiece=None)"
+    home = Path(corpus_pipeline.__file__).parent
+    subprocess.run([sys.executable, "-c", f"{code}; import corpus_pipeline"], cwd=home, check=True)
+
+
 def test_the_whole_run_ends_in_the_ids_of_the_cleaned_texts(spark, folder):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     encoded = corpus_pipeline.run(spark, folder).collect()
