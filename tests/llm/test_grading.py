@@ -1,11 +1,17 @@
 """Ordinal regression on data of known law, and its accuracy on held-out documents."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spokeline.llm import queries
-from spokeline.llm.grading import fit_grade_model, grades_from_flags, with_grades
+from spokeline.llm.grading import GradeModel, fit_grade_model, grades_from_flags, with_grades
 from spokeline.llm.quality_rules import fit_quality_rules, with_quality_verdicts
+from spokeline.llm.text import Texts
 from spokeline.llm.training import SparseRows, fit_cumulative_link, labelled_sample
 from spokeline.runtime import small_frame
 from tests.llm.support import (
@@ -16,6 +22,7 @@ from tests.llm.support import (
     given_table,
     sentence,
     with_clashes,
+    words_of,
 )
 
 RATINGS = "doc_id long, grade int"
@@ -30,6 +37,45 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     np.testing.assert_allclose(np.concatenate(fitted), weights + thresholds, atol=0.1)
 
 
+def plain_score(text, weights):
+    """The sum over a text's features, listed one by one. Only the hash is the library's."""
+
+    def columns(pieces, seed):
+        texts = Texts(pa.array(sorted(pieces), pa.binary()))
+        hashes = texts.hashes(texts.offsets[:-1], texts.offsets[1:], seed).tolist()
+        return {2**17 + each % (2**22 - 2**17) for each in hashes}
+
+    def sign(byte):
+        classes = {"a": rb"[a-z\x80-\xff]", "A": rb"[A-Z]", "0": rb"[0-9]"}
+        return next((ord(c) for c in classes if re.match(classes[c], bytes([byte]))), byte)
+
+    found = re.findall("[0-9a-z\xc0-\u1fff\u2040-\u2fff\u3040-\U0010ffff]+", (text or "").lower())
+    terms, words = {term.encode() for term in found}, [word.encode() for word in words_of(text)]
+    present = columns(terms, 0) | columns({term[:5] for term in terms if len(term) > 5}, 1)
+    phrases = [tuple(words[i : i + 4]) for i in range(len(words) - 3)]
+    times = Counter(phrases)
+    again = {i + step for i, phrase in enumerate(phrases) if times[phrase] > 1 for step in range(4)}
+    shapes = Counter(512 * sign(w[0]) + 2 * sign(w[-1]) + (i in again) for i, w in enumerate(words))
+    shares = sum(4 * math.sqrt(n / len(words)) * weights[shape] for shape, n in shapes.items())
+    return shares + sum(weights[column] for column in present)
+
+
+def test_grades_equal_a_sum_over_features_listed_one_by_one(spark):
+    weights = np.random.default_rng(3).normal(scale=0.03, size=2**22)
+    model = GradeModel(weights, np.array([-0.5, 0.25]), np.array([1, 2, 5]))
+    texts = given_table("documents", "sf0.001")["text"].to_pylist()
+    # Python lower-cases a dotted capital I to two code points, and Arrow to one.
+    texts += [text and text.replace("İ", "I") for _, text in ODD_ROWS]
+    graded = with_grades(documents(spark, enumerate(texts)), model, min_grade=5).collect()
+    assert len(graded) == len(texts)
+    for row in graded:
+        score = plain_score(row.text, weights)
+        fair, best = (1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds)
+        expected = (1 - fair) + 2 * (fair - best) + 5 * best
+        assert (row.expected_grade, row.tail_probability) == pytest.approx((expected, best))
+        assert row.kept == (best >= 0.5)
+
+
 def test_the_sample_is_bounded_repeatable_and_free_of_nulls(spark):
     rows = [*[(n, f"text {n}") for n in range(100, 200)], *[(77, "again")] * 50, *ODD_ROWS]
     ratings = [*[(doc_id, 1) for doc_id, _ in rows], (77, 0), (100, None), (999, 1)]
