@@ -1,7 +1,9 @@
 """Grouping the spelling variants of a corpus: rare words one edit away from far commoner ones."""
 
+import re
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ MIN_OCCURRENCES = 2
 MIN_RATIO = 10
 
 _LETTER = r"[A-Za-zÀ-ÿ]"
+_TO_SMALL = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_TO_CAPITAL = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
 
 def letter_runs(docs: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
@@ -78,6 +82,44 @@ def group_spelling_variants(
     )
 
 
+def respell(docs: DataFrame, groups: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
+    """Replace each variant in `text` by its root, given the rows of `group_spelling_variants`.
+
+    A word that begins with a capital from A to Z, or has no small letter, stays so. All else in the
+    text is left as it was, and `is_respelled` is added or replaced. Whole texts of any length are
+    read, and null and empty ones stay. Ids play no part, so they may be null or repeat. An empty
+    table gives an empty one. A text is sent only the roots of its own variants.
+    """
+    digest = F.sha2("text", 256).alias("digest")
+    words = letter_runs(docs.select(digest.alias("doc_id"), "text"), min_letters)
+    variants = groups.where(F.col("word") != F.col("root")).select("word", "root")
+    found = lookup_join(words.toDF("digest", "word"), variants, ["word"], how="inner")
+    fixes = found.groupBy("digest").agg(F.collect_set(F.array("word", "root")).alias("fixes"))
+    rows = docs.select(F.struct("*").alias("row"), digest)
+    rows = lookup_join(rows, materialize(fixes), ["digest"])
+
+    @F.arrow_udf("string")
+    def rewritten(texts: pa.Array, fixes: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), fixes.to_pylist(), strict=True)
+        return pa.array([own and _rewritten(text, dict(own)) for text, own in pairs], pa.string())
+
+    changes = F.isnotnull("fixes")
+    text = F.coalesce(rewritten(F.when(changes, F.col("row.text")), "fixes"), "row.text")
+    row = F.col("row").withField("text", text).withField("is_respelled", changes)
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def _rewritten(text: str, roots: dict[str, str]) -> str:
+    def usual(run: re.Match) -> str:
+        root = roots.get(run[0].translate(_TO_SMALL))
+        if root is None:
+            return run[0]
+        capitals = len(root) if run[0].isupper() else int(run[0][0] in string.ascii_uppercase)
+        return root[:capitals].translate(_TO_CAPITAL) + root[capitals:]
+
+    return re.sub(f"{_LETTER}{{{min(map(len, roots))},}}", usual, text)
+
+
 def _follow(links: DataFrame) -> DataFrame:
     """Move each word's `root` to the end of its chain, doubling the stride with every pass."""
     while True:

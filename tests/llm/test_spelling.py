@@ -6,10 +6,17 @@ import pytest
 
 from spokeline.llm.kd_tree import KdTree
 from spokeline.llm.near_words import near_word_pairs
-from spokeline.llm.spelling import group_spelling_variants, letter_runs
+from spokeline.llm.spelling import group_spelling_variants, letter_runs, respell
 from spokeline.runtime import small_frame
 from tests.llm import brute_force
-from tests.llm.support import ODD_ROWS, documents, in_order, tuples, with_clashes
+from tests.llm.support import (
+    ODD_ROWS,
+    assert_others_pass_through,
+    documents,
+    in_order,
+    tuples,
+    with_clashes,
+)
 
 COLUMNS = ("word", "form", "root", "n", "n_near", "form_n")
 
@@ -89,3 +96,17 @@ def test_odd_texts_and_empty_tables(spark):
     assert grouped(spark, []) == []
     with pytest.raises(ValueError, match="circles"):
         grouped(spark, [], min_ratio=1)
+
+
+def test_texts_get_the_usual_spellings_and_keep_everything_else(spark, any_size):
+    # The misspellings are made up for the test.
+    slips = "Bicylce?  BICYCLS,\tbicycls: Bicycls 🚲 bicyclsx café_bicycls\n"
+    mended = "Bicylce?  BICYCLES,\tbicycles: Bicycles 🚲 bicyclsx café_bicycles\n"
+    rows = [*ODD_ROWS, (20, "bicycles " * 130)]
+    docs = documents(spark, [*rows, (21, slips), (21, slips), (None, slips)])
+    groups = group_spelling_variants(letter_runs(docs))
+    found = respell(docs, groups).toArrow()
+    expected = [*[(*row, False) for row in rows], *[(n, mended, True) for n in (21, 21, None)]]
+    assert tuples(found, "doc_id", "text", "is_respelled") == in_order(expected)
+    assert_others_pass_through(found)
+    assert respell(docs.limit(0), groups).collect() == []
