@@ -88,9 +88,9 @@ def given_table(name, scale="sf0.01"):
     return pq.read_table(f"{given(scale)}/{name}.parquet")
 
 
-def specified(name):
+def specified(name, scale="sf0.01"):
     """What a query's plain SQL returns on the given tables."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{given()}/{table}.parquet'")
+            connection.sql(f"CREATE VIEW {table} AS FROM '{given(scale)}/{table}.parquet'")
         return connection.sql(specification(name)).to_arrow_table()
