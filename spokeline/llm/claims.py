@@ -11,6 +11,7 @@ bucket hears from a bounded number of senders, merges their names, and files the
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ MAIL = "block long, bucket long, content binary"
 # A claim's standing: no other document has the name, none with a lower id has it, or one does.
 ALONE, FIRST, LATER = 0, 1, 2
 
-FAN_OUT = 1024
+# With more correspondents, a block's rows would hold so few names that another hop costs less.
+FAN_OUT = 1 << 14
 
 _ENTRY = np.dtype([("name", "<u8"), ("doc_id", "<i8"), ("check", "<u8")])
 
@@ -56,10 +58,9 @@ class Hop:
         """The hop out of as many blocks. On no hop has anyone over `fan_out` correspondents."""
         if fan_out < 2:
             raise ValueError("fan_out must be at least 2")
-        stride = 1
-        while stride * fan_out < buckets:
-            stride *= fan_out
-        return cls(buckets, fan_out, stride)
+        hops = next(hops for hops in count(1) if fan_out**hops >= buckets)
+        even = next(even for even in count(2) if even**hops >= buckets)
+        return cls(buckets, even, even ** (hops - 1))
 
     def onward(self) -> "Hop":
         """The hop after this one."""
