@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from spokeline.models.fact import availability_fact
 from spokeline.models.neighbours import NEIGHBOUR_COUNT, neighbour_availability
 from spokeline.operators.lots import GROUP, Lots
+from spokeline.plans import refresh
 from spokeline.runtime import LOT_ROWS, session_defaults
 from spokeline.sources.stored import Sources
 from tests.support import at, plan_of, reading, rows_of, version, write_folder
@@ -64,3 +66,9 @@ def test_neighbour_sums_cross_tiles_and_lots_without_shuffling_single_readings(l
     supply = neighbour_availability(line.station_status, line.stations_scd)
     assert "extracted_at" not in shuffled_columns(supply)
     assert rows_of(supply, *SUPPLY) == expected_supply()
+
+
+def test_the_fact_is_built_without_shuffling_its_wide_rows(line):
+    fact = availability_fact(line.station_status, line.stations_scd, refresh.dimension_of(line))
+    assert "last_reported_at" not in shuffled_columns(fact)
+    assert rows_of(fact, *SUPPLY) == expected_supply()
