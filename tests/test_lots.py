@@ -1,6 +1,7 @@
 """Work on many readings goes in bounded lots, and no shuffle carries them row by row."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from spokeline.models.fact import availability_fact
 from spokeline.models.neighbours import NEIGHBOUR_COUNT, neighbour_availability
 from spokeline.operators.lots import GROUP, Lots
-from spokeline.plans import refresh
+from spokeline.plans import ingestion, refresh
 from spokeline.runtime import LOT_ROWS, session_defaults
+from spokeline.sources.layout import parquet_writer
 from spokeline.sources.stored import Sources
 from tests.support import at, plan_of, reading, rows_of, version, write_folder
 
@@ -72,3 +74,27 @@ def test_the_fact_is_built_without_shuffling_its_wide_rows(line):
     fact = availability_fact(line.station_status, line.stations_scd, refresh.dimension_of(line))
     assert "last_reported_at" not in shuffled_columns(fact)
     assert rows_of(fact, *SUPPLY) == expected_supply()
+
+
+@pytest.fixture
+def files_per_task(spark, line, tmp_path):
+    """Spread the readings over many files, and note the most that a task takes in each write."""
+    data_dir, found = tmp_path / "many", []
+    line.station_status.repartition(40).write.parquet(f"{data_dir}/station_status.parquet")
+    line.stations_scd.write.parquet(f"{data_dir}/stations_scd.parquet")
+
+    def noting(df):
+        if any("station_status.parquet" in name for name in df.inputFiles()):
+            found.append(len(df.inputFiles()) / df.rdd.getNumPartitions())
+        return parquet_writer(df)
+
+    busy_cluster = session_defaults(spark, {"spark.sql.files.minPartitionNum": "1"})
+    with busy_cluster, patch("spokeline.sources.warehouse.parquet_writer", noting):
+        yield str(data_dir), found
+
+
+def test_a_task_sorts_a_bounded_share_of_the_stored_readings(files_per_task, warehouse):
+    data_dir, found = files_per_task
+    ingestion.start_from_stored(warehouse, data_dir, ingestion.READINGS)
+    assert max(found) <= 8
+    assert warehouse.table(ingestion.READINGS).read().count() == STATIONS * (POLLS + 1)
