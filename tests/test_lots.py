@@ -13,7 +13,17 @@ from spokeline.plans import ingestion, refresh
 from spokeline.runtime import LOT_ROWS, session_defaults
 from spokeline.sources.layout import parquet_writer
 from spokeline.sources.stored import Sources
-from tests.support import at, plan_of, reading, rows_of, version, write_folder
+from tests.support import (
+    at,
+    body,
+    plan_of,
+    polls,
+    reading,
+    rows_of,
+    status_record,
+    version,
+    write_folder,
+)
 
 STATIONS, POLLS = 60, 40
 SUPPLY = ("station_id", "extracted_at", "neighbor_bikes_available_500m", NEIGHBOUR_COUNT)
@@ -98,3 +108,12 @@ def test_a_task_sorts_a_bounded_share_of_the_stored_readings(files_per_task, war
     ingestion.start_from_stored(warehouse, data_dir, ingestion.READINGS)
     assert max(found) <= 8
     assert warehouse.table(ingestion.READINGS).read().count() == STATIONS * (POLLS + 1)
+
+
+def test_a_cycle_of_both_feeds_starts_from_bounded_tasks(spark, files_per_task, warehouse):
+    data_dir, found = files_per_task
+    ingestion.start_from_stored(warehouse, data_dir, ingestion.HISTORY, ingestion.READINGS)
+    landed = polls(spark, (500, body(status_record(1))))
+    audit = ingestion.run_cycle(polls(spark), landed, warehouse)
+    assert max(found) <= 8
+    assert rows_of(audit, "feed", "valid_records") == [("status", 1)]
