@@ -117,3 +117,13 @@ def test_a_cycle_of_both_feeds_starts_from_bounded_tasks(spark, files_per_task,
     audit = ingestion.run_cycle(polls(spark), landed, warehouse)
     assert max(found) <= 8
     assert rows_of(audit, "feed", "valid_records") == [("status", 1)]
+
+
+def test_stored_neighbours_join_the_fact_without_shuffling_its_wide_rows(line, warehouse):
+    status, history = line.station_status, line.stations_scd
+    some = neighbour_availability(status, history).where("station_id > 0")
+    stored = warehouse.rebuild(refresh.NEIGHBOURS, some)
+    fact = availability_fact(status, history, refresh.dimension_of(line), stored)
+    assert not {"last_reported_at", NEIGHBOUR_COUNT} & shuffled_columns(fact)
+    expected = [row if row[0] else (*row[:2], 0, 0) for row in expected_supply()]
+    assert rows_of(fact, *SUPPLY) == expected
