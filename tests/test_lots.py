@@ -1,6 +1,7 @@
 """Work on many readings goes in bounded lots, and no shuffle carries them row by row."""
 
 import re
+from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 
 from spokeline.models.fact import availability_fact
 from spokeline.models.neighbours import NEIGHBOUR_COUNT, neighbour_availability
+from spokeline.models.readings import station_timeline
+from spokeline.operators.joins import lookup_join
 from spokeline.operators.lots import GROUP, Lots
 from spokeline.plans import ingestion, refresh
 from spokeline.runtime import LOT_ROWS, session_defaults
 from spokeline.sources.layout import parquet_writer
 from spokeline.sources.stored import Sources
+from spokeline.streaming import marts
 from tests.support import (
     at,
     body,
@@ -127,3 +131,27 @@ def test_stored_neighbours_join_the_fact_without_shuffling_its_wide_rows(line, w
     assert not {"last_reported_at", NEIGHBOUR_COUNT} & shuffled_columns(fact)
     expected = [row if row[0] else (*row[:2], 0, 0) for row in expected_supply()]
     assert rows_of(fact, *SUPPLY) == expected
+
+
+@contextmanager
+def noting_lookups():
+    """The number of keys by which stored rows are found or replaced, for each such join."""
+    sizes = []
+
+    def noting(rows, table, *arguments, **options):
+        sizes.append(table.count())
+        return lookup_join(rows, table, *arguments, **options)
+
+    with patch("spokeline.operators.incremental.lookup_join", noting):
+        yield sizes
+
+
+def test_a_late_reading_in_a_stream_costs_the_lookup_of_one_poll(line, warehouse):
+    timeline = station_timeline(line.stations_scd, ["capacity", "x", "y"])
+    is_first = (F.col("extracted_at") < at(100)) & (F.col("id") != 105)
+    marts.add_to_fact(line.station_status.where(is_first), timeline, warehouse)
+    with noting_lookups() as sizes:
+        marts.add_to_fact(line.station_status.where(~is_first), timeline, warehouse)
+    assert set(sizes) == {1}
+    for name in (marts.FACT, marts.NEIGHBOURS):
+        assert rows_of(warehouse.table(name).read(), *SUPPLY) == expected_supply()
