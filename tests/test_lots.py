@@ -12,7 +12,7 @@ from spokeline.models.neighbours import NEIGHBOUR_COUNT, neighbour_availability
 from spokeline.models.readings import station_timeline
 from spokeline.operators.joins import lookup_join
 from spokeline.operators.lots import GROUP, Lots
-from spokeline.plans import ingestion, refresh
+from spokeline.plans import ingestion, loads, refresh, repairs
 from spokeline.runtime import LOT_ROWS, session_defaults
 from spokeline.sources.layout import parquet_writer
 from spokeline.sources.stored import Sources
@@ -155,3 +155,19 @@ def test_a_late_reading_in_a_stream_costs_the_lookup_of_one_poll(line, warehouse
     assert set(sizes) == {1}
     for name in (marts.FACT, marts.NEIGHBOURS):
         assert rows_of(warehouse.table(name).read(), *SUPPLY) == expected_supply()
+
+
+def test_a_backfill_replaces_stored_rows_by_the_lookup_of_their_poll(line, warehouse):
+    status, history = line.station_status, line.stations_scd
+    names = (refresh.STATUS, refresh.NEIGHBOURS, refresh.FACT)
+    staged, neighbours, fact = (warehouse.table(name, by_day=True) for name in names)
+    timely = loads.extend_staged_status(staged, status.where("id != 105"))
+    dimension = warehouse.rebuild(refresh.DIMENSION, refresh.dimension_of(line))
+    supply = loads.extend_neighbours(neighbours, timely, history)
+    loads.extend_fact(fact, timely, history, dimension, supply)
+    with noting_lookups() as sizes:
+        changes = repairs.backfill_readings(status, history, warehouse)
+    assert set(sizes) == {1}
+    expected = [(4, "neighbours"), (5, "replaced"), (6, "neighbours")]
+    assert rows_of(changes, "station_id", "change_type") == expected
+    assert rows_of(fact.read(), *SUPPLY) == expected_supply()
