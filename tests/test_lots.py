@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -12,8 +13,9 @@ from spokeline.models.neighbours import NEIGHBOUR_COUNT, neighbour_availability
 from spokeline.models.readings import station_timeline
 from spokeline.operators.joins import lookup_join
 from spokeline.operators.lots import GROUP, Lots
-from spokeline.plans import ingestion, loads, refresh, repairs
+from spokeline.plans import ingestion, loads, publishing, refresh, repairs
 from spokeline.runtime import LOT_ROWS, session_defaults
+from spokeline.sources.catalog import open_catalog
 from spokeline.sources.layout import parquet_writer
 from spokeline.sources.stored import Sources
 from spokeline.streaming import marts
@@ -171,3 +173,14 @@ def test_a_backfill_replaces_stored_rows_by_the_lookup_of_their_poll(line, wareh
     expected = [(4, "neighbours"), (5, "replaced"), (6, "neighbours")]
     assert rows_of(changes, "station_id", "change_type") == expected
     assert rows_of(fact.read(), *SUPPLY) == expected_supply()
+
+
+def test_the_catalog_is_written_lot_by_lot_and_not_a_whole_bucket_per_task(spark, line, warehouse):
+    buckets = spark.sparkContext.defaultParallelism
+    spark.conf.set(LOT_ROWS, max(STATIONS * POLLS // buckets // 3, 1))
+    publishing.publish_catalog(line, warehouse)
+    session = open_catalog(spark, warehouse.path(publishing.CATALOG))
+    assert rows_of(session.table(refresh.FACT), *SUPPLY) == expected_supply()
+    for name in (refresh.STATUS, publishing.NEIGHBOURS, refresh.FACT):
+        files = list(Path(warehouse.path(f"{publishing.CATALOG}.{name}")).rglob("*.parquet"))
+        assert 2 * buckets <= len(files) <= 5 * buckets
