@@ -3,8 +3,9 @@
 Each stage's result is written as Parquet to the shared folder and read back for the next, so a lost
 executor costs at most part of one stage.
 
-The ids are those of the best-scoring path through the pieces. They decode exactly, but for a
-byte-pair model they mostly differ from what its own greedy encoder would give.
+The ids are those of the best-scoring path through the pieces, and the next best paths come with
+them, for training on varied segmentations. All decode exactly, but for a byte-pair model they
+mostly differ from what its own greedy encoder would give.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,10 +66,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by the ids of its best segmentation; a null or empty one has none."""
-    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), n_best=1)
+    """Replace each text by its four best segmentations; a null or empty one has no pieces.
+
+    The best is `piece_ids` with its `score`, and the others are `alternatives`, as edits to it.
+    `round_trip` tells whether the ids decode to the text.
+    """
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True)
     n_pieces = F.size("piece_ids").cast("long").alias("n_pieces")
-    return encoded.select("doc_id", "lang", "source", "n_chars", n_pieces, "piece_ids")
+    found = ("piece_ids", "score", "alternatives", "round_trip")
+    return encoded.select("doc_id", "lang", "source", "n_chars", n_pieces, *found)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spokeline.llm.queries import SCHEMAS
+from spokeline.llm.segmentation import alternative_ids
 from spokeline.runtime import small_frame
 from tests.llm.support import ODD_ROWS, PIECES, documents, in_order, sentence, tuples, words_of
 
@@ -90,6 +91,17 @@ def test_the_whole_run_ends_in_the_ids_of_the_cleaned_texts(spark, folder):
     assert len(encoded) == 3 + 180
 
 
+def test_the_last_stage_gives_the_four_best_segmentations(spark, folder):
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    encoded = corpus_pipeline.encode_documents(spark, as_documents(spark, [(1, ITEM)]), folder)
+    others = F.transform("alternatives", lambda each: alternative_ids(F.col("piece_ids"), each))
+    row = encoded.withColumn("others", others).first()
+    paths = {tuple(ids) for ids in (row.piece_ids, *row.others)}
+    assert [library.decode(list(ids)) for ids in paths] == [ITEM] * 4
+    scores = [row.score, *[each.score for each in row.alternatives]]
+    assert row.round_trip and scores == sorted(scores, reverse=True)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_accepts_an_empty_table(spark, folder, stage):
     assert stage(spark, as_documents(spark, []), folder).collect() == []
