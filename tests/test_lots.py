@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from spokeline.models.fact import availability_fact
+from spokeline.models.fact import availability_as_of, availability_fact
 from spokeline.models.neighbours import NEIGHBOUR_COUNT, neighbour_availability
 from spokeline.models.readings import station_timeline
 from spokeline.operators.joins import lookup_join
@@ -184,3 +184,11 @@ def test_the_catalog_is_written_lot_by_lot_and_not_a_whole_bucket_per_task(spark
     for name in (refresh.STATUS, publishing.NEIGHBOURS, refresh.FACT):
         files = list(Path(warehouse.path(f"{publishing.CATALOG}.{name}")).rglob("*.parquet"))
         assert 2 * buckets <= len(files) <= 5 * buckets
+
+
+def test_snapshots_meet_their_versions_without_a_shuffle_of_single_readings(line):
+    rated = availability_as_of(line.station_status, line.stations_scd, line.communes)
+    assert "extracted_at" not in shuffled_columns(rated)
+    assert rows_of(rated, "station_id", "extracted_at", "num_bikes_available", "capacity") == [
+        (s, at(5 * p), bikes(s, p), 20) for s in range(STATIONS) for p in range(POLLS)
+    ]
