@@ -1,43 +1,40 @@
-"""A growing folder of saved responses as a stream, which reads every file once.
+"""Following a growing folder of saved responses, so that every file is read once.
 
-Responses lie under `information` and `status`, named as `sources.feeds.read_responses` says. A file
-must appear there whole, for instance by being renamed into place.
+Responses lie at any depth under `information` and `status`, named as `sources.feeds.read_responses`
+says. A file must appear there whole, for instance by being renamed into place.
+
+Spark's file stream would list, log and remember every name on the driver, and give a task only a
+few dozen small files. Here tasks list and read them, and the names seen so far are a table.
 """
 
-import json
 from collections.abc import Iterator
+from itertools import batched
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spokeline.runtime import parallelism, session_defaults, spread
+from spokeline.operators.incremental import conform
+from spokeline.operators.ordering import with_row_number
+from spokeline.runtime import materialize_measured, parallelism, small_frame, spread
 from spokeline.sources.feeds import FEEDS, Feed, response_columns
-from spokeline.sources.files import file_system, read_text
-from spokeline.sources.warehouse import Warehouse
-from spokeline.streaming.runner import checkpoint_of, drain, for_each_batch
-
-FILES_PER_BATCH = 10_000
+from spokeline.sources.files import file_system, qualified
+from spokeline.sources.warehouse import LOADS_PER_COMPACTION, Table, Warehouse
 
-# A document that lands again within this time is dropped by the stream, and later by the loads.
-REPEAT_WINDOW = "1 hour"
+# A stop loses the reading of at most so many files.
+FILES_PER_BATCH = 250_000
 
 _FEED = f"(?s).*/({'|'.join(feed.name for feed in FEEDS)})/"
-_BATCH, _LISTING = "batch", "listing"
-
-
-def stream_responses(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The non-empty files as documents with their `feed`, at most `files_per_batch` at a time.
-
-    The watermark follows the time of reading, not of the poll, so no file is ever too late.
-    """
-    # Unless told otherwise, Spark ignores files that are a week older than the newest it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    bodies = files.select("_metadata.file_path", "_metadata.file_modification_time", "value")
-    timed = _documents(bodies).withColumn("read_at", F.current_timestamp())
-    unseen = timed.withWatermark("read_at", REPEAT_WINDOW)
-    return unseen.dropDuplicatesWithinWatermark(["feed", "doc_id"]).drop("read_at")
+_INBOX = "feed string, doc_id long, extracted_at timestamp, payload string, file_path string"
+_ENTRIES = "name string, file_path string, size long, saved_at long"
+_SEEN = "seen"
+_URI_CHARACTERS = "/:@!$&'()*+,;="
+_ENTRIES_AT_ONCE, _BODIES_AT_ONCE = 10_000, 64
+_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def collect_responses(
@@ -47,55 +44,101 @@ def collect_responses(
 
     They are drained into the job's inbox batch by batch and handed over together, so that file
     times cannot affect the order of loading. After a stop, the same `run` gets them again without
-    reading their files a second time, along with any that have landed since.
+    reading their files a second time, along with any that have landed since. Of several new files
+    of one document only one is read. Should it land yet again, the loads drop it.
     """
-    spark, label = warehouse.spark, f"run{run}"
-    inbox = warehouse.table(f"state.{job}_inbox")
-    stream = stream_responses(spark, folder, files_per_batch)
-
-    def step(batch: DataFrame, number: int) -> None:
-        table, checkpoint = inbox.pinned(), checkpoint_of(warehouse, job)
-        if table.progress(_BATCH) >= number:
-            # The stream's state is rebuilt only if the repeated batch is read.
-            batch.count()
-            return
-        offsets = read_text(spark, f"{checkpoint}/offsets/{number}")
-        listing = json.loads(offsets.splitlines()[-1])["logOffset"]
-        for each in range(table.progress(_LISTING) + 1, listing + 1):
-            batch = batch.union(_empty_files(batch.sparkSession, checkpoint, each))
-        folders = table.folders(label=label) + table.write(batch, label=label)
-        table.publish(folders, batch.schema, {_BATCH: number, _LISTING: listing})
-
-    settings = {
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
-    }
-    with session_defaults(spark, settings):
-        drain(spark, for_each_batch(stream, warehouse, job, step))
-    documents = inbox.scan(inbox.folders(label=label), stream.schema)
+    spark, label, schema = warehouse.spark, f"run{run}", StructType.fromDDL(_INBOX)
+    inbox, folder = warehouse.table(f"state.{job}_inbox").pinned(), qualified(spark, folder)
+    seen = inbox.scan(inbox.folders(), schema).select("file_path")
+    unseen = _documents(_listing(spark, folder)).join(seen.hint("merge"), "file_path", "anti")
+    new, found = materialize_measured(_marking_copies(unseen), n=F.count("*"), size=F.sum("size"))
+    batches = [new] if found["n"] else []
+    if found["n"] > files_per_batch:
+        numbered = with_row_number(new, ["feed", "doc_id", "is_first", "file_path"], "number")
+        batches = [
+            numbered.where(F.col("number").between(done + 1, done + files_per_batch))
+            for done in range(0, found["n"], files_per_batch)
+        ]
+    for batch in batches:
+        tasks = max(parallelism(spark), found["size"] // len(batches) // _BYTES_PER_TASK)
+        documents = _with_payloads(batch.repartition(tasks, "file_path"), folder)
+        written = inbox.write(conform(documents, schema), label=label)
+        inbox.publish(_kept_folders(inbox, label, schema) + written, schema)
+    inbox.compact(LOADS_PER_COMPACTION)
+    documents = inbox.scan(inbox.folders(label=label), schema)
     return {feed: documents.where(F.col("feed") == feed.name).drop("feed") for feed in FEEDS}
 
 
+def _kept_folders(inbox: Table, label: str, schema: StructType) -> list[str]:
+    """The folders of this run, and those with just the paths that earlier runs were given."""
+    kept = inbox.folders(label=label) + inbox.folders(label=_SEEN)
+    if earlier := sorted(set(inbox.folders()) - set(kept)):
+        paths = inbox.scan(earlier, schema).select("file_path")
+        kept += inbox.write(conform(paths, schema), label=_SEEN)
+    return kept
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible JSON files, with their `name` within the folder. Tasks share the subfolders."""
+    files, root = file_system(folder)
+    root = root.rstrip("/")
+
+    def entries(parent: str, deep: bool) -> Iterator[tuple]:
+        for entry in files.get_file_info(fs.FileSelector(root + parent)):
+            own, name = entry.base_name, f"{parent}/{entry.base_name}"
+            if own.startswith(".") or (own.startswith("_") and "=" not in own):
+                continue
+            if entry.type == fs.FileType.Directory:
+                yield from entries(name, deep) if deep else [(name, None, None, None)]
+            elif entry.is_file and own.endswith(".json"):
+                uri = quote(folder + name, _URI_CHARACTERS)
+                yield name, uri, entry.size, (entry.mtime_ns or 0) // 10**6
+
+    def opened(listed: DataFrame, deep: bool) -> DataFrame:
+        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            found = (e for r in rows for e in (entries(r[0], deep) if r[1] is None else [r]))
+            for some in batched(found, _ENTRIES_AT_ONCE):
+                yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
+
+        schema = to_arrow_schema(listed.schema)
+        return listed.mapInArrow(open_folders, listed.schema)
+
+    feeds = opened(small_frame(spark, [("", None, None, None)], _ENTRIES), deep=False)
+    return opened(spread(opened(feeds, deep=False), "name"), deep=True)
+
+
 def _documents(files: DataFrame) -> DataFrame:
     feed = F.regexp_extract("file_path", _FEED, 1)
-    return files.where(feed != "").select(feed.alias("feed"), *response_columns())
+    unread = {"file_modification_time": F.timestamp_millis("saved_at"), "value": F.lit("")}
+    responses = files.where(feed != "").withColumns(unread)
+    return responses.select(feed.alias("feed"), *response_columns(), "name", "size")
+
+
+def _marking_copies(documents: DataFrame) -> DataFrame:
+    """Add `is_first`. An empty response is a reject of its own, and never counts as a copy."""
+    is_empty = F.col("size") == 0
+    copies = Window.partitionBy("feed", "doc_id", is_empty).orderBy("file_path")
+    return documents.withColumn("is_first", is_empty | (F.row_number().over(copies) == 1))
+
 
+def _with_payloads(documents: DataFrame, folder: str) -> DataFrame:
+    """Read the listed files. A further copy is only noted as seen, and belongs to no feed."""
+    files, root = file_system(folder)
 
-def _empty_files(spark: SparkSession, checkpoint: str, listing: int) -> DataFrame:
-    """An empty response is a reject too. Spark makes no row of it, but logs it with the batch."""
-    log = spark.read.schema("path string, timestamp long, batchId long")
-    entries = log.json(f"{checkpoint}/sources/0/{{{listing},{listing}.compact}}")
+    def body(name: str | None) -> bytes:
+        if name is None:
+            return b""
+        with files.open_input_stream(root.rstrip("/") + name, compression=None) as file:
+            return file.read()
 
-    def only_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            located = map(file_system, batch["path"].to_pylist())
-            yield batch.filter([files.get_file_info(path).size == 0 for files, path in located])
-
-    own = spread(entries.where(F.col("batchId") == listing), "path")
-    return _documents(
-        own.mapInArrow(only_empty, own.schema).select(
-            F.col("path").alias("file_path"),
-            F.timestamp_millis("timestamp").alias("file_modification_time"),
-            F.lit("").alias("value"),
-        )
-    )
+            for start in range(0, len(batch), _BODIES_AT_ONCE):
+                some = batch.slice(start, _BODIES_AT_ONCE)
+                bodies = pa.array(map(body, some["name"].to_pylist()), pa.binary())
+                yield some.append_column("payload", bodies)
+
+    firsts = [F.when(F.col("is_first"), F.col(name)).alias(name) for name in ("feed", "name")]
+    wanted = documents.select(*firsts, "doc_id", "extracted_at", "file_path")
+    return wanted.mapInArrow(read, f"{wanted.schema.toNullable().toDDL()}, payload binary")

@@ -137,7 +137,7 @@ def stopping_at(warehouse, name, after=False):
         if after or not is_target:
             publish(table, *arguments)
         if is_target:
-            raise Stopped(name)
+            raise Stopped(f"Stopped at {name}")
 
     with patch.object(Table, "publish", publish_or_stop):
         yield

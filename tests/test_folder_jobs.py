@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokeline.models.buildings import BUILDING_LAYER
 from spokeline.plans import deliveries, ingestion, refresh, schedule
-from spokeline.runtime import small_frame
+from spokeline.runtime import parallelism, small_frame
 from spokeline.sources.feeds import INFORMATION, STATUS
 from spokeline.sources.files import list_files
 from spokeline.sources.stored import Sources
@@ -63,6 +63,28 @@ def test_a_backlog_drains_in_bounded_batches_and_every_file_is_read_once(warehou
     assert second[INFORMATION].isEmpty()
 
 
+def test_many_small_files_are_listed_and_read_by_few_tasks(spark, warehouse, tmp_path):
+    saved, tracker = tmp_path / "saved", spark.sparkContext.statusTracker()
+    for n in range(3000):
+        land(saved / f"status/{n % 7}", n, n % 7, f"body {n}")
+    land(saved / "status/_unfinished", 3000, 0, "hidden")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "collecting")
+    try:
+        found = collect_responses(str(saved), warehouse, "job", 0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(found[STATUS], "doc_id", "payload") == [(n, f"body {n}") for n in range(3000)]
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup("collecting")))
+    stages = filter(None, (tracker.getStageInfo(n) for job in jobs for n in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= parallelism(spark)
+
+    for run in (1, 2):
+        land(saved / "status/0", 3000 + run, 0, "later")
+        later = collect_responses(str(saved), warehouse, "job", run)
+        assert rows_of(later[STATUS], "doc_id") == [(3000 + run,)]
+    assert warehouse.table("state.job_inbox").read().select("file_path").count() == 3002
+
+
 def test_a_run_is_due_at_minutes_3_and_33(spark):
     landed = small_frame(spark, [(at(minute),) for minute in (0, 3, 3.01, 40)], "at timestamp")
     assert rows_of(landed, schedule.due_run(F.col("at"))) == [(at(m),) for m in (3, 3, 33, 63)]
