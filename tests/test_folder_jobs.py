@@ -118,6 +118,16 @@ def test_scheduled_runs_log_the_same_after_a_stop_and_skip_late_readings(
     assert refused.reason == "bad_document" and refused.file_path.endswith(empty.name)
 
 
+def test_a_scheduled_run_keeps_the_names_of_its_files_in_a_table_only(spark, warehouse, tmp_path):
+    sources = Sources.read(spark, write_folder(tmp_path, stations_scd=[version(1, 1)]))
+    land(tmp_path / "saved/status/first poll", 1, 0, body(status_record(1)))
+    with stopping_at(warehouse, ingestion.READINGS, after=True), pytest.raises(Stopped):
+        schedule.scheduled_run(str(tmp_path / "saved"), sources, warehouse, micros(3))
+    assert rows_of(warehouse.table(ingestion.READINGS).read(), "doc_id", "station_id") == [(1, 1)]
+    assert warehouse.table("state.scheduled_inbox").read().count() == 1
+    assert not os.path.exists(warehouse.path("checkpoints"))
+
+
 def test_deliveries_are_added_once_and_retype_only_the_cells_they_reach(spark, warehouse, tmp_path):
     centres = [tuple(map(float, metres(**north_of(2000 * n)))) for n in range(4)]
     outlines = [[[rectangle(x - 9, y - 9, x + 9, y + 9)]] for x, y in centres]
