@@ -16,7 +16,7 @@ from spokeline.operators.lots import GROUP, Lots
 from spokeline.plans import ingestion, loads, publishing, refresh, repairs
 from spokeline.runtime import LOT_ROWS, session_defaults
 from spokeline.sources.catalog import open_catalog
-from spokeline.sources.layout import parquet_writer
+from spokeline.sources.layout import TIME_BAND, parquet_writer
 from spokeline.sources.stored import Sources
 from spokeline.streaming import marts
 from tests.support import (
@@ -92,6 +92,29 @@ def test_the_fact_is_built_without_shuffling_its_wide_rows(line):
     assert rows_of(fact, *SUPPLY) == expected_supply()
 
 
+def test_a_station_s_fact_rows_of_one_band_of_time_lie_in_one_file(spark, tmp_path, warehouse):
+    grid = [(station, hour) for hour in range(48) for station in range(20)]
+    status = [reading(n, station, 60 * hour) for n, (station, hour) in enumerate(grid)]
+    history = [version(n, n, metres=10 * n) for n in range(20)]
+    given = Sources.read(spark, write_folder(tmp_path, station_status=status, stations_scd=history))
+    table, dimension = warehouse.table(refresh.FACT, by_day=True), refresh.dimension_of(given)
+    with session_defaults(spark, {LOT_ROWS: "200"}):
+        fact = loads.extend_fact(table, given.station_status, given.stations_scd, dimension)
+    band = F.floor(F.unix_micros("extracted_at") / TIME_BAND).alias("band")
+    places = fact.select("station_id", "day_date", band, F.input_file_name()).distinct()
+    assert places.count() == places.dropDuplicates(["station_id", "day_date", "band"]).count()
+    assert rows_of(fact, *SUPPLY) == sorted((s, at(60 * hour), 95, 19) for s, hour in grid)
+
+
+def test_parcels_spend_next_to_nothing_on_repeated_texts_and_lists(spark):
+    rows = spark.range(50_000, numPartitions=1).withColumns(
+        {"code": F.lit("04312-00"), "methods": F.lit(["CREDITCARD"]), GROUP: F.lit(7).cast("long")}
+    )
+    lots = Lots.of(rows, ["id"])
+    assert lots.parcels.agg(F.sum(F.length("_rows"))).first()[0] < 50_000
+    assert rows_of(lots.rows()) == [(n, "04312-00", ["CREDITCARD"]) for n in range(50_000)]
+
+
 @pytest.fixture
 def files_per_task(spark, line, tmp_path):
     """Spread the readings over many files, and note the most that a task takes in each write."""
