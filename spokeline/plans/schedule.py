@@ -80,8 +80,9 @@ def scheduled_run(folder: str, stored: Sources, warehouse: Warehouse, run_at: in
     )
     status, versions, links = staged.read(), history.read(), warehouse.table(refresh.LINKS)
     sources = replace(stored, station_status=raw.read(), stations_scd=versions)
+    dimension = partial(refresh.dimension_of, sources, warehouse.table(refresh.SURROUNDINGS))
     builds = [
-        lambda: warehouse.rebuild(refresh.DIMENSION, refresh.dimension_of(sources), VERSION_KEY),
+        lambda: warehouse.rebuild(refresh.DIMENSION, dimension(), VERSION_KEY),
         partial(loads.extend_neighbours, neighbours, status, versions, links),
     ]
     stations, supply = concurrently(spark, builds)

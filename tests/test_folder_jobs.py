@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from spokeline.models import geography
 from spokeline.models.buildings import BUILDING_LAYER
 from spokeline.plans import deliveries, ingestion, refresh, schedule
 from spokeline.runtime import parallelism, small_frame
@@ -128,6 +129,45 @@ def test_a_scheduled_run_keeps_the_names_of_its_files_in_a_table_only(spark, war
     assert not os.path.exists(warehouse.path("checkpoints"))
 
 
+def small_town(spark, folder, population=40.0, name="A"):
+    """A station in a commune, and a second commune with its own inhabitants further north."""
+    communes = [
+        {"insee": n, "nomcom": label, "geometry": [[rectangle(2.3, south, 2.4, south + 0.02)]]}
+        for n, (label, south) in enumerate([(name, 48.84), ("B", 48.86)])
+    ]
+    people = [{**north_of(100), "population": population}, {**north_of(2100), "population": 7.0}]
+    history = [version(1, 1), version(2, 2, lon=None)]
+    folder.mkdir()
+    tables = {"stations_scd": history, "communes": communes, "population_points": people}
+    return Sources.read(spark, write_folder(folder, **tables))
+
+
+def test_a_later_run_looks_only_at_the_land_around_new_spots(spark, warehouse, tmp_path):
+    sources, saved = small_town(spark, tmp_path / "town"), tmp_path / "saved"
+    land(saved / "status", 1, 0, body(status_record(1)))
+    schedule.scheduled_run(str(saved), sources, warehouse, micros(3))
+    land(saved / "information", 1, 5, body({"station_id": 3, "capacity": 9, **north_of(2000)}))
+    with (
+        patch.object(geography, "with_commune", wraps=geography.with_commune) as placing,
+        patch.object(geography, "radius_join", wraps=geography.radius_join) as pairing,
+    ):
+        schedule.scheduled_run(str(saved), sources, warehouse, micros(33))
+    for lookup in (pairing, placing):
+        assert [side.count() for side in lookup.call_args.args[:2]] == [1, 1]
+    stations = warehouse.table(refresh.DIMENSION).read()
+    expected = [(1, "A", 40), (2, None, 0), (3, "B", 7)]
+    assert rows_of(stations, "station_id", "commune_name", "population_500m") == expected
+
+
+def test_known_spots_are_looked_up_again_when_the_land_changes(spark, warehouse, tmp_path):
+    for n, (name, population) in enumerate([("A", 40.0), ("A", 40.0), ("A", 41.0), ("C", 41.0)]):
+        sources = small_town(spark, tmp_path / str(n), population, name)
+        stations = refresh.dimension_of(sources, warehouse.table(refresh.SURROUNDINGS))
+        found = rows_of(stations, "commune_name", "population_500m")
+        assert found == [(None, 0), (name, population)]
+    assert rows_of(stations) == rows_of(refresh.dimension_of(sources))
+
+
 def test_deliveries_are_added_once_and_retype_only_the_cells_they_reach(spark, warehouse, tmp_path):
     centres = [tuple(map(float, metres(**north_of(2000 * n)))) for n in range(4)]
     outlines = [[[rectangle(x - 9, y - 9, x + 9, y + 9)]] for x, y in centres]
