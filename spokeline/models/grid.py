@@ -5,12 +5,13 @@ Functions take `cells` from `centred_cells` and population `points` from staging
 
 import math
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.geometry import centroid
-from spokeline.functions.numbers import exactly_summable, ratio, stable_sum
+from spokeline.functions.numbers import exactly_summable, ratio, stable_parts, stable_total
 from spokeline.models import WALK_RADIUS
 from spokeline.models.buildings import MAIN_USAGES, USAGE_TEXT, usage_columns, with_usage
 from spokeline.models.geography import population_spots
@@ -19,10 +20,11 @@ from spokeline.operators.proximity import (
     DENSE,
     POSITION,
     distinct_positions,
-    radius_join,
+    radius_sums,
     shape_radius_join,
+    shape_radius_sums,
 )
-from spokeline.runtime import materialize, spread
+from spokeline.runtime import concurrently, materialize, spread
 
 
 def centred_cells(grid: DataFrame) -> DataFrame:
@@ -33,10 +35,12 @@ def centred_cells(grid: DataFrame) -> DataFrame:
 
 def with_population(cells: DataFrame, points: DataFrame) -> DataFrame:
     """Add `population_totale` and `point_count`, of the points strictly nearer than a walk."""
-    centres, spots = distinct_positions(cells), population_spots(points)
-    pairs = radius_join(centres, spots, WALK_RADIUS, inclusive=False, cell_radii=DENSE)
-    totals = pairs.groupBy(*POSITION).agg(
-        stable_sum("population").alias("population_totale"), F.sum("points").alias("point_count")
+    parts = dict(zip(("coarse", "remainder"), stable_parts("population")))
+    spots = materialize(population_spots(points)).withColumns(parts).drop("population")
+    totals = radius_sums(distinct_positions(cells), spots, WALK_RADIUS, inclusive=False).select(
+        *POSITION,
+        stable_total(*parts).alias("population_totale"),
+        F.col("points").cast("long").alias("point_count"),
     )
     return attach_metrics(cells, totals, POSITION)
 
@@ -79,9 +83,7 @@ def _usage_areas(cells: DataFrame, buildings: DataFrame, usages: Mapping[str, st
         F.arrays_overlap("labels", F.lit(list(usages.values())))
     )
     weighted = relevant.select("geometry", *usage_columns(usages))
-    pairs = shape_radius_join(distinct_positions(cells), weighted, WALK_RADIUS, DENSE)
-    sums = [F.sum(name).alias(name) for name in weighted.drop("geometry").columns]
-    return pairs.groupBy(*POSITION).agg(*sums)
+    return shape_radius_sums(distinct_positions(cells), weighted, WALK_RADIUS)
 
 
 def surroundings(
@@ -91,9 +93,9 @@ def surroundings(
     usages: Mapping[str, str] = MAIN_USAGES,
 ) -> DataFrame:
     """Each cell's `id` with its nearby population, their points, and built area per usage."""
-    areas = _usage_areas(cells, buildings, usages)
-    features = attach_metrics(with_population(cells, points), areas, POSITION)
-    return features.drop(*POSITION)
+    jobs = partial(with_population, cells, points), partial(_usage_areas, cells, buildings, usages)
+    peopled, areas = concurrently(cells.sparkSession, jobs)
+    return attach_metrics(peopled, areas, POSITION).drop(*POSITION)
 
 
 def with_usage_shares(features: DataFrame) -> DataFrame:

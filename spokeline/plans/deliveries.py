@@ -11,6 +11,7 @@ from spokeline.models.grid import centred_cells, surroundings
 from spokeline.models.typology import CLUSTERED_USAGES, FEATURES
 from spokeline.operators.clustering import Clustering
 from spokeline.plans.territory import publish_typology
+from spokeline.runtime import parallelism
 from spokeline.sources import assets
 from spokeline.sources.geopackage import MissingLayerError
 from spokeline.sources.warehouse import Warehouse
@@ -69,6 +70,8 @@ def apply_deliveries(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     centres = centred_cells(cells)
     rows = assets.decode_files(pending, BUILDING_LAYER, _reach(centres))
+    # Small files leave many nearly empty partitions, and each later step would start them all.
+    rows = rows.coalesce(parallelism(warehouse.spark))
     damage = F.when(~F.col("error").startswith(MissingLayerError.__name__), F.col("error"))
     report = rows.groupBy("file_path").agg(
         F.count("row_index").alias("rows"),
