@@ -20,7 +20,7 @@ from spokeline.operators.proximity import POSITION
 from spokeline.operators.temporal import Timeline, winning_versions
 from spokeline.plans.assets import delivered_sources
 from spokeline.plans.loads import extend_adjacency
-from spokeline.runtime import concurrently, materialize
+from spokeline.runtime import LOT_ROWS, concurrently, limit, materialize
 from spokeline.sources.feeds import (
     FEEDS,
     INFORMATION,
@@ -32,7 +32,7 @@ from spokeline.sources.feeds import (
     rejects,
     valid_records,
 )
-from spokeline.sources.stored import SCHEMAS, Sources, read_table
+from spokeline.sources.stored import SCHEMAS, Sources, read_in_shares
 from spokeline.sources.warehouse import LOADS_PER_COMPACTION, Table, Warehouse
 from spokeline.streaming.responses import collect_responses
 
@@ -56,6 +56,8 @@ _RAW_SCHEMAS = {
 _POLL_KEY = ("day_date", "extracted_at")
 _LAST_ID, _RUN = "last_id", "run"
 _CURRENT, _CLOSED = "current", "closed"
+# A task that copies stored rows sorts all of its own, so it takes at most this many lots of them.
+_LOTS_PER_COPY = 4
 
 
 def raw_table(warehouse: Warehouse, name: str) -> Table:
@@ -65,11 +67,12 @@ def raw_table(warehouse: Warehouse, name: str) -> Table:
 
 def start_from_stored(warehouse: Warehouse, data_dir: str, *tables: str) -> None:
     """Create those of the raw `tables` that are absent as copies of the stored ones."""
+    rows = _LOTS_PER_COPY * limit(warehouse.spark, LOT_ROWS)
 
     def copy(name: str) -> None:
         table = raw_table(warehouse, name).pinned()
         if not table.exists():
-            stored = read_table(warehouse.spark, data_dir, name.removeprefix("raw."))
+            stored = read_in_shares(warehouse.spark, data_dir, name.removeprefix("raw."), rows)
             table.replace(conform(with_day(stored), StructType.fromDDL(_RAW_SCHEMAS[name])))
 
     concurrently(warehouse.spark, [partial(copy, name) for name in tables])
