nearest_station_with_bikes: shuffle snapshots once, by area and hour

Symptom: The search shuffled over five times its input and exceeded its disk limit on 10 million readings.
Evidence: The 9 million snapshots with bikes were shuffled to group them by position (287 MB) and again for the distance join (305 MB), both times scattered by instant, so they hardly compressed.
Fix: Group only positions that several stations share, keep a station's readings of one hour side by side through the join, and give the join more tasks as the rows grow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1471 -> 1568 s, shuffle 8.33 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.59 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 260 -> 215 MB; at 6 GB of input CPU 9966 -> 7354 s, shuffle 52.69 -> 18.95 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.57 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 470 -> 705 MB; with hot keys, at 1 GB of input CPU 1646 -> 1300 s, shuffle 7.00 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.59 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 260 -> 215 MB.

@@ -19,11 +19,11 @@ from spokeline.models import AMPLE_BIKES, BIKES, DOCKS, MAX_SILENCE, SNAPSHOT_KE
 from spokeline.models.geography import area_code
 from spokeline.models.hourly import HOUR_KEY, hour_slot
 from spokeline.models.readings import station_timeline, versioned_snapshots
-from spokeline.operators.joins import attach_metrics
-from spokeline.operators.proximity import POSITION, distinct_positions, radius_join
+from spokeline.operators.joins import attach_metrics, join_slots, per_slot
+from spokeline.operators.proximity import POSITION, Spans, distinct_positions, placed, radius_join
 from spokeline.operators.sequences import Buckets, as_runs, merge_runs, with_next_within
 from spokeline.operators.temporal import Timeline
-from spokeline.runtime import materialize
+from spokeline.runtime import materialize, materialize_measured
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -33,11 +33,15 @@ def _commune() -> Column:
     return area_code("commune_code").alias("commune_code")
 
 
-def _within_a_walk(spots: DataFrame, snapshots: DataFrame, timeline: Timeline) -> DataFrame:
+def _within_a_walk(
+    spots: DataFrame, snapshots: DataFrame, timeline: Timeline, spans: Spans | None = None
+) -> DataFrame:
     """Pair totals per instant and spot with the snapshots of that instant around them."""
     stations = timeline.values_of(*POSITION)
     at_most = distinct_positions(stations), stations
-    return radius_join(spots, snapshots, WALK_RADIUS, same="extracted_at", at_most=at_most)
+    return radius_join(
+        spots, snapshots, WALK_RADIUS, same="extracted_at", spans=spans, at_most=at_most
+    )
 
 
 def shortage_despite_supply(
@@ -145,20 +149,37 @@ def time_weighted_hours(status: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def _first_per_spot(snapshots: DataFrame, timeline: Timeline) -> DataFrame:
+    """Per instant and spot, the lowest station among the snapshots, with its bikes.
+
+    Most spots have only ever had one station, so only the others' snapshots are grouped.
+    """
+    stock = snapshots.select("station_id", *POSITION, "extracted_at", BIKES)
+    spots = placed(timeline.values_of(*POSITION)).groupBy(*POSITION).count()
+    shared = per_slot(spots.where(F.col("count") > 1), POSITION, F.max("count").alias("stations"))
+    if shared is None:
+        return stock
+    alone, rivals = (join_slots(stock, shared, POSITION, how) for how in ("anti", "semi"))
+    firsts = rivals.groupBy("extracted_at", *POSITION).agg(
+        F.min("station_id").alias("station_id"), F.min_by(BIKES, "station_id").alias(BIKES)
+    )
+    return alone.unionByName(firsts)
+
+
 def nearest_bikes(status: DataFrame, history: DataFrame) -> DataFrame:
-    """For each empty snapshot, the nearest station within a walk that could rent out a bike."""
+    """For each empty snapshot, the nearest station within a walk that could rent out a bike.
+
+    A station's snapshots of one hour stay side by side all the way, as they compress best so.
+    """
     timeline = station_timeline(history, POSITION)
-    located = materialize(versioned_snapshots(status, timeline, BIKES, "is_renting"))
+    snapshots = versioned_snapshots(status, timeline, BIKES, "is_renting", split_by=["station_id"])
+    in_order = snapshots.sortWithinPartitions("station_id")
+    located, measured = materialize_measured(in_order, rows=F.count("*"))
     empty = located.where(F.col(BIKES) == 0).select(*SNAPSHOT_KEY, *POSITION)
-    stocked = (
-        located.where(can_rent())
-        .groupBy("extracted_at", *POSITION)
-        .agg(
-            F.min("station_id").alias("nearest_station_id"),
-            F.min_by(BIKES, "station_id").alias("nearest_bikes"),
-        )
+    stocked = _first_per_spot(located.where(can_rent()), timeline).withColumnsRenamed(
+        {"station_id": "nearest_station_id", BIKES: "nearest_bikes"}
     )
-    pairs = _within_a_walk(stocked, empty, timeline)
+    pairs = _within_a_walk(stocked, empty, timeline, Spans(HOUR, measured["rows"]))
     best = F.min(F.struct("distance_m", "nearest_station_id", "nearest_bikes")).alias("best")
     found = empty.join(pairs.groupBy(*SNAPSHOT_KEY).agg(best), list(SNAPSHOT_KEY), "left")
     details = ("nearest_station_id", "nearest_bikes", "distance_m")

@@ -33,11 +33,16 @@ def station_timeline(
     return winning_versions(versions, "station_id", columns)
 
 
-def versioned_snapshots(status: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
-    """Snapshots with `columns` of their own and those of the timeline, null without a version."""
+def versioned_snapshots(
+    status: DataFrame, timeline: Timeline, *columns: str, split_by: Sequence[str] = SNAPSHOT_KEY
+) -> DataFrame:
+    """Snapshots with `columns` of their own and those of the timeline, null without a version.
+
+    A crowded hour is dealt to several tasks by `split_by`, which is all or part of their key.
+    """
     hour = F.xxhash64(floor_time("extracted_at", HOUR))
     readings = keyed_readings(status, *columns).withColumn(GROUP, hour)
-    snapshots = Lots.of(readings, SNAPSHOT_KEY, latest_readings).rows()
+    snapshots = Lots.of(readings, split_by, latest_readings).rows()
     keys = status.select(*SNAPSHOT_KEY)
     return timeline.attach(snapshots.select(*SNAPSHOT_KEY, *columns), "extracted_at", skew_of=keys)
 

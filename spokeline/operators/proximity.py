@@ -9,18 +9,21 @@ A cell costs its rows times its copies, which adaptive execution cannot see in t
 are counted first, and a crowded one is split into parts that go to different tasks.
 """
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import ColumnOrName
+from spokeline.functions.calendar import floor_time
 from spokeline.functions.geometry import Box, bounds, squared_length, vertices, within_distance
 from spokeline.operators.joins import join_slots, per_slot
 from spokeline.operators.tile_sums import SAMPLED_VERTICES, over_points, over_shapes
-from spokeline.runtime import HOT_KEY_ROWS, limit, materialize, spread
+from spokeline.runtime import HOT_KEY_ROWS, limit, materialize, parallelism, spread
 
 POSITION = ("x", "y")
 
@@ -37,6 +40,13 @@ _TILE_RADII = 8
 _TILE_PAIRS_PER_ROW = 1024
 
 
+class Spans(NamedTuple):
+    """A time series of so many `rows`, to be shuffled in spans of `length` microseconds."""
+
+    length: int
+    rows: int
+
+
 def placed(df: DataFrame) -> DataFrame:
     """The rows that have a position."""
     return df.where(F.col("x").isNotNull())
@@ -112,6 +122,25 @@ def _split_cell_join(
     return cell_join(*_keyed_by_part(rows, copies, crowds, salt, same), test, how)
 
 
+def _cell_join_by_span(
+    rows: DataFrame,
+    copies: DataFrame,
+    test: Column,
+    how: str,
+    crowds: DataFrame | None,
+    at: str,
+    spans: Spans,
+) -> DataFrame:
+    """`_split_cell_join` within each instant `at`, with a cell's rows of a span in one task."""
+    spark = rows.sparkSession
+    tasks = max(parallelism(spark), math.ceil(spans.rows / limit(spark, HOT_KEY_ROWS)))
+    rows, copies = _keyed_by_part(rows, copies, crowds, F.struct(*POSITION), None)
+    own, other = (F.hash(cell, floor_time(time, spans.length)) for cell, time in _join_keys(at))
+    # After a plain `repartition`, Spark would shuffle again by all of the join's keys.
+    sides = rows.repartitionById(tasks, own), copies.repartitionById(tasks, other)
+    return cell_join(*sides, (F.col(at) == F.col(f"other_{at}")) & (own == other) & test, how)
+
+
 def _keyed_by_part(
     rows: DataFrame, copies: DataFrame, crowds: DataFrame | None, salt: Column, same: str | None
 ) -> tuple[DataFrame, DataFrame]:
@@ -152,6 +181,7 @@ def _pair_up(
     at_most: tuple[DataFrame, DataFrame] | None,
     cell_radii: int = SPARSE,
     inclusive: bool = True,
+    spans: Spans | None = None,
 ) -> DataFrame:
     """The join of the rows that have a position."""
     size, layer = radius * cell_radii, [same] if same else []
@@ -167,6 +197,8 @@ def _pair_up(
         # collision stays out of the join keys, and one 64-bit key sorts much faster than two.
         test &= F.col(same).between(F.col(f"other_{same}"), F.col(f"other_{same}"))
     crowds = _crowded_cells(*sides(*(at_most or (rows, others))), how, None if at_most else same)
+    if spans is not None:
+        return _cell_join_by_span(*sides(rows, others), test, how, crowds, same, spans)
     return _split_cell_join(*sides(rows, others), test, how, crowds, F.struct(*POSITION), same)
 
 
@@ -178,6 +210,7 @@ def radius_join(
     *,
     inclusive: bool = True,
     same: str | None = None,
+    spans: Spans | None = None,
     at_most: tuple[DataFrame, DataFrame] | None = None,
     cell_radii: int = SPARSE,
 ) -> DataFrame:
@@ -188,8 +221,13 @@ def radius_join(
 
     `at_most` spares counting two large sides: it has, for each, all positions that the side can
     have within one value of `same`.
+
+    If `same` is a time, `spans` shuffles a cell's rows span by span instead of instant by instant.
+    The pairs are the same, but rows that come spot by spot stay side by side in the shuffle, where
+    all that they repeat is compressed away.
     """
-    pairs = _pair_up(rows, others, radius, how, same, at_most, cell_radii, inclusive).drop("_cell")
+    pairs = _pair_up(rows, others, radius, how, same, at_most, cell_radii, inclusive, spans)
+    pairs = pairs.drop("_cell")
     if not how.endswith(("semi", "anti")):
         pairs = pairs.withColumn("distance_m", F.sqrt(_squared_distance()))
     if how.endswith(("inner", "semi")):
