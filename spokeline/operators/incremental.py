scheduled_folder_to_marts: stop rescanning what earlier runs stored

Symptom: Every run scanned the day's stored readings eleven times, so each run read more than the one before.
Evidence: The source checks made seven scans, three of them for the same latest poll. Three high-water marks and the search for loaded documents made the rest, and the station dimension was joined to itself.
Fix: Find the latest polls in the scan for the column rules, let the other checks share one scan, let the marks and the search skip older files, and drop the self-join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5530 -> 3830 s, shuffle 6.34 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 233 -> 233 MB; at 6 GB of input CPU 16132 -> 12486 s, shuffle 47.24 -> 44.71 GB, spill 0.00 -> 0.00 GB, read 24.06 -> 21.77 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 5345 -> 5283 s, shuffle 6.37 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.03 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 233 -> 233 MB.

@@ -30,14 +30,17 @@ class SchemaDriftError(ValueError):
         self.added, self.removed, self.retyped = added, removed, retyped
 
 
-def high_water_mark(table: Table, at: str) -> int | None:
+def high_water_mark(table: Table, at: str, reached: int | None = None) -> int | None:
     """The greatest time in a table, in Unix microseconds; None if it is absent or empty.
 
-    A table partitioned by the day of `at` is asked for its last day only.
+    A table partitioned by the day of `at` is asked for its last day only. A time that it has
+    probably `reached` lets the scan skip that day's earlier files, and never changes the answer.
     """
     if not table.folders():
         return None
-    return newest_micros(table.read([max(table.days())] if table.by_day else None), at)
+    rows = table.read([max(table.days())] if table.by_day else None)
+    mark = None if reached is None else newest_micros(rows.where(F.col(at) >= instant(reached)), at)
+    return newest_micros(rows, at) if mark is None else mark
 
 
 def newer_than(source: DataFrame, at: str, mark: int | None, lookback: int = 0) -> DataFrame:
@@ -144,7 +147,7 @@ def rows_like(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     rising = F.col(keys[-1])
     stored = table.read(touched_days(batch) if table.by_day and DAY_COLUMN in keys else None)
     recent = stored.where(rising >= batch.select(F.min(rising)).scalar())
-    late = batch.where(rising <= stored.select(F.max(rising)).scalar())
+    late = batch.where(rising <= recent.select(F.max(rising)).scalar())
     return lookup_join(recent, materialize(late.select(*keys).distinct()), keys, how="semi")
 
 

@@ -123,6 +123,11 @@ def newest_micros(df: DataFrame, at: str) -> int | None:
     return df.agg(F.unix_micros(F.max(at))).first()[0]
 
 
-def latest_extraction(df: DataFrame, at: str) -> DataFrame:
-    """All rows at the table's greatest time, found by a literal filter that reaches the scan."""
-    return df.where(F.col(at) == instant(newest_micros(df, at)))
+def newest_instant(df: DataFrame, at: str, known: int | None = None) -> Column:
+    """The greatest time in a column as a literal. It is looked up unless `known` already."""
+    return instant(newest_micros(df, at) if known is None else known)
+
+
+def latest_extraction(df: DataFrame, at: str, known: int | None = None) -> DataFrame:
+    """All rows at the table's `newest_instant`, found by a literal filter that reaches the scan."""
+    return df.where(F.col(at) == newest_instant(df, at, known))

@@ -67,10 +67,12 @@ def scheduled_run(folder: str, stored: Sources, warehouse: Warehouse, run_at: in
     names = (refresh.STATUS, refresh.NEIGHBOURS, refresh.FACT)
     staged, neighbours, fact = (warehouse.table(name, by_day=True) for name in names)
     raw = ingestion.raw_table(warehouse, ingestion.READINGS)
+    staged_before = max(log.progress(_STAGED_ROWS), 0)
+    mark = log.progress(_STAGED_UP_TO) if staged_before else None
 
     def load_and_stage_status() -> DataFrame:
         entries = ingestion.load_status(new[STATUS], warehouse)
-        loads.extend_staged_status(staged, raw.read())
+        loads.extend_staged_status(staged, raw.read(), reached=mark)
         return entries
 
     described, reported = concurrently(
@@ -83,13 +85,11 @@ def scheduled_run(folder: str, stored: Sources, warehouse: Warehouse, run_at: in
     dimension = partial(refresh.dimension_of, sources, warehouse.table(refresh.SURROUNDINGS))
     builds = [
         lambda: warehouse.rebuild(refresh.DIMENSION, dimension(), VERSION_KEY),
-        partial(loads.extend_neighbours, neighbours, status, versions, links),
+        partial(loads.extend_neighbours, neighbours, status, versions, links, reached=mark),
     ]
     stations, supply = concurrently(spark, builds)
-    snapshots = loads.extend_fact(fact, status, versions, stations, supply)
+    snapshots = loads.extend_fact(fact, status, versions, stations, supply, reached=mark)
 
-    staged_before = max(log.progress(_STAGED_ROWS), 0)
-    mark = log.progress(_STAGED_UP_TO) if staged_before else None
     added = (newer_than(rows, "extracted_at", mark) for rows in (status, snapshots))
     closing = [
         partial(_measure, described, reported, versions, stations, *added),
